@@ -1,6 +1,6 @@
 """Sums and ratios. Money stays decimal; only ratios are floating point."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(28,2)"
@@ -13,9 +13,7 @@ def money(amount: Column | str) -> Column:
 
 def money_sum(amount: Column | str, where: Column | None = None) -> Column:
     """The exact sum of the amounts that meet a condition; nulls and empty sums are zero."""
-    if where is not None:
-        amount = F.when(where, F.col(amount) if isinstance(amount, str) else amount)
-    return money(F.sum(amount))
+    return money(_sum(amount, where))
 
 
 def or_zero(number: Column | str) -> Column:
@@ -23,9 +21,9 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
-def whole_sum(number: Column | str) -> Column:
-    """The sum of counts or quantities; nulls and empty sums are zero."""
-    return or_zero(F.sum(number))
+def whole_sum(number: Column | str, where: Column | None = None) -> Column:
+    """The sum of the counts or quantities that meet a condition; nulls and empty sums are zero."""
+    return or_zero(_sum(number, where))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -38,5 +36,14 @@ def growth(current: Column | str, earlier: Column | str) -> Column:
     return ratio(_column(current) - _column(earlier), earlier)
 
 
+def share(value: str, *within: str) -> Column:
+    """A value as a fraction of its sum over a group of a few rows, null if that sum is zero."""
+    return ratio(value, F.sum(value).over(Window.partitionBy(*within)))
+
+
+def _sum(value: Column | str, where: Column | None) -> Column:
+    return F.sum(value if where is None else F.when(where, _column(value)))
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -1,30 +1,41 @@
 """Connected components by repeated contraction.
 
-Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-pass every node moves to the neighbour with the lowest hash, and links inside a node disappear.
-A constant share of the nodes goes per pass in expectation, so even a long chain takes a
-logarithmic number of passes, and finished components cost nothing in later ones.
+After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
+pass every node moves to the lowest-hashed node that it is seen to be connected to, and links
+inside a node disappear. A constant share of the nodes goes per pass in expectation, so even a long
+chain takes a logarithmic number of passes, and finished components cost nothing in later ones.
+
+A task looks past direct neighbours: it follows all chains within each batch of links that it
+holds. This saves passes, above all the last ones, in which little is left to do.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.operators.joins import lookup
-from mostrador.session import stage
+from mostrador.operators.tasks import chunks, map_batches
+from mostrador.session import stage, stage_measured
+
+LINKS_PER_BATCH = 1_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_batch: int = LINKS_PER_BATCH) -> DataFrame:
     """Label the nodes of undirected `links` (columns `a` and `b`, whole numbers, never null).
 
     Returns `node` and `component`, one of the nodes of its component. Nodes that are linked only
-    to themselves are left out. Neighbours are only ever aggregated, never gathered, so a hub with
-    a third of the links is as cheap as any other node. Every pass is written to the shared folder.
+    to themselves are left out. Links are spread by both of their ends and neighbours are only ever
+    aggregated, never gathered, so a hub with a third of the links is as cheap as any other node.
+    Every pass is written to the shared folder.
     """
-    links = stage(_simplified(links))
     moves: list[DataFrame] = []
-    while not moves or not links.isEmpty():
-        moves.append(stage(_moves(links, seed=len(moves))))
-        links = stage(_simplified(_relabelled(links, moves[-1])))
+    links, remaining = _simplified(links)
+    while remaining or not moves:
+        moves.append(stage(_moves(links, len(moves), links_per_batch)))
+        links, remaining = _simplified(_relabelled(links, moves[-1]))
 
     labels = moves.pop().withColumnRenamed("leader", "component")
     for move in reversed(moves):
@@ -33,19 +44,37 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+def _simplified(links: DataFrame) -> tuple[DataFrame, int]:
+    ordered = links.selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b")
+    distinct, measured = stage_measured(ordered.where("a != b").distinct(), links=F.count("*"))
+    return distinct, measured["links"]
+
+
+def _moves(links: DataFrame, seed: int, links_per_batch: int) -> DataFrame:
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, links_per_batch):
+            yield _local_leaders(*(column.to_numpy() for column in chunk.columns))
+
+    ranked = links.select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab"))
+    best_offer = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
+    return map_batches(ranked, offers, "node long, leader long").groupBy("node").agg(best_offer)
 
 
-def _moves(links: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = (F.xxhash64(end, F.lit(seed)) for end in "ab")
-    offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
-        F.least(rank_a, rank_b).alias("rank"),
-    )
-    return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
+def _local_leaders(
+    a: np.ndarray, b: np.ndarray, rank_a: np.ndarray, rank_b: np.ndarray
+) -> pa.RecordBatch:
+    """Each node of some links, with the lowest-ranked node that those links connect it to."""
+    nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+    by_rank = np.argsort(np.concatenate([rank_a, rank_b])[first])
+    nodes, (left, right) = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+    leader = np.arange(len(nodes))
+    while len(left):
+        np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(leader, grand_leader := leader[leader]):
+            leader = grand_leader
+        apart = leader[left] != leader[right]
+        left, right = leader[left[apart]], leader[right[apart]]
+    return pa.record_batch({"node": nodes, "leader": nodes[leader]})
 
 
 def _relabelled(links: DataFrame, moves: DataFrame) -> DataFrame:

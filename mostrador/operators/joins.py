@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.functions.nulls import known
+
 
 class RepeatedKeyError(ValueError):
     """A table that should have one row per key has several, so a join would multiply rows."""
@@ -24,14 +26,14 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     """
     theirs = {key: f"_table_{key}" for key in keys}
     first, *rest = keys
-    condition = [F.bitwise_not(first) == F.bitwise_not(theirs[first])]
-    condition += [F.col(key) == F.col(theirs[key]) for key in rest]
-    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    tests = [f"~{first} = ~{theirs[first]}", *(f"{key} = {theirs[key]}" for key in rest)]
+    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(tests)), how)
+    return joined.drop(*theirs.values())
 
 
 def keep_matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key is in `table`, which has one row per key."""
-    return lookup(rows, table.select(*keys), *keys, how="left_semi")
+    """The rows whose key is in `table`, however often it is there."""
+    return lookup(rows, table.select(*keys).distinct(), *keys, how="left_semi")
 
 
 def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,7 +41,7 @@ def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Keys with a null in them are left out, because they never match in a join.
     """
-    counted = table.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("copies"))
+    counted = table.where(known(*keys)).groupBy(*keys).agg(F.count("*").alias("copies"))
     return counted.where(F.col("copies") > 1)
 
 
@@ -52,6 +54,6 @@ def require_unique(table: DataFrame, keys: Sequence[str], name: str = "lookup ta
 
 
 def checked_lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """A `lookup` that first proves the table has one row per key."""
+    """A `lookup` that refuses, with `RepeatedKeyError`, a table that repeats a key."""
     require_unique(table, keys)
     return lookup(rows, table, *keys, how=how)

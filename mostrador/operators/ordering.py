@@ -1,4 +1,4 @@
-"""Row numbers and running totals over a total order, without sending all rows to one task.
+"""Row numbers, running totals and quantiles over a total order, without one task holding it all.
 
 The rows are cut into consecutive slices by range partitioning. Each slice is numbered or summed
 on its own and then shifted by what the slices before it hold. The slices are checkpointed, so
@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mostrador.functions.measures import or_zero
 from mostrador.session import checkpoint
 
 
@@ -17,17 +18,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Add a leading `row_no` that counts from 1 without gaps.
 
     The partitions of the result, and the rows within them, are in `row_no` order. Rows that tie
-    on the whole order share a slice, so an order should end in a column that tells rows apart.
+    on the whole order take consecutive numbers.
     """
     sliced = _slices(rows, order)
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         sliced.groupBy("_slice")
         .agg(F.count("*").alias("_size"), F.min("_position").alias("_start"))
-        .select(
-            "_slice",
-            (F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_start")).alias("_shift"),
-        )
+        .select("_slice", (or_zero(F.sum("_size").over(earlier)) - F.col("_start")).alias("_shift"))
     )
     # The broadcast holds one row per partition.
     shifted = sliced.join(F.broadcast(shifts), "_slice")
@@ -52,18 +50,43 @@ def running_totals(
         .select(
             group,
             "_slice",
-            *(F.sum(name).over(earlier).alias(f"_shift_{name}") for name in values),
+            *(or_zero(F.sum(name).over(earlier)).alias(f"_shift_{name}") for name in values),
             *(F.sum(name).over(whole).alias(f"total_{name}") for name in values),
         )
     )
     running = [
-        (F.sum(value).over(within) + F.coalesce(f"_shift_{name}", F.lit(0))).alias(f"running_{name}")
+        (F.sum(value).over(within) + F.col(f"_shift_{name}")).alias(f"running_{name}")
         for name, value in values.items()
     ]
     totals = [f"total_{name}" for name in values]
     return sliced.join(shifts, [group, "_slice"]).select(*rows.columns, *running, *totals)
 
 
+def quantile_scores(rows: DataFrame, merits: Mapping[str, Column], grades: int) -> DataFrame:
+    """For each named merit, a number that is never null, add a score from 1 to `grades`.
+
+    With N rows of which W have a strictly lower merit, the score is 1 + floor(grades * W / N).
+    That is one more than the number of exact quantiles that lie below the merit, so only those
+    few quantiles are computed, from a histogram, and the rows themselves are never sorted.
+    """
+    histogram = (
+        rows.unpivot([], [merit.alias(name) for name, merit in merits.items()], "name", "merit")
+        .groupBy("name", "merit")
+        .count()
+    )
+    cumulative = running_totals(histogram, "name", [F.col("merit")], {"rows": F.col("count")})
+    quantiles = [
+        F.min(F.when(F.col("running_rows") * grades >= F.col("total_rows") * step, F.col("merit")))
+        for step in range(1, grades)
+    ]
+    bounds = dict(cumulative.groupBy("name").agg(F.array(*quantiles)).collect())
+    scores = {
+        name: sum(((merit > bound).cast("int") for bound in bounds.get(name, [])), F.lit(1))
+        for name, merit in merits.items()
+    }
+    return rows.withColumns(scores)
+
+
 def _slices(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}

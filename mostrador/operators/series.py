@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.dates import month_index, period_start
+from mostrador.functions.measures import whole_sum
 from mostrador.session import checkpoint
 
 
@@ -30,7 +31,7 @@ def fill_days(daily: DataFrame, day: str, series: Sequence[str] = ()) -> DataFra
     return (
         daily.unionByName(empty_days, allowMissingColumns=True)
         .groupBy(*series, day)
-        .agg(*(F.coalesce(F.sum(m.name), F.lit(0)).cast(m.dataType).alias(m.name) for m in measures))
+        .agg(*(whole_sum(field.name).cast(field.dataType).alias(field.name) for field in measures))
     )
 
 
@@ -43,7 +44,7 @@ def by_periods(rows: DataFrame, day: str, grains: Sequence[str]) -> DataFrame:
     return rows.select("*", F.inline(F.array(*periods)))
 
 
-def months_earlier(value: Column | str, months: int, period: str, series: Sequence[str]) -> Column:
+def months_earlier(value: str, months: int, period: str, series: Sequence[str] = ()) -> Column:
     """The value of the period starting exactly `months` earlier; null if the series lacks it.
 
     Unlike `lag`, this never lets an older period stand in for a missing one.

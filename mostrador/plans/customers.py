@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.functions.nulls import known
 from mostrador.functions.text import full_name, is_label
 from mostrador.operators.selection import first_per_key
 from mostrador.plans.code_lists import with_list_name
 from mostrador.sources.schemas import CUSTOMERS, TERMS
 from mostrador.sources.tables import SourceTables
 
+CUSTOMER_BRANCH = ["idcliente", "idsucursal"]
+
 # The customer type of salons, which buy from distributors rather than from the company.
 SALON = "salon"
 
@@ -17,9 +20,9 @@ COMPANIES = {1: "AVN", 2: "ANQ"}
 
 
 def company() -> Column:
-    """`empresa`: the company of the row's branch, null for any other branch."""
+    """The company of the row's branch, null for any other branch."""
     companies = F.create_map(*(F.lit(value) for pair in COMPANIES.items() for value in pair))
-    return F.try_element_at(companies, "idsucursal").alias("empresa")
+    return F.try_element_at(companies, "idsucursal")
 
 
 def customers(tables: SourceTables) -> DataFrame:
@@ -28,19 +31,31 @@ def customers(tables: SourceTables) -> DataFrame:
     return named.withColumnRenamed("id", "idcliente")
 
 
+def with_address_names(rows: DataFrame, tables: SourceTables) -> DataFrame:
+    """Add the names `pais`, `estado` and `municipio` to rows with a customer's address ids."""
+    return (
+        with_list_name(rows, tables, "pais", "idpais", "pais")
+        .transform(with_list_name, tables, "estados", "idestado", "estado")
+        .transform(with_list_name, tables, "municipios", "idmunicipio", "municipio")
+    )
+
+
 def configured_branches(tables: SourceTables) -> DataFrame:
     """The distinct `idcliente` and `idsucursal` that have terms; a null branch is one branch."""
-    return tables[TERMS].select("idcliente", "idsucursal").distinct()
+    return tables[TERMS].select(CUSTOMER_BRANCH).distinct()
+
+
+def with_customer_type(terms: DataFrame, tables: SourceTables) -> DataFrame:
+    """Add `tipo`, the name of the customer type that a terms row states."""
+    return with_list_name(terms, tables, "tipos_cliente", "idtipo", "tipo")
 
 
 def non_salon_terms(tables: SourceTables) -> DataFrame:
     """The terms rows whose customer type, `tipo`, is known and is not salon."""
-    typed = with_list_name(tables[TERMS], tables, "tipos_cliente", "idtipo", "tipo")
-    return typed.where(~is_label("tipo", SALON))
+    return with_customer_type(tables[TERMS], tables).where(~is_label("tipo", SALON))
 
 
 def branch_terms(tables: SourceTables, *columns: str) -> DataFrame:
     """The terms in force for each customer and branch: the given columns of the lowest-id row."""
-    keys = ["idcliente", "idsucursal"]
-    terms = tables[TERMS].dropna(subset=keys).select(*keys, "id", *columns)
-    return first_per_key(terms, keys, ["id"]).drop("id")
+    terms = tables[TERMS].where(known(*CUSTOMER_BRANCH)).select(*CUSTOMER_BRANCH, "id", *columns)
+    return first_per_key(terms, CUSTOMER_BRANCH, ["id"]).drop("id")

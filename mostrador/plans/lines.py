@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.functions.measures import money_sum, whole_sum
+from mostrador.functions.nulls import known
 from mostrador.functions.text import is_label
 from mostrador.operators.joins import lookup
+from mostrador.operators.selection import last_per_key
 from mostrador.plans.code_lists import with_list_name
-from mostrador.sources.schemas import PRODUCTS, STAGING_LINES, SUB_SALES
+from mostrador.plans.sales import dated_sales
+from mostrador.sources.schemas import POSTED_LINES, PRODUCTS, STAGING_LINES, SUB_SALES
 from mostrador.sources.tables import SourceTables
 
 # The divisions that make a sale an experience, and the labels of the two types of sale.
@@ -15,16 +18,28 @@ EXPERIENCE_DIVISIONS = ("Experiencias", "Eventos")
 EXPERIENCE_SALE = "Experiencias"
 PRODUCT_SALE = "Productos"
 
+LINE_KEYS = {"id": "line_id", "fecha_registro": "line_registered"}
+
 
 def amount_and_units() -> list[Column]:
     """The aggregates `amount`, at public price, and `units` over rows that are lines."""
     return [money_sum("importe").alias("amount"), whole_sum("cantidad").alias("units")]
 
 
+def distinct_orders() -> Column:
+    """The aggregate `orders` over rows that are lines: how many sales they belong to."""
+    return F.count_distinct("idventa").alias("orders")
+
+
+def is_bought() -> Column:
+    """Whether a line sold some units of a stated product, unlike returns and empty lines."""
+    return (F.col("cantidad") > 0) & known("idcatalogo")
+
+
 def sub_sales(tables: SourceTables) -> DataFrame:
     """One row per `idventa_menudeo`, with `idventa`, `id_salon` and the buyer's `fecha_pedido`."""
-    return tables[SUB_SALES].selectExpr(
-        "id AS idventa_menudeo", "idventa", "idcliente_full AS id_salon", "fecha_venta AS fecha_pedido"
+    return tables[SUB_SALES].withColumnsRenamed(
+        {"id": "idventa_menudeo", "idcliente_full": "id_salon", "fecha_venta": "fecha_pedido"}
     )
 
 
@@ -34,9 +49,12 @@ def sub_sales_of(sales: DataFrame, tables: SourceTables) -> DataFrame:
 
 
 def staging_lines(tables: SourceTables) -> DataFrame:
-    return tables[STAGING_LINES].withColumnsRenamed(
-        {"id": "line_id", "fecha_registro": "line_registered"}
-    )
+    return tables[STAGING_LINES].withColumnsRenamed(LINE_KEYS)
+
+
+def lines_in(chosen_sub_sales: DataFrame, tables: SourceTables) -> DataFrame:
+    """The staging lines of some sub-sales, each with the columns of its sub-sale."""
+    return lookup(staging_lines(tables), chosen_sub_sales, "idventa_menudeo", how="inner")
 
 
 def lines_of(sales: DataFrame, tables: SourceTables) -> DataFrame:
@@ -44,7 +62,22 @@ def lines_of(sales: DataFrame, tables: SourceTables) -> DataFrame:
 
     Sub-sales meet their sales first, so the lines, by far the largest table, are shuffled once.
     """
-    return lookup(staging_lines(tables), sub_sales_of(sales, tables), "idventa_menudeo", how="inner")
+    return lines_in(sub_sales_of(sales, tables), tables)
+
+
+def dated_lines(tables: SourceTables) -> DataFrame:
+    """The lines that product and category figures count: those of any dated sale."""
+    return lines_of(dated_sales(tables), tables)
+
+
+def newest_versions(lines: DataFrame, *others: str) -> DataFrame:
+    """Per `id`, the version of a staging line that arrived last, with any `others` of its columns.
+
+    Versions that arrived together are told apart by their values, greatest first, so the winner
+    does not depend on the order in which the rows are read.
+    """
+    order = ["fecha_registro", "cantidad", "importe", "idcatalogo", *others]
+    return last_per_key(lines.select("id", *order), ["id"], order)
 
 
 def sub_sale_totals(tables: SourceTables) -> DataFrame:
@@ -74,17 +107,18 @@ def sale_type(has_experience: str) -> Column:
 
 
 def line_kinds_per_sale(posted_lines: DataFrame, tables: SourceTables) -> DataFrame:
-    """Per `idventa` with lines: whether it `has_experience` lines and whether it `has_other`."""
-    per_sub_sale = (
-        with_product(posted_lines, tables)
-        .groupBy("idventa_menudeo")
-        .agg(
-            F.bool_or(is_experience()).alias("has_experience"),
-            F.bool_or(~is_experience()).alias("has_other"),
-        )
-    )
+    """Per `idventa` of lines with a `division`: whether it `has_experience` and `has_other`."""
+    flags = {"has_experience": is_experience(), "has_other": ~is_experience()}
     return (
-        per_sub_sale.join(sub_sales(tables), "idventa_menudeo")
+        posted_lines.groupBy("idventa_menudeo")
+        .agg(*(F.bool_or(test).alias(flag) for flag, test in flags.items()))
+        .join(sub_sales(tables), "idventa_menudeo")
         .groupBy("idventa")
-        .agg(*(F.bool_or(flag).alias(flag) for flag in ("has_experience", "has_other")))
+        .agg(*(F.bool_or(flag).alias(flag) for flag in flags))
     )
+
+
+def experience_sales(tables: SourceTables) -> DataFrame:
+    """The `idventa` that `has_experience` lines. All other lines stay out of the shuffle."""
+    experiences = with_product(tables[POSTED_LINES], tables).where(is_experience())
+    return line_kinds_per_sale(experiences, tables).drop("has_other")

@@ -1,12 +1,14 @@
 """Sales, first purchases and payments. A sale counts whatever its status."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.functions.dates import through_day
-from mostrador.functions.measures import money_sum
+from mostrador.functions.dates import after_day, in_years, through_day
+from mostrador.functions.measures import money_sum, ratio, whole_sum
+from mostrador.functions.nulls import known
 from mostrador.operators.selection import first_per_key
 from mostrador.operators.series import fill_days
 from mostrador.plans.channels import with_channel
@@ -26,26 +28,53 @@ def sales_and_orders() -> list[Column]:
     return [money_sum("total").alias("sales"), F.count("*").alias("orders")]
 
 
+def summed_sales_and_orders() -> list[Column]:
+    """The same aggregates over rows that already hold `sales` and `orders`."""
+    return [money_sum("sales").alias("sales"), whole_sum("orders").alias("orders")]
+
+
+def distinct_customers() -> Column:
+    """The aggregate `customers`: how many different ones the rows name."""
+    return F.count_distinct("idcliente").alias("customers")
+
+
+def avg_ticket(amount: str = "sales", orders: str = "orders") -> Column:
+    """`avg_ticket`: the amount per order, null without orders."""
+    return ratio(amount, orders).alias("avg_ticket")
+
+
+def sale_year() -> Column:
+    return F.year("fecha_venta").alias("sale_year")
+
+
 def all_sales(tables: SourceTables) -> DataFrame:
     return tables[SALES].withColumnsRenamed(SALE_KEYS)
 
 
 def dated_sales(tables: SourceTables) -> DataFrame:
-    return all_sales(tables).where(F.col("fecha_venta").isNotNull())
+    return all_sales(tables).where(known("fecha_venta"))
+
+
+def sales_after(tables: SourceTables, day: date) -> DataFrame:
+    return all_sales(tables).where(after_day("fecha_venta", day))
+
+
+def sales_in_years(tables: SourceTables, years: Iterable[int]) -> DataFrame:
+    return all_sales(tables).where(in_years("fecha_venta", years))
 
 
 def customer_sales(tables: SourceTables) -> DataFrame:
     """The dated sales that name a customer, whether or not the customer is on file."""
-    return dated_sales(tables).where(F.col("idcliente").isNotNull())
+    return all_sales(tables).where(known("idcliente", "fecha_venta"))
 
 
 def paid_purchases(sales: DataFrame) -> DataFrame:
     """The sales that can be a first purchase: paid, dated and with a customer."""
-    return sales.where(is_paid()).dropna(subset=["idcliente", "fecha_venta"])
+    return sales.where(is_paid() & known("idcliente", "fecha_venta"))
 
 
 def first_purchases(tables: SourceTables) -> DataFrame:
-    """Per `idcliente`, `fecha_venta` and `idventa` of the earliest paid sale; ties go to the lowest id."""
+    """`fecha_venta` and `idventa` of each customer's earliest paid sale, ties to the lowest id."""
     paid = paid_purchases(all_sales(tables)).select("idcliente", "fecha_venta", "idventa")
     return first_per_key(paid, ["idcliente"], ["fecha_venta", "idventa"])
 
@@ -56,10 +85,20 @@ def first_purchase_days(tables: SourceTables, *keys: str) -> DataFrame:
     return paid.groupBy(*keys).agg(F.to_date(F.min("fecha_venta")).alias("primer_compra"))
 
 
+def authorised(payments: DataFrame) -> DataFrame:
+    """The payment notices that the bank has authorised and that name a sale."""
+    return payments.where(known("idventa", "fecha_autorizacion"))
+
+
+def payment_key() -> list[Column]:
+    """What makes notices one payment: their `referencia`. A notice without one stands alone."""
+    return [F.col("referencia"), F.when(F.isnull("referencia"), F.col("id")).alias("lone_id")]
+
+
 def first_payments(payments: DataFrame) -> DataFrame:
     """Per `idventa`, the earliest `fecha_autorizacion`, which may precede the sale."""
-    authorised = payments.dropna(subset=["idventa", "fecha_autorizacion"])
-    return authorised.groupBy("idventa").agg(F.min("fecha_autorizacion").alias("fecha_autorizacion"))
+    earliest = F.min("fecha_autorizacion").alias("fecha_autorizacion")
+    return authorised(payments).groupBy("idventa").agg(earliest)
 
 
 def purchase_profiles(tables: SourceTables, as_of: date) -> DataFrame:
@@ -72,8 +111,9 @@ def purchase_profiles(tables: SourceTables, as_of: date) -> DataFrame:
 
 def daily_channel_totals(sales: DataFrame, tables: SourceTables) -> DataFrame:
     """`sales` and `orders` per `channel` and day (`fecha`) on which it has a dated sale."""
-    dated = with_channel(sales.where(F.col("fecha_venta").isNotNull()), tables)
-    return dated.groupBy("channel", F.to_date("fecha_venta").alias("fecha")).agg(*sales_and_orders())
+    dated = with_channel(sales.where(known("fecha_venta")), tables)
+    daily = dated.groupBy("channel", F.to_date("fecha_venta").alias("fecha"))
+    return daily.agg(*sales_and_orders())
 
 
 def daily_channel_series(tables: SourceTables) -> DataFrame:

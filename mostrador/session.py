@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from mostrador.storage import Storage
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -19,10 +24,14 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs; `conf` adds to or overrides the defaults."""
@@ -61,9 +70,30 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder and read them from there.
 
     Besides cutting the lineage, this tells the planner their true size: it broadcasts them in
-    later joins if they are under its threshold and shuffles them if they are not.
+    later joins if they are under its threshold and shuffles them if they are not. The table gets
+    a new folder of its own, which is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
+    shared = shared_folder(spark)
+    folder = Storage(spark, shared).temporary_folder(shared, "stage")
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like `stage`, and also evaluate the named aggregates over the rows in the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return stage(rows.observe(observation, *named)), observation.get
+
+
+def concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit the Spark work of all items at once, so that small jobs do not leave cores idle.
+
+    Every item runs to its end; then the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in futures]

@@ -10,11 +10,20 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Any
 
+# The years that the dashboard shows, and the last day that the retail detail leaves out.
 ACTIVE_YEARS = (2025, 2026)
 DETAIL_AFTER = date(2024, 12, 31)
+
+# The day at whose end customers and their debts are judged.
 AS_OF = date(2026, 12, 31)
+
+# Rows that reached the database from this moment on are the ones to merge or backfill.
 ARRIVAL_CUTOFF = datetime(2026, 7, 1)
 
+# The first days that the customer models and the forecast may not learn from.
+HOLDOUT_START = date(2026, 7, 1)
+FORECAST_START = date(2026, 10, 5)
+
 
 @dataclass(frozen=True)
 class Settings:

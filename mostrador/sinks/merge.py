@@ -1,17 +1,16 @@
-"""Merging changes into a partitioned table by rewriting only the partitions they touch."""
+"""Upserts into a partitioned table that rewrite only the partitions they touch."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.session import stage_measured
 from mostrador.sinks.published import Load, PublishedTable
 
 BUCKET = "bucket"
 BUCKET_COUNT = 4096
-IDS_PER_RANGE = 1 << 20
-
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+IDS_PER_RANGE = 1 << 22
 
 
 def id_bucket(identifier: str) -> Column:
@@ -23,18 +22,9 @@ def id_bucket(identifier: str) -> Column:
     return F.expr(f"int(pmod({identifier} div {IDS_PER_RANGE}, {BUCKET_COUNT}))").alias(BUCKET)
 
 
-def by_key(keys: Sequence[str]) -> Combine:
-    """Combine by upsert: a changed row takes the place of the stored row with its key."""
-
-    def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-    return upsert
-
-
-def touched_partitions(rows: DataFrame, column: str) -> list:
+def partitions_of(rows: DataFrame, column: str) -> set:
     """The distinct values of a partition column: at most the months or buckets of a table."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+    return {row[0] for row in rows.select(column).distinct().collect()}
 
 
 def clustered(rows: DataFrame, column: str) -> DataFrame:
@@ -42,20 +32,28 @@ def clustered(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
-def merge_into(
+def upsert(
     table: PublishedTable,
     changes: DataFrame,
-    combine: Combine,
+    key: str,
     run_id: str | None = None,
     counts: Mapping[str, Column] | None = None,
+    rows_move: bool = False,
 ) -> Load:
-    """Replace each partition that `changes` touch with `combine(its stored rows, changes)`."""
-    changes = changes.persist()
-    try:
-        partitions = touched_partitions(changes, table.partition_by)
-        merged = combine(table.read(partitions), changes).select(changes.columns)
-        return table.replace_partitions(
-            clustered(merged, table.partition_by), partitions, run_id, counts
-        )
-    finally:
-        changes.unpersist()
+    """Put each of `changes` in the place of the stored row with its `key`, or add it.
+
+    `counts` are named conditions; how many changes meet each is recorded with the load. Set
+    `rows_move` if the key does not determine the partition: the stored keys are then searched for
+    the partitions that the changed rows leave. Repeating an upsert leaves the same rows.
+    """
+    column = table.partition_by
+    counters = {name: F.count_if(condition) for name, condition in (counts or {}).items()}
+    changes, measured = stage_measured(changes, partitions=F.collect_set(column), **counters)
+    partitions = set(measured.pop("partitions"))
+    rows = clustered(changes, column)
+    if table.current() is not None:
+        if rows_move:
+            partitions |= partitions_of(table.read().join(changes, key, "left_semi"), column)
+        kept = table.read(partitions).join(changes, key, "left_anti")
+        rows = clustered(changes.unionByName(kept), column)
+    return table.replace_partitions(rows, partitions, run_id, measured)

@@ -15,7 +15,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,8 +43,8 @@ class PublishedTable:
     """A table under `target`, for one writer at a time and any number of readers.
 
     Without a `target` the table goes to a new folder in the cluster's shared folder. Every write
-    takes a `run_id` by which a restarted job can recognise its own load, and may take `counts`,
-    named conditions whose matching rows are counted while the rows are written.
+    takes a `run_id`: a write that repeats the id of the newest load is skipped, which makes it
+    safe for a restarted job or a replayed batch to try again.
     """
 
     def __init__(
@@ -74,26 +74,25 @@ class PublishedTable:
         rows = reader.parquet(*(f"{self.folder}/data/{folder}" for folder in folders))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def replace(
-        self, rows: DataFrame, run_id: str | None = None, counts: Mapping[str, Column] | None = None
-    ) -> Load:
+    def replace(self, rows: DataFrame, run_id: str | None = None) -> Load:
         """Make `rows` the whole table."""
-        return self._load(rows, lambda folder: False, run_id, counts)
+        return self._load(rows, lambda folder: False, run_id)
 
-    def append(
-        self, rows: DataFrame, run_id: str | None = None, counts: Mapping[str, Column] | None = None
-    ) -> Load:
+    def append(self, rows: DataFrame, run_id: str | None = None) -> Load:
         """Add `rows` to the table."""
-        return self._load(rows, lambda folder: True, run_id, counts)
+        return self._load(rows, lambda folder: True, run_id)
 
     def replace_partitions(
         self,
         rows: DataFrame,
         partitions: Collection,
         run_id: str | None = None,
-        counts: Mapping[str, Column] | None = None,
+        counts: Mapping[str, int] | None = None,
     ) -> Load:
-        """Put `rows` in the place of the given partitions; the files of the others stay."""
+        """Put `rows` in the place of the given partitions; the files of the others stay.
+
+        `counts` are further figures to record with the load, such as the rows inserted.
+        """
         is_replaced = self._holds_one_of(partitions)
         return self._load(rows, lambda folder: not is_replaced(folder), run_id, counts)
 
@@ -121,16 +120,19 @@ class PublishedTable:
         rows: DataFrame,
         keep: Callable[[str], bool],
         run_id: str | None,
-        counts: Mapping[str, Column] | None,
+        counts: Mapping[str, int] | None = None,
     ) -> Load:
         earlier = self.current()
-        written, measured = self._write(rows, counts or {})
+        if earlier and run_id and earlier.run_id == run_id:
+            log.info("%s: already loaded by %s", self.name, run_id)
+            return earlier
+        written, row_count = self._write(rows)
         load = Load(
             table=self.name,
             version=earlier.version + 1 if earlier else 1,
             run_id=run_id,
-            rows_loaded=measured.pop("rows_loaded"),
-            counts=measured,
+            rows_loaded=row_count,
+            counts=dict(counts or {}),
             finished_at=datetime.now(UTC).isoformat(),
             folders=[*filter(keep, earlier.folders if earlier else []), *written],
             schema=rows.schema.jsonValue(),
@@ -141,36 +143,31 @@ class PublishedTable:
         log.info("%s: loaded %d rows at %s", self.name, load.rows_loaded, load.finished_at)
         return load
 
-    def _write(
-        self, rows: DataFrame, counts: Mapping[str, Column]
-    ) -> tuple[list[str], dict[str, int]]:
+    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         name = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         path = f"{self.folder}/data/{name}"
         observation = Observation()
-        measures = [F.count_if(condition).alias(label) for label, condition in counts.items()]
-        writer = rows.observe(observation, F.count("*").alias("rows_loaded"), *measures).write
-        writer.parquet(path, partitionBy=self.partition_by)
+        counted = rows.observe(observation, F.count("*").alias("rows"))
+        counted.write.parquet(path, partitionBy=self.partition_by)
         if self.partition_by is None:
-            return [name], observation.get
-        return [f"{name}/{part}" for part in self._storage.subfolders(path)], observation.get
+            return [name], observation.get["rows"]
+        return [f"{name}/{part}" for part in self._storage.subfolders(path)], observation.get["rows"]
 
 
 def resolve_target(spark: SparkSession, target: str | None) -> str:
     """The folder to publish in: `target`, or else a new one inside the shared folder."""
-    return target.rstrip("/") if target else scratch_folder(spark, "published")
+    return str(target).rstrip("/") if target else scratch_folder(spark, "published")
 
 
-def publish(
-    rows: DataFrame, target: str | None, name: str, partition_by: str | None = None
-) -> DataFrame:
+def publish(rows: DataFrame, target: str | None, name: str) -> DataFrame:
     """Replace a published table with `rows` and return them as read back from it."""
-    table = PublishedTable(rows.sparkSession, target, name, partition_by)
+    table = PublishedTable(rows.sparkSession, target, name)
     table.replace(rows)
     return table.read()
 
 
 def load_history(spark: SparkSession, target: str) -> DataFrame:
-    """One row per finished load of every table under `target`."""
+    """List every finished load of every table under `target`, with its rows and finish time."""
     schema = (
         "`table` string, version bigint, run_id string, rows_loaded bigint, "
         "counts map<string, bigint>, finished_at timestamp"

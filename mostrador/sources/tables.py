@@ -4,8 +4,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mostrador.operators.joins import require_unique
+from mostrador.session import concurrently
 from mostrador.sinks.published import PublishedTable
-from mostrador.sources.schemas import SCHEMAS, SchemaError, conform
+from mostrador.sources.schemas import KEYS, SCHEMAS, SchemaError, conform
 from mostrador.storage import Storage
 
 
@@ -19,7 +21,7 @@ class SourceTables:
 
     def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
-        self.source = source.rstrip("/")
+        self.source = str(source).rstrip("/")
         self._storage = Storage(spark, self.source)
         self._opened: dict[str, DataFrame] = {}
 
@@ -30,27 +32,34 @@ class SourceTables:
 
     def check(self, names: Iterable[str] = SCHEMAS) -> None:
         """Open the named tables and raise one `SchemaError` with the problems of all of them."""
-        problems = []
-        for name in names:
-            try:
-                self[name]
-            except SchemaError as error:
-                problems.append(str(error))
-        if problems:
-            raise SchemaError("\n".join(problems))
+        problems = concurrently(self.spark, self._problem, sorted(set(names)))
+        if any(problems):
+            raise SchemaError("\n".join(filter(None, problems)))
+
+    def check_keys(self, names: Iterable[str]) -> None:
+        """Raise `RepeatedKeyError` if one of the named tables repeats its declared key."""
+        concurrently(self.spark, lambda name: require_unique(self[name], KEYS[name], name), names)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a table as a stream: those present now and those that follow."""
-        self.check([name])
         path = self._path(name)
+        if not self._storage.exists(path):
+            raise SchemaError(f"table {name}: no files to stream at {path}")
+        reader = self.spark.readStream.schema(self.spark.read.parquet(path).schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._storage.is_file(path):
             # A file stream wants a folder or a pattern; this pattern matches just the one file.
             path = f"{self.source}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(self._stored(name).schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return conform(reader.parquet(path), name)
 
+    def _problem(self, name: str) -> str | None:
+        try:
+            self[name]
+        except SchemaError as error:
+            return str(error)
+        return None
+
     def _path(self, name: str) -> str:
         return f"{self.source}/{name}.parquet"
 

@@ -9,8 +9,8 @@ class Storage:
     """Lists folders and reads and writes short text files through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -49,3 +49,11 @@ class Storage:
         if self._system.exists(final) or not self._system.rename(draft, final):
             self._system.delete(draft, False)
             raise FileExistsError(path)
+
+    def temporary_folder(self, parent: str, label: str) -> str:
+        """Create a new, uniquely named folder that is removed when the application ends."""
+        folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        created = self._path(folder)
+        self._system.mkdirs(created)
+        self._system.deleteOnExit(created)
+        return folder
