@@ -1,0 +1 @@
+"""Tests of the library. They need `TEST_DATA_DIR`, the folder with the sample tables."""
