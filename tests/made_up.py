@@ -99,7 +99,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         return chance.sample([-(2**63), -7, 2**40, 2**63 - 1, *range(count - 4)], count)
 
     def references(ids: Sequence[int]) -> list[int | None]:
-        return [*ids, *ids[:1] * (len(ids) // 3), *[None, 999_999] * (1 + len(ids) // 25)]
+        return [*ids, *[ids[0]] * (len(ids) // 3), *[None, 999_999] * (1 + len(ids) // 25)]
 
     customers, sales, sub_sales, products = keys(30), keys(260), keys(300), keys(26)
     small_id, branch, flag = references(range(1, 8)), (1, 1, 2, 2, 3, None), (1, 1, 0, 2, None)
