@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mostrador.functions.nulls import known
 from mostrador.functions.text import usable_email, usable_phone
 from mostrador.operators.components import connected_components
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import hashed_lookup, lookup
 from mostrador.plans.channels import ruled_accounts
 from mostrador.plans.customers import CUSTOMER_BRANCH, customers
 from mostrador.plans.lines import sub_sales_of
@@ -19,23 +19,15 @@ def duplicate_customer_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Group the accounts of customers who registered more than once, by shared e-mail or phone.
 
     `cluster_first_purchase` is the person's true first purchase, which keeps a second account
-    from being counted as a new customer. Each account is linked only to the oldest account with
-    the same contact, so a contact that thousands share makes thousands of links, not millions.
+    from being counted as a new customer.
     """
     tables = SourceTables(spark, source)
-    contact = F.explode(F.array(usable_email("email"), usable_phone("telefono")))
-    contacts = customers(tables).select("idcliente", contact.alias("contact")).where(known("contact"))
-    shared = (
-        contacts.groupBy("contact")
-        .agg(F.min("idcliente").alias("oldest"), F.count("*").alias("accounts"))
-        .where(F.col("accounts") > 1)
-    )
-    links = contacts.join(shared, "contact").selectExpr("idcliente AS a", "oldest AS b")
+    components = connected_components(_shared_contacts(tables)).toDF("idcliente", "component")
     members = (
         customers(tables)
-        .join(connected_components(links).toDF("idcliente", "component"), "idcliente", "left")
+        .join(components, "idcliente", "left")
         .join(first_purchase_days(tables, "idcliente"), "idcliente", "left")
-        .select("idcliente", "primer_compra", F.coalesce("component", "idcliente").alias("component"))
+        .selectExpr("idcliente", "primer_compra", "coalesce(component, idcliente) AS component")
     )
     return _with_component_totals(
         members,
@@ -76,6 +68,22 @@ def distributor_networks(spark: SparkSession, source: str) -> DataFrame:
     ).select("idcliente", "network_id", "network_size", "network_sellers", "is_seller")
 
 
+def _shared_contacts(tables: SourceTables) -> DataFrame:
+    """Links from each account to the oldest one with the same e-mail or phone.
+
+    A contact that thousands share thus makes thousands of links, not millions.
+    """
+    contact = F.explode(F.array(usable_email("email"), usable_phone("telefono"))).alias("contact")
+    contacts = customers(tables).select("idcliente", contact).where(known("contact"))
+    shared = (
+        contacts.groupBy("contact")
+        .agg(F.min("idcliente").alias("oldest"), F.count("*").alias("accounts"))
+        .where(F.col("accounts") > 1)
+    )
+    linked = hashed_lookup(contacts, shared, "contact", how="inner")
+    return linked.selectExpr("idcliente AS a", "oldest AS b")
+
+
 def _with_component_totals(members: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate and join back, since a window would send a giant component to one task."""
     members = checkpoint(members)

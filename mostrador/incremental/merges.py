@@ -12,7 +12,7 @@ from mostrador.plans.sales import first_payments, sales_in_years
 from mostrador.settings import ACTIVE_YEARS, ARRIVAL_CUTOFF
 from mostrador.sinks.merge import BUCKET, clustered, id_bucket, upsert
 from mostrador.sinks.published import PublishedTable
-from mostrador.sources.schemas import PAYMENTS, POSTED_LINES, STAGING_LINES
+from mostrador.sources.schemas import PAYMENTS, POSTED_LINES
 from mostrador.sources.tables import SourceTables
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -64,7 +64,7 @@ def line_staging_merge(spark: SparkSession, source: str, target: str | None = No
     content = F.struct(*(name for name in posted.columns if name != "id"))
     action = F.when(F.isnull("stored"), INSERTED).otherwise(UPDATED)
     changes = (
-        newest_versions(tables[STAGING_LINES], "idventa_menudeo")
+        newest_versions(tables)
         .join(table.read().select("id", content.alias("stored")), "id", "left")
         .where(~content.eqNullSafe(F.col("stored")))
         .select(*posted.columns, action.alias("merge_action"))

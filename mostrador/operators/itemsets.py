@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from mostrador.operators.joins import keep_matching, lookup
+from mostrador.operators.joins import hashed_lookup, keep_matching, lookup
 from mostrador.operators.tasks import chunks, map_batches
 from mostrador.session import stage, stage_measured
 
@@ -145,7 +145,8 @@ def _pruned(open_sets: DataFrame, frequent: DataFrame) -> DataFrame:
     """Keep in each tail only the items that turn its set into one of the `frequent` sets."""
     stem = F.expr("slice(items, 1, size(items) - 1)").alias("items")
     endings = frequent.groupBy(stem).agg(F.collect_list(F.element_at("items", -1)).alias("endings"))
-    return open_sets.join(endings, "items").withColumn("tail", F.array_intersect("tail", "endings"))
+    extensible = hashed_lookup(open_sets, endings, "items", how="inner")
+    return extensible.withColumn("tail", F.array_intersect("tail", "endings"))
 
 
 def _branched(open_sets: DataFrame) -> DataFrame:

@@ -31,6 +31,12 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return joined.drop(*theirs.values())
 
 
+def hashed_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A `lookup` on a key that is not a whole number, such as a text or an array."""
+    rows, table = (side.withColumn("_hash", F.hash(key)) for side in (rows, table))
+    return lookup(rows, table, "_hash", key, how=how).drop("_hash")
+
+
 def keep_matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key is in `table`, however often it is there."""
     return lookup(rows, table.select(*keys).distinct(), *keys, how="left_semi")

@@ -88,6 +88,8 @@ def quantile_scores(rows: DataFrame, merits: Mapping[str, Column], grades: int)
 
 
 def _slices(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # A range cannot end between equal rows, so copies are told apart by the task they come from.
+    spread = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order, "_task")
+    ordered = spread.drop("_task").sortWithinPartitions(*order)
     marks = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     return checkpoint(ordered.withColumns(marks))

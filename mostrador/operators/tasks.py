@@ -18,7 +18,7 @@ def map_batches(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Regroup batches into tables of `size` rows, the last one shorter, to bound a task's memory."""
+    """Regroup batches into tables of `size` rows, the last one shorter, to bound memory."""
     pending: list[pa.RecordBatch] = []
     for batch in batches:
         table = pa.Table.from_batches([*pending, batch])

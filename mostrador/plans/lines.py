@@ -20,6 +20,10 @@ PRODUCT_SALE = "Productos"
 
 LINE_KEYS = {"id": "line_id", "fecha_registro": "line_registered"}
 
+# The newest version of a line is the greatest by these columns, nulls lowest. The values tell apart
+# versions that arrived together, so the winner does not depend on the order in which rows are read.
+VERSION_ORDER = ("fecha_registro", "cantidad", "importe", "idcatalogo")
+
 
 def amount_and_units() -> list[Column]:
     """The aggregates `amount`, at public price, and `units` over rows that are lines."""
@@ -70,14 +74,10 @@ def dated_lines(tables: SourceTables) -> DataFrame:
     return lines_of(dated_sales(tables), tables)
 
 
-def newest_versions(lines: DataFrame, *others: str) -> DataFrame:
-    """Per `id`, the version of a staging line that arrived last, with any `others` of its columns.
-
-    Versions that arrived together are told apart by their values, greatest first, so the winner
-    does not depend on the order in which the rows are read.
-    """
-    order = ["fecha_registro", "cantidad", "importe", "idcatalogo", *others]
-    return last_per_key(lines.select("id", *order), ["id"], order)
+def newest_versions(tables: SourceTables) -> DataFrame:
+    """Per `id`, the newest version of a staging line, with its `idventa_menudeo`."""
+    order = [*VERSION_ORDER, "idventa_menudeo"]
+    return last_per_key(tables[STAGING_LINES].select("id", *order), ["id"], order)
 
 
 def sub_sale_totals(tables: SourceTables) -> DataFrame:

@@ -21,11 +21,15 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep aggregating sketches in a hash map up to a few years of days.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Write the few years or buckets of a task side by side, instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -66,14 +70,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder and read them from there.
 
     Besides cutting the lineage, this tells the planner their true size: it broadcasts them in
     later joins if they are under its threshold and shuffles them if they are not. The table gets
-    a new folder of its own, which is removed when the application ends.
+    a new folder of its own, which is removed when the application ends. It is read through
+    `spark`, by default the session of `rows`.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     shared = shared_folder(spark)
     folder = Storage(spark, shared).temporary_folder(shared, "stage")
     rows.write.parquet(folder, mode="append")

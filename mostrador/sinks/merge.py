@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from mostrador.session import stage_measured
+from mostrador.session import stage
 from mostrador.sinks.published import Load, PublishedTable
 
 BUCKET = "bucket"
@@ -47,13 +47,15 @@ def upsert(
     the partitions that the changed rows leave. Repeating an upsert leaves the same rows.
     """
     column = table.partition_by
-    counters = {name: F.count_if(condition) for name, condition in (counts or {}).items()}
-    changes, measured = stage_measured(changes, partitions=F.collect_set(column), **counters)
-    partitions = set(measured.pop("partitions"))
-    rows = clustered(changes, column)
+    counters = [F.count_if(condition).alias(name) for name, condition in (counts or {}).items()]
+    seen = Observation()
+    observed = changes.observe(seen, F.collect_set(column).alias(column), *counters)
+    # A stateful stream's batch has a session without adaptive execution, which `clustered` needs.
+    rows = changes = stage(observed, table.spark)
+    measured = seen.get
+    partitions = set(measured.pop(column))
     if table.current() is not None:
         if rows_move:
             partitions |= partitions_of(table.read().join(changes, key, "left_semi"), column)
-        kept = table.read(partitions).join(changes, key, "left_anti")
-        rows = clustered(changes.unionByName(kept), column)
-    return table.replace_partitions(rows, partitions, run_id, measured)
+        rows = changes.unionByName(table.read(partitions).join(changes, key, "left_anti"))
+    return table.replace_partitions(clustered(rows, column), partitions, run_id, measured)

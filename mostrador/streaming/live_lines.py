@@ -8,19 +8,13 @@ from pyspark.sql import functions as F
 from mostrador.functions.dates import after_day
 from mostrador.functions.measures import money_sum, whole_sum
 from mostrador.functions.nulls import known
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import keep_matching, lookup
 from mostrador.operators.selection import top_rows
-from mostrador.plans.lines import (
-    LINE_KEYS,
-    amount_and_units,
-    newest_versions,
-    sub_sales_of,
-    with_product,
-)
+from mostrador.plans.lines import LINE_KEYS, VERSION_ORDER, sub_sales, with_product
 from mostrador.plans.sales import dated_sales
 from mostrador.session import stage
 from mostrador.settings import DETAIL_AFTER
-from mostrador.sinks.merge import BUCKET, id_bucket, partitions_of, upsert
+from mostrador.sinks.merge import BUCKET, clustered, id_bucket, partitions_of
 from mostrador.sinks.published import PublishedTable, resolve_target
 from mostrador.sources.schemas import STAGING_LINES
 from mostrador.sources.tables import SourceTables
@@ -37,22 +31,19 @@ def stream_retail_detail(
     """Append arriving lines to the published detail, with their sale, product and division.
 
     Lines that reach no dated sale go to `live_retail_detail_unmatched`, and lines of sales up to
-    `detail_after` are skipped. Sub-sales are joined to their sales once, when the job starts.
+    `detail_after` are skipped. Each batch sees the other tables as they are when it starts.
     """
-    tables = SourceTables(spark, source)
     target = resolve_target(spark, target)
     detail = PublishedTable(spark, target, "live_retail_detail")
     unmatched = PublishedTable(spark, target, "live_retail_detail_unmatched")
-    parents = sub_sales_of(dated_sales(tables), tables).select(
-        "idventa_menudeo", "fecha_venta", "idventa", "idsucursal", "id_salon"
-    )
-    lines = tables.stream(STAGING_LINES, pace.files_per_batch).withColumnsRenamed(LINE_KEYS)
-    enriched = with_product(lookup(lines, stage(parents), "idventa_menudeo"), tables)
-    wanted = enriched.where(after_day("fecha_venta", detail_after) | F.isnull("fecha_venta"))
 
-    def write_batch(batch: DataFrame, run_id: str) -> None:
-        unmatched.append(batch.where(F.isnull("fecha_venta")).select(lines.columns), run_id)
-        matched = batch.where(known("fecha_venta")).selectExpr(
+    def write_batch(lines: DataFrame, run_id: str) -> None:
+        tables = SourceTables(spark, source)
+        parents = _dated_parents(lines, tables)
+        unmatched.append(lookup(lines, parents, "idventa_menudeo", how="left_anti"), run_id)
+        recent = parents.where(after_day("fecha_venta", detail_after))
+        matched = lookup(lines, recent, "idventa_menudeo", how="inner")
+        enriched = with_product(matched, tables).selectExpr(
             "line_id",
             "to_date(fecha_venta) AS fecha_venta",
             "idventa",
@@ -64,9 +55,10 @@ def stream_retail_detail(
             "cantidad",
             "importe AS importe_precio_publico",
         )
-        detail.append(matched, run_id)
+        detail.append(enriched, run_id)
 
-    return run_stream(wanted, "append", write_batch, detail, pace)
+    arriving = SourceTables(spark, source).stream(STAGING_LINES, pace.files_per_batch)
+    return run_stream(arriving.withColumnsRenamed(LINE_KEYS), "append", write_batch, detail, pace)
 
 
 def stream_best_sellers(
@@ -78,33 +70,74 @@ def stream_best_sellers(
 ) -> DataFrame:
     """Keep a live list of the products with the most units while lines are resent and corrected.
 
-    A line counts once, in its newest version. The current versions are stored in buckets of line
-    ids, and so are the product totals of each bucket. A batch recounts the buckets it touches,
-    which takes back whatever an older version had added, and the list is their sum.
+    A line counts once, in its newest version, and may be corrected at any time. That much history
+    is too large for streaming state, so it is kept in `live_line_changes`, a table that only
+    grows: every version that became the newest, beside the one it replaced. The product totals
+    then add the one and take back the other, and no earlier line is ever counted again.
     """
     target = resolve_target(spark, target)
-    versions = PublishedTable(spark, target, "live_line_versions", BUCKET)
-    subtotals = PublishedTable(spark, target, "live_product_subtotals", BUCKET)
+    history = PublishedTable(spark, target, "live_line_changes", BUCKET)
+    totals = PublishedTable(spark, target, "live_product_totals")
     best_sellers = PublishedTable(spark, target, "live_best_sellers")
+
+    def write_batch(versions: DataFrame, run_id: str) -> None:
+        buckets = partitions_of(versions, BUCKET)
+        stored = history.read(buckets) if history.current() else versions.limit(0)
+        changes = _newer_versions(versions, stored).withColumn("run_id", F.lit(run_id))
+        history.append(clustered(changes, BUCKET), run_id)
+        # A replayed batch finds nothing newer, so its changes are taken from the table.
+        effects = _effects(history.read(buckets).where(F.col("run_id") == run_id))
+        counted = effects.unionByName(totals.read()) if totals.current() else effects
+        totals.replace(_product_totals(counted), run_id)
+        most_units = [F.desc("units"), "idcatalogo"]
+        best_sellers.replace(top_rows(totals.read(), top, most_units, rank="product_rank"))
+
     lines = SourceTables(spark, source).stream(STAGING_LINES, pace.files_per_batch)
-    newest = newest_versions(lines).drop("fecha_registro").select("*", id_bucket("id"))
-
-    def write_batch(changed: DataFrame, run_id: str) -> None:
-        upsert(versions, changed, "id", run_id)
-        buckets = partitions_of(changed, BUCKET)
-        recounted = (
-            versions.read(buckets)
-            .where(known("idcatalogo"))
-            .groupBy("idcatalogo", BUCKET)
-            .agg(F.count("*").alias("line_count"), *amount_and_units())
-        )
-        subtotals.replace_partitions(recounted, buckets, run_id)
-        totals = subtotals.read().groupBy("idcatalogo").agg(
+    arriving = lines.select("id", F.struct(*VERSION_ORDER).alias("version"), id_bucket("id"))
+    return run_stream(arriving, "append", write_batch, best_sellers, pace)
+
+
+def _dated_parents(lines: DataFrame, tables: SourceTables) -> DataFrame:
+    """The sub-sales that `lines` name, with their dated sale.
+
+    Each step is staged so that Spark knows its size. A batch that is small enough to broadcast
+    thus only scans the sub-sales and sales and shuffles neither.
+    """
+    named = stage(keep_matching(sub_sales(tables).drop("fecha_pedido"), lines, "idventa_menudeo"))
+    sales = dated_sales(tables).select("idventa", "fecha_venta", "idsucursal")
+    return stage(lookup(named, sales, "idventa", how="inner"))
+
+
+def _newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per `id`, the newest arrived `version` if it beats the stored one, which it `replaced`."""
+    earlier = keep_matching(stored, arrived, "id").selectExpr("id", BUCKET, "version AS replaced")
+    return (
+        arrived.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("id", BUCKET)
+        .agg(F.max("version").alias("version"), F.max("replaced").alias("replaced"))
+        .where("replaced IS NULL OR version > replaced")
+    )
+
+
+def _effects(changes: DataFrame) -> DataFrame:
+    """What each change adds to the product of its version and takes from that of the old one."""
+    signed = changes.selectExpr("stack(2, 1L, version, -1L, replaced) AS (sign, line)")
+    return signed.selectExpr(
+        "line.idcatalogo",
+        "sign AS line_count",
+        "sign * line.cantidad AS units",
+        "if(sign > 0, line.importe, -line.importe) AS amount",
+    )
+
+
+def _product_totals(effects: DataFrame) -> DataFrame:
+    return (
+        effects.where(known("idcatalogo"))
+        .groupBy("idcatalogo")
+        .agg(
             whole_sum("line_count").alias("line_count"),
             whole_sum("units").alias("units"),
             money_sum("amount").alias("amount"),
         )
-        ranked = top_rows(totals, top, [F.desc("units"), "idcatalogo"], rank="product_rank")
-        best_sellers.replace(ranked, run_id)
-
-    return run_stream(newest, "update", write_batch, best_sellers, pace)
+        .where(F.col("line_count") > 0)
+    )

@@ -25,13 +25,13 @@ def stream_channel_daily(
     sales = tables.stream(SALES, pace.files_per_batch).withColumnsRenamed(SALE_KEYS)
     totals = daily_channel_totals(sales, tables)
     daily = totals.select("fecha", "channel", "orders", "sales", avg_ticket())
-    return run_stream(daily, "complete", table.replace, table, pace)
+    return run_stream(daily, "complete", lambda batch, _: table.replace(batch), table, pace)
 
 
 def stream_first_purchase(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each customer's first paid purchase current, correcting it if an earlier sale is late."""
+    """Keep each customer's first paid purchase current, even if an earlier sale comes late."""
     table = PublishedTable(spark, target, "live_first_purchase", BUCKET)
     sales = SourceTables(spark, source).stream(SALES, pace.files_per_batch)
     order = ["fecha_venta", "idventa"]

@@ -31,7 +31,8 @@ def run_stream(
     """Hand each micro-batch to `write_batch(rows, run_id)` and return the rows of `table`.
 
     Progress and state are kept beside the table. After a stop, Spark replays the last batch under
-    the same `run_id`, and the tables that it had already reached skip the repeated write.
+    the same `run_id`, and the tables that it had already reached skip the repeated write. If the
+    stream has state, `write_batch` must read all rows even then, because that is what saves it.
     """
 
     def write(batch: DataFrame, number: int) -> None:
