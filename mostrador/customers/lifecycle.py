@@ -10,20 +10,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.dates import month_index, month_start, period_start
-from mostrador.functions.measures import money_sum, ratio, whole_sum
+from mostrador.functions.measures import money_sum, ratio, share, whole_sum
 from mostrador.functions.nulls import known
 from mostrador.operators.joins import keep_matching
 from mostrador.operators.ordering import quantile_scores
+from mostrador.plans.channels import with_channel
 from mostrador.plans.customers import customers, non_salon_terms
+from mostrador.plans.lines import sub_sales_of
 from mostrador.plans.sales import (
     all_sales,
     customer_sales,
     first_purchase_days,
     paid_purchases,
     purchase_profiles,
+    sale_year,
+    sales_in_years,
 )
 from mostrador.session import checkpoint
-from mostrador.settings import AS_OF
+from mostrador.settings import ACTIVE_YEARS, AS_OF
 from mostrador.sources.tables import SourceTables
 
 
@@ -108,3 +112,32 @@ def customer_rfm(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataF
         "m_score": F.col("sales"),
     }
     return quantile_scores(profiles, merits, grades=5)
+
+
+def buyer_channel_migration(
+    spark: SparkSession, source: str, year_a: int = ACTIVE_YEARS[0], year_b: int = ACTIVE_YEARS[1]
+) -> DataFrame:
+    """Count the retail buyers by their main channel in one year and in another.
+
+    This shows whether the online channel wins new buyers or takes them from the distributors. The
+    main channel is that of most of a buyer's orders, ties to the first by name, and is null in a
+    year without any. `share` is taken of the buyers with the same `channel_a`.
+    """
+    tables = SourceTables(spark, source)
+    sales = with_channel(sales_in_years(tables, [year_a, year_b]), tables)
+    busiest_first = F.struct(-F.col("count"), "channel")
+    main_channels = [
+        F.min_by("channel", F.when(F.col("sale_year") == year, busiest_first)).alias(name)
+        for name, year in (("channel_a", year_a), ("channel_b", year_b))
+    ]
+    return (
+        sub_sales_of(sales, tables)
+        .where(known("id_salon"))
+        .groupBy("id_salon", sale_year(), "channel")
+        .count()
+        .groupBy("id_salon")
+        .agg(*main_channels)
+        .groupBy("channel_a", "channel_b")
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("share", share("buyers", "channel_a"))
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.datasets.dataset import Dataset
+from mostrador.functions.dates import iso_weekday
 from mostrador.operators.series import fill_days
 from mostrador.plans.sales import dated_sales
 from mostrador.sources.schemas import CALENDAR
@@ -34,7 +35,7 @@ def calendar_dimension(spark: SparkSession, source: str) -> DataFrame:
         F.month("fecha").alias("cal_month"),
         F.date_part(F.lit("yearofweek"), "fecha").alias("iso_year"),
         F.weekofyear("fecha").alias("iso_week"),
-        (F.weekday("fecha") + 1).alias("iso_weekday"),
+        iso_weekday("fecha"),
         F.col("is_listed").isNotNull().alias("in_commercial_calendar"),
         "orders",
     )

@@ -49,18 +49,14 @@ def approx_best_sellers(spark: SparkSession, source: str, min_share: float = 0.0
     """
     bar = 0.9 * min_share
     tracked = F.lit(TRACKED_PRODUCTS)
+    filled = F.call_function("approx_top_k_accumulate", F.col("idcatalogo"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         SourceTables(spark, source)[STAGING_LINES]
         .where(known("idcatalogo"))
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("idcatalogo"), tracked).alias("sketch"),
-            F.count("*").alias("lines"),
-        )
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-            F.sum("lines").alias("total_lines"),
-        )
+        .agg(filled.alias("sketch"), F.count("*").alias("lines"))
+        .agg(merged.alias("sketch"), F.sum("lines").alias("total_lines"))
         .where(known("total_lines"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / bar)}))", "total_lines")
         .where(F.col("count") >= bar * F.col("total_lines"))

@@ -32,6 +32,11 @@ def month_start(timestamp: Column | str) -> Column:
     return period_start(timestamp, "month").alias("month_start")
 
 
+def iso_weekday(timestamp: Column | str) -> Column:
+    """The day of the week from 1, Monday, to 7."""
+    return (F.weekday(F.to_date(timestamp)) + 1).alias("iso_weekday")
+
+
 def month_index(day: Column | str) -> Column:
     """A number that rises by one from each calendar month to the next."""
     return F.year(day) * 12 + F.month(day)

@@ -11,16 +11,11 @@ def full_name() -> Column:
     return F.concat("nombre", F.lit(" "), "apellidos")
 
 
-def is_label(text: str, *labels: str) -> Column:
+def is_label(text: Column | str, *labels: str) -> Column:
     """Whether a text is one of the labels in any letter case; accents and spaces matter."""
     return F.lower(text).isin([label.lower() for label in labels])
 
 
-def is_blank(text: str) -> Column:
-    """Whether a text is empty or holds only spaces."""
-    return F.trim(text) == ""
-
-
 def usable_email(email: str) -> Column:
     """An e-mail without outer spaces and with A to Z in lower case; null unless it has an @."""
     folded = F.translate(F.trim(email), string.ascii_uppercase, string.ascii_lowercase)

@@ -8,6 +8,7 @@ from mostrador.customers import directory, first_purchases, lifecycle, networks
 from mostrador.datasets import (
     active_sales,
     calendars,
+    custom,
     customer_view,
     first_purchase,
     refresh,
@@ -20,6 +21,7 @@ from mostrador.kpis import (
     categories,
     channels,
     dashboard,
+    orders,
     pricing,
     products,
     receivables,
@@ -27,15 +29,26 @@ from mostrador.kpis import (
     sales_force,
 )
 from mostrador.models import baskets, clusters, forecast, recommendations, repurchase
-from mostrador.quality import anomalies, fanout, reconciliation, source_checks, validation
-from mostrador.sinks import published
+from mostrador.quality import (
+    anomalies,
+    fanout,
+    reconciliation,
+    sale_checks,
+    source_checks,
+    validation,
+)
+from mostrador.sinks import published, warehouse
 from mostrador.sources import database, text_export
 from mostrador.streaming import live_lines, live_payments, live_sales
 
 Job = Callable[..., DataFrame]
 
 JOB_GROUPS: dict[str, tuple[Job, ...]] = {
-    "Landing the sources": (database.extract_table, text_export.import_customer_terms),
+    "Landing the sources": (
+        database.extract_sources,
+        database.extract_table,
+        text_export.import_customer_terms,
+    ),
     "Published datasets": (
         refresh.scheduled_refresh,
         calendars.calendar_refresh,
@@ -46,6 +59,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         sales_model.sales_model_refresh,
         calendars.calendar_dimension,
         retail_detail.retail_lines_newest_first,
+        custom.custom_dataset_refresh,
+        warehouse.load_warehouse,
         published.load_history,
     ),
     "Dashboard measures": (
@@ -71,6 +86,11 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         categories.sale_type_mix,
         pricing.growth_price_volume,
         pricing.promotion_performance,
+        pricing.product_price_history,
+        orders.kpi_order_hours,
+        orders.campaign_uplift,
+        orders.kpi_cancellations,
+        orders.kpi_returns,
         sales_force.quota_attainment,
         sales_force.manager_performance,
         sales_force.distributor_sell_through,
@@ -90,6 +110,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         lifecycle.customer_activation,
         lifecycle.repurchase_intervals,
         lifecycle.customer_rfm,
+        lifecycle.buyer_channel_migration,
         networks.duplicate_customer_clusters,
         networks.distributor_networks,
     ),
@@ -102,6 +123,9 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         reconciliation.line_tables_reconciliation,
         reconciliation.payment_reconciliation,
         anomalies.daily_sales_anomalies,
+        sale_checks.sales_restatement,
+        sale_checks.double_submitted_sales,
+        sale_checks.discount_compliance,
     ),
     "Incremental loads": (
         merges.active_sales_merge,

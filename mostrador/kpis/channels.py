@@ -22,6 +22,7 @@ def kpi_online_month(spark: SparkSession, source: str) -> DataFrame:
     """Score the online channel by month: sales, orders, ticket, share of all sales and growth."""
     tables = SourceTables(spark, source)
     is_online = F.col("channel") == ONLINE
+    month_before = months_earlier("online_sales", 1, "month_start")
     return (
         with_channel(dated_sales(tables), tables)
         .groupBy(month_start("fecha_venta"))
@@ -37,7 +38,7 @@ def kpi_online_month(spark: SparkSession, source: str) -> DataFrame:
             avg_ticket("online_sales", "online_orders"),
             "all_sales",
             ratio("online_sales", "all_sales").alias("online_share"),
-            growth("online_sales", months_earlier("online_sales", 1, "month_start")).alias("growth"),
+            growth("online_sales", month_before).alias("growth"),
         )
     )
 

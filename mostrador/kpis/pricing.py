@@ -1,12 +1,14 @@
 """What prices do to revenue. Only lines that sold units of a product at a known amount count."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mostrador.functions.measures import money_sum, ratio
+from mostrador.functions.dates import month_start
+from mostrador.functions.measures import growth, money_sum, ratio
 from mostrador.functions.nulls import known
 from mostrador.operators.joins import lookup
-from mostrador.plans.lines import is_bought, lines_of, with_product
+from mostrador.operators.selection import last_per_key
+from mostrador.plans.lines import dated_lines, is_bought, lines_of, with_product
 from mostrador.plans.sales import sales_in_years
 from mostrador.session import stage
 from mostrador.settings import ACTIVE_YEARS
@@ -58,13 +60,12 @@ def promotion_performance(spark: SparkSession, source: str) -> DataFrame:
     promotion and an offer counts for both.
     """
     lines = SourceTables(spark, source)[STAGING_LINES].where(_is_priced())
-    has_deal = F.coalesce(*DEAL_COLUMNS.values()).isNotNull()
     regular_prices = (
-        lines.where(~has_deal)
+        lines.where(~_has_deal())
         .groupBy("idcatalogo")
         .agg(ratio(F.sum("importe"), F.sum("cantidad")).alias("regular_price"))
     )
-    deal_lines = lines.where(has_deal).unpivot(
+    deal_lines = lines.where(_has_deal()).unpivot(
         ["idventa_menudeo", "idcatalogo", "cantidad", "importe"],
         [F.col(column).alias(kind) for kind, column in DEAL_COLUMNS.items()],
         "deal_kind",
@@ -86,5 +87,36 @@ def promotion_performance(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def product_price_history(spark: SparkSession, source: str) -> DataFrame:
+    """Recover from the lines which public list price each product had, and from when to when.
+
+    The catalogue holds no prices. A month's list price is the unit price seen most often on lines
+    without a deal, ties to the higher one, and it holds until a month shows another.
+    """
+    lines = dated_lines(SourceTables(spark, source))
+    seen = (
+        lines.where(_is_priced() & ~_has_deal() & (F.col("precio_unitario") > 0))
+        .groupBy("idcatalogo", month_start("fecha_venta"), F.col("precio_unitario").alias("price"))
+        .count()
+    )
+    months = Window.partitionBy("idcatalogo").orderBy("month_start")
+    return (
+        last_per_key(seen, ["idcatalogo", "month_start"], ["count", "price"])
+        .withColumn("previous", F.lag("price").over(months))
+        .where(~F.col("price").eqNullSafe(F.col("previous")))
+        .select(
+            "idcatalogo",
+            F.col("month_start").alias("valid_from"),
+            F.date_sub(F.lead("month_start").over(months), 1).alias("valid_to"),
+            F.col("price").alias("list_price"),
+            growth("price", "previous").alias("price_change"),
+        )
+    )
+
+
+def _has_deal() -> Column:
+    return F.coalesce(*DEAL_COLUMNS.values()).isNotNull()
+
+
 def _is_priced() -> Column:
     return is_bought() & known("importe")

@@ -21,7 +21,9 @@ from mostrador.sources.tables import SourceTables
 TERMS_LOOKUPS = {"customer": ["idcliente"], "customer_branch": CUSTOMER_BRANCH}
 
 
-def config_fanout_guard(spark: SparkSession, source: str, one_row_per: str | None = None) -> DataFrame:
+def config_fanout_guard(
+    spark: SparkSession, source: str, one_row_per: str | None = None
+) -> DataFrame:
     """Find the keys that would multiply sales when terms are looked up, and count the extra rows.
 
     `one_row_per` declares a lookup, `customer` or `customer_branch`, to have one row per key. The

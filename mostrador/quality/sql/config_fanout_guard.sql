@@ -19,7 +19,11 @@ lookups AS (
     SELECT
         'customer_branch',
         *,
-        (SELECT count(*) FROM ventas WHERE idcliente_full = k.idcliente AND idsucursal = k.idsucursal)
+        (
+            SELECT count(*)
+            FROM ventas
+            WHERE idcliente_full = k.idcliente AND idsucursal = k.idsucursal
+        )
     FROM by_branch k
 )
 SELECT *, sales_affected * (config_rows - 1) AS extra_rows

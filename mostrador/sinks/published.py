@@ -149,9 +149,10 @@ class PublishedTable:
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("rows"))
         counted.write.parquet(path, partitionBy=self.partition_by)
+        row_count = observation.get["rows"]
         if self.partition_by is None:
-            return [name], observation.get["rows"]
-        return [f"{name}/{part}" for part in self._storage.subfolders(path)], observation.get["rows"]
+            return [name], row_count
+        return [f"{name}/{part}" for part in self._storage.subfolders(path)], row_count
 
 
 def resolve_target(spark: SparkSession, target: str | None) -> str:

@@ -1,11 +1,34 @@
 """Every job with a plain SQL statement returns exactly what the statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from mostrador.jobs import JOBS
-from tests.compare import STATEMENTS, assert_matches_statement
+from tests.compare import STATEMENTS, assert_same_rows, run_sql
+
+
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start the selected cases side by side, since one small job leaves most cores idle."""
+
+    def run(job: str, folder: str) -> pa.Table:
+        return JOBS[job](spark, folder).toArrow()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["job"], test.callspec.params["source"]) for test in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (job, source): pool.submit(run, job, request.getfixturevalue(source))
+        for job, source in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("source", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, any_source, job):
-    assert_matches_statement(JOBS[job](spark, any_source), any_source, job)
+def test_job_matches_its_statement(request, results, job, source):
+    expected = run_sql(request.getfixturevalue(source), STATEMENTS[job])
+    assert_same_rows(results[job, source].result(), expected)
