@@ -12,9 +12,15 @@ _SHARED = _PACKAGE / "plans" / "sql" / "shared_definitions.sql"
 
 def statements() -> dict[str, str]:
     """The runnable statement of every job that has one, by job name."""
-    shared = _SHARED.read_text(encoding="utf-8")
-    return {
-        file.stem: f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        for file in sorted(_PACKAGE.glob("*/sql/*.sql"))
-        if file != _SHARED
-    }
+    return {job: with_definitions(text) for job, text in texts().items()}
+
+
+def texts() -> dict[str, str]:
+    """The same statements as they are written, in terms of the shared definitions."""
+    files = sorted(_PACKAGE.glob("*/sql/*.sql"))
+    return {file.stem: file.read_text(encoding="utf-8") for file in files if file != _SHARED}
+
+
+def with_definitions(text: str) -> str:
+    """Make a statement runnable by putting the shared definitions in front of it."""
+    return f"{_SHARED.read_text(encoding='utf-8')}SELECT * FROM (\n{text})"

@@ -7,20 +7,20 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mostrador.plain_sql import statements
+from mostrador.plain_sql import texts, with_definitions
 from mostrador.sources.schemas import SCHEMAS
 
-STATEMENTS = statements()
+STATEMENTS = texts()
 
 
 def run_sql(source: Path | str, statement: str) -> pa.Table:
-    """Run a statement with the tables of a source folder as views."""
+    """Run a statement, which may use the shared definitions, on the tables of a source folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(source) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return pa.table(connection.sql(statement))
+        return pa.table(connection.sql(with_definitions(statement)))
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:

@@ -1,13 +1,15 @@
 """The Spark session and the source folders that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from mostrador.session import CHECKPOINT_DIR, build_session
+from mostrador.storage import Storage
 from tests.made_up import awkward_rows, write_source
 
 
@@ -88,3 +90,28 @@ def as_if_large(configure) -> None:
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def stop_load(monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """A context in which the job dies when the files of a table's load have been written.
+
+    That is just before the load takes effect or, with `once_loaded`, just after.
+    """
+
+    @contextmanager
+    def stopping(table: str, version: int = 1, once_loaded: bool = False) -> Iterator[None]:
+        create_text = Storage.create_text
+
+        def create_or_stop(storage: Storage, path: str, text: str) -> None:
+            stops = Path(path).parents[1].name == table and int(Path(path).stem) == version
+            if once_loaded or not stops:
+                create_text(storage, path, text)
+            if stops:
+                raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Storage, "create_text", create_or_stop)
+            yield
+
+    return stopping

@@ -8,13 +8,22 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from mostrador.sources.schemas import SCHEMAS
 
 Rows = Sequence[dict]
 
 
+def frame(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
+    """A small DataFrame. Going through Arrow spares each job the start of Python workers."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """Rows of a source table. Omitted columns are null; times and money may be given as text."""
     schema = to_arrow_schema(SCHEMAS[name])
