@@ -56,8 +56,9 @@ def approx_best_sellers(spark: SparkSession, source: str, min_share: float = 0.0
         .where(known("idcatalogo"))
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(filled.alias("sketch"), F.count("*").alias("lines"))
+        # Without a group, a task with no sketches would still have to merge them, and fail.
+        .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("lines").alias("total_lines"))
-        .where(known("total_lines"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / bar)}))", "total_lines")
         .where(F.col("count") >= bar * F.col("total_lines"))
         .toDF("idcatalogo", "line_count", "total_lines")
