@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mostrador.functions.dates import month_index, month_start, period_start
 from mostrador.functions.measures import money_sum, ratio, share, whole_sum
 from mostrador.functions.nulls import known
-from mostrador.operators.joins import keep_matching
+from mostrador.operators.joins import named_in
 from mostrador.operators.ordering import quantile_scores
 from mostrador.plans.channels import with_channel
 from mostrador.plans.customers import customers, non_salon_terms
@@ -63,7 +63,7 @@ def customer_activation(spark: SparkSession, source: str) -> DataFrame:
     signed_up = customers(tables).where(known("fecha_ingreso"))
     days = F.datediff("primer_compra", "fecha_ingreso")
     return (
-        keep_matching(signed_up, non_salon_terms(tables), "idcliente")
+        named_in(signed_up, non_salon_terms(tables), "idcliente")
         .join(first_purchase_days(tables, "idcliente"), "idcliente", "left")
         .groupBy(
             period_start("fecha_ingreso", "month").alias("signup_month"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.datasets.dataset import Dataset
-from mostrador.operators.joins import keep_matching, lookup
+from mostrador.operators.joins import lookup, named_in
 from mostrador.operators.ordering import number_rows
 from mostrador.plans.customers import configured_branches, customers
 from mostrador.plans.lines import lines_in, lines_of, sub_sales_of, with_product
@@ -32,12 +32,9 @@ def retail_detail(tables: SourceTables, detail_after: date = DETAIL_AFTER) -> Da
     anywhere. Both lookups have one row per key, so a salon that buys in two branches does not
     repeat its lines. Names are added before the lines join, which shuffles the lines only once.
     """
-    names = customers(tables).select("idcliente", "nombre_cliente")
-    branches = configured_branches(tables)
-    distributors = lookup(branches, names, "idcliente", how="inner").withColumnRenamed(
-        "nombre_cliente", "nombre_distribuidor"
-    )
-    salons = keep_matching(names, branches, "idcliente").toDF("id_salon", "nombre_salon")
+    names = customers(tables).selectExpr("idcliente", "nombre_cliente AS nombre_distribuidor")
+    distributors = configured_branches(tables).join(names, "idcliente")
+    salons = named_in(names, tables[TERMS], "idcliente").toDF("id_salon", "nombre_salon")
 
     sales = lookup(sales_after(tables, detail_after), distributors, "idcliente", "idsucursal")
     sub_sales = lookup(sub_sales_of(sales, tables), salons, "id_salon")

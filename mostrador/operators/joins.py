@@ -1,5 +1,6 @@
 """Many-to-one joins."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,14 +20,16 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     broadcasts the table if it measures under the broadcast threshold. Otherwise both sides are
     shuffled and adaptive execution splits the rows of a hot key over many tasks.
 
-    Spark only splits a join whose partitioning nothing else relies on: not one fed by an
-    aggregate on the key, nor one that feeds such an aggregate. Comparing the bitwise complements
-    of the keys matches the same rows but gives the join a partitioning of its own, so the split
-    is always available. Where both sides are unique on the key, a plain join is the better tool.
+    Spark only splits a join whose partitioning it shares with nothing else, such as an aggregate
+    or another join on the same key. Flipping some bits of both keys matches the same rows but gives
+    the join a partitioning of its own, so the split is always available. Where both sides are
+    unique on the key, a plain join is the better tool, as it can share a shuffle.
     """
     theirs = {key: f"_table_{key}" for key in keys}
     first, *rest = keys
-    tests = [f"~{first} = ~{theirs[first]}", *(f"{key} = {theirs[key]}" for key in rest)]
+    bits = zlib.crc32(" ".join(table.columns).encode())
+    tests = [f"{first} ^ {bits} = {theirs[first]} ^ {bits}"]
+    tests += [f"{key} = {theirs[key]}" for key in rest]
     joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(tests)), how)
     return joined.drop(*theirs.values())
 
@@ -38,10 +41,15 @@ def hashed_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left"
 
 
 def keep_matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key is in `table`, however often it is there."""
+    """The rows whose key is in `table`, however often it is on either side."""
     return lookup(rows, table.select(*keys).distinct(), *keys, how="left_semi")
 
 
+def named_in(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a `table` with one row per key that some of the `rows` refer to."""
+    return table.join(rows.select(key).distinct(), key, "left_semi")
+
+
 def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their number of `copies`.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mostrador.functions.dates import after_day
 from mostrador.functions.measures import money_sum, whole_sum
 from mostrador.functions.nulls import known
-from mostrador.operators.joins import keep_matching, lookup
+from mostrador.operators.joins import keep_matching, lookup, named_in
 from mostrador.operators.selection import top_rows
 from mostrador.plans.lines import LINE_KEYS, VERSION_ORDER, sub_sales, with_product
 from mostrador.plans.sales import dated_sales
@@ -103,7 +103,7 @@ def _dated_parents(lines: DataFrame, tables: SourceTables) -> DataFrame:
     Each step is staged so that Spark knows its size. A batch that is small enough to broadcast
     thus only scans the sub-sales and sales and shuffles neither.
     """
-    named = stage(keep_matching(sub_sales(tables).drop("fecha_pedido"), lines, "idventa_menudeo"))
+    named = stage(named_in(sub_sales(tables).drop("fecha_pedido"), lines, "idventa_menudeo"))
     sales = dated_sales(tables).select("idventa", "fecha_venta", "idsucursal")
     return stage(lookup(named, sales, "idventa", how="inner"))
 

@@ -29,7 +29,9 @@ def test_lines_drilled_by_year_channel_and_division(view, awkward):
 
 def test_a_sale_counts_once_beside_the_units_of_its_lines(view, awkward):
     expected = """
-        SELECT 0, sum(total), count(*), sum((SELECT sum(cantidad) FROM sale_lines WHERE idventa = s.id))
+        SELECT
+            0, sum(total), count(*),
+            sum((SELECT sum(cantidad) FROM sale_lines WHERE idventa = s.id))
         FROM dated_sales s
         WHERE sale_year IN (2025, 2026)
     """

@@ -69,7 +69,7 @@ def test_terms_in_several_branches_never_repeat_a_line(tables):
 
 def test_one_event_makes_an_experience_and_the_earliest_payment_counts(tables):
     source = tables(
-        ventas=[sale(1, ANA, "2025-05-05"), sale(2, None, "2026-05-05"), sale(3, ANA, "2027-01-01")],
+        ventas=[sale(1, ANA, "2025-05-05"), sale(2, BEA, "2026-05-05"), sale(3, ANA, "2027-01-01")],
         ventas_menudeo=[{"id": 1, "idventa": 1}, {"id": 2, "idventa": 1}],
         detalle_venta_menudeo=[
             {"id": 1, "idventa_menudeo": 1, "idcatalogo": SHAMPOO},

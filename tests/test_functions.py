@@ -76,5 +76,6 @@ def test_contacts_are_compared_in_a_plain_form(spark):
     # These addresses and numbers are made up for the test.
     emails = [" Ana@X.example ", "É@x.example", "sin correo"]
     phones = ["(555) 000-0001", "0000000000", "15550000001", "s/n"]
-    assert evaluate(spark, text.usable_email("x"), emails) == ["ana@x.example", "É@x.example", None]
+    usable = evaluate(spark, text.usable_email("x"), emails)
+    assert usable == ["ana@x.example", "É@x.example", None]
     assert evaluate(spark, text.usable_phone("x"), phones) == ["5550000001", None, None, None]

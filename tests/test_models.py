@@ -26,8 +26,10 @@ WEEKLY_SALES = """
     SELECT
         channel,
         DATE '2026-10-05' + 7 * week_no::INT AS week_start,
-        coalesce(sum(total) FILTER (sale_day - week_start BETWEEN 0 AND 6), 0)::DECIMAL(28, 2) actual,
-        coalesce(sum(total) FILTER (sale_day BETWEEN '2026-07-06' AND '2026-10-04'), 0) / 13 baseline
+        coalesce(sum(total) FILTER (sale_day - week_start BETWEEN 0 AND 6), 0)::DECIMAL(28, 2)
+            AS actual,
+        coalesce(sum(total) FILTER (sale_day BETWEEN '2026-07-06' AND '2026-10-04'), 0) / 13
+            AS baseline
     FROM channel_sales, range(13) weeks(week_no)
     GROUP BY channel, week_no
     HAVING min(sale_day) < '2026-10-05'
@@ -144,7 +146,8 @@ def test_every_buyer_gets_five_products_that_are_new_to_them(spark, any_source):
 
 
 def test_recommendations_do_not_learn_from_later_orders(spark, sample, tmp_path):
-    blind = product_recommendations(spark, without_future(sample, tmp_path, SUB_SALES, HOLDOUT_START))
+    past = without_future(sample, tmp_path, SUB_SALES, HOLDOUT_START)
+    blind = product_recommendations(spark, past)
     assert tuples(blind) == tuples(product_recommendations(spark, sample))
 
 

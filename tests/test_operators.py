@@ -25,6 +25,20 @@ from tests.made_up import frame
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
+@pytest.fixture
+def skewed(spark, configure):
+    """Rows of which a third have one key, with Spark's size limits scaled down to match."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    numbers = spark.range(90_000, numPartitions=16)
+    return numbers.selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS payload")
+
+
 def largest_task_share(rows) -> float:
     tasks = Counter(rows.select("*", F.spark_partition_id()).toArrow().columns[-1].to_pylist())
     return max(tasks.values()) / tasks.total()
@@ -54,22 +68,19 @@ def test_keep_matching_never_repeats_a_row(spark):
 
 
 @pytest.mark.parametrize(("join", "kind"), [(lookup, "bigint"), (hashed_lookup, "string")])
-def test_a_hot_key_is_split_even_when_the_table_is_an_aggregate(spark, configure, join, kind):
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        }
-    )
-    rows = spark.range(90_000, numPartitions=16).selectExpr(
-        f"{kind}(if(id % 3 = 0, 0, id % 1000)) AS key", "xxhash64(id) AS payload"
-    )
+def test_a_hot_key_is_split_even_when_the_table_is_an_aggregate(skewed, join, kind):
+    rows = skewed.withColumn("key", F.col("key").cast(kind))
     table = rows.groupBy("key").count()
     assert largest_task_share(rows.join(table, "key", "left")) > 1 / 3
     assert largest_task_share(join(rows, table, "key")) < 0.1
 
 
+def test_a_hot_key_is_split_even_when_the_table_comes_from_a_lookup(spark, skewed):
+    keys = spark.range(1000).toDF("key")
+    table = lookup(keys.withColumn("name", F.lit("x")), keys.withColumn("rank", -keys.key), "key")
+    assert largest_task_share(lookup(skewed, table, "key")) < 0.1
+
+
 def test_first_and_last_rows_are_whole_and_settle_ties(spark):
     rows = frame(
         spark,
@@ -125,8 +136,8 @@ def test_scores_count_the_strictly_worse(spark, values):
 
 def test_every_series_is_filled_over_the_span_of_all(spark):
     days = [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)]
-    daily = frame(spark, "name string, day date, sold long", [("a", days[0], 4), (None, days[2], 6)])
-    filled = fill_days(daily, "day", ["name"])
+    daily = [("a", days[0], 4), (None, days[2], 6)]
+    filled = fill_days(frame(spark, "name string, day date, sold long", daily), "day", ["name"])
     assert [row[2] for row in tuples(filled)] == [4, 0, 0, 0, 0, 6]
 
 

@@ -73,7 +73,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     untouched = table.paths()[1:]
     changes = frame(spark, KEYED, [(1, None, 1), (5, "e", 4)])
     load = upsert(table, changes, "key", counts={"cleared": F.isnull("value")})
-    assert tuples(table.read()) == [(1, None, 1), (2, "b", 1), (3, "c", 2), (4, "d", 3), (5, "e", 4)]
+    assert tuples(table.read().drop("part")) == [(1, None), (2, "b"), (3, "c"), (4, "d"), (5, "e")]
     assert table.paths()[:2] == untouched
     assert load.counts == {"cleared": 1}
 

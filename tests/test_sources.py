@@ -79,7 +79,8 @@ def test_terms_survive_a_round_trip_through_text(spark, any_source, tmp_path):
 
 
 def test_the_header_may_have_any_case_and_order(spark, tmp_path):
-    path = export(tmp_path, "CUOTA,descuento_%,cuota_inicial,IDSUCURSAL,idcliente,id", "6,5,4,3,2,1")
+    header = "CUOTA,descuento_%,cuota_inicial,IDSUCURSAL,idcliente,id"
+    path = export(tmp_path, header, "6,5,4,3,2,1")
     assert tuples(import_customer_terms(spark, path)) == [(1, 2, 3, 4, 5, 6)]
 
 

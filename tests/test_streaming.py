@@ -14,7 +14,7 @@ from tests.made_up import awkward_rows, deliver
 
 
 @pytest.mark.parametrize(
-    ("job", "streamed", "stopped_at"),
+    ("job", "streamed", "stop_at"),
     [
         ("stream_channel_daily", [SALES], "live_channel_daily"),
         ("stream_first_purchase", [SALES], "live_first_purchase"),
@@ -25,7 +25,7 @@ from tests.made_up import awkward_rows, deliver
         ("stream_best_sellers", [STAGING_LINES], "live_product_totals"),
     ],
 )
-def test_a_replayed_batch_counts_once(spark, tmp_path, target, stop_load, job, streamed, stopped_at):
+def test_a_replayed_batch_counts_once(spark, tmp_path, target, stop_load, job, streamed, stop_at):
     tables = awkward_rows(seed=2)
     arriving = {name: tables.pop(name) for name in streamed}
     for rows in arriving.values():
@@ -34,7 +34,7 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, target, stop_load, job, s
 
     source = deliver(tmp_path / "source", **tables, **first)
     deliver(tmp_path / "source", **second)
-    with stop_load(stopped_at, version=2, once_loaded=True):
+    with stop_load(stop_at, version=2, once_loaded=True):
         JOBS[job](spark, source, target, pace=Pace(files_per_batch=1))
     deliver(tmp_path / "source", **third)
     final = JOBS[job](spark, source, target, pace=Pace(files_per_batch=1))
