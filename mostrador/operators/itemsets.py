@@ -4,7 +4,7 @@ Pair counts are the product of the sparse basket-by-item matrix with itself. Tas
 of it and hand on only the summed cells, never a row per basket and pair. Three things keep an
 enormous basket from dominating, and none of them changes a count:
 
-* Items in too few baskets are left out, since no set with them can be frequent.
+* Its items that are in too few baskets are left out, since no set with them can be frequent.
 * A pair that needs n baskets is in at least one besides the n - 1 largest. So those are never
   multiplied: each item carries a bit per such basket, and the bits are added to the pairs found.
 * Any other large basket is cut into slices, whose products are spread over all tasks.
@@ -22,11 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from mostrador.functions.measures import or_zero
 from mostrador.operators.joins import hashed_lookup, keep_matching, lookup
+from mostrador.operators.selection import top_rows
 from mostrador.operators.tasks import chunks, map_batches
 from mostrador.session import stage, stage_measured
 
-ITEMS_PER_SLICE = 256
+ITEMS_PER_SLICE = 64
 BLOCKS_PER_CHUNK = 200_000
 CELLS_PER_PRODUCT = 4_000_000
 MASK_BITS = 63
@@ -46,29 +48,39 @@ class Baskets:
         min_share: float = 0.0,
         items_per_slice: int = ITEMS_PER_SLICE,
     ):
-        self._members = stage(rows.select("basket", "item").distinct())
+        # Sizes only decide how the work is divided, so a rough and cheap estimate will do.
+        rough_size = F.approx_count_distinct("item", rsd=0.25)
         seen = Observation()
         self._large = stage(
-            self._members.groupBy("basket")
-            .agg(F.ceil(F.count("*") / items_per_slice).alias("slices"))
+            rows.groupBy("basket")
+            .agg(F.ceil(rough_size / items_per_slice).alias("slices"))
             .observe(seen, F.count("*").alias("baskets"))
             .where("slices > 1")
         )
+        parts = stage(
+            lookup(rows, self._large, "basket")
+            .groupBy("basket", F.pmod(F.xxhash64("item"), "slices").alias("slice"))
+            .agg(F.collect_set("item").alias("items"))
+        )
+        self._small = parts.where("slice IS NULL").select("items")
+        self._members = parts.select("basket", "slice", F.explode("items").alias("item"))
+        self._large_members = self._members.where("slice IS NOT NULL")
         self.count: int = seen.get["baskets"]
         self._needed = max(1, min_baskets, math.ceil(self.count * Fraction(str(min_share))))
 
     def frequent_pairs(self) -> DataFrame:
         """Items `a` below `b`, the `baskets` they share and their `baskets_a` and `baskets_b`."""
-        largest = self._large.orderBy(F.desc("slices")).take(min(self._needed - 1, MASK_BITS))
-        bit = F.lit(0).cast("bigint")
-        for place, row in enumerate(largest):
-            bit = F.when(F.col("basket") == row.basket, 1 << place).otherwise(bit)
+        masked = min(self._needed - 1, MASK_BITS)
+        largest = top_rows(self._large, masked, [F.desc("slices"), "basket"], rank="place")
+        bits = largest.selectExpr("basket", "shiftleft(1L, place - 1) AS bit")
         items = stage(
-            self._members.groupBy("item")
-            .agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
+            lookup(self._members, bits, "basket")
+            .groupBy("item")
+            .agg(F.count("*").alias("baskets"), or_zero(F.bit_or("bit")).alias("mask"))
             .where(F.col("baskets") >= self._needed)
         )
-        members = lookup(self._members.where(bit == 0), items, "item", how="left_semi")
+        unmasked = lookup(self._large_members, bits, "basket", how="left_anti")
+        members = lookup(unmasked, items, "item", how="left_semi")
         return (
             map_batches(self._blocks(members), _multiply, "a long, b long, shared long")
             .groupBy("a", "b")
@@ -85,17 +97,18 @@ class Baskets:
 
         Sets grow by one item per pass. A basket is kept as the frequent sets that it holds, each
         with a `tail` of later items, and only items that extend a set frequently stay in its
-        tail. No tail has more items than the mean basket divided by `min_share`.
+        tail. A large basket starts with its frequent items only, and their number cannot exceed
+        the mean size of a basket divided by `min_share`.
         """
         pairs = self.frequent_pairs().select(F.array("a", "b").alias("items"), "baskets")
         levels = [stage(pairs)]
         paired = levels[0].select(F.explode("items").alias("item"))
+        large = keep_matching(self._large_members, paired, "item").groupBy("basket")
+        whole = self._small.union(large.agg(F.collect_list("item")).drop("basket"))
         open_sets = _branched(
-            keep_matching(self._members, paired, "item")
-            .groupBy("basket")
-            .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-            .where(F.size("tail") > 2)
-            .withColumn("items", F.array().cast("array<bigint>"))
+            whole.where("size(items) > 2").selectExpr(
+                "CAST(array() AS array<bigint>) AS items", "sort_array(items) AS tail"
+            )
         )
         while True:
             open_sets = stage(_branched(_pruned(open_sets, levels[-1])))
@@ -111,18 +124,12 @@ class Baskets:
             if measured["sets"] < len(levels) + 2:
                 return reduce(DataFrame.union, levels)
 
-    def _blocks(self, members: DataFrame) -> DataFrame:
+    def _blocks(self, large_members: DataFrame) -> DataFrame:
         """The `rows` and `columns` of each block: a small basket, or two slices of a large one."""
-        items = F.collect_list("item").alias("rows")
-        small = lookup(members, self._large, "basket", how="left_anti").groupBy("basket").agg(items)
-        slices = (
-            lookup(members, self._large, "basket", how="inner")
-            .groupBy("basket", F.pmod(F.xxhash64("item"), "slices").alias("row_slice"))
-            .agg(items)
-        )
-        large = slices.join(slices.toDF("basket", "column_slice", "columns"), "basket")
-        spread = large.repartition("basket", "row_slice", "column_slice").select("rows", "columns")
-        return spread.union(small.select("rows", "rows"))
+        slices = large_members.groupBy("basket", "slice").agg(F.collect_list("item").alias("rows"))
+        large = slices.join(slices.toDF("basket", "other_slice", "columns"), "basket")
+        spread = large.repartition("basket", "slice", "other_slice").select("rows", "columns")
+        return spread.union(self._small.select("items", "items"))
 
 
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,9 +151,9 @@ def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pruned(open_sets: DataFrame, frequent: DataFrame) -> DataFrame:
     """Keep in each tail only the items that turn its set into one of the `frequent` sets."""
     stem = F.expr("slice(items, 1, size(items) - 1)").alias("items")
-    endings = frequent.groupBy(stem).agg(F.collect_list(F.element_at("items", -1)).alias("endings"))
-    extensible = hashed_lookup(open_sets, endings, "items", how="inner")
-    return extensible.withColumn("tail", F.array_intersect("tail", "endings"))
+    endings = F.sort_array(F.collect_list(F.element_at("items", -1))).alias("endings")
+    extensible = hashed_lookup(open_sets, frequent.groupBy(stem).agg(endings), "items", how="inner")
+    return extensible.withColumn("tail", F.array_intersect("endings", "tail"))
 
 
 def _branched(open_sets: DataFrame) -> DataFrame:
