@@ -1,5 +1,5 @@
 """Keeping published tables current by rewriting only what late or corrected rows touch.
 
-Each job makes the first load if its table does not exist yet and then applies the changes. Both
-steps are single atomic loads, so a job that is stopped anywhere can simply be started again.
+Each job starts its table if that does not exist yet, and applies the changes. Every step is one
+atomic load, so a job that is stopped anywhere can simply be started again.
 """

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.dates import before, in_months, month_start, since
 from mostrador.functions.measures import money_sum
-from mostrador.plans.lines import lines_of, staging_lines
+from mostrador.plans.lines import lines_in, sub_sales_of
 from mostrador.plans.sales import sales_after
+from mostrador.session import stage
 from mostrador.settings import ARRIVAL_CUTOFF, DETAIL_AFTER
 from mostrador.sinks.merge import clustered, partitions_of
 from mostrador.sinks.published import PublishedTable
@@ -31,14 +32,18 @@ def retail_detail_backfill(
     """
     tables = SourceTables(spark, source)
     table = PublishedTable(spark, target, "retail_lines_by_month", MONTH)
-    sales = sales_after(tables, detail_after)
-    lines = _monthly_lines(sales, tables)
+    parents = stage(
+        sub_sales_of(sales_after(tables, detail_after), tables).select(
+            "idventa_menudeo", "idventa", "fecha_venta", "idsucursal", "id_salon"
+        )
+    )
+    lines = _monthly_lines(parents, tables)
     is_late = since("line_registered", arrival_cutoff)
     if table.current() is None:
         table.replace(clustered(lines.where(before("line_registered", arrival_cutoff)), MONTH))
 
     if months := partitions_of(lines.where(is_late), MONTH):
-        repaired = _monthly_lines(sales.where(in_months("fecha_venta", months)), tables)
+        repaired = _monthly_lines(parents.where(in_months("fecha_venta", months)), tables)
         table.replace_partitions(clustered(repaired, MONTH), months)
 
     return (
@@ -53,12 +58,8 @@ def retail_detail_backfill(
     )
 
 
-def _monthly_lines(sales: DataFrame, tables: SourceTables) -> DataFrame:
-    return lines_of(sales, tables).select(
-        *staging_lines(tables).columns,
-        "idventa",
-        "fecha_venta",
-        "idsucursal",
-        "id_salon",
-        month_start("fecha_venta"),
-    )
+def _monthly_lines(parents: DataFrame, tables: SourceTables) -> DataFrame:
+    """The lines of some sub-sales. Their ids rise over time, so their range skips most files."""
+    low, high = parents.agg(F.min("idventa_menudeo"), F.max("idventa_menudeo")).first()
+    lines = lines_in(parents, tables).where(F.col("idventa_menudeo").between(low, high))
+    return lines.select("*", month_start("fecha_venta"))

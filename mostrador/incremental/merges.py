@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.dates import before, since
@@ -34,7 +34,9 @@ def active_sales_merge(
     table = PublishedTable(spark, target, "active_sales_merged", BUCKET)
     sales, payments = sales_in_years(tables, active_years), tables[PAYMENTS]
     is_old, is_new = (test("fecha_registro", arrival_cutoff) for test in (before, since))
-    _first_load(table, _with_payment(sales.where(is_old), payments.where(is_old)), "idventa")
+    if table.current() is None:
+        first_load = _with_payment(sales.where(is_old), payments.where(is_old))
+        table.replace(clustered(_marked(first_load, F.lit(UNCHANGED), "idventa"), BUCKET))
 
     stored = table.read()
     new_sales = sales.where(is_new).join(stored, "idventa", "left_anti")
@@ -46,9 +48,10 @@ def active_sales_merge(
         .withColumn("fecha_autorizacion", earliest)
         .drop("newly_authorised", "merge_action", BUCKET)
     )
-    inserts = _with_payment(new_sales, payments).withColumn("merge_action", F.lit(INSERTED))
-    updates = paid_earlier.withColumn("merge_action", F.lit(UPDATED))
-    return _merge(table, inserts.unionByName(updates), "idventa")
+    inserts = _marked(_with_payment(new_sales, payments), F.lit(INSERTED), "idventa")
+    updates = _marked(paid_earlier, F.lit(UPDATED), "idventa")
+    upsert(table, inserts.unionByName(updates), "idventa", counts=_action_counts())
+    return table.read().drop(BUCKET)
 
 
 def line_staging_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -59,17 +62,18 @@ def line_staging_merge(spark: SparkSession, source: str, target: str | None = No
     tables = SourceTables(spark, source)
     table = PublishedTable(spark, target, "posted_lines_merged", BUCKET)
     posted = tables[POSTED_LINES]
-    _first_load(table, posted, "id")
+    stored = table.read() if table.current() else _marked(posted, F.lit(UNCHANGED), "id")
 
     content = F.struct(*(name for name in posted.columns if name != "id"))
     action = F.when(F.isnull("stored"), INSERTED).otherwise(UPDATED)
-    changes = (
+    differing = (
         newest_versions(tables)
-        .join(table.read().select("id", content.alias("stored")), "id", "left")
+        .join(stored.select("id", content.alias("stored")), "id", "left")
         .where(~content.eqNullSafe(F.col("stored")))
-        .select(*posted.columns, action.alias("merge_action"))
     )
-    return _merge(table, changes, "id")
+    changes = _marked(differing, action, "id").select(stored.columns)
+    upsert(table, changes, "id", counts=_action_counts(), initial=stored)
+    return table.read().drop(BUCKET)
 
 
 def _with_payment(sales: DataFrame, payments: DataFrame) -> DataFrame:
@@ -77,13 +81,9 @@ def _with_payment(sales: DataFrame, payments: DataFrame) -> DataFrame:
     return headers.join(first_payments(payments), "idventa", "left")
 
 
-def _first_load(table: PublishedTable, rows: DataFrame, key: str) -> None:
-    if table.current() is None:
-        marked = rows.select("*", F.lit(UNCHANGED).alias("merge_action"), id_bucket(key))
-        table.replace(clustered(marked, BUCKET))
+def _marked(rows: DataFrame, action: Column, key: str) -> DataFrame:
+    return rows.select("*", action.alias("merge_action"), id_bucket(key))
 
 
-def _merge(table: PublishedTable, changes: DataFrame, key: str) -> DataFrame:
-    counts = {action: F.col("merge_action") == action for action in (INSERTED, UPDATED)}
-    upsert(table, changes.select("*", id_bucket(key)), key, counts=counts)
-    return table.read().drop(BUCKET)
+def _action_counts() -> dict[str, Column]:
+    return {action: F.col("merge_action") == action for action in (INSERTED, UPDATED)}

@@ -9,17 +9,21 @@ from mostrador.session import stage
 from mostrador.sinks.published import Load, PublishedTable
 
 BUCKET = "bucket"
-BUCKET_COUNT = 4096
-IDS_PER_RANGE = 1 << 22
+
+# A bucket spans at least 2**18 ids, and each doubling of the ids is cut into at most 2**8 buckets.
+MIN_WIDTH_BITS = 18
+SPLIT_BITS = 8
 
 
 def id_bucket(identifier: str) -> Column:
-    """A partition for an id that rises over time, such that recent ids fall into few partitions.
+    """A partition for an id that rises over time: the start of the range of ids that holds it.
 
-    Ranges of consecutive ids are dealt out in turn, so the number of partitions stays bounded
-    however large or sparse the ids are.
+    Ranges widen in proportion to the ids. So a table of any size has at most some thousands of
+    buckets, and the latest ids share one that holds less than half a percent of a large table.
     """
-    return F.expr(f"int(pmod({identifier} div {IDS_PER_RANGE}, {BUCKET_COUNT}))").alias(BUCKET)
+    magnitude = f"int(log2(abs(double({identifier}))))"
+    width_bits = f"greatest({magnitude} - {SPLIT_BITS}, {MIN_WIDTH_BITS})"
+    return F.expr(f"{identifier} & shiftleft(-1L, {width_bits})").alias(BUCKET)
 
 
 def partitions_of(rows: DataFrame, column: str) -> set:
@@ -39,12 +43,14 @@ def upsert(
     run_id: str | None = None,
     counts: Mapping[str, Column] | None = None,
     rows_move: bool = False,
+    initial: DataFrame | None = None,
 ) -> Load:
     """Put each of `changes` in the place of the stored row with its `key`, or add it.
 
     `counts` are named conditions; how many changes meet each is recorded with the load. Set
     `rows_move` if the key does not determine the partition: the stored keys are then searched for
-    the partitions that the changed rows leave. Repeating an upsert leaves the same rows.
+    the partitions that the changed rows leave. A table that was never published starts from the
+    `initial` rows, if any. Repeating an upsert leaves the same rows.
     """
     column = table.partition_by
     counters = [F.count_if(condition).alias(name) for name, condition in (counts or {}).items()]
@@ -54,8 +60,11 @@ def upsert(
     rows = changes = stage(observed, table.spark)
     measured = seen.get
     partitions = set(measured.pop(column))
+    stored = initial
     if table.current() is not None:
         if rows_move:
             partitions |= partitions_of(table.read().join(changes, key, "left_semi"), column)
-        rows = changes.unionByName(table.read(partitions).join(changes, key, "left_anti"))
+        stored = table.read(partitions)
+    if stored is not None:
+        rows = changes.unionByName(stored.join(changes, key, "left_anti"))
     return table.replace_partitions(clustered(rows, column), partitions, run_id, measured)

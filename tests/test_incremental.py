@@ -8,18 +8,27 @@ from mostrador.incremental.backfill import retail_detail_backfill
 from mostrador.incremental.merges import active_sales_merge, line_staging_merge
 from mostrador.sinks.published import PublishedTable
 from tests.compare import assert_matches_statement, tuples
-from tests.made_up import write_source
+from tests.made_up import deliver, write_source
 
-MERGES = {"active_sales_merged": active_sales_merge, "posted_lines_merged": line_staging_merge}
 EARLY, LATE = "2026-06-30 23:59:59", "2026-07-01 00:00:00"
 
 
-@pytest.mark.parametrize("name", MERGES)
-def test_a_merge_can_be_stopped_and_repeated(spark, awkward, target, stop_load, name):
-    merge, table = MERGES[name], PublishedTable(spark, target, name)
-    with stop_load(name, version=2):
+@pytest.mark.parametrize(
+    ("merge", "name", "stopped_load"),
+    [
+        (active_sales_merge, "active_sales_merged", 1),
+        (active_sales_merge, "active_sales_merged", 2),
+        (line_staging_merge, "posted_lines_merged", 1),
+    ],
+)
+def test_a_merge_can_be_stopped_and_repeated(
+    spark, awkward, target, stop_load, merge, name, stopped_load
+):
+    table = PublishedTable(spark, target, name)
+    with stop_load(name, version=stopped_load):
         merge(spark, awkward, target)
-    assert {row.merge_action for row in table.read().collect()} == {"unchanged"}
+    visible = {row.merge_action for row in table.read().collect()} if table.current() else None
+    assert visible == ({"unchanged"} if stopped_load == 2 else None)
 
     merged = merge(spark, awkward, target)
     assert_matches_statement(merged, awkward, merge.__name__)
@@ -49,6 +58,20 @@ def test_payments_count_whichever_side_arrives_first(spark, tmp_path):
     assert tuples(outcome) == [(1, 5, "unchanged"), (2, 4, "updated"), (3, 3, "inserted")]
 
 
+def test_a_later_correction_rewrites_only_the_bucket_of_its_line(spark, tmp_path, target):
+    posted = [{"id": key, "cantidad": 1} for key in (1, 10**9)]
+    source = deliver(tmp_path / "source", detalle_venta_menudeo=posted)
+    line_staging_merge(spark, source, target)
+    table = PublishedTable(spark, target, "posted_lines_merged")
+    low_ids, high_ids = table.paths()
+
+    deliver(tmp_path / "source", detalle_venta_menudeo_temp=[posted[0], {"id": 10**9}])
+    merged = line_staging_merge(spark, source, target).select("id", "cantidad", "merge_action")
+    assert tuples(merged) == [(1, 1, "unchanged"), (10**9, None, "updated")]
+    assert low_ids in table.paths()
+    assert high_ids not in table.paths()
+
+
 def test_a_backfill_leaves_the_files_of_other_months_alone(spark, tmp_path, target, stop_load):
     source = write_source(
         tmp_path,

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mostrador.quality.validation import line_validation
-from mostrador.sinks.merge import upsert
+from mostrador.sinks.merge import BUCKET, id_bucket, upsert
 from mostrador.sinks.published import PublishedTable, load_history
 from mostrador.sources.schemas import STAGING_LINES
 from mostrador.sources.tables import SourceTables
@@ -83,6 +83,15 @@ def test_a_row_that_moves_leaves_its_partition(spark, table):
     assert tuples(table.read([2, 3])) == [(3, "moved", 3), (4, "d", 3)]
 
 
+def test_a_huge_table_has_few_buckets_of_small_consecutive_ranges(spark):
+    ids = spark.range(0, 4 * 10**12, 10**7)
+    ranges = ids.groupBy(id_bucket("id")).agg(F.min("id"), F.max("id"), F.count("*"))
+    buckets, lowest, highest, sizes = zip(*ranges.orderBy(BUCKET).collect(), strict=True)
+    assert len(buckets) < 5000
+    assert max(sizes) < 0.005 * sum(sizes)
+    assert all(high < low for high, low in zip(highest, lowest[1:], strict=False))
+
+
 def test_clean_and_quarantined_lines_are_exactly_the_input(spark, sample, awkward, target):
     line_validation(spark, sample, target)
     line_validation(spark, awkward, target)
