@@ -14,7 +14,8 @@ from mostrador.settings import AS_OF
 from mostrador.sources.tables import SourceTables
 
 BEHAVIOUR = ("recency_days", "orders", "sales")
-CUSTOMERS_PER_TASK = 50_000
+CUSTOMERS_PER_TASK = 1_000_000
+MIN_TASKS = 8
 SEED = 7
 
 
@@ -40,7 +41,7 @@ def customer_behaviour_clusters(
     point = [(value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in scales]
     points = profiles.withColumn("features", array_to_vector(F.array(*point)))
     # The starting centres are drawn partition by partition, so a rerun needs the same layout.
-    tasks = math.ceil(measured["customers"] / CUSTOMERS_PER_TASK)
+    tasks = max(MIN_TASKS, math.ceil(measured["customers"] / CUSTOMERS_PER_TASK))
     arranged = points.repartition(tasks, "idcliente").sortWithinPartitions("idcliente")
     model = KMeans(k=clusters, seed=SEED, tol=0.01).fit(arranged)
 

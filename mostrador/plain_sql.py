@@ -9,16 +9,12 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 _SHARED = _PACKAGE / "plans" / "sql" / "shared_definitions.sql"
 
+FILES = {file.stem: file for file in sorted(_PACKAGE.glob("*/sql/*.sql")) if file != _SHARED}
 
-def statements() -> dict[str, str]:
-    """The runnable statement of every job that has one, by job name."""
-    return {job: with_definitions(text) for job, text in texts().items()}
 
-
-def texts() -> dict[str, str]:
-    """The same statements as they are written, in terms of the shared definitions."""
-    files = sorted(_PACKAGE.glob("*/sql/*.sql"))
-    return {file.stem: file.read_text(encoding="utf-8") for file in files if file != _SHARED}
+def statement(job: str) -> str:
+    """The runnable statement of a job."""
+    return with_definitions(FILES[job].read_text(encoding="utf-8"))
 
 
 def with_definitions(text: str) -> str:

@@ -11,12 +11,17 @@ from mostrador.sources.tables import SourceTables
 MANAGER_ROLES = ("director", "ejecutivo", "coordinador")
 
 
+def list_entries(tables: SourceTables, code_list: str) -> DataFrame:
+    """The `id` and `nombre` of the entries of one code list."""
+    return tables[CODE_LISTS].where(F.col("lista") == code_list)
+
+
 def with_list_name(
     rows: DataFrame, tables: SourceTables, code_list: str, key: str, name: str
 ) -> DataFrame:
     """Add column `name`: what `code_list` calls the id in column `key`, null if unknown."""
-    entries = tables[CODE_LISTS].where(F.col("lista") == code_list)
-    return lookup(rows, entries.selectExpr(f"id AS {key}", f"nombre AS {name}"), key)
+    entries = list_entries(tables, code_list).selectExpr(f"id AS {key}", f"nombre AS {name}")
+    return lookup(rows, entries, key)
 
 
 def managers(tables: SourceTables, role: str) -> DataFrame:

@@ -8,7 +8,7 @@ from mostrador.functions.nulls import known
 from mostrador.functions.text import is_label
 from mostrador.operators.joins import lookup
 from mostrador.operators.selection import last_per_key
-from mostrador.plans.code_lists import with_list_name
+from mostrador.plans.code_lists import list_entries, with_list_name
 from mostrador.plans.sales import dated_sales
 from mostrador.sources.schemas import POSTED_LINES, PRODUCTS, STAGING_LINES, SUB_SALES
 from mostrador.sources.tables import SourceTables
@@ -96,9 +96,14 @@ def with_product(rows: DataFrame, tables: SourceTables) -> DataFrame:
     return with_list_name(named, tables, "divisiones", "iddivision", "division").drop("iddivision")
 
 
-def is_experience() -> Column:
-    """Whether the row's `division` is an experience; false if the division is unknown."""
-    return F.coalesce(is_label("division", *EXPERIENCE_DIVISIONS), F.lit(False))
+def posted_line_kinds(tables: SourceTables) -> DataFrame:
+    """The posted lines with `is_experience`, which is null if their division is unknown."""
+    divisions = list_entries(tables, "divisiones").select(
+        F.col("id").alias("iddivision"),
+        is_label("nombre", *EXPERIENCE_DIVISIONS).alias("is_experience"),
+    )
+    lines = lookup(tables[POSTED_LINES], products(tables), "idcatalogo")
+    return lookup(lines, divisions, "iddivision")
 
 
 def sale_type(has_experience: str) -> Column:
@@ -107,8 +112,9 @@ def sale_type(has_experience: str) -> Column:
 
 
 def line_kinds_per_sale(posted_lines: DataFrame, tables: SourceTables) -> DataFrame:
-    """Per `idventa` of lines with a `division`: whether it `has_experience` and `has_other`."""
-    flags = {"has_experience": is_experience(), "has_other": ~is_experience()}
+    """Per `idventa` of some `posted_line_kinds`: whether it `has_experience` and `has_other`."""
+    is_experience = F.col("is_experience").eqNullSafe(True)
+    flags = {"has_experience": is_experience, "has_other": ~is_experience}
     return (
         posted_lines.groupBy("idventa_menudeo")
         .agg(*(F.bool_or(test).alias(flag) for flag, test in flags.items()))
@@ -120,5 +126,5 @@ def line_kinds_per_sale(posted_lines: DataFrame, tables: SourceTables) -> DataFr
 
 def experience_sales(tables: SourceTables) -> DataFrame:
     """The `idventa` that `has_experience` lines. All other lines stay out of the shuffle."""
-    experiences = with_product(tables[POSTED_LINES], tables).where(is_experience())
+    experiences = posted_line_kinds(tables).where("is_experience")
     return line_kinds_per_sale(experiences, tables).drop("has_other")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.measures import whole_sum
-from mostrador.functions.nulls import known
+from mostrador.plans.code_lists import list_entries
 from mostrador.sources.schemas import (
     CODE_LISTS,
     CUSTOMERS,
@@ -24,28 +24,22 @@ from mostrador.sources.schemas import (
 from mostrador.sources.tables import SourceTables
 
 
-class Relation(NamedTuple):
-    """A column that refers to the `id` of a parent table, or of one of its code lists."""
+class Parent(NamedTuple):
+    """A table, or one of its code lists, whose `id` other tables refer to."""
 
-    child: str
-    column: str
-    parent: str
+    table: str
     code_list: str | None = None
 
 
-RELATIONS = (
-    Relation(SALES, "idcliente_full", CUSTOMERS),
-    Relation(SUB_SALES, "idcliente_full", CUSTOMERS),
-    Relation(TERMS, "idcliente", CUSTOMERS),
-    Relation(SUB_SALES, "idventa", SALES),
-    Relation(PAYMENTS, "idventa", SALES),
-    Relation(POSTED_LINES, "idventa_menudeo", SUB_SALES),
-    Relation(STAGING_LINES, "idventa_menudeo", SUB_SALES),
-    Relation(POSTED_LINES, "idcatalogo", PRODUCTS),
-    Relation(STAGING_LINES, "idcatalogo", PRODUCTS),
-    Relation(PRODUCTS, "division", CODE_LISTS, "divisiones"),
-    Relation(TERMS, "idtipo", CODE_LISTS, "tipos_cliente"),
-)
+# For each parent, the tables that refer to it and the column by which they do.
+RELATIONS = {
+    Parent(CUSTOMERS): {SALES: "idcliente_full", SUB_SALES: "idcliente_full", TERMS: "idcliente"},
+    Parent(SALES): {SUB_SALES: "idventa", PAYMENTS: "idventa"},
+    Parent(SUB_SALES): {POSTED_LINES: "idventa_menudeo", STAGING_LINES: "idventa_menudeo"},
+    Parent(PRODUCTS): {POSTED_LINES: "idcatalogo", STAGING_LINES: "idcatalogo"},
+    Parent(CODE_LISTS, "divisiones"): {PRODUCTS: "division"},
+    Parent(CODE_LISTS, "tipos_cliente"): {TERMS: "idtipo"},
+}
 
 
 def source_schema_check(spark: SparkSession, source: str) -> DataFrame:
@@ -62,8 +56,8 @@ def source_schema_check(spark: SparkSession, source: str) -> DataFrame:
 def orphan_reference_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count the null and dangling references, which the refresh would drop or leave blank."""
     tables = SourceTables(spark, source)
-    tables.check(name for relation in RELATIONS for name in (relation.child, relation.parent))
-    return reduce(DataFrame.union, (_orphans(tables, relation) for relation in RELATIONS))
+    tables.check(name for parent in RELATIONS for name in (parent.table, *RELATIONS[parent]))
+    return reduce(DataFrame.union, (_orphans(tables, parent) for parent in RELATIONS))
 
 
 def _completeness(tables: SourceTables, name: str) -> DataFrame:
@@ -78,22 +72,28 @@ def _completeness(tables: SourceTables, name: str) -> DataFrame:
     return counted.select(F.inline("columns"))
 
 
-def _orphans(tables: SourceTables, relation: Relation) -> DataFrame:
-    parents = tables[relation.parent]
-    if relation.code_list:
-        parents = parents.where(F.col("lista") == relation.code_list)
-    is_orphan = known("key") & F.isnull("parent_id")
-    return (
-        tables[relation.child]
-        .groupBy(F.col(relation.column).alias("key"))
-        .count()
-        .join(parents.selectExpr("id AS parent_id"), F.expr("key = parent_id"), "left")
-        .select(
-            F.lit(relation.child).alias("child_table"),
-            F.lit(relation.column).alias("child_column"),
-            whole_sum("count").alias("row_count"),
-            whole_sum("count", where=F.isnull("key")).alias("null_rows"),
-            whole_sum("count", where=is_orphan).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_keys"),
-        )
+def _orphans(tables: SourceTables, parent: Parent) -> DataFrame:
+    """Count the keys of a parent and of all its children together, in one shuffle and no join."""
+    children = RELATIONS[parent]
+    entries = list_entries(tables, parent.code_list) if parent.code_list else tables[parent.table]
+    keys = entries.selectExpr("id AS key", "0 AS side")
+    for side, (child, column) in enumerate(children.items(), start=1):
+        keys = keys.union(tables[child].select(column, F.lit(side)))
+    uses = keys.groupBy("key").agg(
+        *(F.expr(f"count_if(side = {side})") for side in range(len(children) + 1))
     )
+
+    is_null, is_orphan = F.isnull("key"), F.expr("key IS NOT NULL AND parents = 0")
+    findings = [
+        F.struct(
+            F.lit(child).alias("child_table"),
+            F.lit(column).alias("child_column"),
+            whole_sum(child).alias("row_count"),
+            whole_sum(child, where=is_null).alias("null_rows"),
+            whole_sum(child, where=is_orphan).alias("orphan_rows"),
+            F.count_if(is_orphan & (F.col(child) > 0)).alias("orphan_keys"),
+        )
+        for child, column in children.items()
+    ]
+    counted = uses.toDF("key", "parents", *children).agg(F.array(*findings).alias("findings"))
+    return counted.select(F.inline("findings"))

@@ -28,6 +28,10 @@ SESSION_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One refresh or micro-batch generates more classes than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Jobs add no classes of their own, and a class loader per session slows compiling down.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

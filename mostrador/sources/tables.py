@@ -41,14 +41,20 @@ class SourceTables:
         concurrently(self.spark, lambda name: require_unique(self[name], KEYS[name], name), names)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The Parquet files of a table as a stream: those present now and those that follow."""
+        """The Parquet files of a table as a stream: those present now and those that follow.
+
+        The files at hand are checked against the declared schema before the stream starts.
+        """
         path = self._path(name)
         if not self._storage.exists(path):
             raise SchemaError(f"table {name}: no files to stream at {path}")
-        reader = self.spark.readStream.schema(self.spark.read.parquet(path).schema)
+        is_file = self._storage.is_file(path)
+        has_files = is_file or self._storage.last_match(f"{path}/[^._]*")
+        schema = self.spark.read.parquet(path).schema if has_files else SCHEMAS[name]
+        reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._storage.is_file(path):
+        if is_file:
             # A file stream wants a folder or a pattern; this pattern matches just the one file.
             path = f"{self.source}/{{{name}.parquet}}"
         return conform(reader.parquet(path), name)

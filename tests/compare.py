@@ -7,10 +7,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mostrador.plain_sql import texts, with_definitions
+from mostrador.plain_sql import FILES, with_definitions
 from mostrador.sources.schemas import SCHEMAS
 
-STATEMENTS = texts()
+STATEMENTS = {job: file.read_text(encoding="utf-8") for job, file in FILES.items()}
 
 
 def run_sql(source: Path | str, statement: str) -> pa.Table:

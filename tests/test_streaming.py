@@ -6,7 +6,8 @@ import pytest
 
 from mostrador.jobs import JOBS
 from mostrador.sinks.published import PublishedTable
-from mostrador.sources.schemas import PAYMENTS, SALES, STAGING_LINES
+from mostrador.sources.schemas import PAYMENTS, SALES, SCHEMAS, STAGING_LINES
+from mostrador.sources.tables import SourceTables
 from mostrador.streaming.live_lines import stream_best_sellers, stream_retail_detail
 from mostrador.streaming.runner import Pace
 from tests.compare import assert_matches_statement, run_sql, tuples
@@ -66,3 +67,8 @@ def test_lines_without_a_dated_sale_are_set_aside(spark, awkward, target):
     """
     set_aside = PublishedTable(spark, target, "live_retail_detail_unmatched").read()
     assert tuples(set_aside) == tuples(run_sql(awkward, unmatched))
+
+
+def test_a_stream_can_be_opened_before_its_first_file(spark, tmp_path):
+    (tmp_path / f"{SALES}.parquet").mkdir()
+    assert SourceTables(spark, tmp_path).stream(SALES).schema == SCHEMAS[SALES]
