@@ -10,7 +10,13 @@ from mostrador.operators.ordering import number_rows
 from mostrador.operators.selection import first_per_key
 from mostrador.plans.customers import CUSTOMER_BRANCH, customers
 from mostrador.plans.lines import sub_sales
-from mostrador.plans.sales import all_sales, first_payments, first_purchases, paid_purchases
+from mostrador.plans.sales import (
+    all_sales,
+    first_payments,
+    first_purchases,
+    hot_customers,
+    paid_purchases,
+)
 from mostrador.sources.schemas import PAYMENTS
 from mostrador.sources.tables import SourceTables
 
@@ -53,8 +59,9 @@ def first_purchase_legacy_rule(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = SourceTables(spark, source)
     firsts = first_purchases(tables).withColumnRenamed("idventa", "paid_idventa")
+    same_instant = ["idcliente", "fecha_venta"]
     picked = (
-        lookup(all_sales(tables), firsts, "idcliente", "fecha_venta", how="inner")
+        lookup(all_sales(tables), firsts, *same_instant, how="inner", hot=hot_customers(tables))
         .groupBy("idcliente", F.to_date("fecha_venta").alias("primer_compra"), "paid_idventa")
         .agg(F.min("idventa").alias("idventa"))
         .join(first_payments(tables[PAYMENTS]), "idventa", "left")

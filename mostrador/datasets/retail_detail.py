@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from mostrador.datasets.dataset import Dataset
 from mostrador.operators.joins import lookup, named_in
 from mostrador.operators.ordering import number_rows
-from mostrador.plans.customers import configured_branches, customers
-from mostrador.plans.lines import lines_in, lines_of, sub_sales_of, with_product
-from mostrador.plans.sales import sales_after
+from mostrador.plans.customers import CUSTOMER_BRANCH, configured_branches, customers
+from mostrador.plans.lines import hot_salons, lines_in, lines_of, sub_sales_of, with_product
+from mostrador.plans.sales import hot_customers, sales_after
 from mostrador.settings import DETAIL_AFTER
 from mostrador.sinks.published import publish
 from mostrador.sources.schemas import (
@@ -36,8 +36,9 @@ def retail_detail(tables: SourceTables, detail_after: date = DETAIL_AFTER) -> Da
     distributors = configured_branches(tables).join(names, "idcliente")
     salons = named_in(names, tables[TERMS], "idcliente").toDF("id_salon", "nombre_salon")
 
-    sales = lookup(sales_after(tables, detail_after), distributors, "idcliente", "idsucursal")
-    sub_sales = lookup(sub_sales_of(sales, tables), salons, "id_salon")
+    recent = sales_after(tables, detail_after)
+    sales = lookup(recent, distributors, *CUSTOMER_BRANCH, hot=hot_customers(tables))
+    sub_sales = lookup(sub_sales_of(sales, tables), salons, "id_salon", hot=hot_salons(tables))
     return with_product(lines_in(sub_sales, tables), tables).selectExpr(
         "to_date(fecha_venta) AS fecha_venta",
         "idventa",

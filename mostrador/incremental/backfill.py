@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.functions.dates import before, in_months, month_start, since
+from mostrador.functions.dates import in_months, month_start, since
 from mostrador.functions.measures import money_sum
 from mostrador.plans.lines import lines_in, sub_sales_of
 from mostrador.plans.sales import sales_after
@@ -37,14 +37,17 @@ def retail_detail_backfill(
             "idventa_menudeo", "idventa", "fecha_venta", "idsucursal", "id_salon"
         )
     )
-    lines = _monthly_lines(parents, tables)
     is_late = since("line_registered", arrival_cutoff)
     if table.current() is None:
-        table.replace(clustered(lines.where(before("line_registered", arrival_cutoff)), MONTH))
+        table.replace(_by_month(lines_in(parents, tables, ~is_late)))
 
-    if months := partitions_of(lines.where(is_late), MONTH):
-        repaired = _monthly_lines(parents.where(in_months("fecha_venta", months)), tables)
-        table.replace_partitions(clustered(repaired, MONTH), months)
+    late_lines = lines_in(parents, tables, is_late).select(month_start("fecha_venta"))
+    if months := partitions_of(late_lines, MONTH):
+        touched = parents.where(in_months("fecha_venta", months))
+        # Sub-sale ids rise over time, so their range spares reading most of the older lines.
+        id_range = touched.agg(F.min("idventa_menudeo"), F.max("idventa_menudeo")).first()
+        repaired = lines_in(touched, tables, F.col("idventa_menudeo").between(*id_range))
+        table.replace_partitions(_by_month(repaired), months)
 
     return (
         table.read()
@@ -58,8 +61,5 @@ def retail_detail_backfill(
     )
 
 
-def _monthly_lines(parents: DataFrame, tables: SourceTables) -> DataFrame:
-    """The lines of some sub-sales. Their ids rise over time, so their range skips most files."""
-    low, high = parents.agg(F.min("idventa_menudeo"), F.max("idventa_menudeo")).first()
-    lines = lines_in(parents, tables).where(F.col("idventa_menudeo").between(low, high))
-    return lines.select("*", month_start("fecha_venta"))
+def _by_month(lines: DataFrame) -> DataFrame:
+    return clustered(lines.select("*", month_start("fecha_venta")), MONTH)

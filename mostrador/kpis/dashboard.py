@@ -14,6 +14,7 @@ from mostrador.datasets.sales_model import SALES_MODEL
 from mostrador.functions.dates import month_start, period_start
 from mostrador.functions.measures import money_sum, ratio, whole_sum
 from mostrador.operators.joins import checked_lookup, lookup
+from mostrador.operators.salting import hot_keys
 from mostrador.operators.subtotals import drill_down
 from mostrador.plans.customers import CUSTOMER_BRANCH
 from mostrador.session import concurrently
@@ -126,16 +127,17 @@ def _facts(published: Mapping[Dataset, DataFrame], by_line: bool) -> DataFrame:
         sales = sales.join(days, "fecha", "left")
     if CUSTOMER_VIEW in published:
         accounts = published[CUSTOMER_VIEW].select(*CUSTOMER_BRANCH, *DIMENSIONS[CUSTOMER_VIEW])
-        sales = checked_lookup(sales, accounts, *CUSTOMER_BRANCH)
+        sales = checked_lookup(sales, accounts, *CUSTOMER_BRANCH, hot=hot_keys(sales, "idcliente"))
     if RETAIL_DETAIL not in published:
         return sales
 
     sales = sales.drop("importe_precio_publico")
+    headers = sales.drop("total_precio_distribuidor")
     detail = published[RETAIL_DETAIL].select(
         "idventa", YEAR, "cantidad", "importe_precio_publico", *DIMENSIONS[RETAIL_DETAIL]
     )
     # With the year in the join, a filter on it also skips the other years' files of lines.
-    lines = lookup(detail, sales, "idventa", YEAR, how="inner").drop("total_precio_distribuidor")
+    lines = lookup(detail, headers, "idventa", YEAR, how="inner", hot=hot_keys(detail, "idventa"))
     return lines if by_line else lines.unionByName(sales, allowMissingColumns=True)
 
 

@@ -14,6 +14,7 @@ from mostrador.plans.sales import (
     dated_sales,
     distinct_customers,
     first_purchases,
+    hot_customers,
     sales_and_orders,
     summed_sales_and_orders,
 )
@@ -109,7 +110,7 @@ def kpi_new_returning(spark: SparkSession, source: str) -> DataFrame:
         .otherwise("before_first")
     )
     return (
-        lookup(dated_sales(tables), firsts, "idcliente")
+        lookup(dated_sales(tables), firsts, "idcliente", hot=hot_customers(tables))
         .groupBy(month_start("fecha_venta"), kind.alias("purchase_kind"))
         .agg(*sales_and_orders(), distinct_customers())
         .select("month_start", "purchase_kind", "orders", "customers", "sales", avg_ticket())

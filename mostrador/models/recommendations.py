@@ -31,7 +31,7 @@ def product_recommendations(
     """
     tables = SourceTables(spark, source)
     orders = sub_sales(tables).where(before("fecha_pedido", holdout_start) & known("id_salon"))
-    lines = lines_in(orders, tables).where(is_bought())
+    lines = lines_in(orders, tables, is_bought())
     purchases = stage(lines.selectExpr("id_salon AS idcliente", "idcatalogo").distinct())
     buyers = stage(buyer_tastes(purchases))
     rankings = stage(_rankings(lookup(purchases, buyers, "idcliente", how="inner")))

@@ -7,24 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.functions.nulls import known
+from mostrador.operators.salting import SALT, HotKeys, salted
 
 
 class RepeatedKeyError(ValueError):
     """A table that should have one row per key has several, so a join would multiply rows."""
 
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", hot: HotKeys = ()
+) -> DataFrame:
     """Join `rows` to a `table` with one row per key; null keys match nothing.
 
     The keys have the same names on both sides, and the first one is a whole number. Spark
     broadcasts the table if it measures under the broadcast threshold. Otherwise both sides are
-    shuffled and adaptive execution splits the rows of a hot key over many tasks.
+    shuffled: the `hot` values of the first key are salted, and adaptive execution splits any
+    partition that is still too large.
 
     Spark only splits a join whose partitioning it shares with nothing else, such as an aggregate
     or another join on the same key. Flipping some bits of both keys matches the same rows but gives
     the join a partitioning of its own, so the split is always available. Where both sides are
     unique on the key, a plain join is the better tool, as it can share a shuffle.
     """
+    if hot:
+        rows, table = salted(rows, table, keys[0], hot)
+        return lookup(rows, table, *keys, SALT, how=how).drop(SALT)
     theirs = {key: f"_table_{key}" for key in keys}
     first, *rest = keys
     bits = zlib.crc32(" ".join(table.columns).encode())
@@ -67,7 +74,7 @@ def require_unique(table: DataFrame, keys: Sequence[str], name: str = "lookup ta
         raise RepeatedKeyError(f"{name} repeats its key ({', '.join(keys)}), for example {shown}")
 
 
-def checked_lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+def checked_lookup(rows: DataFrame, table: DataFrame, *keys: str, hot: HotKeys = ()) -> DataFrame:
     """A `lookup` that refuses, with `RepeatedKeyError`, a table that repeats a key."""
     require_unique(table, keys)
-    return lookup(rows, table, *keys, how=how)
+    return lookup(rows, table, *keys, hot=hot)

@@ -7,6 +7,7 @@ from mostrador.functions.measures import money_sum, whole_sum
 from mostrador.functions.nulls import known
 from mostrador.functions.text import is_label
 from mostrador.operators.joins import lookup
+from mostrador.operators.salting import HotKeys
 from mostrador.operators.selection import last_per_key
 from mostrador.plans.code_lists import list_entries, with_list_name
 from mostrador.plans.sales import dated_sales
@@ -47,18 +48,30 @@ def sub_sales(tables: SourceTables) -> DataFrame:
     )
 
 
-def sub_sales_of(sales: DataFrame, tables: SourceTables) -> DataFrame:
-    """The sub-sales of `sales`, each with the columns of its sale."""
-    return lookup(sub_sales(tables), sales, "idventa", how="inner")
+def sub_sales_of(sales: DataFrame, tables: SourceTables, how: str = "inner") -> DataFrame:
+    """The sub-sales of `sales`, or with a left join all, each with the columns of its sale."""
+    hot = tables.hot_keys(SUB_SALES, "idventa")
+    return lookup(sub_sales(tables), sales, "idventa", how=how, hot=hot)
+
+
+def hot_salons(tables: SourceTables) -> HotKeys:
+    """The buyers that hold a large part of the sub-sales, such as the walk-in buyer."""
+    return tables.hot_keys(SUB_SALES, "idcliente_full")
 
 
 def staging_lines(tables: SourceTables) -> DataFrame:
     return tables[STAGING_LINES].withColumnsRenamed(LINE_KEYS)
 
 
-def lines_in(chosen_sub_sales: DataFrame, tables: SourceTables) -> DataFrame:
-    """The staging lines of some sub-sales, each with the columns of its sub-sale."""
-    return lookup(staging_lines(tables), chosen_sub_sales, "idventa_menudeo", how="inner")
+def hot_sub_sales(tables: SourceTables) -> HotKeys:
+    """The sub-sales that hold a large part of the staging lines, as when a line is resent a lot."""
+    return tables.hot_keys(STAGING_LINES, "idventa_menudeo")
+
+
+def lines_in(parents: DataFrame, tables: SourceTables, where: Column | None = None) -> DataFrame:
+    """The staging lines of some sub-sales, or those that meet a condition, with their columns."""
+    lines = staging_lines(tables) if where is None else staging_lines(tables).where(where)
+    return lookup(lines, parents, "idventa_menudeo", how="inner", hot=hot_sub_sales(tables))
 
 
 def lines_of(sales: DataFrame, tables: SourceTables) -> DataFrame:

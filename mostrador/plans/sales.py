@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mostrador.functions.dates import after_day, in_years, through_day
 from mostrador.functions.measures import money_sum, ratio, whole_sum
 from mostrador.functions.nulls import known
+from mostrador.operators.salting import HotKeys
 from mostrador.operators.selection import first_per_key
 from mostrador.operators.series import fill_days
 from mostrador.plans.channels import with_channel
@@ -68,6 +69,11 @@ def customer_sales(tables: SourceTables) -> DataFrame:
     return all_sales(tables).where(known("idcliente", "fecha_venta"))
 
 
+def hot_customers(tables: SourceTables) -> HotKeys:
+    """The customers that hold a large part of the sales, such as the online account."""
+    return tables.hot_keys(SALES, "idcliente_full")
+
+
 def paid_purchases(sales: DataFrame) -> DataFrame:
     """The sales that can be a first purchase: paid, dated and with a customer."""
     return sales.where(is_paid() & known("idcliente", "fecha_venta"))

@@ -12,7 +12,7 @@ from mostrador.functions.dates import month_start
 from mostrador.functions.measures import growth, money_sum, or_zero
 from mostrador.operators.joins import lookup, repeated_keys, require_unique
 from mostrador.plans.customers import CUSTOMER_BRANCH, configured_branches, customers
-from mostrador.plans.lines import sub_sale_totals, sub_sales_of
+from mostrador.plans.lines import hot_salons, sub_sale_totals, sub_sales_of
 from mostrador.plans.sales import all_sales, sales_after
 from mostrador.settings import DETAIL_AFTER
 from mostrador.sources.schemas import TERMS
@@ -68,7 +68,7 @@ def salon_fanout_impact(
     copies = F.coalesce("branches", F.lit(1))
     return (
         sub_sales_of(sales_after(tables, detail_after), tables)
-        .transform(lookup, salons, "id_salon")
+        .transform(lookup, salons, "id_salon", hot=hot_salons(tables))
         .join(sub_sale_totals(tables), "idventa_menudeo")
         .groupBy(month_start("fecha_venta"), "idsucursal")
         .agg(

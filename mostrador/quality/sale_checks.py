@@ -9,7 +9,14 @@ from mostrador.functions.dates import month_start
 from mostrador.functions.measures import growth, money, money_sum, ratio
 from mostrador.operators.joins import lookup
 from mostrador.plans.customers import CUSTOMER_BRANCH, branch_terms
-from mostrador.plans.sales import all_sales, customer_sales, dated_sales, is_paid, sales_and_orders
+from mostrador.plans.sales import (
+    all_sales,
+    customer_sales,
+    dated_sales,
+    hot_customers,
+    is_paid,
+    sales_and_orders,
+)
 from mostrador.sources.tables import SourceTables
 
 
@@ -74,7 +81,9 @@ def discount_compliance(spark: SparkSession, source: str, tolerance: float = 0.5
     gross = F.col("total") + F.col("descuento")
     excess = F.col("descuento") - gross * F.col("descuento_pct") * Decimal("0.01")
     return (
-        lookup(all_sales(tables).where(gross > 0), terms, *CUSTOMER_BRANCH, how="inner")
+        all_sales(tables)
+        .where(gross > 0)
+        .transform(lookup, terms, *CUSTOMER_BRANCH, how="inner", hot=hot_customers(tables))
         .where(F.abs(excess) > gross * (Decimal(str(tolerance)) / 100))
         .select(
             "idventa",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.nulls import known
 from mostrador.operators.joins import lookup
-from mostrador.plans.lines import products, sub_sales
+from mostrador.plans.lines import hot_sub_sales, products, sub_sales_of
 from mostrador.plans.sales import all_sales
 from mostrador.sinks.quarantine import REASON, publish_with_quarantine
 from mostrador.sources.schemas import STAGING_LINES
@@ -21,7 +21,7 @@ def line_validation(spark: SparkSession, source: str, target: str | None = None)
     tables = SourceTables(spark, source)
     lines = tables[STAGING_LINES]
     sales = all_sales(tables).select("idventa", known("fecha_venta").alias("is_dated"))
-    parents = lookup(sub_sales(tables), sales, "idventa").withColumn("has_sub_sale", F.lit(True))
+    parents = sub_sales_of(sales, tables, how="left").withColumn("has_sub_sale", F.lit(True))
     catalogue = products(tables).withColumn("has_product", F.lit(True))
     reason = (
         F.when(F.isnull("has_sub_sale"), "no_sub_sale")
@@ -31,7 +31,8 @@ def line_validation(spark: SparkSession, source: str, target: str | None = None)
         .when(~known("cantidad", "precio_unitario", "importe"), "missing_value")
         .when(F.expr("importe != cantidad * precio_unitario"), "amount_mismatch")
     )
-    checked = lookup(lookup(lines, parents, "idventa_menudeo"), catalogue, "idcatalogo")
+    with_parents = lookup(lines, parents, "idventa_menudeo", hot=hot_sub_sales(tables))
+    checked = lookup(with_parents, catalogue, "idcatalogo")
     published = publish_with_quarantine(
         checked.select(*lines.columns, reason.alias(REASON)),
         target,

@@ -5,11 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from mostrador.operators.joins import require_unique
+from mostrador.operators.salting import HotKeys, hot_keys
 from mostrador.session import concurrently
 from mostrador.sinks.published import PublishedTable
 from mostrador.sources.schemas import KEYS, SCHEMAS, SchemaError, conform
 from mostrador.storage import Storage
 
+# A table below this size is less than one task usually reads, so none of its keys can be too hot.
+SMALL_TABLE_BYTES = 8 * 2**20
+
 
 class SourceTables:
     """Looks up `tables[name]` in a source folder, checking its schema on first use.
@@ -24,6 +28,7 @@ class SourceTables:
         self.source = str(source).rstrip("/")
         self._storage = Storage(spark, self.source)
         self._opened: dict[str, DataFrame] = {}
+        self._hot_keys: dict[tuple[str, str], HotKeys] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -40,6 +45,13 @@ class SourceTables:
         """Raise `RepeatedKeyError` if one of the named tables repeats its declared key."""
         concurrently(self.spark, lambda name: require_unique(self[name], KEYS[name], name), names)
 
+    def hot_keys(self, name: str, column: str) -> HotKeys:
+        """The values that are worth salting when a table looks something up by `column`."""
+        if (name, column) not in self._hot_keys:
+            is_small = self._size(name) < SMALL_TABLE_BYTES
+            self._hot_keys[name, column] = () if is_small else hot_keys(self[name], column)
+        return self._hot_keys[name, column]
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a table as a stream: those present now and those that follow.
 
@@ -69,6 +81,11 @@ class SourceTables:
     def _path(self, name: str) -> str:
         return f"{self.source}/{name}.parquet"
 
+    def _size(self, name: str) -> int:
+        if self._storage.exists(self._path(name)):
+            return self._storage.size(self._path(name))
+        return sum(map(self._storage.size, PublishedTable(self.spark, self.source, name).paths()))
+
     def _stored(self, name: str) -> DataFrame:
         if self._storage.exists(self._path(name)):
             return self.spark.read.parquet(self._path(name))

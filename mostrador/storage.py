@@ -18,6 +18,10 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def subfolders(self, folder: str) -> list[str]:
         """Names of the folders directly inside `folder`, sorted."""
         if not self.exists(folder):

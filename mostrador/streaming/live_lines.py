@@ -9,6 +9,7 @@ from mostrador.functions.dates import after_day
 from mostrador.functions.measures import money_sum, whole_sum
 from mostrador.functions.nulls import known
 from mostrador.operators.joins import keep_matching, lookup, named_in
+from mostrador.operators.salting import hot_keys
 from mostrador.operators.selection import top_rows
 from mostrador.plans.lines import LINE_KEYS, VERSION_ORDER, sub_sales, with_product
 from mostrador.plans.sales import dated_sales
@@ -40,9 +41,11 @@ def stream_retail_detail(
     def write_batch(lines: DataFrame, run_id: str) -> None:
         tables = SourceTables(spark, source)
         parents = _dated_parents(lines, tables)
-        unmatched.append(lookup(lines, parents, "idventa_menudeo", how="left_anti"), run_id)
+        hot = hot_keys(lines, "idventa_menudeo")
+        orphans = lookup(lines, parents, "idventa_menudeo", how="left_anti", hot=hot)
+        unmatched.append(orphans, run_id)
         recent = parents.where(after_day("fecha_venta", detail_after))
-        matched = lookup(lines, recent, "idventa_menudeo", how="inner")
+        matched = lookup(lines, recent, "idventa_menudeo", how="inner", hot=hot)
         enriched = with_product(matched, tables).selectExpr(
             "line_id",
             "to_date(fecha_venta) AS fecha_venta",

@@ -1,6 +1,7 @@
 """Comparing the rows of a job with those of a SQL statement run by DuckDB."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -44,6 +45,12 @@ def assert_matches_statement(rows: DataFrame, source: Path | str, job: str) -> N
     assert_same_rows(rows, run_sql(source, STATEMENTS[job]))
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The fraction of the rows that the busiest task produces."""
+    tasks = Counter(rows.selectExpr("*", "spark_partition_id()").toArrow().columns[-1].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

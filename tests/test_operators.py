@@ -1,7 +1,6 @@
 """The relational building blocks, against the same work done in plain Python."""
 
 import random
-from collections import Counter
 from datetime import date
 from itertools import accumulate
 
@@ -19,7 +18,7 @@ from mostrador.operators.ordering import number_rows, quantile_scores, running_t
 from mostrador.operators.selection import first_per_key, last_per_key, top_rows
 from mostrador.operators.series import fill_days, months_earlier
 from mostrador.operators.subtotals import drill_down
-from tests.compare import tuples
+from tests.compare import largest_task_share, tuples
 from tests.made_up import frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -39,11 +38,6 @@ def skewed(spark, configure):
     return numbers.selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS payload")
 
 
-def largest_task_share(rows) -> float:
-    tasks = Counter(rows.select("*", F.spark_partition_id()).toArrow().columns[-1].to_pylist())
-    return max(tasks.values()) / tasks.total()
-
-
 def test_lookup_keeps_every_row_once_and_null_matches_nothing(spark):
     rows = frame(spark, "key long", [(1,), (1,), (2,), (-(2**63),), (None,)])
     table = frame(spark, "key long, name string", [(1, "one"), (-(2**63), "least"), (None, "none")])
