@@ -11,15 +11,19 @@ def full_name() -> Column:
     return F.concat("nombre", F.lit(" "), "apellidos")
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """A text with A to Z in lower case. Unlike `lower`, this loads no slow Unicode tables."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def is_label(text: Column | str, *labels: str) -> Column:
-    """Whether a text is one of the labels in any letter case; accents and spaces matter."""
-    return F.lower(text).isin([label.lower() for label in labels])
+    """Whether a text is one of some ASCII labels in any letter case; accents and spaces matter."""
+    return lower_ascii(text).isin([label.lower() for label in labels])
 
 
 def usable_email(email: str) -> Column:
     """An e-mail without outer spaces and with A to Z in lower case; null unless it has an @."""
-    folded = F.translate(F.trim(email), string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.col(email).contains("@"), folded)
+    return F.when(F.col(email).contains("@"), lower_ascii(F.trim(email)))
 
 
 def usable_phone(phone: str) -> Column:
