@@ -1,4 +1,4 @@
-"""The command line: `mostrador <job> --settings settings.toml`."""
+"""The command line: `mostrador <job>... --settings settings.toml`."""
 
 import argparse
 import dataclasses
@@ -15,41 +15,54 @@ from mostrador.sinks.published import publish
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. A report is published under the job's name if the settings have a `target`."""
+    """Run jobs one after the other in one session, stopping at the first that fails.
+
+    The arguments of all of them are checked before the first starts. A report, which is a job
+    without a `target` of its own, is published under its name if a `target` is set.
+    """
     parser = _parser()
     options = parser.parse_args(argv)
-    job = JOBS[options.job]
     settings = Settings.from_file(options.settings) if options.settings else Settings()
     overrides = dict(options.set)
-    report_target = None
-    if "target" not in inspect.signature(job).parameters:
-        report_target = overrides.pop("target", settings.shared.get("target"))
+    jobs = [JOBS[name] for name in options.jobs]
+    if unknown := set(overrides).difference(["target"], *map(_parameters, jobs)):
+        parser.error(f"none of these jobs has a parameter {', '.join(sorted(unknown))}")
     try:
-        arguments = job_arguments(job, settings, overrides)
+        calls = [(job, job_arguments(job, settings, overrides)) for job in jobs]
     except TypeError as error:
-        parser.error(f"{options.job}: {error}")
+        parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    rows = job(build_session(f"mostrador {options.job}", settings.spark), **arguments)
-    if report_target:
-        rows = publish(rows, report_target, options.job)
-    if options.show or not (report_target or arguments.get("target")):
-        rows.show(options.show or 20, truncate=40)
+    spark = build_session(" ".join(["mostrador", *options.jobs]), settings.spark)
+    target = (settings.shared | overrides).get("target")
+    for job, arguments in calls:
+        rows = job(spark, **arguments)
+        if target and "target" not in _parameters(job):
+            rows = publish(rows, target, job.__name__)
+        if options.show or not arguments.get("target", target):
+            rows.show(options.show or 20, truncate=40)
 
 
 def job_arguments(job: Job, settings: Settings, overrides: dict[str, Any]) -> dict[str, Any]:
     """The keyword arguments for a job; raises `TypeError` if any is missing or unknown."""
-    signature = inspect.signature(job)
-    arguments = settings.arguments(job.__name__, signature.parameters) | overrides
-    signature.bind(None, **arguments)
+    parameters = _parameters(job)
+    arguments = settings.arguments(job.__name__, parameters)
+    arguments |= {name: value for name, value in overrides.items() if name in parameters}
+    try:
+        inspect.signature(job).bind(None, **arguments)
+    except TypeError as error:
+        raise TypeError(f"{job.__name__}: {error}") from error
     for name, value in arguments.items():
-        kind = signature.parameters[name].annotation
-        if dataclasses.is_dataclass(kind):
-            arguments[name] = kind(**value)
+        if dataclasses.is_dataclass(parameters[name]):
+            arguments[name] = parameters[name](**value)
     return arguments
 
 
+def _parameters(job: Job) -> dict[str, Any]:
+    return {name: each.annotation for name, each in inspect.signature(job).parameters.items()}
+
+
 def _assignment(text: str) -> tuple[str, Any]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -71,11 +84,11 @@ def _job_list() -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="mostrador",
-        description="Run a sales analytics job on Spark.",
+        description="Run sales analytics jobs on Spark.",
         epilog=_job_list(),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs listed below")
+    parser.add_argument("jobs", nargs="+", choices=JOBS, metavar="job", help="see the list below")
     parser.add_argument("--settings", metavar="FILE", help="a TOML file of settings")
     parser.add_argument(
         "--set",
@@ -83,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="give one parameter of the job, as a TOML value or plain text",
+        help="give one parameter of the jobs, as a TOML value or plain text",
     )
     parser.add_argument("--show", type=int, metavar="ROWS", help="print the first rows")
     return parser

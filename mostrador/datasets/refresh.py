@@ -70,7 +70,7 @@ def scheduled_refresh(
     records = F.array(*(_audit_record(run_id, finished) for finished in loads))
     audited = spark.range(1, numPartitions=1).select(F.inline(records))
     audit.append(audited, " ".join(f"{done.table}:{done.version}" for done in loads))
-    return audited.select("dataset", "rows_loaded")
+    return audit.read_last_load().select("dataset", "rows_loaded")
 
 
 def _named(names: Sequence[str]) -> list[Dataset]:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.datasets.dataset import Dataset
+from mostrador.functions.dates import after_day
 from mostrador.operators.joins import lookup, named_in
 from mostrador.operators.ordering import number_rows
 from mostrador.plans.customers import CUSTOMER_BRANCH, configured_branches, customers
-from mostrador.plans.lines import hot_salons, lines_in, lines_of, sub_sales_of, with_product
+from mostrador.plans.lines import hot_salons, lines_in, sub_sales_of, with_product
+from mostrador.plans.sale_lines import dated_lines
 from mostrador.plans.sales import hot_customers, sales_after
 from mostrador.settings import DETAIL_AFTER
 from mostrador.sinks.published import publish
@@ -85,7 +87,8 @@ def retail_lines_newest_first(
     """
     tables = SourceTables(spark, source)
     tie_breaks = ["idventa", "line_id", "idcatalogo", "importe"]
-    lines = lines_of(sales_after(tables, detail_after), tables).select("fecha_venta", *tie_breaks)
+    recent = dated_lines(tables).where(after_day("fecha_venta", detail_after))
+    lines = recent.select("fecha_venta", *tie_breaks)
     numbered = number_rows(lines, [F.desc("fecha_venta"), *map(F.asc_nulls_last, tie_breaks)])
     export = numbered.withColumn("fecha_venta", F.to_date("fecha_venta"))
     return publish(export, target, "retail_lines_newest_first")

@@ -10,7 +10,8 @@ from mostrador.functions.dates import month_start
 from mostrador.functions.measures import or_zero
 from mostrador.functions.nulls import known
 from mostrador.operators.subtotals import drill_down
-from mostrador.plans.lines import dated_lines, sub_sales, with_product
+from mostrador.plans.lines import sub_sales, with_product
+from mostrador.plans.sale_lines import dated_lines
 from mostrador.sinks.published import PublishedTable, publish
 from mostrador.sources.tables import SourceTables
 

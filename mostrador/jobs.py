@@ -29,6 +29,7 @@ from mostrador.kpis import (
     sales_force,
 )
 from mostrador.models import baskets, clusters, forecast, recommendations, repurchase
+from mostrador.plans import sale_lines
 from mostrador.quality import (
     anomalies,
     fanout,
@@ -44,10 +45,12 @@ from mostrador.streaming import live_lines, live_payments, live_sales
 Job = Callable[..., DataFrame]
 
 JOB_GROUPS: dict[str, tuple[Job, ...]] = {
-    "Landing the sources": (
+    "Preparing the sources": (
         database.extract_sources,
         database.extract_table,
+        text_export.import_table,
         text_export.import_customer_terms,
+        sale_lines.prejoin_sale_lines,
     ),
     "Published datasets": (
         refresh.scheduled_refresh,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mostrador.functions.dates import month_start
 from mostrador.functions.measures import growth, money, money_sum, ratio, share
 from mostrador.operators.series import by_periods, months_earlier
-from mostrador.plans.channels import ONLINE, in_channel, with_channel
+from mostrador.plans.channels import ONLINE, with_channel
 from mostrador.plans.sales import (
     avg_ticket,
     daily_channel_series,
@@ -96,7 +96,8 @@ def kpi_peak_periods(
     tables = SourceTables(spark, source)
     best_first = Window.partitionBy("grain").orderBy(F.desc("sales"))
     return (
-        in_channel(dated_sales(tables), tables, channel)
+        with_channel(dated_sales(tables), tables)
+        .where(F.col("channel") == channel)
         .groupBy(F.to_date("fecha_venta").alias("fecha"))
         .agg(*sales_and_orders())
         .transform(by_periods, "fecha", ["day", "week", "month"])

@@ -8,7 +8,8 @@ from mostrador.functions.measures import growth, money, money_sum, ratio, share,
 from mostrador.functions.nulls import known
 from mostrador.functions.text import is_label
 from mostrador.plans.channels import with_channel
-from mostrador.plans.lines import dated_lines, with_product
+from mostrador.plans.lines import with_product
+from mostrador.plans.sale_lines import dated_lines
 from mostrador.plans.sales import (
     daily_channel_series,
     dated_sales,

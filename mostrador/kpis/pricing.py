@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mostrador.functions.dates import month_start
+from mostrador.functions.dates import in_years, month_start
 from mostrador.functions.measures import growth, money_sum, ratio
 from mostrador.functions.nulls import known
 from mostrador.operators.joins import lookup
 from mostrador.operators.selection import last_per_key
-from mostrador.plans.lines import dated_lines, is_bought, lines_of, with_product
-from mostrador.plans.sales import sales_in_years
+from mostrador.plans.lines import is_bought, with_product
+from mostrador.plans.sale_lines import dated_lines
 from mostrador.session import stage
 from mostrador.settings import ACTIVE_YEARS
 from mostrador.sources.schemas import STAGING_LINES
@@ -28,7 +28,7 @@ def growth_price_volume(
     to `amount_b - amount_a`, with `lost` subtracted.
     """
     tables = SourceTables(spark, source)
-    lines = lines_of(sales_in_years(tables, [year_a, year_b]), tables).where(_is_priced())
+    lines = dated_lines(tables).where(in_years("fecha_venta", [year_a, year_b]) & _is_priced())
     per_product = lines.groupBy("idcatalogo").agg(
         *(
             F.sum(F.when(F.year("fecha_venta") == year, F.col(column))).alias(f"{name}_{side}")

@@ -9,16 +9,10 @@ from mostrador.functions.nulls import known
 from mostrador.operators.ordering import running_totals
 from mostrador.operators.selection import top_rows
 from mostrador.operators.subtotals import drill_down
-from mostrador.plans.channels import ONLINE, in_channel
-from mostrador.plans.lines import (
-    amount_and_units,
-    dated_lines,
-    distinct_orders,
-    lines_of,
-    products,
-    with_product,
-)
-from mostrador.plans.sales import dated_sales, sale_year
+from mostrador.plans.channels import ONLINE
+from mostrador.plans.lines import amount_and_units, distinct_orders, products, with_product
+from mostrador.plans.sale_lines import channel_lines, dated_lines
+from mostrador.plans.sales import sale_year
 from mostrador.session import checkpoint
 from mostrador.sources.tables import SourceTables
 
@@ -40,7 +34,7 @@ def kpi_online_top_products(
 ) -> DataFrame:
     """List the online products with the highest revenue in each month and division."""
     tables = SourceTables(spark, source)
-    lines = lines_of(in_channel(dated_sales(tables), tables, channel), tables)
+    lines = channel_lines(tables).where(F.col("channel") == channel)
     best_first = Window.partitionBy("month_start", "division").orderBy(
         F.desc("amount"), "idcatalogo"
     )

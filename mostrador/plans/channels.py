@@ -46,8 +46,3 @@ def with_channel(sales: DataFrame, tables: SourceTables) -> DataFrame:
     """Add `channel` to rows with `idcliente` and `idsucursal`."""
     ruled = lookup(sales, ruled_accounts(tables), "idcliente", "idsucursal")
     return ruled.withColumn("channel", F.coalesce("channel", F.lit(DISTRIBUTOR)))
-
-
-def in_channel(sales: DataFrame, tables: SourceTables, channel: str) -> DataFrame:
-    """The rows, with `idcliente` and `idsucursal`, that belong to one channel."""
-    return with_channel(sales, tables).where(F.col("channel") == channel).drop("channel")

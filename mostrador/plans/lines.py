@@ -10,7 +10,6 @@ from mostrador.operators.joins import lookup
 from mostrador.operators.salting import HotKeys
 from mostrador.operators.selection import last_per_key
 from mostrador.plans.code_lists import list_entries, with_list_name
-from mostrador.plans.sales import dated_sales
 from mostrador.sources.schemas import POSTED_LINES, PRODUCTS, STAGING_LINES, SUB_SALES
 from mostrador.sources.tables import SourceTables
 
@@ -69,22 +68,12 @@ def hot_sub_sales(tables: SourceTables) -> HotKeys:
 
 
 def lines_in(parents: DataFrame, tables: SourceTables, where: Column | None = None) -> DataFrame:
-    """The staging lines of some sub-sales, or those that meet a condition, with their columns."""
-    lines = staging_lines(tables) if where is None else staging_lines(tables).where(where)
-    return lookup(lines, parents, "idventa_menudeo", how="inner", hot=hot_sub_sales(tables))
-
-
-def lines_of(sales: DataFrame, tables: SourceTables) -> DataFrame:
-    """The staging lines of `sales`, each with the columns of its sub-sale and sale.
+    """The staging lines of some sub-sales, or those that meet a condition, with their columns.
 
-    Sub-sales meet their sales first, so the lines, by far the largest table, are shuffled once.
+    Let sub-sales meet their sales first: the lines, by far the largest table, then shuffle once.
     """
-    return lines_in(sub_sales_of(sales, tables), tables)
-
-
-def dated_lines(tables: SourceTables) -> DataFrame:
-    """The lines that product and category figures count: those of any dated sale."""
-    return lines_of(dated_sales(tables), tables)
+    lines = staging_lines(tables) if where is None else staging_lines(tables).where(where)
+    return lookup(lines, parents, "idventa_menudeo", how="inner", hot=hot_sub_sales(tables))
 
 
 def newest_versions(tables: SourceTables) -> DataFrame:

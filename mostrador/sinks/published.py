@@ -11,7 +11,7 @@ is invisible, and no step needs to rename or delete data, which object stores ca
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """The record of one finished load."""
+    """The record of one finished load: the `own_folder` it wrote and all the table's `folders`."""
 
     table: str
     version: int
@@ -35,6 +35,7 @@ class Load:
     rows_loaded: int
     counts: dict[str, int]
     finished_at: str
+    own_folder: str
     folders: list[str]
     schema: dict
 
@@ -63,16 +64,14 @@ class PublishedTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, optionally only those of some values of the partition column."""
-        load = self.current()
-        if load is None:
-            raise FileNotFoundError(f"nothing is published at {self.folder}")
-        folders = load.folders
-        if partitions is not None:
-            folders = list(filter(self._holds_one_of(partitions), folders))
-        schema = StructType.fromJson(load.schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/data")
-        rows = reader.parquet(*(f"{self.folder}/data/{folder}" for folder in folders))
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        load = self._required()
+        is_wanted = None if partitions is None else self._holds_one_of(partitions)
+        return self._read(load, filter(is_wanted, load.folders))
+
+    def read_last_load(self) -> DataFrame:
+        """Only the rows that the newest load wrote."""
+        load = self._required()
+        return self._read(load, (each for each in load.folders if each.startswith(load.own_folder)))
 
     def replace(self, rows: DataFrame, run_id: str | None = None) -> Load:
         """Make `rows` the whole table."""
@@ -111,6 +110,18 @@ class PublishedTable:
         stored = self._storage.subfolders(f"{self.folder}/data")
         return [f"{self.folder}/data/{folder}" for folder in stored if folder not in used]
 
+    def _required(self) -> Load:
+        load = self.current()
+        if load is None:
+            raise FileNotFoundError(f"nothing is published at {self.folder}")
+        return load
+
+    def _read(self, load: Load, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(load.schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/data")
+        rows = reader.parquet(*(f"{self.folder}/data/{folder}" for folder in folders))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
     def _holds_one_of(self, partitions: Collection) -> Callable[[str], bool]:
         names = {f"{self.partition_by}={value}" for value in partitions}
         return lambda folder: folder.rpartition("/")[2] in names
@@ -126,7 +137,8 @@ class PublishedTable:
         if earlier and run_id and earlier.run_id == run_id:
             log.info("%s: already loaded by %s", self.name, run_id)
             return earlier
-        written, row_count = self._write(rows)
+        own_folder = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        written, row_count = self._write(rows, own_folder)
         load = Load(
             table=self.name,
             version=earlier.version + 1 if earlier else 1,
@@ -134,6 +146,7 @@ class PublishedTable:
             rows_loaded=row_count,
             counts=dict(counts or {}),
             finished_at=datetime.now(UTC).isoformat(),
+            own_folder=own_folder,
             folders=[*filter(keep, earlier.folders if earlier else []), *written],
             schema=rows.schema.jsonValue(),
         )
@@ -143,8 +156,7 @@ class PublishedTable:
         log.info("%s: loaded %d rows at %s", self.name, load.rows_loaded, load.finished_at)
         return load
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        name = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, name: str) -> tuple[list[str], int]:
         path = f"{self.folder}/data/{name}"
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("rows"))
@@ -167,10 +179,12 @@ def publish(rows: DataFrame, target: str | None, name: str) -> DataFrame:
     return table.read()
 
 
-def load_history(spark: SparkSession, target: str) -> DataFrame:
-    """List every finished load of every table under `target`, with its rows and finish time."""
+def load_history(spark: SparkSession, target: str, tables: Sequence[str] = ()) -> DataFrame:
+    """List the loads of the named tables, or of all under `target`, with rows and finish time."""
     schema = (
         "`table` string, version bigint, run_id string, rows_loaded bigint, "
         "counts map<string, bigint>, finished_at timestamp"
     )
-    return spark.read.schema(schema).json(f"{target}/*/loads/*.json")
+    storage = Storage(spark, target)
+    records = (f"{target}/{name}/loads" for name in tables or storage.subfolders(target))
+    return spark.read.schema(schema).json(list(filter(storage.exists, records)))

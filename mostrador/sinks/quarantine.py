@@ -17,6 +17,10 @@ class Checked(NamedTuple):
     rejected: DataFrame
 
 
+def quarantine_of(name: str) -> str:
+    return f"{name}_quarantine"
+
+
 def publish_with_quarantine(
     rows: DataFrame,
     target: str | None,
@@ -33,7 +37,7 @@ def publish_with_quarantine(
     is_accepted = F.col(REASON).isNull()
     parts = {
         name: checked.where(is_accepted).select(*accepted_columns),
-        f"{name}_quarantine": checked.where(~is_accepted).select(*rejected_columns, REASON),
+        quarantine_of(name): checked.where(~is_accepted).select(*rejected_columns, REASON),
     }
     published = concurrently(rows.sparkSession, lambda key: publish(parts[key], target, key), parts)
     return Checked(*published)

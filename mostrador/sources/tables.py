@@ -48,10 +48,18 @@ class SourceTables:
     def hot_keys(self, name: str, column: str) -> HotKeys:
         """The values that are worth salting when a table looks something up by `column`."""
         if (name, column) not in self._hot_keys:
-            is_small = self._size(name) < SMALL_TABLE_BYTES
+            is_small = sum(map(self._storage.size, self._locations(name))) < SMALL_TABLE_BYTES
             self._hot_keys[name, column] = () if is_small else hot_keys(self[name], column)
         return self._hot_keys[name, column]
 
+    def state(self, names: Iterable[str]) -> str:
+        """A text that changes when one of the named tables gains, loses or replaces a file."""
+        return " ".join(
+            f"{path}:{self._storage.size(path)}:{self._storage.modified(path)}"
+            for name in names
+            for path in self._locations(name)
+        )
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a table as a stream: those present now and those that follow.
 
@@ -81,10 +89,10 @@ class SourceTables:
     def _path(self, name: str) -> str:
         return f"{self.source}/{name}.parquet"
 
-    def _size(self, name: str) -> int:
+    def _locations(self, name: str) -> list[str]:
         if self._storage.exists(self._path(name)):
-            return self._storage.size(self._path(name))
-        return sum(map(self._storage.size, PublishedTable(self.spark, self.source, name).paths()))
+            return [self._path(name)]
+        return PublishedTable(self.spark, self.source, name).paths()
 
     def _stored(self, name: str) -> DataFrame:
         if self._storage.exists(self._path(name)):

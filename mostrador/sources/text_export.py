@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
-from mostrador.sinks.quarantine import REASON, publish_with_quarantine
+from mostrador.sinks.published import load_history
+from mostrador.sinks.quarantine import REASON, publish_with_quarantine, quarantine_of
 from mostrador.sources.schemas import (
     DATABASE_SPELLINGS,
     ID,
     INT,
     MONEY,
     PERCENT,
+    SCHEMAS,
     TERMS,
     TEXT,
     SchemaError,
@@ -36,17 +38,30 @@ def import_customer_terms(
     that cannot be read go to `customer_terms_quarantine` with their file, their text and a
     reason. Both tables are replaced in full.
     """
-    return publish_with_quarantine(
-        read_export(spark, export, TERMS_EXPORT, TERMS_EXPORT_SPELLINGS),
-        target,
-        "customer_terms",
-        accepted_columns=TERMS_EXPORT.names,
-        rejected_columns=["file", "record"],
-    ).accepted
+    rows = read_export(spark, export, TERMS_EXPORT, TERMS_EXPORT_SPELLINGS)
+    return _land(rows, TERMS_EXPORT, target, "customer_terms")
+
+
+def import_table(
+    spark: SparkSession, export: str, table: str, source: str, multi_line: bool = False
+) -> DataFrame:
+    """Land a text export as a source table, such as segment rules kept in a spreadsheet.
+
+    Unreadable rows go to `<table>_quarantine`. Returns the loads of both. Set `multi_line` if
+    quoted fields may hold line breaks; each file is then read by a single task.
+    """
+    schema = SCHEMAS[table]
+    rows = read_export(spark, export, schema, DATABASE_SPELLINGS.get(table, {}), multi_line)
+    _land(rows, schema, source, table)
+    return load_history(spark, source, [table, quarantine_of(table)])
 
 
 def read_export(
-    spark: SparkSession, path: str, schema: StructType, spellings: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    spellings: Mapping[str, str],
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files as `schema`, adding each row's `file`, its `record` text and a `reason`.
 
@@ -54,9 +69,9 @@ def read_export(
     `spellings` gives the header name of columns that are called otherwise there. An empty field
     is null. The reason is null if the row is readable, and else names the first thing wrong.
     """
-    options = {"header": True, "escape": '"'}
+    options = {"header": True, "escape": '"', "multiLine": multi_line}
     header = spark.read.csv(path, **options).columns
-    texts = _header_columns(header, schema, spellings or {})
+    texts = _header_columns(header, schema, spellings)
     records = spark.read.csv(
         path,
         schema=columns(**dict.fromkeys([*header, _MALFORMED], TEXT)),
@@ -79,6 +94,10 @@ def read_export(
     )
 
 
+def _land(rows: DataFrame, schema: StructType, target: str | None, name: str) -> DataFrame:
+    return publish_with_quarantine(rows, target, name, schema.names, ["file", "record"]).accepted
+
+
 def _header_columns(
     header: list[str], schema: StructType, spellings: Mapping[str, str]
 ) -> dict[str, Column]:

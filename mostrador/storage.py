@@ -22,6 +22,10 @@ class Storage:
         """The bytes in a file, or in all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def modified(self, path: str) -> int:
+        """When a file, or the list of entries of a folder, last changed, in milliseconds."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
     def subfolders(self, folder: str) -> list[str]:
         """Names of the folders directly inside `folder`, sorted."""
         if not self.exists(folder):

@@ -84,12 +84,11 @@ def stream_best_sellers(
     best_sellers = PublishedTable(spark, target, "live_best_sellers")
 
     def write_batch(versions: DataFrame, run_id: str) -> None:
-        buckets = partitions_of(versions, BUCKET)
-        stored = history.read(buckets) if history.current() else versions.limit(0)
-        changes = _newer_versions(versions, stored).withColumn("run_id", F.lit(run_id))
-        history.append(clustered(changes, BUCKET), run_id)
+        is_first = history.current() is None
+        stored = versions.limit(0) if is_first else history.read(partitions_of(versions, BUCKET))
+        history.append(clustered(_newer_versions(versions, stored), BUCKET), run_id)
         # A replayed batch finds nothing newer, so its changes are taken from the table.
-        effects = _effects(history.read(buckets).where(F.col("run_id") == run_id))
+        effects = _effects(history.read_last_load())
         counted = effects.unionByName(totals.read()) if totals.current() else effects
         totals.replace(_product_totals(counted), run_id)
         most_units = [F.desc("units"), "idcatalogo"]

@@ -19,6 +19,7 @@ EXAMPLE = Settings.from_file(REPOSITORY / "settings.example.toml")
 
 # Parameters that differ from one call to the next, and so are not in a settings file.
 GIVEN_PER_CALL = {
+    "import_table": {"export": "rules.csv", "table": "reglas_segmento"},
     "import_customer_terms": {"export": "terms.csv"},
     "custom_dataset_refresh": {"name": "one", "statement": "SELECT 1"},
     "buyers_between": {"first": date(2026, 1, 1), "last": date(2026, 1, 31)},
@@ -53,6 +54,19 @@ def test_a_misspelled_parameter_stops_the_run(run, target, capsys):
     assert not Path(target).exists()
 
 
+def test_each_of_several_jobs_gets_the_options_that_it_has(spark, run, target):
+    run("calendar_refresh", "kpi_top_products", "--set", "top=3")
+    assert PublishedTable(spark, target, "calendar").current() is not None
+    assert PublishedTable(spark, target, "kpi_top_products").current().rows_loaded == 3
+
+
+def test_no_job_starts_if_a_later_one_lacks_an_argument(run, target, capsys):
+    with pytest.raises(SystemExit):
+        run("calendar_refresh", "load_warehouse")
+    assert "load_warehouse: missing a required argument" in capsys.readouterr().err
+    assert not Path(target).exists()
+
+
 def test_the_example_settings_fit_every_job():
     arguments = {
         name: cli.job_arguments(job, EXAMPLE, GIVEN_PER_CALL.get(name, {}))

@@ -12,7 +12,7 @@ from mostrador.quality.source_checks import source_schema_check
 from mostrador.sinks.published import PublishedTable
 from mostrador.sources.schemas import PRODUCTS, SALES, SCHEMAS, TERMS, SchemaError
 from mostrador.sources.tables import SourceTables
-from mostrador.sources.text_export import import_customer_terms
+from mostrador.sources.text_export import import_customer_terms, import_table
 from tests.compare import tuples
 from tests.made_up import arrow_table, write_source
 
@@ -67,8 +67,8 @@ def test_a_repeated_key_is_refused_on_request(spark, tmp_path):
 
 
 def export(folder: Path, *lines: str) -> str:
-    (folder / "terms.csv").write_text("\n".join(lines), encoding="utf-8")
-    return str(folder / "terms.csv")
+    (folder / "export.csv").write_text("\n".join(lines), encoding="utf-8")
+    return str(folder / "export.csv")
 
 
 def test_terms_survive_a_round_trip_through_text(spark, any_source, tmp_path):
@@ -104,3 +104,13 @@ def test_an_export_without_a_column_is_refused(spark, tmp_path):
     path = export(tmp_path, TERMS_HEADER.replace("_%", ""), "1,2,3,4,5,6")
     with pytest.raises(SchemaError, match="lacks Descuento_%"):
         import_customer_terms(spark, path)
+
+
+def test_an_export_with_quotes_and_line_breaks_becomes_a_source_table(spark, tmp_path, target):
+    # The last row is deliberately broken for the test.
+    path = export(tmp_path, "ID,Producto,Division", '1,"Gel ""Sol"",', ' grande",7', "2,,", "x,,")
+    loads = import_table(spark, path, PRODUCTS, target, multi_line=True)
+    landed = SourceTables(spark, target)[PRODUCTS]
+    assert tuples(landed) == [(1, 'Gel "Sol",\n grande', 7), (2, None, None)]
+    counts = dict(tuples(loads.select("table", "rows_loaded")))
+    assert counts == {"catalogo": 2, "catalogo_quarantine": 1}
