@@ -27,7 +27,7 @@ def sales_model(tables: SourceTables, active_years: Sequence[int] = ACTIVE_YEARS
 
     `is_first_purchase` looks at the customer's whole history, not only at the active years.
     """
-    line_totals = (
+    per_sale = (
         sub_sale_totals(tables)
         .join(sub_sales(tables), "idventa_menudeo")
         .groupBy("idventa")
@@ -37,7 +37,7 @@ def sales_model(tables: SourceTables, active_years: Sequence[int] = ACTIVE_YEARS
     return (
         with_channel(sales_in_years(tables, active_years), tables)
         .withColumn("fecha", F.to_date("fecha_venta"))
-        .join(line_totals, "idventa", "left")
+        .join(per_sale, "idventa", "left")
         .join(firsts, "idventa", "left")
         .join(tables[CALENDAR], "fecha", "left")
         .select(

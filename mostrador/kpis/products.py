@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.dates import month_start
-from mostrador.functions.measures import money_sum, ratio
+from mostrador.functions.measures import money_sum, ratio, whole_sum
 from mostrador.functions.nulls import known
 from mostrador.operators.ordering import running_totals
 from mostrador.operators.selection import top_rows
-from mostrador.operators.subtotals import drill_down
 from mostrador.plans.channels import ONLINE
-from mostrador.plans.lines import amount_and_units, distinct_orders, products, with_product
+from mostrador.plans.lines import line_totals, products, with_product
 from mostrador.plans.sale_lines import channel_lines, dated_lines
 from mostrador.plans.sales import sale_year
-from mostrador.session import checkpoint
+from mostrador.session import stage
 from mostrador.sources.tables import SourceTables
 
 
@@ -21,7 +20,7 @@ def kpi_top_products(spark: SparkSession, source: str, top: int = 10) -> DataFra
     """List the products that sold the most units, with their revenue and orders."""
     tables = SourceTables(spark, source)
     sold = dated_lines(tables).where(known("idcatalogo"))
-    totals = sold.groupBy("idcatalogo").agg(*amount_and_units(), distinct_orders())
+    totals = line_totals(sold, ["idcatalogo"])
     return (
         top_rows(totals, top, [F.desc("units"), "idcatalogo"], rank="product_rank")
         .join(products(tables), "idcatalogo", "left")
@@ -41,7 +40,7 @@ def kpi_online_top_products(
     return (
         lines.where(known("idcatalogo"))
         .groupBy(month_start("fecha_venta"), "idcatalogo")
-        .agg(*amount_and_units())
+        .agg(money_sum("importe").alias("amount"), whole_sum("cantidad").alias("units"))
         .transform(with_product, tables)
         .withColumn("product_rank", F.row_number().over(best_first))
         .where(F.col("product_rank") <= top)
@@ -81,9 +80,7 @@ def kpi_product_drilldown(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = SourceTables(spark, source)
     lines = with_product(dated_lines(tables), tables)
-    totals = checkpoint(
-        drill_down(lines, ["division", "idcatalogo"], *amount_and_units(), distinct_orders())
-    )
+    totals = stage(line_totals(lines, ["division", "idcatalogo"], subtotals=2))
     parents = totals.where("depth < 2").selectExpr(
         "depth + 1 AS child_depth", "division AS parent_division", "amount AS parent_amount"
     )

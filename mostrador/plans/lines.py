@@ -1,11 +1,14 @@
 """Retail lines with their sub-sale, sale and product. Repeated lines and returns all count."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.functions.measures import money_sum, whole_sum
+from mostrador.functions.measures import money, or_zero
 from mostrador.functions.nulls import known
 from mostrador.functions.text import is_label
+from mostrador.operators.distinct_counts import sums_and_distinct_counts
 from mostrador.operators.joins import lookup
 from mostrador.operators.salting import HotKeys
 from mostrador.operators.selection import last_per_key
@@ -25,14 +28,16 @@ LINE_KEYS = {"id": "line_id", "fecha_registro": "line_registered"}
 VERSION_ORDER = ("fecha_registro", "cantidad", "importe", "idcatalogo")
 
 
-def amount_and_units() -> list[Column]:
-    """The aggregates `amount`, at public price, and `units` over rows that are lines."""
-    return [money_sum("importe").alias("amount"), whole_sum("cantidad").alias("units")]
-
+def line_totals(lines: DataFrame, keys: Sequence[str], subtotals: int = 0, **ids: str) -> DataFrame:
+    """`amount` at public price, `units` and distinct `orders` of the lines per value of the keys.
 
-def distinct_orders() -> Column:
-    """The aggregate `orders` over rows that are lines: how many sales they belong to."""
-    return F.count_distinct("idventa").alias("orders")
+    Further `ids` are counted like the orders. A sale can have lines in many groups, so `subtotals`,
+    which leave out that many of the last keys and are told apart by `depth`, count afresh.
+    """
+    sums = {"amount": "importe", "units": "cantidad"}
+    totals = sums_and_distinct_counts(lines, keys, sums, {"orders": "idventa", **ids}, subtotals)
+    totals = totals.withColumns({"amount": money("amount"), "units": or_zero("units")})
+    return totals if subtotals else totals.drop("depth")
 
 
 def is_bought() -> Column:

@@ -6,11 +6,13 @@ behind it are unchanged, and otherwise join for themselves, so their results nev
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mostrador.plans.channels import with_channel
 from mostrador.plans.customers import CUSTOMER_BRANCH
 from mostrador.plans.lines import lines_in, sub_sales_of
 from mostrador.plans.sales import dated_sales, sale_year
+from mostrador.sinks.merge import clustered
 from mostrador.sinks.published import PublishedTable, load_history
 from mostrador.sources.schemas import SALES, STAGING_LINES, SUB_SALES
 from mostrador.sources.tables import SourceTables
@@ -18,6 +20,9 @@ from mostrador.sources.tables import SourceTables
 PREJOINED = "sale_lines"
 JOINED_TABLES = (STAGING_LINES, SUB_SALES, SALES)
 
+# The lines of neighbouring sales are stored together, so that each task can count its own orders.
+SALES_PER_BLOCK = 4096
+
 
 def dated_lines(tables: SourceTables) -> DataFrame:
     """The staging lines of dated sales, with `id_salon` and the sale's keys and `fecha_venta`."""
@@ -41,8 +46,10 @@ def prejoin_sale_lines(spark: SparkSession, source: str) -> DataFrame:
     tables = SourceTables(spark, source)
     # Taken before any file is listed, so that one which arrives meanwhile makes the copy stale.
     state = tables.state(JOINED_TABLES)
-    by_year = _joined(dated_sales(tables), tables).select("*", sale_year())
-    PublishedTable(spark, source, PREJOINED, "sale_year").replace(by_year, run_id=state)
+    block = F.expr(f"idventa div {SALES_PER_BLOCK}").alias("block")
+    lines = _joined(dated_sales(tables), tables).select("*", sale_year(), block)
+    table = PublishedTable(spark, source, PREJOINED, "sale_year")
+    table.replace(clustered(lines, "block").drop("block"), run_id=state)
     return load_history(spark, source, [PREJOINED])
 
 

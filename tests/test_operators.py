@@ -7,6 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from mostrador.operators.distinct_counts import sums_and_distinct_counts
 from mostrador.operators.joins import (
     RepeatedKeyError,
     checked_lookup,
@@ -146,3 +147,20 @@ def test_depth_tells_a_subtotal_from_a_null_value(spark):
     rows = frame(spark, "name string", [("a",), (None,), (None,)])
     expected = [(0, None, 3), (1, "a", 1), (1, None, 2)]
     assert tuples(drill_down(rows, ["name"], F.count("*"))) == expected
+
+
+def test_distinct_counts_at_the_edges_of_words_and_of_whole_numbers(spark):
+    chance = random.Random(8)
+    ids = [None, -(2**63), 2**63 - 1, *range(-70, 140)]
+    rows = [(chance.choice(["a", None]), 2, *chance.choices(ids, k=2)) for _ in range(900)]
+
+    def totals(members: list[tuple]) -> tuple:
+        _, values, *counted = zip(*members, strict=True)
+        return sum(values), *(len(set(column) - {None}) for column in counted)
+
+    expected = [(0, None, *totals(rows))]
+    for name in ("a", None):
+        expected.append((1, name, *totals([row for row in rows if row[0] == name])))
+    values = frame(spark, "name string, value int, x long, y long", rows)
+    counted = sums_and_distinct_counts(values, ["name"], {"sum": "value"}, {"x": "x", "y": "y"}, 1)
+    assert tuples(counted) == expected
