@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.datasets.dataset import Dataset
+from mostrador.functions.nulls import known
 from mostrador.operators.joins import lookup
 from mostrador.operators.selection import first_per_key
 from mostrador.plans.channels import with_segment
@@ -25,11 +26,15 @@ def customer_view(tables: SourceTables) -> DataFrame:
 
     The regions list plays two roles: `regioncomercial` is the customer's own region, and
     `regioncomercial_municipio` the region that shares its id with their municipality.
-    `fecha_pago_primer_compra` is the day of the first paid sale, not that of its payment.
+    `fecha_pago_primer_compra` is the day of the first paid sale, not that of its payment. Managers,
+    purchases and rules all belong to a branch, so terms without a branch have none of them.
     """
     terms = non_salon_terms(tables).drop("iddirector", "idtipo", "idnivel")
+    has_branch = known("idsucursal")
+    staff = {key: F.when(has_branch, F.col(key)) for key in ("idejecutivo", "idcoordinador")}
     rows = (
         first_per_key(terms, CUSTOMER_BRANCH, ["id"])
+        .withColumns(staff)
         .join(_branch_directors(tables), CUSTOMER_BRANCH, "left")
         .join(first_purchase_days(tables, *CUSTOMER_BRANCH), CUSTOMER_BRANCH, "left")
         .transform(lookup, customers(tables), "idcliente", how="inner")

@@ -31,10 +31,16 @@ SELECT
         ORDER BY d.id
         LIMIT 1
     ) AS director,
-    (SELECT full_name FROM named_managers WHERE rol = 'ejecutivo' AND id = t.idejecutivo)
-        AS ejecutivo,
-    (SELECT full_name FROM named_managers WHERE rol = 'coordinador' AND id = t.idcoordinador)
-        AS coordinador,
+    (
+        SELECT full_name
+        FROM named_managers
+        WHERE rol = 'ejecutivo' AND id = t.idejecutivo AND t.idsucursal IS NOT NULL
+    ) AS ejecutivo,
+    (
+        SELECT full_name
+        FROM named_managers
+        WHERE rol = 'coordinador' AND id = t.idcoordinador AND t.idsucursal IS NOT NULL
+    ) AS coordinador,
     t.cuota_inicial,
     c.fecha_ingreso,
     t.cuota,

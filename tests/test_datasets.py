@@ -13,6 +13,7 @@ from mostrador.datasets.active_sales import active_sales
 from mostrador.datasets.customer_view import customer_view
 from mostrador.datasets.first_purchase import first_purchase
 from mostrador.datasets.retail_detail import retail_detail
+from mostrador.plans.code_lists import MANAGER_ROLES
 from mostrador.sources.tables import SourceTables
 from tests.compare import tuples
 from tests.made_up import write_source
@@ -122,6 +123,21 @@ def test_the_view_takes_the_first_non_salon_terms_and_the_branch_own_director(ta
     assert tuples(view) == [(ANA, 1, 2, None), (ANA, 2, 4, "Dan Mar")]
 
 
+def test_terms_without_a_branch_have_no_managers(tables):
+    named = {f"id{role}": 9 for role in MANAGER_ROLES}
+    source = tables(
+        configuracion_clientes_full=[
+            terms(1, ANA, 1, DISTRIBUTOR, **named),
+            terms(2, ANA, None, DISTRIBUTOR, **named),
+        ],
+        responsables=[
+            {"rol": role, "id": 9, "nombre": "Dan", "apellidos": "Mar"} for role in MANAGER_ROLES
+        ],
+    )
+    view = customer_view(source).select("idsucursal", *MANAGER_ROLES)
+    assert tuples(view) == [(1, None, "Dan Mar", "Dan Mar"), (None, None, None, None)]
+
+
 def test_segment_company_and_both_regions_of_the_view(tables):
     source = tables(
         configuracion_clientes_full=[

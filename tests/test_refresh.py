@@ -84,9 +84,10 @@ def test_the_files_of_the_export_are_in_row_order(spark, as_if_large, awkward, t
 
 def test_a_dataset_can_be_stated_in_sql(spark, awkward, target):
     statement = """
-        WITH paid AS (SELECT * FROM ventas WHERE Adeudo = 0 AND year(Fecha_venta) = :year)
+        WITH paid AS (SELECT * FROM ventas WHERE Adeudo = :owed AND Fecha_venta > "2025-01-01")
         SELECT idSucursal, count(*) AS orders FROM paid GROUP BY 1
     """
-    custom_dataset_refresh(spark, awkward, "paid", statement, target, ["ventas"], {"year": 2025})
+    custom_dataset_refresh(spark, awkward, "paid", statement, target, ["ventas"], {"owed": 0})
     published = PublishedTable(spark, target, "paid").read()
-    assert tuples(published) == tuples(run_sql(awkward, statement.replace(":year", "2025")))
+    standard_sql = statement.replace(":owed", "0").replace('"', "'")
+    assert tuples(published) == tuples(run_sql(awkward, standard_sql))
