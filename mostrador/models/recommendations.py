@@ -25,7 +25,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend to each retail buyer the best products of their taste that they have not bought.
 
-    Only orders before `holdout_start` are used, so later ones can judge the result. `score` is the
+    Only orders before `holdout_start` are used, so later ones can test the result. `score` is the
     product's share of the purchases of that taste. Every taste ranks all products, and the best
     `top` that a buyer of n products lacks are among its first n + `top`, so no others are tried.
     """

@@ -25,7 +25,7 @@ def repurchase_model(
 
     A logistic regression learns from the three periods of that length just before: what was known
     of each customer at a period's start, and whether they bought in it. `repurchased` is what then
-    really happened; it is there to judge the model and has no part in it.
+    really happened; it is there to evaluate the model and has no part in it.
     """
     snapshots = _snapshots(customer_sales(SourceTables(spark, source)), holdout_start, horizon_days)
     is_training = F.col("periods_back") > 0

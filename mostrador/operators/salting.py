@@ -1,6 +1,6 @@
 """Spreading the rows of the hottest keys of a join over many tasks.
 
-Adaptive execution judges skew by compressed bytes and against the median partition. It therefore
+Adaptive execution measures skew by compressed bytes and against the median partition. It therefore
 overlooks a key whose rows are copies, which shrink to almost nothing, and any key at all if the
 partitions are few. So the keys that matter most are found by counting rows, and are salted.
 """
@@ -25,10 +25,16 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
     The sample only decides how a join is divided. Its result is the same with any keys.
     """
-    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
-    size, top = sample.selectExpr("count(*)", f"approx_top_k({key}, {int(1 / HOT_SHARE)})").first()
-    needed = max(HOT_SHARE * size, HOT_ROWS * SAMPLE_FRACTION)
-    return [value for value, count in top if count >= needed]
+    counted = (
+        rows.select(key)
+        .sample(SAMPLE_FRACTION, seed=0)
+        .rollup(key)
+        .agg(F.grouping(key).alias("is_total"), F.count("*").alias("rows"))
+        .where(F.col("rows") >= HOT_ROWS * SAMPLE_FRACTION)
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(1 + int(1 / HOT_SHARE))
+    )
+    return [each[key] for each in counted[1:] if each.rows >= HOT_SHARE * counted[0].rows]
 
 
 def salted(

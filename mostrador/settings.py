@@ -14,7 +14,7 @@ from typing import Any
 ACTIVE_YEARS = (2025, 2026)
 DETAIL_AFTER = date(2024, 12, 31)
 
-# The day at whose end customers and their debts are judged.
+# The day at whose end customers and their debts are assessed.
 AS_OF = date(2026, 12, 31)
 
 # Rows that reached the database from this moment on are the ones to merge or backfill.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.nulls import known
 from mostrador.operators.joins import lookup
+from mostrador.operators.salting import hot_keys
 from mostrador.operators.selection import last_per_key
 from mostrador.plans.sales import authorised, payment_key
 from mostrador.sinks.merge import BUCKET, clustered, id_bucket, partitions_of, upsert
@@ -74,10 +75,11 @@ def stream_sale_payment_match(
 def _match_events(events: DataFrame, within_days: int) -> DataFrame:
     """Every event looks up its sale, so a sale without notices is kept by its own event."""
     sales = events.where(known("fecha_venta")).select("idventa", "fecha_venta")
+    hot = hot_keys(events, "idventa")
     deadline = F.col("fecha_venta") + F.make_dt_interval(F.lit(within_days))
     in_time = F.col("fecha_autorizacion").between(F.col("fecha_venta"), deadline)
     return (
-        lookup(events.drop("fecha_venta"), sales, "idventa", how="inner")
+        lookup(events.drop("fecha_venta"), sales, "idventa", how="inner", hot=hot)
         .groupBy("idventa", "fecha_venta", BUCKET)
         .agg(
             F.count_if(in_time).alias("matches"),
