@@ -44,7 +44,7 @@ def test_period_filters_reach_the_scan(tables, explain):
 
 
 @pytest.mark.parametrize(
-    "job", ["kpi_top_products", "kpi_by_category", "growth_price_volume", "kpi_returns"]
+    "job", ["kpi_online_top_products", "kpi_by_category", "growth_price_volume", "kpi_returns"]
 )
 def test_the_lines_are_scanned_once_and_only_for_the_columns_needed(spark, sample, explain, job):
     (lines,) = scans(explain(JOBS[job](spark, sample)), STAGING_LINES)
