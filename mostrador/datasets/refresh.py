@@ -41,9 +41,9 @@ def scheduled_refresh(
     one fails the run fails once the others have ended.
 
     A run ends by adding its loads to the table `refresh_audit`. Until then, starting it again
-    resumes it: datasets that it already loaded, from the same source for the same periods, are
-    skipped. A scheduler should pass its own `run_id`, such as the day, so that tomorrow's run
-    starts afresh even if today's never finished.
+    resumes it: a dataset that it already loaded for the same periods is skipped, unless its sources
+    have changed since. A scheduler may pass its own `run_id`, such as the day; what a run of that
+    name has loaded is then skipped even if they have.
     """
     chosen = _named(datasets) if datasets else SCHEDULED
     sources = {name for dataset in chosen for name in dataset.sources}
@@ -54,7 +54,7 @@ def scheduled_refresh(
 
     target = resolve_target(spark, target)
     audit = PublishedTable(spark, target, AUDIT_TABLE)
-    run_id = str(run_id or _unfinished_run(audit))
+    run = str(run_id or _unfinished_run(audit))
     periods = {
         RETAIL_DETAIL: {"detail_after": detail_after},
         ACTIVE_SALES: {"active_years": sorted(active_years)},
@@ -63,11 +63,12 @@ def scheduled_refresh(
 
     def load(dataset: Dataset) -> Load:
         own_periods = periods.get(dataset, {})
-        load_id = " ".join(map(str, [run_id, tables.source, *own_periods.values()]))
+        origin = tables.source if run_id else tables.state(dataset.sources)
+        load_id = " ".join(map(str, [run, origin, *own_periods.values()]))
         return dataset.load(tables, target, load_id, **own_periods)
 
     loads = concurrently(spark, load, chosen)
-    records = F.array(*(_audit_record(run_id, finished) for finished in loads))
+    records = F.array(*(_audit_record(run, finished) for finished in loads))
     audited = spark.range(1, numPartitions=1).select(F.inline(records))
     audit.append(audited, " ".join(f"{done.table}:{done.version}" for done in loads))
     return audit.read_last_load().select("dataset", "rows_loaded")

@@ -65,8 +65,9 @@ class PublishedTable:
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, optionally only those of some values of the partition column."""
         load = self._required()
-        is_wanted = None if partitions is None else self._holds_one_of(partitions)
-        return self._read(load, filter(is_wanted, load.folders))
+        if partitions is None:
+            return self._read(load, load.folders)
+        return self._read(load, filter(self._holds_one_of(partitions), load.folders))
 
     def read_last_load(self) -> DataFrame:
         """Only the rows that the newest load wrote."""

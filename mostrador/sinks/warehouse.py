@@ -36,7 +36,10 @@ class Warehouse:
         secrets = {option: os.environ[variable] for option, variable in self.secret_options.items()}
         options = {**self.options, **secrets, TABLE_OPTIONS[self.connector]: self.prefix + name}
         rows.write.format(self.connector).options(**options).mode("overwrite").save()
-        return rows.count()
+        row_count = rows.count()
+        if self.connector == "jdbc":
+            _verify_count(rows.sparkSession, options, row_count)
+        return row_count
 
 
 def load_warehouse(
@@ -51,3 +54,12 @@ def load_warehouse(
     counts = concurrently(spark, lambda name: warehouse.replace(published[name], name), published)
     loads = list(zip(published, counts, strict=True))
     return spark.createDataFrame(loads, "dataset string, rows_loaded bigint")
+
+
+def _verify_count(spark: SparkSession, options: Mapping[str, str], expected: int) -> None:
+    """Over JDBC each task commits on its own, so one that is lost just after that writes twice."""
+    table = options["dbtable"]
+    counting = {**options, "dbtable": f"(SELECT COUNT(*) AS stored_rows FROM {table}) counted"}
+    (stored,) = spark.read.format("jdbc").options(**counting).load().first()
+    if stored != expected:
+        raise RuntimeError(f"{table} holds {stored} rows instead of {expected}; load it again")

@@ -1,5 +1,6 @@
 """The source tables of one folder, read under their declared schemas."""
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,12 +54,10 @@ class SourceTables:
         return self._hot_keys[name, column]
 
     def state(self, names: Iterable[str]) -> str:
-        """A text that changes when one of the named tables gains, loses or replaces a file."""
-        return " ".join(
-            f"{path}:{self._storage.size(path)}:{self._storage.modified(path)}"
-            for name in names
-            for path in self._locations(name)
-        )
+        """A digest that changes when one of the named tables gains, loses or replaces a file."""
+        paths = [path for name in names for path in self._locations(name)]
+        facts = [(path, self._storage.size(path), self._storage.modified(path)) for path in paths]
+        return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a table as a stream: those present now and those that follow.

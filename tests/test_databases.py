@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from mostrador.sinks.published import publish
 from mostrador.sinks.warehouse import Warehouse, load_warehouse
@@ -79,6 +80,18 @@ def test_a_warehouse_table_is_replaced_in_full(spark, awkward, url, target, monk
         assert tuples(spark.read.jdbc(url, "bi_calendar")) == tuples(rows)
 
 
+def test_rows_that_reach_the_warehouse_twice_fail_the_load(spark, url, monkeypatch):
+    save = DataFrameWriter.save
+
+    def save_twice(writer: DataFrameWriter) -> None:
+        save(writer)
+        save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice)
+    with pytest.raises(RuntimeError, match="6 rows instead of 3"):
+        Warehouse("jdbc", options={"url": url}).replace(spark.range(3), "numbers")
+
+
 def test_a_warehouse_is_never_a_folder():
     with pytest.raises(ValueError, match="connector"):
         Warehouse("parquet")

@@ -44,6 +44,17 @@ def test_the_run_after_a_finished_one_starts_afresh(spark, tmp_path, target):
     assert PublishedTable(spark, target, AUDIT_TABLE).read().count() == 2
 
 
+@pytest.mark.parametrize(("run_id", "days_loaded"), [(None, 1), ("monday", 0)])
+def test_only_a_named_run_keeps_a_load_whose_source_has_changed(
+    spark, tmp_path, target, stop_load, run_id, days_loaded
+):
+    with stop_load(AUDIT_TABLE):
+        scheduled_refresh(spark, write_source(tmp_path), target, ["calendar"], run_id=run_id)
+    source = write_source(tmp_path, calendario_comercial=[{"fecha": "2025-01-01"}])
+    loaded = scheduled_refresh(spark, source, target, ["calendar"], run_id=run_id)
+    assert tuples(loaded) == [("calendar", days_loaded)]
+
+
 def test_a_named_run_happens_once(spark, awkward, target):
     for _ in range(2):
         scheduled_refresh(spark, awkward, target, ["calendar"], run_id="monday")

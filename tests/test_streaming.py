@@ -1,17 +1,21 @@
 """A stream ends with the same table however its rows are ordered, batched and interrupted."""
 
 import random
+import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from mostrador.jobs import JOBS
 from mostrador.sinks.published import PublishedTable
-from mostrador.sources.schemas import PAYMENTS, SALES, SCHEMAS, STAGING_LINES
-from mostrador.sources.tables import SourceTables
+from mostrador.sources.schemas import PAYMENTS, SALES, STAGING_LINES
 from mostrador.streaming.live_lines import stream_best_sellers, stream_retail_detail
+from mostrador.streaming.live_sales import stream_first_purchase
 from mostrador.streaming.runner import Pace
 from tests.compare import assert_matches_statement, run_sql, tuples
-from tests.made_up import awkward_rows, deliver
+from tests.made_up import awkward_rows, deliver, write_source
 
 
 @pytest.mark.parametrize(
@@ -69,6 +73,25 @@ def test_lines_without_a_dated_sale_are_set_aside(spark, awkward, target):
     assert tuples(set_aside) == tuples(run_sql(awkward, unmatched))
 
 
-def test_a_stream_can_be_opened_before_its_first_file(spark, tmp_path):
-    (tmp_path / f"{SALES}.parquet").mkdir()
-    assert SourceTables(spark, tmp_path).stream(SALES).schema == SCHEMAS[SALES]
+def test_a_running_stream_picks_up_its_first_file(spark, tmp_path, target):
+    def wait_for(condition: Callable[[], object]) -> None:
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    sale = {"id": 4, "idcliente_full": 1, "fecha_venta": "2026-01-01", "adeudo": "0"}
+    incoming = Path(write_source(tmp_path / "incoming", ventas=[sale])) / f"{SALES}.parquet"
+    watched = tmp_path / f"{SALES}.parquet"
+    watched.mkdir()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_first_purchase, spark, tmp_path, target, Pace("1 second"))
+        try:
+            wait_for(lambda: spark.streams.active)
+            (watched / "first.parquet").hardlink_to(incoming)
+            (query,) = spark.streams.active
+            wait_for(lambda: any(batch.numInputRows for batch in query.recentProgress))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(running.result().select("idcliente", "idventa")) == [(1, 4)]
