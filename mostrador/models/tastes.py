@@ -19,7 +19,11 @@ from mostrador.session import checkpoint
 
 TASTES = 16
 SLOTS = 1 << 16
-PASSES = 10
+
+# The more buyers, the more alike the tastes start and the longer they take to part. So the fit ends
+# when a pass moves only this fraction of the purchases that the busiest pass moved.
+SETTLED = 0.2
+MAX_PASSES = 30
 
 # Softens early, noisy evidence so that buyers do not settle on the first taste they get.
 TEMPERING = 0.45
@@ -41,10 +45,7 @@ def buyer_tastes(purchases: DataFrame) -> DataFrame:
             F.pmod(F.xxhash64("idcliente"), TASTES).alias("first_guess"),
         )
     )
-    context = purchases.sparkSession.sparkContext
-    model = None
-    for _ in range(PASSES):
-        model = context.broadcast(_log_probabilities(_slot_counts(buyers, model)))
+    model = _fit(buyers)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,6 +55,20 @@ def buyer_tastes(purchases: DataFrame) -> DataFrame:
     return map_batches(buyers, choose, "idcliente long, purchases long, taste int")
 
 
+def _fit(buyers: DataFrame) -> Broadcast:
+    """The log-probability of each slot in each taste: 4 MB, whatever the size of the data."""
+    context = buyers.sparkSession.sparkContext
+    counts, most_moved = _slot_counts(buyers, None), 0.0
+    for _ in range(MAX_PASSES):
+        model = context.broadcast(_log_probabilities(counts))
+        earlier, counts = counts, _slot_counts(buyers, model)
+        moved = np.abs(counts - earlier).sum()
+        most_moved = max(most_moved, moved)
+        if moved <= SETTLED * most_moved:
+            break
+    return context.broadcast(_log_probabilities(counts))
+
+
 def _slot_counts(buyers: DataFrame, model: Broadcast | None) -> np.ndarray:
     """The purchases of each slot by each taste, every buyer counting by their shares."""
     names = [f"taste_{taste}" for taste in range(TASTES)]
