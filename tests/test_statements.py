@@ -9,6 +9,15 @@ import pytest
 from mostrador.jobs import JOBS
 from tests.compare import STATEMENTS, assert_same_rows, run_sql
 
+# What these jobs look for is too rare to occur in the small sample.
+SAMPLES = {"discount_compliance": "large_sample"}
+
+CASES = [
+    (job, source)
+    for job in STATEMENTS
+    for source in (SAMPLES.get(job, "sample"), "awkward", "empty")
+]
+
 
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
@@ -27,8 +36,8 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("source", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("job", STATEMENTS)
+@pytest.mark.parametrize(("job", "source"), CASES)
 def test_job_matches_its_statement(request, results, job, source):
     expected = run_sql(request.getfixturevalue(source), STATEMENTS[job])
+    assert expected.num_rows or source == "empty"
     assert_same_rows(results[job, source].result(), expected)
