@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.nulls import known
 from mostrador.operators.salting import SALT, HotKeys, salted
+from mostrador.session import shuffle_partitions, stage_measured
+
+# A group is never split into parts smaller than this.
+SMALLEST_PART = 200
 
 
 class RepeatedKeyError(ValueError):
@@ -41,6 +45,25 @@ def lookup(
     return joined.drop(*theirs.values())
 
 
+def join_back(
+    rows: DataFrame, groups: DataFrame, *keys: str, spread: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to `groups`, an aggregate of them by `keys` that counts them in `n_rows`.
+
+    This does the work of a window over the keys without gathering any group in one task. A group
+    with more than a partition's share of the rows is split by the `spread` columns, into as many
+    parts as it has shares. There are fewer such groups than partitions, which bounds the broadcast.
+    """
+    groups, measured = stage_measured(groups, rows=F.sum("n_rows"))
+    share = max(SMALLEST_PART, (measured["rows"] or 0) / shuffle_partitions(rows.sparkSession))
+    parts = F.ceil(F.col("n_rows") / share)
+    large = groups.where(F.col("n_rows") > int(share)).select(*keys, parts.alias(SALT))
+    salt = F.pmod(F.xxhash64(*spread), F.coalesce(SALT, F.lit(1)))
+    rows = rows.join(F.broadcast(large), list(keys), "left").withColumn(SALT, salt)
+    groups = groups.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return rows.join(groups, [*keys, SALT], how).drop(SALT)
+
+
 def hashed_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """A `lookup` on a key that is not a whole number, such as a text or an array."""
     rows, table = (side.withColumn("_hash", F.hash(key)) for side in (rows, table))

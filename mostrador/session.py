@@ -2,16 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from mostrador.storage import Storage
+from mostrador.storage import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,6 +43,8 @@ SESSION_DEFAULTS = {
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_staged: ContextVar[list[TemporaryFolder]] = ContextVar("staged")
+
 
 def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs; `conf` adds to or overrides the defaults."""
@@ -68,6 +73,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -79,14 +88,14 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
     Besides cutting the lineage, this tells the planner their true size: it broadcasts them in
     later joins if they are under its threshold and shuffles them if they are not. The table gets
-    a new folder of its own, which is removed when the application ends. It is read through
-    `spark`, by default the session of `rows`.
+    a new folder of its own, which is removed when the enclosing `temporary_staging` block or else
+    the application ends. It is read through `spark`, by default the session of `rows`.
     """
     spark = spark or rows.sparkSession
-    shared = shared_folder(spark)
-    folder = Storage(spark, shared).temporary_folder(shared, "stage")
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TemporaryFolder(spark, shared_folder(spark), "stage")
+    _staged.get([]).append(folder)
+    rows.write.parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -96,6 +105,36 @@ def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
     return stage(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def temporary_staging() -> Iterator[list[TemporaryFolder]]:
+    """Remove the tables that are staged inside the block when it ends."""
+    folders: list[TemporaryFolder] = []
+    outer = _staged.set(folders)
+    try:
+        yield folders
+    finally:
+        _staged.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+def stage_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a computation of many `steps` returns, and keep nothing else of it on disk.
+
+    The shuffle files of each step go as soon as it is staged, and the staged tables at the end.
+    """
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        with temporary_staging() as folders:
+            outcome = stage(steps())
+            kept = folders.pop()
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, cleanup)
+    _staged.get([]).append(kept)
+    return outcome
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -104,5 +143,8 @@ def concurrently(
     Every item runs to its end; then the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

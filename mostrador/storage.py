@@ -58,10 +58,17 @@ class Storage:
             self._system.delete(draft, False)
             raise FileExistsError(path)
 
-    def temporary_folder(self, parent: str, label: str) -> str:
-        """Create a new, uniquely named folder that is removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        created = self._path(folder)
-        self._system.mkdirs(created)
-        self._system.deleteOnExit(created)
-        return folder
+
+class TemporaryFolder(Storage):
+    """A new, uniquely named folder that lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._created = self._path(self.path)
+        self._system.mkdirs(self._created)
+        self._system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._system.delete(self._created, True)
+        self._system.cancelDeleteOnExit(self._created)
