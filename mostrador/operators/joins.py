@@ -54,8 +54,8 @@ def join_back(
     with more than a partition's share of the rows is split by the `spread` columns, into as many
     parts as it has shares. There are fewer such groups than partitions, which bounds the broadcast.
     """
-    groups, measured = stage_measured(groups, rows=F.sum("n_rows"))
-    share = max(SMALLEST_PART, (measured["rows"] or 0) / shuffle_partitions(rows.sparkSession))
+    groups, measured = stage_measured(groups, total=F.sum("n_rows"))
+    share = max(SMALLEST_PART, (measured["total"] or 0) / shuffle_partitions(rows.sparkSession))
     parts = F.ceil(F.col("n_rows") / share)
     large = groups.where(F.col("n_rows") > int(share)).select(*keys, parts.alias(SALT))
     salt = F.pmod(F.xxhash64(*spread), F.coalesce(SALT, F.lit(1)))
