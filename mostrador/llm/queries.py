@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.llm import bpe
+from mostrador.llm.embedding_dedup import near_duplicate_vectors
+from mostrador.llm.html_extraction import main_text
+from mostrador.llm.line_dedup import remove_repeated_lines
+from mostrador.llm.near_dedup import near_duplicate_classes
 from mostrador.llm.packing import pack_documents
 from mostrador.llm.quality_classifier import MIN_SCORE, train_classifier
 from mostrador.llm.quality_rules import apply_rules, learn_rules
 from mostrador.llm.sharding import shard_records
+from mostrador.llm.substring_dedup import remove_repeated_passages, words_of
 from mostrador.llm.vocabulary import Vocabulary, tokenizer_file
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -63,6 +68,12 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text without the later copies of runs of two or more lines."""
+    docs = corpus_table(spark, source, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs)
+
+
 def token_digests(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     vocabulary = Vocabulary.from_ranks(tokenizer_file(RANKS_FILE, tokenizers))
@@ -75,8 +86,38 @@ def token_digests(spark: SparkSession, source: str, tokenizers: str | None = Non
     )
 
 
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Each page's main text and its number of code points."""
+    pages = corpus_table(spark, source, "pages")
+    extracted = pages.select("page_id", "url", main_text("html").alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     vocabulary = Vocabulary.from_tokenizer_json(tokenizer_file(TOKENIZER_FILE, tokenizers))
     pieces = pack_documents(corpus_table(spark, source, "documents"), vocabulary, END_OF_DOCUMENT)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def vector_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each vector's number of links and its class, at a cosine of 0.95."""
+    return near_duplicate_vectors(corpus_table(spark, source, "embeddings"))
+
+
+def document_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class, at a Jaccard similarity of 0.85 on shingles of three words."""
+    docs = corpus_table(spark, source, "documents")
+    return near_duplicate_classes(docs, shingle_words=3, min_similarity=0.85)
+
+
+def deduplicated_words(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each document's words repeat an earlier window, and a digest of the others."""
+    docs = corpus_table(spark, source, "documents").select("doc_id", "text")
+    shortened = remove_repeated_passages(docs).withColumn("kept", words_of("text"))
+    return shortened.select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+    )
