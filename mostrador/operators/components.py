@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import lookup, skewed_lookup
+from mostrador.operators.salting import hot_keys
 from mostrador.operators.tasks import chunks, map_batches
 from mostrador.session import stage, stage_measured
 
@@ -28,8 +29,8 @@ def connected_components(links: DataFrame, links_per_batch: int = LINKS_PER_BATC
 
     Returns `node` and `component`, one of the nodes of its component. Nodes that are linked only
     to themselves are left out. Links are spread by both of their ends and neighbours are only ever
-    aggregated, never gathered, so a hub with a third of the links is as cheap as any other node.
-    Every pass is written to the shared folder.
+    aggregated, never gathered, and the joins salt hubs and giant components. Every pass is written
+    to the shared folder.
     """
     moves: list[DataFrame] = []
     links, remaining = _simplified(links)
@@ -39,7 +40,7 @@ def connected_components(links: DataFrame, links_per_batch: int = LINKS_PER_BATC
 
     labels = moves.pop().withColumnRenamed("leader", "component")
     for move in reversed(moves):
-        followed = lookup(move, labels.withColumnRenamed("node", "leader"), "leader")
+        followed = skewed_lookup(move, labels.withColumnRenamed("node", "leader"), "leader")
         labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
@@ -78,7 +79,8 @@ def _local_leaders(
 
 
 def _relabelled(links: DataFrame, moves: DataFrame) -> DataFrame:
+    hubs = hot_keys(links.select(F.explode(F.array("a", "b")).alias("node")), "node")
     for end in "ab":
-        moved = lookup(links, moves.withColumnRenamed("node", end), end, how="inner")
+        moved = lookup(links, moves.withColumnRenamed("node", end), end, how="inner", hot=hubs)
         links = moved.drop(end).withColumnRenamed("leader", end)
     return links

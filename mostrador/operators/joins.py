@@ -1,18 +1,19 @@
 """Many-to-one joins."""
 
-import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.functions.nulls import known
-from mostrador.operators.salting import SALT, HotKeys, salted
+from mostrador.operators.salting import SALT, HotKeys, hot_keys, salted
 from mostrador.session import shuffle_partitions, stage_measured
 
 # A group is never split into parts smaller than this.
 SMALLEST_PART = 200
 
+MORE_PARTITIONS_THAN_ANY_TABLE = 1 << 24
+
 
 class RepeatedKeyError(ValueError):
     """A table that should have one row per key has several, so a join would multiply rows."""
@@ -23,26 +24,23 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` with one row per key; null keys match nothing.
 
-    The keys have the same names on both sides, and the first one is a whole number. Spark
-    broadcasts the table if it measures under the broadcast threshold. Otherwise both sides are
-    shuffled: the `hot` values of the first key are salted, and adaptive execution splits any
-    partition that is still too large.
-
-    Spark only splits a join whose partitioning it shares with nothing else, such as an aggregate
-    or another join on the same key. Flipping some bits of both keys matches the same rows but gives
-    the join a partitioning of its own, so the split is always available. Where both sides are
-    unique on the key, a plain join is the better tool, as it can share a shuffle.
+    The keys have the same names on both sides. Spark broadcasts the table if it measures under the
+    broadcast threshold. Otherwise both sides are shuffled by the plain keys, so filters on a key
+    reach both scans and a following aggregate on the keys needs no shuffle. The `hot` values of the
+    first key are salted, and adaptive execution splits any partition that is still too large.
     """
     if hot:
         rows, table = salted(rows, table, keys[0], hot)
         return lookup(rows, table, *keys, SALT, how=how).drop(SALT)
-    theirs = {key: f"_table_{key}" for key in keys}
-    first, *rest = keys
-    bits = zlib.crc32(" ".join(table.columns).encode())
-    tests = [f"{first} ^ {bits} = {theirs[first]} ^ {bits}"]
-    tests += [f"{key} = {theirs[key]}" for key in rest]
-    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(tests)), how)
-    return joined.drop(*theirs.values())
+    # Spark cannot split a join whose table is still partitioned from an aggregate on the keys.
+    # This merges no partitions, but makes the planner forget how they came about.
+    joined = rows.join(table.coalesce(MORE_PARTITIONS_THAN_ANY_TABLE), list(keys), how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
+def skewed_lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """A `lookup` that first samples the hot keys from `rows`, which should be cheap to read."""
+    return lookup(rows, table, *keys, how=how, hot=hot_keys(rows, keys[0]))
 
 
 def join_back(
@@ -54,8 +52,10 @@ def join_back(
     with more than a partition's share of the rows is split by the `spread` columns, into as many
     parts as it has shares. There are fewer such groups than partitions, which bounds the broadcast.
     """
-    groups, measured = stage_measured(groups, total=F.sum("n_rows"))
+    groups, measured = stage_measured(groups, total=F.sum("n_rows"), largest=F.max("n_rows"))
     share = max(SMALLEST_PART, (measured["total"] or 0) / shuffle_partitions(rows.sparkSession))
+    if (measured["largest"] or 0) <= share:
+        return rows.join(groups, list(keys), how)
     parts = F.ceil(F.col("n_rows") / share)
     large = groups.where(F.col("n_rows") > int(share)).select(*keys, parts.alias(SALT))
     salt = F.pmod(F.xxhash64(*spread), F.coalesce(SALT, F.lit(1)))
@@ -65,9 +65,9 @@ def join_back(
 
 
 def hashed_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """A `lookup` on a key that is not a whole number, such as a text or an array."""
+    """A `skewed_lookup` on a key that is not a whole number, such as a text or an array."""
     rows, table = (side.withColumn("_hash", F.hash(key)) for side in (rows, table))
-    return lookup(rows, table, "_hash", key, how=how).drop("_hash")
+    return skewed_lookup(rows, table, "_hash", key, how=how).drop("_hash")
 
 
 def keep_matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:

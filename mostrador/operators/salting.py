@@ -10,6 +10,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.session import shuffle_partitions
+
 SALT = "_salt"
 
 # A key is hot if it holds this share of the rows, and enough of them to keep a task busy.
@@ -43,11 +45,11 @@ def salted(
     """Add a `SALT` to join on: varied among the rows of a hot key, whose table row gets them all.
 
     A row's salt is the task that holds it. That parts exact copies too, and unlike a random number
-    it stays the same when a lost task runs again. All other keys have the one salt 0.
+    it stays the same when a lost task runs again. All other keys have the one salt 0. Spark moves
+    no filter below the salt, so filter the rows before they are salted.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
-    salts = F.when(is_hot, 4 * partitions).otherwise(1)
+    salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     return (
         rows.withColumn(SALT, F.spark_partition_id() % salts),
         table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),

@@ -12,6 +12,7 @@ from mostrador.operators.joins import (
     RepeatedKeyError,
     checked_lookup,
     hashed_lookup,
+    join_back,
     keep_matching,
     lookup,
 )
@@ -164,3 +165,17 @@ def test_distinct_counts_at_the_edges_of_words_and_of_whole_numbers(spark):
     values = frame(spark, "name string, value int, x long, y long", rows)
     counted = sums_and_distinct_counts(values, ["name"], {"sum": "value"}, {"x": "x", "y": "y"}, 1)
     assert tuples(counted) == expected
+
+
+def test_an_aggregate_after_a_lookup_shares_its_shuffle(spark, capsys):
+    rows, table = spark.range(100).selectExpr("id % 10 AS key"), spark.range(10).toDF("key")
+    lookup(rows, table.withColumn("value", -table.key), "key").groupBy("key").sum().explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
+def test_rows_meet_their_group_without_a_large_group_meeting_in_one_task(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    groups = skewed.groupBy("key").agg(F.count("*").alias("n_rows"))
+    joined = join_back(skewed, groups, "key", spread=["payload"])
+    assert largest_task_share(joined) < 0.15
+    assert tuples(joined) == tuples(skewed.join(groups, "key"))
