@@ -106,7 +106,8 @@ def _begins_piece(data: np.ndarray) -> np.ndarray:
 def _encode_stretches(stretches: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """Stretches that begin a piece wherever they stand are split in one go with those before."""
     data, offsets = raw_bytes(stretches)
-    runs = binary_array(data, np.union1d([0], offsets[~_begins_piece(data)[offsets]]))
+    joins_on = _begins_piece(data)[offsets] & (np.diff(offsets, append=len(data)) > 1)
+    runs = binary_array(data, np.union1d([0], offsets[~joins_on]))
     found = map(regex.compile(SPLIT_PATTERN).findall, runs.cast(pa.string()).to_pylist())
     pieces = pa.array(chain.from_iterable(found), pa.string())
     different = pieces.dictionary_encode()
