@@ -11,6 +11,7 @@ BLOCKS = HEADINGS | set(
     "figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary "
     "table tbody td tfoot th thead tr ul".split()
 )
+CONTAINERS = {"article", "div", "main", "section", "td"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSHOWN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
@@ -40,7 +41,11 @@ DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
 
 
 class TagPath(NamedTuple):
-    """The last step of a path, the index of the path before it, and what the markup says of it."""
+    """The last step of a path, the index of the path before it, and what the markup says of it.
+
+    A step is a tag with its class, id and role `names`. Containers that have no names and hold
+    other blocks are the regions of a page's layout, and are told apart by their `position`.
+    """
 
     parent: int
     tag: str
@@ -48,6 +53,7 @@ class TagPath(NamedTuple):
     furniture: bool = False
     in_header: bool = False
     in_article: bool = False
+    position: int = 0
 
 
 class Block(NamedTuple):
@@ -58,7 +64,6 @@ class Block(NamedTuple):
 
 class _Open(NamedTuple):
     tag: str
-    path: int = 0
     hidden: bool = False
     in_link: bool = False
 
@@ -82,6 +87,7 @@ class _BlockParser(HTMLParser):
         self.paths = [TagPath(0, "body")]
         self._path_indexes: dict[TagPath, int] = {}
         self._open = [_Open("body")]
+        self._open_paths = [0]
         self._open_counts: dict[str, int] = {}
         self._texts: list[str] = []
         self._link_chars = 0
@@ -91,22 +97,15 @@ class _BlockParser(HTMLParser):
             self.end_block()
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        if tag in BLOCKS:
-            self.end_block()
-            ended = {"p", *HEADINGS, *IMPLIED_ENDS.get(tag, ())}
-            while (inner := self.paths[self._open[-1].path].tag) in ended:
-                self.handle_endtag(inner)
-
-        outer, attributes = self._open[-1], {name: value or "" for name, value in attrs}
+        attributes = {name: value or "" for name, value in attrs}
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).strip()
-        hidden = outer.hidden or tag in UNSHOWN or _is_hidden(attributes)
+        hidden = tag in UNSHOWN or _is_hidden(attributes)
         if tag in BLOCKS:
-            opened = _Open(tag, self._extended(outer.path, tag, names), hidden, outer.in_link)
-        else:
-            is_link = tag == "a" and "href" in attributes
-            is_aside = _names_furniture(names) and self.paths[outer.path].tag != "pre"
-            opened = _Open(tag, outer.path, hidden or is_aside, outer.in_link or is_link)
-        self._open.append(opened)
+            self._start_block(tag, names)
+        elif self.paths[self._open_paths[-1]].tag != "pre":
+            hidden = hidden or _names_furniture(names)
+        outer, is_link = self._open[-1], tag == "a" and "href" in attributes
+        self._open.append(_Open(tag, outer.hidden or hidden, outer.in_link or is_link))
         self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -116,6 +115,7 @@ class _BlockParser(HTMLParser):
                 if tag not in BLOCKS and not (inner.hidden or inner.in_link):
                     return
                 self.end_block()
+                self._open_paths.pop()
             self._open_counts[self._open.pop().tag] -= 1
             if inner.tag == tag:
                 return
@@ -127,9 +127,19 @@ class _BlockParser(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(self._open[-1].path, text, self._link_chars))
+            self.blocks.append(Block(self._open_paths[-1], text, self._link_chars))
         self._texts, self._link_chars = [], 0
 
+    def _start_block(self, tag: str, names: str) -> None:
+        ended = {"p", *HEADINGS, *IMPLIED_ENDS.get(tag, ())}
+        while (outer := self.paths[self._open_paths[-1]]).tag in ended:
+            self.handle_endtag(outer.tag)
+        if outer.tag in CONTAINERS and not outer.names and not outer.position:
+            self._open_paths[-1] = len(self.paths)
+            self.paths.append(outer._replace(position=len(self.paths)))
+        self.end_block()
+        self._open_paths.append(self._extended(self._open_paths[-1], tag, names))
+
     def _extended(self, parent: int, tag: str, names: str) -> int:
         outer = self.paths[parent]
         is_furniture = outer.furniture or tag in FURNITURE_TAGS or _names_furniture(names)

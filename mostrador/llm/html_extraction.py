@@ -12,17 +12,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from mostrador.llm.html_blocks import HEADINGS, Block, TagPath, page_blocks
+from mostrador.llm.html_blocks import CONTAINERS, HEADINGS, Block, TagPath, page_blocks
 from mostrador.llm.kernels import map_texts
 
 # Marks that end or divide a sentence, in Latin, CJK, Arabic and Devanagari writing.
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 
-# The elements that divide a page into regions.
-CONTAINERS = {"article", "div", "main", "section", "td"}
-
 THRESHOLD = 0.3
 
+# Text is granted one mark for so many characters, so that unpunctuated text still scores.
+CHARS_PER_FREE_MARK = 200
+
 # The part of a path's figures that reaches one container further out.
 OUTWARD_SHARE = 0.1
 
@@ -70,7 +70,8 @@ def _path_figures(blocks: list[Block], paths: list[TagPath]) -> np.ndarray:
         marks = len(PUNCTUATION.findall(block.text))
         sums[block.path] += (1, len(block.text), block.link_chars, marks)
     count, chars, link_chars, marks = sums.T
-    totals = np.column_stack([chars - link_chars + 1, marks + 1])
+    length = chars - link_chars + 1
+    totals = np.column_stack([length, marks + length / CHARS_PER_FREE_MARK])
 
     is_link_list = (count > 1) & (link_chars >= LINK_LIST_SHARE * chars)
     counts = (count > 0) & ~is_link_list & [not _is_furniture(path) for path in paths]
