@@ -7,7 +7,8 @@ shares one child of every common node in expectation, and less similar pairs par
 """
 
 from collections.abc import Iterator
-from math import ceil, floor, log
+from itertools import count
+from math import comb, floor
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,20 @@ ROWS_AT_ONCE = 2048
 
 
 def trees_needed(similarity: float, depth: int, recall: float) -> int:
-    """How many independent trees keep a pair at the threshold together down to `depth`."""
+    """How many independent trees keep a pair at the threshold together down to `depth`.
+
+    All trees draw on the same tokens, so the chance of a miss is averaged over the number of tokens
+    in which such a pair may happen to agree.
+    """
+    agreeing = np.arange(TOKENS + 1)
+    ways = np.array([comb(TOKENS, each) for each in agreeing], float)
+    chances = ways * similarity**agreeing * (1 - similarity) ** (TOKENS - agreeing)
     fewer = floor(1 / similarity)
-    one_more, survives = 1 / similarity - fewer, 1.0
+    one_more, survives = 1 / similarity - fewer, np.ones(TOKENS + 1)
     for _ in range(depth):
-        lost = 1 - similarity * survives
+        lost = 1 - agreeing / TOKENS * survives
         survives = 1 - lost**fewer * (1 - one_more + one_more * lost)
-    return ceil(log(1 - recall) / log(1 - survives)) if survives < 1 else 1
+    return next(trees for trees in count(1) if chances @ (1 - survives) ** trees <= 1 - recall)
 
 
 def descend(members: DataFrame, similarity: float, levels: int) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from mostrador.llm.kernels import Words, binary_array, map_texts, mix, struct_array
 
-TOKENS = 128
+TOKENS = 256
 TOKEN_TYPE = np.dtype("<u2")
-SKETCH_WORDS = [f"bits{word}" for word in range(4)]
-SKETCH_BITS = 64 * len(SKETCH_WORDS)
+SKETCH_WORDS = [f"bits{word}" for word in range(TOKENS // 64)]
 
 # Sketches may differ by so many standard deviations more than is expected at the threshold.
 SKETCH_TOLERANCE = 5
@@ -41,21 +40,21 @@ def signature(text: Column | str, width: int) -> Column:
     """A struct that describes the shingle set of a whole text.
 
     `n_shingles` is its size and `digest` a 128-bit hash of it. `tokens` holds 16 bits of each of
-    `TOKENS` minimum hashes, and `sketch` one bit of each of `SKETCH_BITS`. Two sets have the same
-    minimum under a hash function with a probability equal to their Jaccard similarity.
+    `TOKENS` minimum hashes, and `sketch` one more bit of each. Two sets have the same minimum under
+    a hash function with a probability equal to their Jaccard similarity.
     """
-    multipliers = mix(np.arange(SKETCH_BITS, dtype=np.uint64)).astype(np.uint32) | 1
+    multipliers = mix(np.arange(TOKENS, dtype=np.uint64)).astype(np.uint32) | 1
 
     def kernel(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, width)
-        minima = np.full((len(sets), SKETCH_BITS), np.iinfo(np.uint32).max, np.uint32)
+        minima = np.full((len(sets), TOKENS), np.iinfo(np.uint32).max, np.uint32)
         for least, shingles in zip(minima, sets):
             odd = shingles.astype(np.uint32) | 1
             for first in range(0, len(odd), SHINGLES_AT_ONCE):
                 hashed = np.outer(multipliers, odd[first : first + SHINGLES_AT_ONCE])
                 np.minimum(least, hashed.min(1), out=least)
         scrambled = mix(minima.astype(np.uint64))
-        tokens = scrambled[:, :TOKENS].astype(TOKEN_TYPE)
+        tokens = scrambled.astype(TOKEN_TYPE)
         bits = np.packbits(scrambled.view(np.int64) < 0, axis=1).view(np.int64)
         return struct_array(
             n_shingles=pa.array(map(len, sets), pa.int64()),
@@ -72,6 +71,6 @@ def signature(text: Column | str, width: int) -> Column:
 def may_reach(one: Column, other: Column, similarity: float) -> Column:
     """Whether two sketches are close enough for their sets to have this Jaccard similarity."""
     chance = (1 - similarity) / 2
-    limit = SKETCH_BITS * chance + SKETCH_TOLERANCE * sqrt(SKETCH_BITS * chance * (1 - chance)) + 1
+    limit = TOKENS * chance + SKETCH_TOLERANCE * sqrt(TOKENS * chance * (1 - chance)) + 1
     differences = (F.bit_count(one[word].bitwiseXOR(other[word])) for word in SKETCH_WORDS)
     return sum(differences) <= int(limit)
