@@ -10,6 +10,7 @@ No link is ever missed. How much is pruned depends on the data: clustered vector
 cells, while vectors spread evenly over many dimensions lie near every boundary.
 """
 
+from itertools import pairwise
 from math import ceil, sqrt
 
 import numpy as np
@@ -102,11 +103,12 @@ def tiled(points: DataFrame, pivots: np.ndarray, radius: float, block_rows: int)
     sizes = dict(placed.groupBy("cells.own").count().collect())
     blocks = [ceil(sizes.get(cell, 0) / block_rows) for cell in range(len(pivots))]
     firsts = offsets_of(np.array(blocks)).tolist()
-    blocks_of = constant_array([list(range(*pair)) for pair in zip(firsts, firsts[1:])], "array<int>")
+    blocks_of = constant_array([list(range(*ends)) for ends in pairwise(firsts)], "array<int>")
     own_blocks = blocks_of[F.col("cells.own")]
+    near_blocks = F.flatten(F.transform("cells.near", lambda cell: blocks_of[cell]))
     return (
         placed.withColumn("block", own_blocks[F.pmod(F.hash("point"), F.size(own_blocks))])
-        .withColumn("other", F.explode(F.flatten(F.transform("cells.near", lambda c: blocks_of[c]))))
+        .withColumn("other", F.explode(near_blocks))
         .select(
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),

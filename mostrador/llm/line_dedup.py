@@ -48,8 +48,8 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame
         runs = suffixes.groupBy("interval").agg(
             F.count("*").alias("n_rows"), F.min(place).alias("first"), F.min("lcp").alias("length")
         )
-        copies = join_back(suffixes, runs, "interval", spread=["rank"]).where(place > F.col("first"))
-        offset = F.col("offset")
+        members = join_back(suffixes, runs, "interval", spread=["rank"])
+        copies, offset = members.where(place > F.col("first")), F.col("offset")
         spans = copies.join(sequences, "sequence").select(
             *(F.col("sequence")[name].alias(name) for name in DOCUMENT),
             F.col("numbers")[offset].alias("start"),

@@ -72,7 +72,8 @@ def near_duplicate_classes(
             )
         )
         firsts = sets.where("n_rows > 1").selectExpr("digest", "n_rows", "doc_id AS b")
-        copies = join_back(linkable.selectExpr("digest", "doc_id AS a"), firsts, "digest", spread=["a"])
+        holders = linkable.selectExpr("digest", "doc_id AS a")
+        copies = join_back(holders, firsts, "digest", spread=["a"])
         join = _ChosenPathJoin(sets, texts, shingle_words, min_similarity, leaf_size)
         links = join.links(recall).union(copies.select("a", "b"))
         classes = _relabelled(signed.select("doc_id", "n_shingles"), links)
@@ -168,7 +169,8 @@ class _ChosenPathJoin:
         of_strays = blocks(F.col("strays"), "stray_shingles")
         of_others = blocks(F.col("n_rows") - F.col("strays"), "largest.shingles")
         is_stray, lot = F.col("component") != F.col("largest.component"), F.xxhash64("doc_id")
-        block = F.when(is_stray, F.pmod(lot, of_strays)).otherwise(of_strays + F.pmod(lot, of_others))
+        later_block = of_strays + F.pmod(lot, of_others)
+        block = F.when(is_stray, F.pmod(lot, of_strays)).otherwise(later_block)
         partners = F.when(is_stray, of_strays + of_others).otherwise(of_strays)
         return (
             leaves.withColumn("block", block)
@@ -231,7 +233,7 @@ def _node_sizes(members: DataFrame) -> DataFrame:
 
 
 def _tile_links(members: pa.StructArray, width: int, threshold: Fraction) -> np.ndarray:
-    """Compare the full sets of a tile's members; returns a link for each class that joins another."""
+    """Compare the full sets of a tile's members; returns a link for each class that merges."""
     components = members.field("component").to_numpy()
     sets = shingle_sets(members.field("text").cast(pa.string()), width)
     sizes = np.array([len(each) for each in sets])
