@@ -71,8 +71,8 @@ def hashed_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left"
 
 
 def keep_matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key is in `table`, however often it is on either side."""
-    return lookup(rows, table.select(*keys).distinct(), *keys, how="left_semi")
+    """The rows whose key is in `table`, however often it is on either side; see `skewed_lookup`."""
+    return skewed_lookup(rows, table.select(*keys).distinct(), *keys, how="left_semi")
 
 
 def named_in(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from mostrador.operators.joins import keep_matching
+from mostrador.operators.pruning import id_ranges, within
 from mostrador.session import stage
 from mostrador.sinks.published import Load, PublishedTable
 
@@ -14,16 +16,30 @@ BUCKET = "bucket"
 MIN_WIDTH_BITS = 18
 SPLIT_BITS = 8
 
+ORIGIN = "origin"
 
-def id_bucket(identifier: str) -> Column:
-    """A partition for an id that rises over time: the start of the range of ids that holds it.
 
-    Ranges widen in proportion to the ids. So a table of any size has at most some thousands of
-    buckets, and the latest ids share one that holds less than half a percent of a large table.
+def id_bucket(identifier: str, origin: int = 0) -> Column:
+    """A partition for an id that rises over time: the range of ids that holds it.
+
+    Ranges widen in proportion to their distance from `origin`. So a table of any size has at most
+    some thousands of buckets, and the latest ids share one that holds less than half a percent of
+    a large table.
+    """
+    steps = f"(shiftright(bigint({identifier}), {MIN_WIDTH_BITS}) - ({origin >> MIN_WIDTH_BITS}))"
+    width_bits = f"greatest(int(log2(abs({steps}))) - {SPLIT_BITS}, 0)"
+    return F.expr(f"{steps} & shiftleft(-1L, {width_bits})").alias(BUCKET)
+
+
+def bucket_origin(table: PublishedTable, rows: DataFrame, identifier: str) -> dict[str, int]:
+    """The mark that fixes where a table's buckets are narrowest: its own, or a middle id of `rows`.
+
+    It is empty until there are rows. Store it with the first load that has any.
     """
-    magnitude = f"int(log2(abs(double({identifier}))))"
-    width_bits = f"greatest({magnitude} - {SPLIT_BITS}, {MIN_WIDTH_BITS})"
-    return F.expr(f"{identifier} & shiftleft(-1L, {width_bits})").alias(BUCKET)
+    origin = table.marks().get(ORIGIN)
+    if origin is None:
+        (origin,) = rows.agg(F.percentile_approx(identifier, 0.5, 100)).first()
+    return {} if origin is None else {ORIGIN: origin}
 
 
 def partitions_of(rows: DataFrame, column: str) -> set:
@@ -31,6 +47,15 @@ def partitions_of(rows: DataFrame, column: str) -> set:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
+def rows_with_keys(table: PublishedTable, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose `key` is among those of `wanted`, which has the table's buckets too.
+
+    Only the files of those buckets are opened, and of these only the ranges of the keys are read.
+    """
+    stored = table.read(partitions_of(wanted, BUCKET)).where(within(key, id_ranges(wanted, key)))
+    return keep_matching(stored, wanted, key)
+
+
 def clustered(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows for a partitioned write: few files per partition, large ones in many tasks."""
     return rows.hint("rebalance", column)
@@ -40,31 +65,23 @@ def upsert(
     table: PublishedTable,
     changes: DataFrame,
     key: str,
-    run_id: str | None = None,
     counts: Mapping[str, Column] | None = None,
-    rows_move: bool = False,
+    marks: Mapping | None = None,
     initial: DataFrame | None = None,
 ) -> Load:
     """Put each of `changes` in the place of the stored row with its `key`, or add it.
 
-    `counts` are named conditions; how many changes meet each is recorded with the load. Set
-    `rows_move` if the key does not determine the partition: the stored keys are then searched for
-    the partitions that the changed rows leave. A table that was never published starts from the
+    The key determines the partition. `counts` are named conditions; how many changes meet each is
+    recorded with the load, as are the `marks`. A table that was never published starts from the
     `initial` rows, if any. Repeating an upsert leaves the same rows.
     """
     column = table.partition_by
     counters = [F.count_if(condition).alias(name) for name, condition in (counts or {}).items()]
     seen = Observation()
-    observed = changes.observe(seen, F.collect_set(column).alias(column), *counters)
-    # A stateful stream's batch has a session without adaptive execution, which `clustered` needs.
-    rows = changes = stage(observed, table.spark)
+    rows = changes = stage(changes.observe(seen, F.collect_set(column).alias(column), *counters))
     measured = seen.get
     partitions = set(measured.pop(column))
-    stored = initial
-    if table.current() is not None:
-        if rows_move:
-            partitions |= partitions_of(table.read().join(changes, key, "left_semi"), column)
-        stored = table.read(partitions)
+    stored = initial if table.current() is None else table.read(partitions)
     if stored is not None:
         rows = changes.unionByName(stored.join(changes, key, "left_anti"))
-    return table.replace_partitions(clustered(rows, column), partitions, run_id, measured)
+    return table.replace_partitions(clustered(rows, column), partitions, measured, marks)

@@ -10,24 +10,32 @@ is invisible, and no step needs to rename or delete data, which object stores ca
 
 import json
 import logging
-import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mostrador.operators.selection import last_per_key
 from mostrador.session import scratch_folder
-from mostrador.storage import Storage
+from mostrador.storage import NewFolder, Storage
 
 log = logging.getLogger(__name__)
 
+# The load folders that this run has made and not removed, by path.
+_made_in_this_run: dict[str, NewFolder] = {}
+
 
 @dataclass(frozen=True)
 class Load:
-    """The record of one finished load: the `own_folder` it wrote and all the table's `folders`."""
+    """The record of one finished load: the `own_folder` it wrote and all the table's `folders`.
+
+    `marks` are what a job remembers with its table, such as how far it has read its source. They
+    change together with the rows, and carry over to later loads until one sets them anew.
+    """
 
     table: str
     version: int
@@ -38,6 +46,14 @@ class Load:
     own_folder: str
     folders: list[str]
     schema: dict
+    marks: dict[str, Any] = field(default_factory=dict)
+    partition_by: str | None = None
+    key: list[str] = field(default_factory=list)
+    newest_by: list[str] = field(default_factory=list)
+
+    def batches(self) -> list[str]:
+        """The load folders that still hold rows of the table, oldest first."""
+        return list(dict.fromkeys(map(_batch_of, self.folders)))
 
 
 class PublishedTable:
@@ -46,71 +62,141 @@ class PublishedTable:
     Without a `target` the table goes to a new folder in the cluster's shared folder. Every write
     takes a `run_id`: a write that repeats the id of the newest load is skipped, which makes it
     safe for a restarted job or a replayed batch to try again.
+
+    In a table with a `key`, appending a row updates it: readers see only the version of each key
+    that is greatest by the columns `newest_by`. An update thus costs no more than its own rows.
     """
 
     def __init__(
-        self, spark: SparkSession, target: str | None, name: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        target: str | None,
+        name: str,
+        partition_by: str | None = None,
+        key: Sequence[str] = (),
+        newest_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.name = name
-        self.partition_by = partition_by
+        self.partition_by, self.key, self.newest_by = partition_by, list(key), list(newest_by)
         self.folder = f"{resolve_target(spark, target)}/{name}"
         self._storage = Storage(spark, self.folder)
+        self._version_seen = 0
+
+    @classmethod
+    def as_published(cls, spark: SparkSession, target: str, name: str) -> "PublishedTable":
+        """An existing table, to be written in the layout that it has."""
+        load = cls(spark, target, name)._required()
+        return cls(spark, target, name, load.partition_by, load.key, load.newest_by)
 
     def current(self) -> Load | None:
-        """The newest load, or None if the table was never published."""
-        record = self._storage.last_match(f"{self.folder}/loads/*.json")
-        return Load(**json.loads(self._storage.read_text(record))) if record else None
+        """The newest load, or None if the table was never published.
+
+        Versions are consecutive, so a search with doubling steps finds it without a listing.
+        """
+        step = 1
+        while step:
+            if self._storage.exists(self._record(self._version_seen + step)):
+                self._version_seen, step = self._version_seen + step, 2 * step
+            else:
+                step //= 2
+        if not self._version_seen:
+            return None
+        return Load(**json.loads(self._storage.read_text(self._record(self._version_seen))))
+
+    def marks(self) -> dict[str, Any]:
+        load = self.current()
+        return load.marks if load else {}
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, optionally only those of some values of the partition column."""
         load = self._required()
-        if partitions is None:
-            return self._read(load, load.folders)
-        return self._read(load, filter(self._holds_one_of(partitions), load.folders))
+        is_wanted = None if partitions is None else self._holds_one_of(partitions)
+        return _newest(self._read(load, filter(is_wanted, load.folders)), load)
+
+    def read_stored(self) -> DataFrame:
+        """All rows in the table's files, with the superseded versions of its keys."""
+        load = self._required()
+        return self._read(load, load.folders)
 
     def read_last_load(self) -> DataFrame:
         """Only the rows that the newest load wrote."""
         load = self._required()
         return self._read(load, (each for each in load.folders if each.startswith(load.own_folder)))
 
-    def replace(self, rows: DataFrame, run_id: str | None = None) -> Load:
+    def replace(
+        self, rows: DataFrame, run_id: str | None = None, marks: Mapping | None = None
+    ) -> Load:
         """Make `rows` the whole table."""
-        return self._load(rows, lambda folder: False, run_id)
+        return self._load(rows, lambda folder: False, run_id, marks)
 
-    def append(self, rows: DataFrame, run_id: str | None = None) -> Load:
+    def append(
+        self, rows: DataFrame, run_id: str | None = None, marks: Mapping | None = None
+    ) -> Load:
         """Add `rows` to the table."""
-        return self._load(rows, lambda folder: True, run_id)
+        return self._load(rows, lambda folder: True, run_id, marks)
 
     def replace_partitions(
         self,
         rows: DataFrame,
         partitions: Collection,
-        run_id: str | None = None,
         counts: Mapping[str, int] | None = None,
+        marks: Mapping | None = None,
     ) -> Load:
         """Put `rows` in the place of the given partitions; the files of the others stay.
 
         `counts` are further figures to record with the load, such as the rows inserted.
         """
         is_replaced = self._holds_one_of(partitions)
-        return self._load(rows, lambda folder: not is_replaced(folder), run_id, counts)
+        return self._load(rows, lambda folder: not is_replaced(folder), None, marks, counts)
+
+    def compact(self, newest_batches: int | None = None) -> Load:
+        """Rewrite all batches, or the newest few, as one that holds no superseded versions.
+
+        Readers see the same rows throughout. The load records the rows and files before and after,
+        and keeps the last `run_id`, so a batch that is replayed afterwards is still skipped.
+        """
+        earlier = self._required()
+        merged = earlier.batches()[-(newest_batches or 0) :]
+        if "files_after" in earlier.counts and len(merged) <= 1:
+            return earlier
+        kept = [each for each in earlier.folders if _batch_of(each) not in merged]
+        stored = self._read(earlier, sorted(set(earlier.folders) - set(kept)))
+        rows = _newest(stored, earlier).hint("rebalance", *filter(None, [self.partition_by]))
+        own_folder, written, row_count = self._write(rows)
+        counts = {
+            "rows_before": stored.count(),
+            "rows_after": row_count,
+            "files_before": len(stored.inputFiles()),
+            "files_after": len(self._read(earlier, written).inputFiles()),
+        }
+        details = {"run_id": earlier.run_id, "counts": counts, "marks": earlier.marks}
+        return self._commit(earlier, rows, own_folder, kept + written, row_count, **details)
 
     def paths(self) -> list[str]:
-        """The folders that hold the current rows, for readers other than Spark."""
+        """The folders that hold the stored rows, for readers other than Spark."""
         load = self.current()
         return [f"{self.folder}/data/{folder}" for folder in load.folders] if load else []
 
     def unused_paths(self) -> list[str]:
-        """Load folders outside the current table: superseded, failed or still being written.
-
-        Nothing here deletes them, since a reader may still be using an earlier load.
-        """
+        """Load folders outside the current table: superseded, failed or still being written."""
         load = self.current()
-        used = {folder.partition("/")[0] for folder in load.folders} if load else set()
+        used = set(load.batches() if load else ())
         stored = self._storage.subfolders(f"{self.folder}/data")
         return [f"{self.folder}/data/{folder}" for folder in stored if folder not in used]
 
+    def remove_unused(self) -> None:
+        """Remove those `unused_paths` that this run wrote itself; those of other runs stay.
+
+        A reader that still works on an earlier load will miss them.
+        """
+        for path in self.unused_paths():
+            if folder := _made_in_this_run.pop(path, None):
+                folder.remove()
+
+    def _record(self, version: int) -> str:
+        return f"{self.folder}/loads/{version:010d}.json"
+
     def _required(self) -> Load:
         load = self.current()
         if load is None:
@@ -132,40 +218,67 @@ class PublishedTable:
         rows: DataFrame,
         keep: Callable[[str], bool],
         run_id: str | None,
+        marks: Mapping | None,
         counts: Mapping[str, int] | None = None,
     ) -> Load:
         earlier = self.current()
         if earlier and run_id and earlier.run_id == run_id:
             log.info("%s: already loaded by %s", self.name, run_id)
             return earlier
-        own_folder = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        written, row_count = self._write(rows, own_folder)
+        own_folder, written, row_count = self._write(rows)
+        folders = [*filter(keep, earlier.folders if earlier else []), *written]
+        marks = {**(earlier.marks if earlier else {}), **(marks or {})}
+        details = {"run_id": run_id, "counts": dict(counts or {}), "marks": marks}
+        return self._commit(earlier, rows, own_folder, folders, row_count, **details)
+
+    def _write(self, rows: DataFrame) -> tuple[str, list[str], int]:
+        """Write a new load folder; returns its name, the folders with rows, and their number."""
+        label = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}"
+        folder = NewFolder(self.spark, f"{self.folder}/data", label)
+        _made_in_this_run[folder.path] = folder
+        observation = Observation()
+        counted = rows.observe(observation, F.count("*").alias("rows"))
+        counted.write.parquet(folder.path, mode="append", partitionBy=self.partition_by)
+        row_count = observation.get["rows"]
+        if self.partition_by is None:
+            return folder.name, [folder.name], row_count
+        parts = self._storage.subfolders(folder.path)
+        return folder.name, [f"{folder.name}/{part}" for part in parts], row_count
+
+    def _commit(
+        self,
+        earlier: Load | None,
+        rows: DataFrame,
+        own_folder: str,
+        folders: list[str],
+        row_count: int,
+        **details: Any,
+    ) -> Load:
         load = Load(
             table=self.name,
             version=earlier.version + 1 if earlier else 1,
-            run_id=run_id,
             rows_loaded=row_count,
-            counts=dict(counts or {}),
             finished_at=datetime.now(UTC).isoformat(),
             own_folder=own_folder,
-            folders=[*filter(keep, earlier.folders if earlier else []), *written],
+            folders=folders,
             schema=rows.schema.jsonValue(),
+            partition_by=self.partition_by,
+            key=self.key,
+            newest_by=self.newest_by,
+            **details,
         )
         # Raises if another writer took this version first, which leaves that writer's load intact.
-        record = f"{self.folder}/loads/{load.version:010d}.json"
-        self._storage.create_text(record, json.dumps(asdict(load)))
+        self._storage.create_text(self._record(load.version), json.dumps(asdict(load)))
         log.info("%s: loaded %d rows at %s", self.name, load.rows_loaded, load.finished_at)
         return load
 
-    def _write(self, rows: DataFrame, name: str) -> tuple[list[str], int]:
-        path = f"{self.folder}/data/{name}"
-        observation = Observation()
-        counted = rows.observe(observation, F.count("*").alias("rows"))
-        counted.write.parquet(path, partitionBy=self.partition_by)
-        row_count = observation.get["rows"]
-        if self.partition_by is None:
-            return [name], row_count
-        return [f"{name}/{part}" for part in self._storage.subfolders(path)], row_count
+
+def _batch_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _newest(rows: DataFrame, load: Load) -> DataFrame:
+    return last_per_key(rows, load.key, load.newest_by).select(rows.columns) if load.key else rows
 
 
 def resolve_target(spark: SparkSession, target: str | None) -> str:
@@ -180,6 +293,24 @@ def publish(rows: DataFrame, target: str | None, name: str) -> DataFrame:
     return table.read()
 
 
+def compact_table(
+    spark: SparkSession, target: str, name: str, remove_unused: bool = True
+) -> DataFrame:
+    """Merge the batches of a published table into few files and drop superseded row versions.
+
+    Returns the rows and files before and after. A compaction that stops changes nothing, and one
+    that is repeated does nothing. With `remove_unused`, the folders that the table no longer needs
+    are removed if this run wrote them; `unused_folders` counts those that remain.
+    """
+    table = PublishedTable.as_published(spark, target, name)
+    figures = table.compact().counts
+    if remove_unused:
+        table.remove_unused()
+    figures = {**figures, "unused_folders": len(table.unused_paths())}
+    columns = [F.lit(value).cast("bigint").alias(figure) for figure, value in figures.items()]
+    return spark.range(1, numPartitions=1).select(F.lit(name).alias("table"), *columns)
+
+
 def load_history(spark: SparkSession, target: str, tables: Sequence[str] = ()) -> DataFrame:
     """List the loads of the named tables, or of all under `target`, with rows and finish time."""
     schema = (

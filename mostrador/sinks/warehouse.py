@@ -1,16 +1,116 @@
-"""Copying published tables to the warehouse that a dashboard tool reads."""
+"""Replacing the tables of the warehouse that a dashboard tool reads.
+
+A load fills a side table, counts it, and only then puts it in the place of the live one, in a
+single step. So readers never see an empty or half-written table, and a failure keeps the old rows.
+"""
 
 import os
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mostrador.session import concurrently
 from mostrador.sinks.published import PublishedTable
 
-# The supported Spark connectors, each with the option that names the table to write.
-TABLE_OPTIONS = {"bigquery": "table", "jdbc": "dbtable"}
+AUDIT_TABLE = "warehouse_audit"
+REPLACED, FAILED = "replaced", "failed"
+
+
+class WarehouseError(RuntimeError):
+    """Some warehouse tables could not be replaced, and still hold their earlier rows."""
+
+
+class _ConnectorLoad:
+    """A load through a Spark connector, whose `table_option` names the table to read or write."""
+
+    connector: str
+    table_option: str
+
+    def __init__(self, spark: SparkSession, options: Mapping[str, str], live: str):
+        self.spark, self.options, self.live, self.side = spark, options, live, f"{live}_incoming"
+
+    def fill(self, rows: DataFrame) -> None:
+        self._overwrite(rows, self.side)
+
+    def _overwrite(self, rows: DataFrame, table: str) -> None:
+        options = {**self.options, self.table_option: table}
+        rows.write.format(self.connector).options(**options).mode("overwrite").save()
+
+    def _read(self, table: str) -> DataFrame:
+        options = {**self.options, self.table_option: table}
+        return self.spark.read.format(self.connector).options(**options).load()
+
+
+class _BigQueryLoad(_ConnectorLoad):
+    """The connector overwrites a table in one job, which takes effect as a whole."""
+
+    connector, table_option = "bigquery", "table"
+
+    def count(self) -> int:
+        return self._read(self.side).count()
+
+    def swap(self) -> None:
+        self._overwrite(self._read(self.side), self.live)
+
+
+class _JdbcLoad(_ConnectorLoad):
+    """The two tables exchange their names, so the side table then holds the earlier rows."""
+
+    connector, table_option = "jdbc", "dbtable"
+
+    def count(self) -> int:
+        return self._read(f"(SELECT COUNT(*) AS stored_rows FROM {self.side}) counted").first()[0]
+
+    def swap(self) -> None:
+        jvm, properties = self.spark._jvm, self.spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        connection = jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)
+        try:
+            renames = self._renames(connection)
+            connection.setAutoCommit(False)
+            for statement in rename_statements(self.options["url"], renames):
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            if not connection.getAutoCommit():
+                connection.rollback()
+            connection.close()
+
+    def _renames(self, connection) -> list[tuple[str, str]]:
+        probe = f"SELECT 1 FROM {self.live} WHERE 1 = 0"
+        try:
+            connection.createStatement().executeQuery(probe).close()
+        except Py4JJavaError:
+            return [(self.side, self.live)]
+        spare = f"{self.live}_outgoing"
+        return [(self.live, spare), (self.side, self.live), (spare, self.side)]
+
+
+class _CatalogLoad:
+    """In Spark's catalog the live table is a view, which is pointed at a new table under `path`."""
+
+    def __init__(self, spark: SparkSession, options: Mapping[str, str], live: str):
+        self.spark, self.live, self.side = spark, live, f"{live}_{uuid.uuid4().hex}"
+        self.options = {**options, "path": f"{options['path'].rstrip('/')}/{self.side}"}
+
+    def fill(self, rows: DataFrame) -> None:
+        rows.write.saveAsTable(self.side, **self.options)
+
+    def count(self) -> int:
+        return self.spark.table(self.side).count()
+
+    def swap(self) -> None:
+        verb = "ALTER" if self.spark.catalog.tableExists(self.live) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.live} AS SELECT * FROM {self.side}")
+
+
+CONNECTORS = {"bigquery": _BigQueryLoad, "jdbc": _JdbcLoad, "catalog": _CatalogLoad}
 
 
 @dataclass(frozen=True)
@@ -18,28 +118,35 @@ class Warehouse:
     """How to reach the warehouse, as given by the `[warehouse]` section of the settings.
 
     `options` go to the Spark `connector` as they are, and `secret_options` maps further options
-    to the environment variables that hold their values. `prefix`, such as "project.dataset.", is
-    put before the name of each table.
+    to the environment variables that hold their values. A dataset's table is `prefix`, such as
+    "project.dataset.", followed by its entry in `names` or else by its own name.
     """
 
     connector: str
     prefix: str = ""
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     secret_options: Mapping[str, str] = field(default_factory=dict)
+    names: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if self.connector not in TABLE_OPTIONS:
-            raise ValueError(f"choose a connector from {list(TABLE_OPTIONS)}")
+        if self.connector not in CONNECTORS:
+            raise ValueError(f"choose a connector from {list(CONNECTORS)}")
 
-    def replace(self, rows: DataFrame, name: str) -> int:
-        """Make `rows` the contents of a warehouse table and return their number."""
+    def table_of(self, dataset: str) -> str:
+        return self.prefix + self.names.get(dataset, dataset)
+
+    def replace(self, rows: DataFrame, dataset: str) -> int:
+        """Make `rows` the contents of a dataset's warehouse table and return their number."""
         secrets = {option: os.environ[variable] for option, variable in self.secret_options.items()}
-        options = {**self.options, **secrets, TABLE_OPTIONS[self.connector]: self.prefix + name}
-        rows.write.format(self.connector).options(**options).mode("overwrite").save()
-        row_count = rows.count()
-        if self.connector == "jdbc":
-            _verify_count(rows.sparkSession, options, row_count)
-        return row_count
+        options = {**self.options, **secrets}
+        load = CONNECTORS[self.connector](rows.sparkSession, options, self.table_of(dataset))
+        load.fill(rows)
+        # Over JDBC each task commits on its own, so one that is lost just after that writes twice.
+        stored, expected = load.count(), rows.count()
+        if stored != expected:
+            raise WarehouseError(f"{load.side} holds {stored} rows instead of {expected}")
+        load.swap()
+        return stored
 
 
 def load_warehouse(
@@ -47,19 +154,50 @@ def load_warehouse(
 ) -> DataFrame:
     """Replace warehouse tables with the published tables of the same names, and count their rows.
 
-    Executors write side by side, and nothing is written unless all tables are published. Whether
-    a reader can see a half-loaded table is up to the connector: over JDBC, it can.
+    Nothing is written unless all of them are published.
     """
     published = {name: PublishedTable(spark, target, name).read() for name in tables}
-    counts = concurrently(spark, lambda name: warehouse.replace(published[name], name), published)
-    loads = list(zip(published, counts, strict=True))
-    return spark.createDataFrame(loads, "dataset string, rows_loaded bigint")
-
-
-def _verify_count(spark: SparkSession, options: Mapping[str, str], expected: int) -> None:
-    """Over JDBC each task commits on its own, so one that is lost just after that writes twice."""
-    table = options["dbtable"]
-    counting = {**options, "dbtable": f"(SELECT COUNT(*) AS stored_rows FROM {table}) counted"}
-    (stored,) = spark.read.format("jdbc").options(**counting).load().first()
-    if stored != expected:
-        raise RuntimeError(f"{table} holds {stored} rows instead of {expected}; load it again")
+    return replace_tables(spark, target, warehouse, published)
+
+
+def replace_tables(
+    spark: SparkSession, target: str, warehouse: Warehouse, datasets: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Load the datasets side by side, and add every outcome to the table `warehouse_audit`.
+
+    If any load fails, `WarehouseError` is raised once all have ended and are recorded.
+    """
+    failures: dict[str, Exception] = {}
+
+    def load(dataset: str) -> Column:
+        try:
+            outcome, row_count = REPLACED, warehouse.replace(datasets[dataset], dataset)
+        except Exception as error:
+            outcome, row_count, failures[dataset] = FAILED, 0, error
+        return F.struct(
+            F.lit(dataset).alias("dataset"),
+            F.lit(warehouse.table_of(dataset)).alias("warehouse_table"),
+            F.lit(outcome).alias("outcome"),
+            F.lit(row_count).cast("bigint").alias("rows_loaded"),
+            F.lit(datetime.now(UTC)).alias("finished_at"),
+        )
+
+    records = F.array(*concurrently(spark, load, datasets))
+    audit = PublishedTable(spark, target, AUDIT_TABLE)
+    audit.append(spark.range(1, numPartitions=1).select(F.inline(records)))
+    if failures:
+        cause = next(iter(failures.values()))
+        raise WarehouseError(f"could not replace {', '.join(sorted(failures))}") from cause
+    return audit.read_last_load().select("dataset", "rows_loaded")
+
+
+def rename_statements(url: str, renames: Sequence[tuple[str, str]]) -> list[str]:
+    """SQL that renames tables as one step when it is run in a transaction.
+
+    MySQL commits after every such statement, but takes all renames in one.
+    """
+    product = url.split(":")[1]
+    if product in ("mysql", "mariadb"):
+        return ["RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in renames)]
+    form = "RENAME TABLE {} TO {}" if product == "derby" else "ALTER TABLE {} RENAME TO {}"
+    return [form.format(old, new.rpartition(".")[2]) for old, new in renames]

@@ -18,14 +18,6 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
-    def modified(self, path: str) -> int:
-        """When a file, or the list of entries of a folder, last changed, in milliseconds."""
-        return self._system.getFileStatus(self._path(path)).getModificationTime()
-
     def subfolders(self, folder: str) -> list[str]:
         """Names of the folders directly inside `folder`, sorted."""
         if not self.exists(folder):
@@ -59,16 +51,27 @@ class Storage:
             raise FileExistsError(path)
 
 
-class TemporaryFolder(Storage):
-    """A new, uniquely named folder that lasts until it is removed or the application ends."""
+class NewFolder(Storage):
+    """A uniquely named folder that this run has made. Only such a folder can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, parent)
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._created = self._path(self.path)
         self._system.mkdirs(self._created)
-        self._system.deleteOnExit(self._created)
 
     def remove(self) -> None:
         self._system.delete(self._created, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A `NewFolder` that lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent, label)
+        self._system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        super().remove()
         self._system.cancelDeleteOnExit(self._created)

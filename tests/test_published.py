@@ -1,12 +1,14 @@
 """Published tables change all at once or not at all."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mostrador.quality.validation import line_validation
-from mostrador.sinks.merge import BUCKET, id_bucket, upsert
-from mostrador.sinks.published import PublishedTable, load_history
+from mostrador.sinks.merge import BUCKET, bucket_origin, id_bucket, upsert
+from mostrador.sinks.published import PublishedTable, compact_table, load_history
 from mostrador.sources.schemas import STAGING_LINES
 from mostrador.sources.tables import SourceTables
 from mostrador.storage import Storage
@@ -78,9 +80,63 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert load.counts == {"cleared": 1}
 
 
-def test_a_row_that_moves_leaves_its_partition(spark, table):
-    upsert(table, frame(spark, KEYED, [(3, "moved", 3)]), "key", rows_move=True)
-    assert tuples(table.read([2, 3])) == [(3, "moved", 3), (4, "d", 3)]
+@pytest.fixture
+def versions(spark, target) -> PublishedTable:
+    keyed = PublishedTable(spark, target, "versions", key=["key"], newest_by=["part"])
+    batches = [[(1, "old", 1), (2, "only", 1)], [(1, "new", 3)], [(1, "late", 2), (1, "late", 2)]]
+    for number, rows in enumerate(batches):
+        keyed.append(frame(spark, KEYED, rows), f"batch-{number}")
+    return keyed
+
+
+def test_compaction_stores_exactly_what_readers_saw(spark, versions, target, stop_load):
+    seen = [(1, "new", 3), (2, "only", 1)]
+    reader = PublishedTable(spark, target, versions.name)
+    with stop_load(versions.name, version=4):
+        compact_table(spark, target, versions.name)
+    assert tuples(reader.read()) == seen and reader.read_stored().count() == 5
+
+    figures = compact_table(spark, target, versions.name).first()
+    assert (figures.rows_before, figures.rows_after, figures.unused_folders) == (5, 2, 0)
+    assert figures.files_after == 1 < figures.files_before
+    assert tuples(reader.read()) == tuples(reader.read_stored()) == seen
+    compacted = reader.current()
+    compact_table(spark, target, versions.name)
+    assert reader.current() == compacted
+
+
+def test_batches_go_on_after_a_compaction_of_the_newest_ones(spark, versions):
+    first, *_ = versions.paths()
+    versions.compact(newest_batches=2)
+    assert versions.paths()[0] == first and len(versions.paths()) == 2
+    versions.append(frame(spark, KEYED, [(2, "replayed", 9)]), "batch-2")
+    versions.append(frame(spark, KEYED, [(3, "added", 1)]), "batch-3")
+    assert tuples(versions.read().drop("part")) == [(1, "new"), (2, "only"), (3, "added")]
+
+
+def test_compaction_removes_no_folder_that_another_run_made(spark, versions, target):
+    foreign = Path(versions.folder, "data", "load=of-another-run")
+    foreign.mkdir()
+    assert compact_table(spark, target, versions.name).first().unused_folders == 1
+    assert versions.unused_paths() == [str(foreign)]
+
+
+def test_marks_carry_over_and_change_with_their_load(spark, table, stop_load):
+    rows = frame(spark, KEYED, [])
+    table.append(rows, marks={"read": 1, "origin": 7})
+    with stop_load(table.name, version=3):
+        table.append(rows, marks={"read": 2})
+    assert table.marks() == {"read": 1, "origin": 7}
+    table.append(rows, marks={"read": 3})
+    assert table.marks() == {"read": 3, "origin": 7}
+
+
+def test_ids_that_start_far_from_zero_spread_over_many_buckets(spark, target):
+    ids = spark.range(2**40, 2**40 + 10**9, 10**4)
+    origin = bucket_origin(PublishedTable(spark, target, "new"), ids, "id")
+    sizes = [row["count"] for row in ids.groupBy(id_bucket("id", **origin)).count().collect()]
+    assert len(sizes) < 5000
+    assert max(sizes) < 0.005 * sum(sizes)
 
 
 def test_a_huge_table_has_few_buckets_of_small_consecutive_ranges(spark):
