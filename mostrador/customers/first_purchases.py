@@ -8,13 +8,13 @@ from mostrador.functions.nulls import known
 from mostrador.operators.joins import lookup
 from mostrador.operators.ordering import number_rows
 from mostrador.operators.selection import first_per_key
+from mostrador.plans.channels import hot_customers
 from mostrador.plans.customers import CUSTOMER_BRANCH, customers
 from mostrador.plans.lines import sub_sales
 from mostrador.plans.sales import (
     all_sales,
     first_payments,
     first_purchases,
-    hot_customers,
     paid_purchases,
 )
 from mostrador.sources.schemas import PAYMENTS

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from mostrador.functions.nulls import known
 from mostrador.functions.text import usable_email, usable_phone
 from mostrador.operators.components import connected_components
-from mostrador.operators.joins import hashed_lookup, lookup
-from mostrador.plans.channels import ruled_accounts
+from mostrador.operators.joins import join_back, lookup
+from mostrador.plans.channels import hot_customers, ruled_accounts
 from mostrador.plans.customers import CUSTOMER_BRANCH, customers
-from mostrador.plans.lines import sub_sales_of
+from mostrador.plans.lines import hot_salons, sub_sales_of
 from mostrador.plans.sales import all_sales, first_purchase_days
 from mostrador.session import checkpoint
 from mostrador.sources.tables import SourceTables
@@ -44,15 +44,16 @@ def distributor_networks(spark: SparkSession, source: str) -> DataFrame:
     sell to everyone, so their sales link nobody.
     """
     tables = SourceTables(spark, source)
-    sales = lookup(all_sales(tables), ruled_accounts(tables), *CUSTOMER_BRANCH, how="left_anti")
+    ruled, hot = ruled_accounts(tables), hot_customers(tables)
+    sales = lookup(all_sales(tables), ruled, *CUSTOMER_BRANCH, how="left_anti", hot=hot)
     on_file = customers(tables).select("idcliente")
     links = checkpoint(
         sub_sales_of(sales, tables)
         .selectExpr("idcliente AS a", "id_salon AS b")
         .where("a != b")
         .distinct()
-        .transform(lookup, on_file.toDF("a"), "a", how="inner")
-        .transform(lookup, on_file.toDF("b"), "b", how="inner")
+        .transform(lookup, on_file.toDF("a"), "a", how="inner", hot=hot)
+        .transform(lookup, on_file.toDF("b"), "b", how="inner", hot=hot_salons(tables))
     )
     members = (
         links.unpivot([], ["a", "b"], "end", "idcliente")
@@ -77,15 +78,16 @@ def _shared_contacts(tables: SourceTables) -> DataFrame:
     contacts = customers(tables).select("idcliente", contact).where(known("contact"))
     shared = (
         contacts.groupBy("contact")
-        .agg(F.min("idcliente").alias("oldest"), F.count("*").alias("accounts"))
-        .where(F.col("accounts") > 1)
+        .agg(F.min("idcliente").alias("oldest"), F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") > 1)
     )
-    linked = hashed_lookup(contacts, shared, "contact", how="inner")
+    linked = join_back(contacts, shared, "contact", spread=["idcliente"])
     return linked.selectExpr("idcliente AS a", "oldest AS b")
 
 
 def _with_component_totals(members: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate and join back, since a window would send a giant component to one task."""
     members = checkpoint(members)
-    totals = members.groupBy("component").agg(*aggregates)
-    return lookup(members, totals, "component", how="inner").drop("component")
+    totals = members.groupBy("component").agg(F.count("*").alias("n_rows"), *aggregates)
+    joined = join_back(members, totals, "component", spread=["idcliente"])
+    return joined.drop("component", "n_rows")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.datasets.dataset import Dataset
-from mostrador.plans.lines import experience_sales, sale_type
+from mostrador.plans.lines import experience_sales, reach_of, sale_type
 from mostrador.plans.sales import first_payments, sales_in_years
 from mostrador.settings import ACTIVE_YEARS
 from mostrador.sources.schemas import CODE_LISTS, PAYMENTS, POSTED_LINES, PRODUCTS, SALES, SUB_SALES
@@ -17,12 +17,13 @@ def active_sales(tables: SourceTables, active_years: Sequence[int] = ACTIVE_YEAR
     """One row per sale of the active years, with its type and earliest payment authorisation.
 
     Lines and payments are reduced to one row per sale before they meet the sales, so neither can
-    repeat a sale.
+    repeat a sale. Those outside the id range of the active sales are not even read.
     """
+    sales = sales_in_years(tables, active_years)
+    reach = reach_of(sales, tables)
     return (
-        sales_in_years(tables, active_years)
-        .join(experience_sales(tables), "idventa", "left")
-        .join(first_payments(tables[PAYMENTS]), "idventa", "left")
+        sales.join(experience_sales(tables, reach), "idventa", "left")
+        .join(first_payments(tables[PAYMENTS].where(reach.of_sales)), "idventa", "left")
         .select(
             "idventa",
             "fecha_venta",

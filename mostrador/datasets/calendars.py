@@ -10,11 +10,11 @@ from mostrador.plans.sales import dated_sales
 from mostrador.sources.schemas import CALENDAR
 from mostrador.sources.tables import SourceTables
 
-COMMERCIAL_CALENDAR = Dataset("calendar", (CALENDAR,), lambda tables: tables[CALENDAR])
+COMMERCIAL_CALENDAR = Dataset("calendar", (CALENDAR,), lambda tables: tables.whole(CALENDAR))
 
 
 def calendar_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish an unchanged copy of the commercial calendar."""
+    """Publish an unchanged copy of the commercial calendar, with any columns added to it."""
     return COMMERCIAL_CALENDAR.refresh(spark, source, target)
 
 

@@ -1,14 +1,55 @@
 """Further datasets that a team states in SQL instead of Python."""
 
+import re
+import uuid
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mostrador.datasets.dataset import Dataset
+from mostrador.settings import DETAIL_AFTER
 from mostrador.sources.schemas import SCHEMAS
 from mostrador.sources.tables import SourceTables
 
+# Each salon's recent purchases per distributor and branch. Resent lines are summed before they
+# join, and names are looked up only once the rows are grouped.
+SALON_PURCHASES = """
+WITH named AS (
+    SELECT ID, concat(Nombre, " ", Apellidos) AS full_name FROM Clientes_full
+),
+ordered AS (
+    SELECT idVenta_menudeo, idCatalogo, sum(Cantidad) AS units, sum(Importe) AS amount
+    FROM Detalle_venta_menudeo_temp
+    GROUP BY 1, 2
+),
+purchases AS (
+    SELECT
+        m.idCliente_full AS id_salon,
+        v.idCliente_full AS id_distribuidor,
+        v.idSucursal AS idsucursal,
+        date(min(v.Fecha_venta)) AS first_day,
+        date(max(v.Fecha_venta)) AS last_day,
+        count(DISTINCT m.ID) AS retail_orders,
+        count(DISTINCT o.idCatalogo) AS products,
+        ifnull(sum(o.units), 0) AS units,
+        CAST(ifnull(sum(o.amount), 0) AS DECIMAL(28, 2)) AS amount
+    FROM Ventas v
+    JOIN Ventas_menudeo m ON m.idVenta = v.ID
+    JOIN ordered o ON o.idVenta_menudeo = m.ID
+    WHERE date(v.Fecha_venta) > :detail_after
+    GROUP BY 1, 2, 3
+)
+SELECT
+    id_salon, id_distribuidor, idsucursal,
+    salon.full_name AS nombre_salon, distributor.full_name AS nombre_distribuidor,
+    first_day, last_day, retail_orders, products, units, amount
+FROM purchases
+LEFT JOIN named salon ON salon.ID = id_salon
+LEFT JOIN named distributor ON distributor.ID = id_distribuidor
+"""
+
 
 def custom_dataset_refresh(
     spark: SparkSession,
@@ -21,13 +62,39 @@ def custom_dataset_refresh(
 ) -> DataFrame:
     """Publish the result of a Spark SQL statement over the source tables as the dataset `name`.
 
-    The `sources` are checked and become temporary views under their own names. The statement may
-    refer to `parameters` as `:name`.
+    The `sources` are checked, and the statement knows them by their own names, in any letter case.
+    It may refer to `parameters` as `:name`. Faulty text raises and leaves the earlier table.
     """
 
     def plan(tables: SourceTables) -> DataFrame:
-        for table in sources:
-            tables[table].createOrReplaceTempView(table)
-        return spark.sql(statement, dict(parameters or {}))
+        # Views get names of their own, so that statements over other folders can run meanwhile.
+        views = {table: f"{table}_{uuid.uuid4().hex}" for table in sources}
+        known = ", ".join(f"{table} AS (TABLE {view})" for table, view in views.items())
+        text = f"WITH {known} SELECT * FROM (\n{statement.strip().removesuffix(';')}\n)"
+        try:
+            for table, view in views.items():
+                tables[table].createTempView(view)
+            return spark.sql(text, dict(parameters or {}))
+        finally:
+            for view in views.values():
+                spark.catalog.dropTempView(view)
 
     return Dataset(name, tuple(sources), plan).refresh(spark, source, target)
+
+
+def sql_dataset_refresh(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    name: str = "salon_purchases",
+    statement: str = SALON_PURCHASES,
+    detail_after: date = DETAIL_AFTER,
+) -> DataFrame:
+    """Publish a dataset stated as SQL text, by default each salon's purchases per distributor.
+
+    The statement reads the source tables that it names, and may use the day `:detail_after`.
+    """
+    words = set(re.findall(r"\w+", statement.lower()))
+    sources = [table for table in SCHEMAS if table in words] or tuple(SCHEMAS)
+    periods = {"detail_after": detail_after}
+    return custom_dataset_refresh(spark, source, name, statement, target, sources, periods)

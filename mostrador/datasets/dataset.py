@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from mostrador.sinks.published import Load, PublishedTable, resolve_target
 from mostrador.sources.tables import SourceTables
 
 YEAR = "sale_year"
+REFRESH = "refresh"
 
 
 @dataclass(frozen=True)
@@ -29,12 +31,21 @@ class Dataset:
         return PublishedTable(spark, target, self.name, YEAR if self.dated_by else None)
 
     def load(self, tables: SourceTables, target: str, run_id: str | None = None, **periods) -> Load:
-        """Replace the published table. A failure raises and leaves the earlier table in place."""
+        """Replace the published table. A failure raises and leaves the earlier table in place.
+
+        The load is marked with its periods and with `refresh`, the moment at which `tables` was
+        opened, which all datasets of one refresh share.
+        """
         tables.check(self.sources)
         rows = self.plan(tables, **periods)
         if self.dated_by:
             rows = rows.withColumn(YEAR, F.year(self.dated_by))
-        return self.table(tables.spark, target).replace(rows, run_id)
+        marks = {
+            name: period.isoformat() if isinstance(period, date) else sorted(period)
+            for name, period in periods.items()
+        }
+        marks[REFRESH] = tables.opened_at
+        return self.table(tables.spark, target).replace(rows, run_id, marks)
 
     def refresh(self, spark: SparkSession, source: str, target: str | None, **periods) -> DataFrame:
         """Load the dataset on its own and return its rows as read back from the published table."""

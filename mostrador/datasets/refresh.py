@@ -1,6 +1,6 @@
 """The scheduled refresh: one resumable, audited run that publishes the datasets."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,7 @@ from mostrador.datasets.sales_model import SALES_MODEL
 from mostrador.session import concurrently
 from mostrador.settings import ACTIVE_YEARS, DETAIL_AFTER
 from mostrador.sinks.published import Load, PublishedTable, resolve_target
+from mostrador.sinks.warehouse import Warehouse, load_warehouse
 from mostrador.sources.schemas import KEYS
 from mostrador.sources.tables import SourceTables
 
@@ -46,8 +47,46 @@ def scheduled_refresh(
     name has loaded is then skipped even if they have.
     """
     chosen = _named(datasets) if datasets else SCHEDULED
+    periods = periods_of(active_years, detail_after)
+    return refresh(SourceTables(spark, source), target, chosen, periods, run_id, check_keys)
+
+
+def warehouse_replace(
+    spark: SparkSession,
+    source: str,
+    warehouse: Warehouse,
+    target: str | None = None,
+    active_years: Sequence[int] = ACTIVE_YEARS,
+    detail_after: date = DETAIL_AFTER,
+) -> DataFrame:
+    """Run the scheduled refresh and end it by replacing the five datasets in the warehouse."""
+    target = resolve_target(spark, target)
+    scheduled_refresh(spark, source, target, (), active_years, detail_after)
+    return load_warehouse(spark, target, warehouse, [dataset.name for dataset in SCHEDULED])
+
+
+def periods_of(
+    active_years: Sequence[int] = ACTIVE_YEARS, detail_after: date = DETAIL_AFTER
+) -> dict[Dataset, dict]:
+    """For every dataset, those of the periods that its plan takes."""
+    return {dataset: {} for dataset in DATASETS.values()} | {
+        RETAIL_DETAIL: {"detail_after": detail_after},
+        ACTIVE_SALES: {"active_years": sorted(active_years)},
+        SALES_MODEL: {"active_years": sorted(active_years)},
+    }
+
+
+def refresh(
+    tables: SourceTables,
+    target: str | None,
+    chosen: Sequence[Dataset],
+    periods: Mapping[Dataset, dict],
+    run_id: str | None = None,
+    check_keys: bool = False,
+) -> DataFrame:
+    """The work of `scheduled_refresh`, on source tables that are already open."""
+    spark = tables.spark
     sources = {name for dataset in chosen for name in dataset.sources}
-    tables = SourceTables(spark, source)
     tables.check(sources)
     if check_keys:
         tables.check_keys(sources & KEYS.keys())
@@ -55,14 +94,9 @@ def scheduled_refresh(
     target = resolve_target(spark, target)
     audit = PublishedTable(spark, target, AUDIT_TABLE)
     run = str(run_id or _unfinished_run(audit))
-    periods = {
-        RETAIL_DETAIL: {"detail_after": detail_after},
-        ACTIVE_SALES: {"active_years": sorted(active_years)},
-        SALES_MODEL: {"active_years": sorted(active_years)},
-    }
 
     def load(dataset: Dataset) -> Load:
-        own_periods = periods.get(dataset, {})
+        own_periods = periods[dataset]
         origin = tables.source if run_id else tables.state(dataset.sources)
         load_id = " ".join(map(str, [run, origin, *own_periods.values()]))
         return dataset.load(tables, target, load_id, **own_periods)

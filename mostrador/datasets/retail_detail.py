@@ -1,6 +1,7 @@
 """The retail detail: recent lines at public price."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,20 @@ from mostrador.datasets.dataset import Dataset
 from mostrador.functions.dates import after_day
 from mostrador.operators.joins import lookup, named_in
 from mostrador.operators.ordering import number_rows
+from mostrador.plans.channels import hot_customers
 from mostrador.plans.customers import CUSTOMER_BRANCH, configured_branches, customers
-from mostrador.plans.lines import hot_salons, lines_in, sub_sales_of, with_product
+from mostrador.plans.lines import (
+    hot_sales,
+    hot_salons,
+    hot_sub_sales,
+    lines_in,
+    reach_of,
+    sub_sales_of,
+    with_product,
+)
 from mostrador.plans.sale_lines import dated_lines
-from mostrador.plans.sales import hot_customers, sales_after
+from mostrador.plans.sales import sales_after
+from mostrador.session import side_by_side
 from mostrador.settings import DETAIL_AFTER
 from mostrador.sinks.published import publish
 from mostrador.sources.schemas import (
@@ -32,16 +43,23 @@ def retail_detail(tables: SourceTables, detail_after: date = DETAIL_AFTER) -> Da
 
     A distributor is named only if they have terms in the sale's branch, a salon if it has terms
     anywhere. Both lookups have one row per key, so a salon that buys in two branches does not
-    repeat its lines. Names are added before the lines join, which shuffles the lines only once.
+    repeat its lines. Names are added before the lines join, which shuffles the lines only once,
+    and only those in the id range of the recent sub-sales.
     """
     names = customers(tables).selectExpr("idcliente", "nombre_cliente AS nombre_distribuidor")
     distributors = configured_branches(tables).join(names, "idcliente")
     salons = named_in(names, tables[TERMS], "idcliente").toDF("id_salon", "nombre_salon")
 
     recent = sales_after(tables, detail_after)
-    sales = lookup(recent, distributors, *CUSTOMER_BRANCH, hot=hot_customers(tables))
-    sub_sales = lookup(sub_sales_of(sales, tables), salons, "id_salon", hot=hot_salons(tables))
-    return with_product(lines_in(sub_sales, tables), tables).selectExpr(
+    reach, large_customers, large_salons, *_ = side_by_side(
+        tables.spark,
+        lambda: reach_of(recent, tables),
+        *(partial(hot, tables) for hot in (hot_customers, hot_salons, hot_sales, hot_sub_sales)),
+    )
+    sales = lookup(recent, distributors, *CUSTOMER_BRANCH, hot=large_customers)
+    sub_sales = sub_sales_of(sales, tables, where=reach.of_sales)
+    named = lookup(sub_sales, salons, "id_salon", hot=large_salons)
+    return with_product(lines_in(named, tables, reach.of_sub_sales), tables).selectExpr(
         "to_date(fecha_venta) AS fecha_venta",
         "idventa",
         "idsucursal",
@@ -87,7 +105,7 @@ def retail_lines_newest_first(
     """
     tables = SourceTables(spark, source)
     tie_breaks = ["idventa", "line_id", "idcatalogo", "importe"]
-    recent = dated_lines(tables).where(after_day("fecha_venta", detail_after))
+    recent = dated_lines(tables, period=after_day("fecha_venta", detail_after))
     lines = recent.select("fecha_venta", *tie_breaks)
     numbered = number_rows(lines, [F.desc("fecha_venta"), *map(F.asc_nulls_last, tie_breaks)])
     export = numbered.withColumn("fecha_venta", F.to_date("fecha_venta"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mostrador.datasets.dataset import Dataset
 from mostrador.functions.measures import money, or_zero
 from mostrador.plans.channels import with_channel
-from mostrador.plans.lines import sub_sale_totals, sub_sales
+from mostrador.plans.lines import sale_line_totals
 from mostrador.plans.sales import first_purchases, sales_in_years
 from mostrador.settings import ACTIVE_YEARS
 from mostrador.sources.schemas import (
@@ -27,17 +27,12 @@ def sales_model(tables: SourceTables, active_years: Sequence[int] = ACTIVE_YEARS
 
     `is_first_purchase` looks at the customer's whole history, not only at the active years.
     """
-    per_sale = (
-        sub_sale_totals(tables)
-        .join(sub_sales(tables), "idventa_menudeo")
-        .groupBy("idventa")
-        .agg(F.sum("line_count").alias("line_count"), F.sum("amount").alias("amount"))
-    )
+    sales = sales_in_years(tables, active_years)
     firsts = first_purchases(tables).select("idventa", F.lit(True).alias("is_first"))
     return (
-        with_channel(sales_in_years(tables, active_years), tables)
+        with_channel(sales, tables)
         .withColumn("fecha", F.to_date("fecha_venta"))
-        .join(per_sale, "idventa", "left")
+        .join(sale_line_totals(sales, tables), "idventa", "left")
         .join(firsts, "idventa", "left")
         .join(tables[CALENDAR], "fecha", "left")
         .select(

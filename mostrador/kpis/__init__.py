@@ -2,5 +2,6 @@
 
 `sales` is always money at distributor price, summed over sale headers, and `amount` money at
 public price, summed over lines. Undated sales count nowhere, and null money counts as zero.
-Shares, ranks and comparisons are windows over rows that are already summed per period.
+Shares, ranks and comparisons are windows over rows that are already summed per period. Where a job
+takes a `channel`, such as "ecommerce", only the sales of that channel count.
 """

@@ -1,23 +1,28 @@
 """Any view that a dashboard viewer picks, answered from the published datasets."""
 
+from calendar import monthrange
 from collections.abc import Collection, Mapping, Sequence
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mostrador.datasets.active_sales import ACTIVE_SALES
 from mostrador.datasets.calendars import COMMERCIAL_CALENDAR
 from mostrador.datasets.customer_view import CUSTOMER_VIEW
-from mostrador.datasets.dataset import YEAR, Dataset
+from mostrador.datasets.dataset import REFRESH, YEAR, Dataset
+from mostrador.datasets.refresh import DATASETS, periods_of
 from mostrador.datasets.retail_detail import RETAIL_DETAIL
 from mostrador.datasets.sales_model import SALES_MODEL
 from mostrador.functions.dates import month_start, period_start
 from mostrador.functions.measures import money_sum, ratio, whole_sum
-from mostrador.operators.joins import checked_lookup, lookup
+from mostrador.operators.joins import checked_lookup, skewed_lookup
 from mostrador.operators.salting import hot_keys
 from mostrador.operators.subtotals import drill_down
 from mostrador.plans.customers import CUSTOMER_BRANCH
 from mostrador.session import concurrently
+from mostrador.settings import ACTIVE_YEARS, DETAIL_AFTER
 from mostrador.sinks.published import resolve_target
 from mostrador.sources.tables import SourceTables
 
@@ -63,6 +68,9 @@ SALE_MEASURES = ("sales", "avg_ticket")
 LINE_MEASURES = ("units", "buyers")
 MEASURES = (*SALE_MEASURES, *LINE_MEASURES, "amount", "public_ticket", "orders", "customers")
 
+YEAR_FIELDS = (YEAR, "anio_comercial")
+DAY_FIELDS = ("fecha", "week_start", "month_start")
+
 
 def dashboard_adhoc_query(
     spark: SparkSession,
@@ -71,13 +79,19 @@ def dashboard_adhoc_query(
     levels: Sequence[str] = (YEAR, "channel", "division"),
     measures: Sequence[str] = ("amount", "units", "orders", "public_ticket"),
     filters: Mapping[str, Any] | None = None,
+    active_years: Sequence[int] | None = None,
+    detail_after: date | None = None,
 ) -> DataFrame:
     """Answer any mix of filters, drill levels and measures, with a subtotal at every `depth`.
 
     A filter is a value, a list of values (None matches null), or a range given as a mapping with
     `from`, `to` or both, ends included. Only the datasets that the view needs are read, so the
     lines stay untouched unless it asks about them. Any of those that `target` lacks is published
-    from `source` first.
+    from `source` first, and so is the sales model if a refresh has passed it by.
+
+    `active_years` and `detail_after` are the periods for such loads; by default they are those of
+    the last refresh. A view covers the days that all its datasets hold. A filter that names any
+    other period is refused, since an empty answer would read as "no sales".
     """
     filters = filters or {}
     fields = {*levels, *filters}
@@ -87,9 +101,19 @@ def dashboard_adhoc_query(
     if set(measures) & set(LINE_MEASURES):
         needed.add(RETAIL_DETAIL)
 
-    facts = _facts(_published(spark, source, resolve_target(spark, target), needed), by_line)
+    target = resolve_target(spark, target)
+    _bring_up_to_date(SourceTables(spark, source), target, needed, active_years, detail_after)
+    tables = {dataset: dataset.table(spark, target) for dataset in needed}
+    marks = {name: mark for table in tables.values() for name, mark in table.marks().items()}
+    first_day = date(min(marks["active_years"]), 1, 1)
+    if "detail_after" in marks:
+        first_day = max(first_day, date.fromisoformat(marks["detail_after"]) + timedelta(days=1))
+    facts = _facts({dataset: table.read() for dataset, table in tables.items()}, by_line, filters)
+    facts = facts.where(F.col("fecha") >= first_day)
     for name, choice in filters.items():
         facts = facts.where(_matches(F.col(name), choice))
+        if name in YEAR_FIELDS + DAY_FIELDS:
+            _check_period(name, choice, marks["active_years"], first_day)
     formulas = _formulas(one_row_per_sale=RETAIL_DETAIL not in needed)
     return drill_down(facts, levels, *(formulas[name].alias(name) for name in measures))
 
@@ -107,21 +131,66 @@ def _check_view(fields: set[str], measures: Sequence[str], by_line: bool) -> Non
         )
 
 
-def _published(
-    spark: SparkSession, source: str, target: str, datasets: Collection[Dataset]
-) -> dict[Dataset, DataFrame]:
-    tables = SourceTables(spark, source)
-    missing = [dataset for dataset in datasets if dataset.table(spark, target).current() is None]
-    tables.check(name for dataset in missing for name in dataset.sources)
-    concurrently(spark, lambda dataset: dataset.load(tables, target), missing)
-    return {dataset: dataset.table(spark, target).read() for dataset in datasets}
+def _check_period(field: str, choice: Any, years: Sequence[int], first_day: date) -> None:
+    def days_of(value: Any) -> tuple[date, date]:
+        if field in YEAR_FIELDS:
+            return date(int(value), 1, 1), date(int(value), 12, 31)
+        first = date.fromisoformat(str(value)[:10])
+        lengths = {"week_start": 7, "month_start": monthrange(first.year, first.month)[1]}
+        return first, first + timedelta(days=lengths.get(field, 1) - 1)
 
+    named = choice.values() if isinstance(choice, Mapping) else _listed(choice)
+    spans = sorted(days_of(value) for value in named if value is not None)
+    if isinstance(choice, Mapping):
+        between = range(spans[0][1].year + 1, spans[-1][0].year)
+        spans += [(date(year, 1, 1), date(year, 12, 31)) for year in between]
+    for first, last in spans:
+        if last < first_day or {first.year, last.year}.isdisjoint(years):
+            raise ValueError(
+                f"{field}: nothing is published for {first} to {last}; this view covers the years "
+                f"{list(years)}, from {first_day}"
+            )
+
+
+def _bring_up_to_date(
+    tables: SourceTables,
+    target: str,
+    needed: Collection[Dataset],
+    active_years: Sequence[int] | None,
+    detail_after: date | None,
+) -> None:
+    loads = {data: data.table(tables.spark, target).current() for data in DATASETS.values()}
+    marks = {data: load.marks if load else {} for data, load in loads.items()}
+
+    def refreshed(dataset: Dataset) -> str:
+        return marks[dataset].get(REFRESH, "")
+
+    last_years = marks[max(ACTIVE_SALES, SALES_MODEL, key=refreshed)].get("active_years")
+    years = sorted(active_years or last_years or ACTIVE_YEARS)
+    missing = {dataset for dataset in needed if loads[dataset] is None}
+    is_behind = refreshed(SALES_MODEL) < max(map(refreshed, loads))
+    if missing or is_behind or marks[SALES_MODEL].get("active_years") != years:
+        periods = periods_of(years, detail_after or DETAIL_AFTER)
+        due = {SALES_MODEL, *missing}
+        tables.check(name for dataset in due for name in dataset.sources)
+        concurrently(tables.spark, lambda data: data.load(tables, target, **periods[data]), due)
+
+
+def _facts(
+    published: Mapping[Dataset, DataFrame], by_line: bool, filters: Mapping[str, Any]
+) -> DataFrame:
+    """Rows to aggregate: sales, lines, or both, each with the fields of its sale.
 
-def _facts(published: Mapping[Dataset, DataFrame], by_line: bool) -> DataFrame:
-    """Rows to aggregate: sales, lines, or both, each with the fields of its sale."""
-    sales = published[SALES_MODEL].select(
-        "*", month_start("fecha"), period_start("fecha", "week").alias("week_start")
-    )
+    Filters on the columns of the two large tables are applied at once, so they reach the scans.
+    """
+
+    def filtered(rows: DataFrame) -> DataFrame:
+        for name in filters.keys() & set(rows.columns):
+            rows = rows.where(_matches(F.col(name), filters[name]))
+        return rows
+
+    periods = [month_start("fecha"), period_start("fecha", "week").alias("week_start")]
+    sales = filtered(published[SALES_MODEL].select("*", *periods))
     if COMMERCIAL_CALENDAR in published:
         days = published[COMMERCIAL_CALENDAR].select("fecha", *DIMENSIONS[COMMERCIAL_CALENDAR])
         sales = sales.join(days, "fecha", "left")
@@ -136,8 +205,7 @@ def _facts(published: Mapping[Dataset, DataFrame], by_line: bool) -> DataFrame:
     detail = published[RETAIL_DETAIL].select(
         "idventa", YEAR, "cantidad", "importe_precio_publico", *DIMENSIONS[RETAIL_DETAIL]
     )
-    # With the year in the join, a filter on it also skips the other years' files of lines.
-    lines = lookup(detail, headers, "idventa", YEAR, how="inner", hot=hot_keys(detail, "idventa"))
+    lines = skewed_lookup(filtered(detail), headers, "idventa", YEAR, how="inner")
     return lines if by_line else lines.unionByName(sales, allowMissingColumns=True)
 
 
@@ -146,11 +214,15 @@ def _matches(field: Column, choice: Any) -> Column:
         if not choice or choice.keys() - {"from", "to"}:
             raise ValueError(f"a range has the keys 'from' and 'to', not {list(choice)}")
         return field.between(choice.get("from", field), choice.get("to", field))
-    values = list(choice) if isinstance(choice, list | tuple | set) else [choice]
+    values = _listed(choice)
     listed = field.isin([value for value in values if value is not None])
     return listed | field.isNull() if None in values else listed
 
 
+def _listed(choice: Any) -> list:
+    return list(choice) if isinstance(choice, list | tuple | set) else [choice]
+
+
 def _formulas(one_row_per_sale: bool) -> dict[str, Column]:
     sales, amount = money_sum("total_precio_distribuidor"), money_sum("importe_precio_publico")
     orders = F.count("*") if one_row_per_sale else F.count_distinct("idventa")

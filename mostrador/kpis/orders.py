@@ -90,7 +90,7 @@ def kpi_returns(spark: SparkSession, source: str) -> DataFrame:
     tables = SourceTables(spark, source)
     is_sold, is_returned = F.col("cantidad") > 0, F.col("cantidad") < 0
     return (
-        with_product(dated_lines(tables).where(is_sold | is_returned), tables)
+        with_product(dated_lines(tables, is_sold | is_returned), tables)
         .groupBy(sale_year(), "division")
         .agg(
             whole_sum("cantidad", where=is_sold).alias("units_sold"),

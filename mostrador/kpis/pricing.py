@@ -28,7 +28,7 @@ def growth_price_volume(
     to `amount_b - amount_a`, with `lost` subtracted.
     """
     tables = SourceTables(spark, source)
-    lines = dated_lines(tables).where(in_years("fecha_venta", [year_a, year_b]) & _is_priced())
+    lines = dated_lines(tables, _is_priced(), in_years("fecha_venta", [year_a, year_b]))
     per_product = lines.groupBy("idcatalogo").agg(
         *(
             F.sum(F.when(F.year("fecha_venta") == year, F.col(column))).alias(f"{name}_{side}")
@@ -59,7 +59,9 @@ def promotion_performance(spark: SparkSession, source: str) -> DataFrame:
     the deal charged for such products as a fraction of their `regular_value`. A line with both a
     promotion and an offer counts for both.
     """
-    lines = SourceTables(spark, source)[STAGING_LINES].where(_is_priced())
+    tables = SourceTables(spark, source)
+    lines = tables[STAGING_LINES].where(_is_priced())
+    hot = tables.hot_keys(STAGING_LINES, "idcatalogo")
     regular_prices = (
         lines.where(~_has_deal())
         .groupBy("idcatalogo")
@@ -74,7 +76,7 @@ def promotion_performance(spark: SparkSession, source: str) -> DataFrame:
     regular_value = F.sum(F.col("cantidad") * F.col("regular_price"))
     comparable_amount = money_sum("importe", where=known("regular_price"))
     return (
-        lookup(deal_lines.where(known("deal_id")), stage(regular_prices), "idcatalogo")
+        lookup(deal_lines.where(known("deal_id")), stage(regular_prices), "idcatalogo", hot=hot)
         .groupBy("deal_kind", "deal_id")
         .agg(
             F.count("*").alias("line_count"),
@@ -93,9 +95,9 @@ def product_price_history(spark: SparkSession, source: str) -> DataFrame:
     The catalogue holds no prices. A month's list price is the unit price seen most often on lines
     without a deal, ties to the higher one, and it holds until a month shows another.
     """
-    lines = dated_lines(SourceTables(spark, source))
+    at_list_price = _is_priced() & ~_has_deal() & (F.col("precio_unitario") > 0)
     seen = (
-        lines.where(_is_priced() & ~_has_deal() & (F.col("precio_unitario") > 0))
+        dated_lines(SourceTables(spark, source), at_list_price)
         .groupBy("idcatalogo", month_start("fecha_venta"), F.col("precio_unitario").alias("price"))
         .count()
     )

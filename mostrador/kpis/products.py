@@ -1,6 +1,6 @@
 """Best sellers and each product's weight in revenue. Products missing from the catalogue count."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.dates import month_start
@@ -9,35 +9,20 @@ from mostrador.functions.nulls import known
 from mostrador.operators.ordering import running_totals
 from mostrador.operators.selection import top_rows
 from mostrador.plans.channels import ONLINE
-from mostrador.plans.lines import is_bought, line_totals, products, staging_lines, with_product
-from mostrador.plans.sale_lines import channel_lines, dated_lines
+from mostrador.plans.lines import line_totals, products, with_product
+from mostrador.plans.sale_lines import dated_lines
 from mostrador.plans.sales import sale_year
-from mostrador.session import stage, stage_measured
+from mostrador.session import stage
 from mostrador.sources.tables import SourceTables
 
 
-def kpi_top_products(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
-    """List the products that sold the most units, with their revenue and orders.
-
-    No product sold more than the positive units on all its lines, and that ceiling takes no join.
-    So only the lines of the products with the highest ceilings are joined to their sales. Unless
-    the winners among them beat the ceiling of every other product, all lines are.
-    """
+def kpi_top_products(
+    spark: SparkSession, source: str, top: int = 10, channel: str | None = None
+) -> DataFrame:
+    """List the products that sold the most units, with their revenue and orders."""
     tables = SourceTables(spark, source)
-    ceilings = staging_lines(tables).where(is_bought()).groupBy("idcatalogo").sum("cantidad")
-    leaders = dict(ceilings.orderBy(F.desc("sum(cantidad)")).take(2 * top))
-    ceiling_of_others = min(leaders.values(), default=0)
-
-    def best_of(products_to_try: Column) -> DataFrame:
-        totals = line_totals(dated_lines(tables).where(products_to_try), ["idcatalogo"])
-        return top_rows(totals, top, [F.desc("units"), "idcatalogo"], rank="product_rank")
-
-    best, measured = stage_measured(
-        best_of(F.col("idcatalogo").isin(list(leaders))),
-        certain=F.count_if(F.col("units") > ceiling_of_others),
-    )
-    if measured["certain"] < top:
-        best = best_of(known("idcatalogo"))
+    totals = line_totals(dated_lines(tables, known("idcatalogo"), channel=channel), ["idcatalogo"])
+    best = top_rows(totals, top, [F.desc("units"), "idcatalogo"], rank="product_rank")
     named = best.join(products(tables), "idcatalogo", "left")
     return named.select("product_rank", "idcatalogo", "producto", "units", "amount", "orders")
 
@@ -47,12 +32,11 @@ def kpi_online_top_products(
 ) -> DataFrame:
     """List the online products with the highest revenue in each month and division."""
     tables = SourceTables(spark, source)
-    lines = channel_lines(tables).where(F.col("channel") == channel)
     best_first = Window.partitionBy("month_start", "division").orderBy(
         F.desc("amount"), "idcatalogo"
     )
     return (
-        lines.where(known("idcatalogo"))
+        dated_lines(tables, known("idcatalogo"), channel=channel)
         .groupBy(month_start("fecha_venta"), "idcatalogo")
         .agg(money_sum("importe").alias("amount"), whole_sum("cantidad").alias("units"))
         .transform(with_product, tables)
@@ -62,14 +46,13 @@ def kpi_online_top_products(
     )
 
 
-def kpi_product_share(spark: SparkSession, source: str) -> DataFrame:
+def kpi_product_share(spark: SparkSession, source: str, channel: str | None = None) -> DataFrame:
     """Rank each year's products by revenue, with their share and the running share.
 
     The running share shows how few products carry most of the sales.
     """
     yearly = (
-        dated_lines(SourceTables(spark, source))
-        .where(known("idcatalogo"))
+        dated_lines(SourceTables(spark, source), known("idcatalogo"), channel=channel)
         .groupBy(sale_year(), "idcatalogo")
         .agg(money_sum("importe").alias("amount"))
     )

@@ -8,13 +8,13 @@ from mostrador.functions.measures import growth, money, money_sum, ratio
 from mostrador.operators.joins import lookup
 from mostrador.operators.series import by_periods, months_earlier
 from mostrador.operators.subtotals import drill_down
+from mostrador.plans.channels import hot_customers, of_channel
 from mostrador.plans.customers import customers, with_address_names
 from mostrador.plans.sales import (
     avg_ticket,
     dated_sales,
     distinct_customers,
     first_purchases,
-    hot_customers,
     sales_and_orders,
     summed_sales_and_orders,
 )
@@ -32,13 +32,13 @@ def kpi_sales_month(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def kpi_growth(spark: SparkSession, source: str) -> DataFrame:
+def kpi_growth(spark: SparkSession, source: str, channel: str | None = None) -> DataFrame:
     """Compare each month's and year's sales with the period before and with a year earlier.
 
     If the period to compare with had no sale, the comparison is null.
     """
     periods = (
-        _monthly_sales(SourceTables(spark, source))
+        _monthly_sales(SourceTables(spark, source), channel=channel)
         .transform(by_periods, "month_start", ["month", "year"])
         .groupBy("grain", "period_start")
         .agg(money_sum("sales").alias("sales"))
@@ -134,6 +134,7 @@ def kpi_geography_drilldown(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _monthly_sales(tables: SourceTables, *keys: str) -> DataFrame:
-    months = dated_sales(tables).groupBy(*keys, month_start("fecha_venta"))
+def _monthly_sales(tables: SourceTables, *keys: str, channel: str | None = None) -> DataFrame:
+    sales = of_channel(dated_sales(tables), tables, channel)
+    months = sales.groupBy(*keys, month_start("fecha_venta"))
     return months.agg(money_sum("total").alias("sales"))

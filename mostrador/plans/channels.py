@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.operators.joins import lookup
+from mostrador.operators.salting import HotKeys
 from mostrador.operators.selection import first_per_key
-from mostrador.session import stage
-from mostrador.sources.schemas import CUSTOMERS, SEGMENT_RULES
+from mostrador.session import side_by_side, stage
+from mostrador.sources.schemas import CUSTOMERS, SALES, SEGMENT_RULES
 from mostrador.sources.tables import SourceTables
 
 # The label of the online channel, and that of accounts which no rule matches.
@@ -42,7 +43,22 @@ def ruled_accounts(tables: SourceTables) -> DataFrame:
     return stage(accounts.selectExpr("id AS idcliente", "idsucursal", "etiqueta AS channel"))
 
 
+def hot_customers(tables: SourceTables) -> HotKeys:
+    """The customers that hold a large part of the sales, such as the online account."""
+    return tables.hot_keys(SALES, "idcliente_full")
+
+
 def with_channel(sales: DataFrame, tables: SourceTables) -> DataFrame:
     """Add `channel` to rows with `idcliente` and `idsucursal`."""
-    ruled = lookup(sales, ruled_accounts(tables), "idcliente", "idsucursal")
+    accounts, hot = side_by_side(
+        tables.spark, lambda: ruled_accounts(tables), lambda: hot_customers(tables)
+    )
+    ruled = lookup(sales, accounts, "idcliente", "idsucursal", hot=hot)
     return ruled.withColumn("channel", F.coalesce("channel", F.lit(DISTRIBUTOR)))
+
+
+def of_channel(sales: DataFrame, tables: SourceTables, channel: str | None) -> DataFrame:
+    """The rows of one channel, or all rows if none is named."""
+    if channel is None:
+        return sales
+    return with_channel(sales, tables).where(F.col("channel") == channel).drop("channel")

@@ -1,6 +1,7 @@
 """Retail lines with their sub-sale, sale and product. Repeated lines and returns all count."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from mostrador.functions.nulls import known
 from mostrador.functions.text import is_label
 from mostrador.operators.distinct_counts import sums_and_distinct_counts
 from mostrador.operators.joins import lookup
+from mostrador.operators.pruning import id_span, within
 from mostrador.operators.salting import HotKeys
 from mostrador.operators.selection import last_per_key
 from mostrador.plans.code_lists import list_entries, with_list_name
@@ -52,10 +54,31 @@ def sub_sales(tables: SourceTables) -> DataFrame:
     )
 
 
-def sub_sales_of(sales: DataFrame, tables: SourceTables, how: str = "inner") -> DataFrame:
+class Reach(NamedTuple):
+    """Filters on `idventa` and `idventa_menudeo` that all rows of some sales pass."""
+
+    of_sales: Column
+    of_sub_sales: Column
+
+
+def reach_of(sales: DataFrame, tables: SourceTables) -> Reach:
+    """The id ranges of some sales and their sub-sales, which keep older rows out of a shuffle."""
+    of_sales = within("idventa", id_span(sales, "idventa"))
+    span = id_span(sub_sales(tables).where(of_sales), "idventa_menudeo")
+    return Reach(of_sales, within("idventa_menudeo", span))
+
+
+def sub_sales_of(
+    sales: DataFrame, tables: SourceTables, how: str = "inner", where: Column | None = None
+) -> DataFrame:
     """The sub-sales of `sales`, or with a left join all, each with the columns of its sale."""
-    hot = tables.hot_keys(SUB_SALES, "idventa")
-    return lookup(sub_sales(tables), sales, "idventa", how=how, hot=hot)
+    rows = sub_sales(tables) if where is None else sub_sales(tables).where(where)
+    return lookup(rows, sales, "idventa", how=how, hot=hot_sales(tables))
+
+
+def hot_sales(tables: SourceTables) -> HotKeys:
+    """The sales that hold a large part of the sub-sales."""
+    return tables.hot_keys(SUB_SALES, "idventa")
 
 
 def hot_salons(tables: SourceTables) -> HotKeys:
@@ -87,10 +110,22 @@ def newest_versions(tables: SourceTables) -> DataFrame:
     return last_per_key(tables[STAGING_LINES].select("id", *order), ["id"], order)
 
 
-def sub_sale_totals(tables: SourceTables) -> DataFrame:
+def sub_sale_totals(tables: SourceTables, where: Column | None = None) -> DataFrame:
     """`line_count` and `amount` per `idventa_menudeo`, for jobs that need no product."""
+    lines = tables[STAGING_LINES] if where is None else tables[STAGING_LINES].where(where)
     totals = [F.count("*").alias("line_count"), F.sum("importe").alias("amount")]
-    return tables[STAGING_LINES].groupBy("idventa_menudeo").agg(*totals)
+    return lines.groupBy("idventa_menudeo").agg(*totals)
+
+
+def sale_line_totals(sales: DataFrame, tables: SourceTables) -> DataFrame:
+    """`line_count` and `amount` per `idventa`, for at least those of `sales` that have lines."""
+    reach = reach_of(sales, tables)
+    return (
+        sub_sale_totals(tables, reach.of_sub_sales)
+        .join(sub_sales(tables).where(reach.of_sales), "idventa_menudeo")
+        .groupBy("idventa")
+        .agg(F.sum("line_count").alias("line_count"), F.sum("amount").alias("amount"))
+    )
 
 
 def products(tables: SourceTables) -> DataFrame:
@@ -118,20 +153,21 @@ def sale_type(has_experience: str) -> Column:
     return F.when(F.col(has_experience), EXPERIENCE_SALE).otherwise(PRODUCT_SALE).alias("tipo")
 
 
-def line_kinds_per_sale(posted_lines: DataFrame, tables: SourceTables) -> DataFrame:
+def line_kinds_per_sale(posted_lines: DataFrame, parents: DataFrame) -> DataFrame:
     """Per `idventa` of some `posted_line_kinds`: whether it `has_experience` and `has_other`."""
     is_experience = F.col("is_experience").eqNullSafe(True)
     flags = {"has_experience": is_experience, "has_other": ~is_experience}
     return (
         posted_lines.groupBy("idventa_menudeo")
         .agg(*(F.bool_or(test).alias(flag) for flag, test in flags.items()))
-        .join(sub_sales(tables), "idventa_menudeo")
+        .join(parents, "idventa_menudeo")
         .groupBy("idventa")
         .agg(*(F.bool_or(flag).alias(flag) for flag in flags))
     )
 
 
-def experience_sales(tables: SourceTables) -> DataFrame:
-    """The `idventa` that `has_experience` lines. All other lines stay out of the shuffle."""
-    experiences = posted_line_kinds(tables).where("is_experience")
-    return line_kinds_per_sale(experiences, tables).drop("has_other")
+def experience_sales(tables: SourceTables, reach: Reach) -> DataFrame:
+    """The `idventa` in reach that `has_experience` lines. No other line enters the shuffle."""
+    experiences = posted_line_kinds(tables).where(reach.of_sub_sales & F.col("is_experience"))
+    parents = sub_sales(tables).where(reach.of_sales)
+    return line_kinds_per_sale(experiences, parents).drop("has_other")

@@ -1,65 +1,114 @@
 """The lines of all dated sales, which the product and category figures start from.
 
 Joining the lines to their sales is the largest shuffle there is, and a dozen reports need it. It
-can be done once and stored beside the sources. Reports use that copy only while the three tables
-behind it are unchanged, and otherwise join for themselves, so their results never depend on it.
+can be done once and published. Reports use that copy only while the three tables behind it are
+unchanged, and otherwise join for themselves, so their results never depend on it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.plans.channels import with_channel
+from mostrador.plans.channels import of_channel, with_channel
 from mostrador.plans.customers import CUSTOMER_BRANCH
-from mostrador.plans.lines import lines_in, sub_sales_of
+from mostrador.plans.lines import Reach, hot_sales, hot_sub_sales, lines_in, reach_of, sub_sales_of
 from mostrador.plans.sales import dated_sales, sale_year
+from mostrador.session import side_by_side
 from mostrador.sinks.merge import clustered
-from mostrador.sinks.published import PublishedTable, load_history
+from mostrador.sinks.published import PublishedTable, load_history, resolve_target
 from mostrador.sources.schemas import SALES, STAGING_LINES, SUB_SALES
 from mostrador.sources.tables import SourceTables
 
 PREJOINED = "sale_lines"
 JOINED_TABLES = (STAGING_LINES, SUB_SALES, SALES)
 
+# The session setting that names the target folder in which reports look for the copy.
+PREJOINED_TARGET = "spark.mostrador.prejoinedTarget"
+
 # The lines of neighbouring sales are stored together, so that each task can count its own orders.
 SALES_PER_BLOCK = 4096
 
 
-def dated_lines(tables: SourceTables) -> DataFrame:
-    """The staging lines of dated sales, with `id_salon` and the sale's keys and `fecha_venta`."""
-    stored = _stored(tables)
-    return _joined(dated_sales(tables), tables) if stored is None else stored
+def dated_lines(
+    tables: SourceTables,
+    where: Column | None = None,
+    period: Column | None = None,
+    channel: str | None = None,
+) -> DataFrame:
+    """The staging lines of dated sales, with `id_salon` and the sale's keys and `fecha_venta`.
+
+    `where` is a condition on the lines and `period` one on `fecha_venta`. Given here, they reach
+    the scans; applied to the result, they would stop at the salt of a hot key.
+    """
+    return _lines(tables, lambda sales: of_channel(sales, tables, channel), where, period)
 
 
 def channel_lines(tables: SourceTables) -> DataFrame:
-    """Like `dated_lines`, with the `channel` of each sale."""
-    stored = _stored(tables)
-    if stored is None:
-        return _joined(with_channel(dated_sales(tables), tables), tables, "channel")
-    return with_channel(stored, tables)
+    """All `dated_lines`, with the `channel` of each sale."""
+    return _lines(tables, lambda sales: with_channel(sales, tables))
 
 
-def prejoin_sale_lines(spark: SparkSession, source: str) -> DataFrame:
+def prejoin_sale_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Join the lines to their sales once for all reports, and list the loads of that table.
 
-    Nothing is done if the stored copy is still current.
+    Nothing is done if the published copy is still current. Reports of this session use it from now
+    on; those of other sessions do if `spark.mostrador.prejoinedTarget` names `target`.
     """
     tables = SourceTables(spark, source)
-    # Taken before any file is listed, so that one which arrives meanwhile makes the copy stale.
+    target = resolve_target(spark, target)
+    # Taken before any table is opened, so that a file which arrives meanwhile makes the copy stale.
     state = tables.state(JOINED_TABLES)
     block = F.expr(f"idventa div {SALES_PER_BLOCK}").alias("block")
-    lines = _joined(dated_sales(tables), tables).select("*", sale_year(), block)
-    table = PublishedTable(spark, source, PREJOINED, "sale_year")
+    lines = _joined(tables, lambda sales: sales).select("*", sale_year(), block)
+    table = PublishedTable(spark, target, PREJOINED, "sale_year")
     table.replace(clustered(lines, "block").drop("block"), run_id=state)
-    return load_history(spark, source, [PREJOINED])
-
-
-def _joined(sales: DataFrame, tables: SourceTables, *more: str) -> DataFrame:
-    kept = ["idventa_menudeo", "id_salon", "idventa", *CUSTOMER_BRANCH, "fecha_venta", *more]
-    return lines_in(sub_sales_of(sales, tables).select(kept), tables)
+    spark.conf.set(PREJOINED_TARGET, target)
+    return load_history(spark, target, [PREJOINED])
+
+
+def _lines(
+    tables: SourceTables,
+    per_sale: Callable[[DataFrame], DataFrame],
+    where: Column | None = None,
+    period: Column | None = None,
+) -> DataFrame:
+    lines = _stored(tables)
+    if lines is None:
+        return _joined(tables, per_sale, where, period)
+    for condition in (where, period):
+        lines = lines if condition is None else lines.where(condition)
+    return per_sale(lines)
+
+
+def _joined(
+    tables: SourceTables,
+    per_sale: Callable[[DataFrame], DataFrame],
+    where: Column | None = None,
+    period: Column | None = None,
+) -> DataFrame:
+    everything = F.lit(True)
+
+    def chosen() -> DataFrame:
+        sales = dated_sales(tables).select("idventa", *CUSTOMER_BRANCH, "fecha_venta")
+        return sales if period is None else sales.where(period)
+
+    sales, reach, *_ = side_by_side(
+        tables.spark,
+        lambda: per_sale(chosen()),
+        lambda: Reach(everything, everything) if period is None else reach_of(chosen(), tables),
+        lambda: hot_sales(tables),
+        lambda: hot_sub_sales(tables),
+    )
+    parents = sub_sales_of(sales, tables, where=reach.of_sales).drop("fecha_pedido")
+    return lines_in(parents, tables, reach.of_sub_sales & (everything if where is None else where))
 
 
 def _stored(tables: SourceTables) -> DataFrame | None:
-    table = PublishedTable(tables.spark, tables.source, PREJOINED)
+    target = tables.spark.conf.get(PREJOINED_TARGET, None)
+    if not target:
+        return None
+    table = PublishedTable(tables.spark, target, PREJOINED)
     load = table.current()
     is_current = load and load.run_id == tables.state(JOINED_TABLES)
     return table.read().drop("sale_year") if is_current else None

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from mostrador.functions.dates import after_day, in_years, through_day
 from mostrador.functions.measures import money_sum, ratio, whole_sum
 from mostrador.functions.nulls import known
-from mostrador.operators.salting import HotKeys
 from mostrador.operators.selection import first_per_key
 from mostrador.operators.series import fill_days
 from mostrador.plans.channels import with_channel
@@ -69,11 +68,6 @@ def customer_sales(tables: SourceTables) -> DataFrame:
     return all_sales(tables).where(known("idcliente", "fecha_venta"))
 
 
-def hot_customers(tables: SourceTables) -> HotKeys:
-    """The customers that hold a large part of the sales, such as the online account."""
-    return tables.hot_keys(SALES, "idcliente_full")
-
-
 def paid_purchases(sales: DataFrame) -> DataFrame:
     """The sales that can be a first purchase: paid, dated and with a customer."""
     return sales.where(is_paid() & known("idcliente", "fecha_venta"))
@@ -101,6 +95,13 @@ def payment_key() -> list[Column]:
     return [F.col("referencia"), F.when(F.isnull("referencia"), F.col("id")).alias("lone_id")]
 
 
+def counted_payments(payments: DataFrame) -> DataFrame:
+    """One row per authorised payment: its notice with the highest id for one `idventa`."""
+    notice = F.max_by(F.struct("id", "monto", "fecha_autorizacion"), "id").alias("notice")
+    grouped = payments.where(known("fecha_autorizacion")).groupBy("idventa", *payment_key())
+    return grouped.agg(notice).select("idventa", "notice.*")
+
+
 def first_payments(payments: DataFrame) -> DataFrame:
     """Per `idventa`, the earliest `fecha_autorizacion`, which may precede the sale."""
     earliest = F.min("fecha_autorizacion").alias("fecha_autorizacion")

@@ -23,6 +23,12 @@ first_paid_sales AS (
     FROM paid_sales
     QUALIFY row_number() OVER (PARTITION BY idcliente_full ORDER BY fecha_venta, id) = 1
 ),
+counted_payments AS (
+    SELECT *
+    FROM pagos_referenciados
+    WHERE fecha_autorizacion IS NOT NULL
+    QUALIFY referencia IS NULL OR id = max(id) OVER (PARTITION BY idventa, referencia)
+),
 history_days AS (
     SELECT CAST(unnest(generate_series(min(sale_day), max(sale_day), INTERVAL 1 DAY)) AS DATE) fecha
     FROM dated_sales

@@ -12,7 +12,7 @@ from mostrador.functions.dates import month_start
 from mostrador.functions.measures import growth, money_sum, or_zero
 from mostrador.operators.joins import lookup, repeated_keys, require_unique
 from mostrador.plans.customers import CUSTOMER_BRANCH, configured_branches, customers
-from mostrador.plans.lines import hot_salons, sub_sale_totals, sub_sales_of
+from mostrador.plans.lines import hot_salons, reach_of, sub_sale_totals, sub_sales_of
 from mostrador.plans.sales import all_sales, sales_after
 from mostrador.settings import DETAIL_AFTER
 from mostrador.sources.schemas import TERMS
@@ -66,10 +66,12 @@ def salon_fanout_impact(
         .where("branches > 1")
     )
     copies = F.coalesce("branches", F.lit(1))
+    recent = sales_after(tables, detail_after)
+    reach = reach_of(recent, tables)
     return (
-        sub_sales_of(sales_after(tables, detail_after), tables)
+        sub_sales_of(recent, tables, where=reach.of_sales)
         .transform(lookup, salons, "id_salon", hot=hot_salons(tables))
-        .join(sub_sale_totals(tables), "idventa_menudeo")
+        .join(sub_sale_totals(tables, reach.of_sub_sales), "idventa_menudeo")
         .groupBy(month_start("fecha_venta"), "idsucursal")
         .agg(
             F.sum("line_count").alias("line_count"),

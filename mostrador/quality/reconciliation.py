@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.measures import money, money_sum, or_zero
 from mostrador.functions.nulls import known
-from mostrador.plans.sales import all_sales, authorised, payment_key
+from mostrador.plans.sales import all_sales, counted_payments
 from mostrador.sources.schemas import PAYMENTS, POSTED_LINES, STAGING_LINES
 from mostrador.sources.tables import SourceTables
 
@@ -53,9 +53,7 @@ def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = SourceTables(spark, source)
     received = (
-        authorised(tables[PAYMENTS])
-        .groupBy("idventa", *payment_key())
-        .agg(F.max_by("monto", "id").alias("monto"))
+        counted_payments(tables[PAYMENTS])
         .groupBy("idventa")
         .agg(F.sum("monto").alias("received"), F.count("*").alias("payments"))
     )

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from mostrador.functions.dates import month_start
 from mostrador.functions.measures import growth, money, money_sum, ratio
 from mostrador.operators.joins import lookup
+from mostrador.plans.channels import hot_customers
 from mostrador.plans.customers import CUSTOMER_BRANCH, branch_terms
 from mostrador.plans.sales import (
     all_sales,
     customer_sales,
     dated_sales,
-    hot_customers,
     is_paid,
     sales_and_orders,
 )

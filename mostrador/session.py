@@ -150,3 +150,8 @@ def concurrently(
             for item in items
         ]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of some independent steps that run `concurrently`."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -1,5 +1,7 @@
 """Declared schemas of the twelve source tables, and the check that stored data fits them."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
@@ -148,6 +150,8 @@ DATABASE_SPELLINGS = {TERMS: {"descuento_pct": "Descuento_%"}}
 
 _WHOLE_NUMBERS = [BooleanType(), ByteType(), ShortType(), IntegerType(), LongType()]
 
+log = logging.getLogger(__name__)
+
 
 class SchemaError(ValueError):
     """Stored data lacks a declared column or holds it in a type that could lose information."""
@@ -166,20 +170,21 @@ def fits(stored: DataType, declared: DataType) -> bool:
     return stored == TimestampType() and declared == LOCAL_TIME
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str, keep_extra: bool = False) -> DataFrame:
     """Give `rows` the declared names, order and types of `table`, or raise `SchemaError`.
 
-    Names are matched ignoring case, extra columns are left out, and all problems of the table
-    are reported together.
+    Names are matched ignoring case, and all problems of the table are reported together. Extra
+    columns follow unchanged if `keep_extra` is set; otherwise they are left out and logged.
     """
     declared, stored = SCHEMAS[table], rows.schema
     if [(f.name, f.dataType) for f in stored] == [(f.name, f.dataType) for f in declared]:
         return rows
     spellings = DATABASE_SPELLINGS.get(table, {})
-    selected, problems = [], []
+    selected, problems, extra = [], [], stored.names
     for field in declared:
         names = {field.name, spellings.get(field.name, field.name).lower()}
         found = [candidate for candidate in stored if candidate.name.lower() in names]
+        extra = [name for name in extra if name.lower() not in names]
         if not found:
             problems.append(f"column {field.name} is missing")
         elif len(found) > 1:
@@ -193,4 +198,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             selected.append(rows[f"`{found[0].name}`"].cast(field.dataType).alias(field.name))
     if problems:
         raise SchemaError(f"table {table}: " + "; ".join(problems))
+    if keep_extra:
+        return rows.select(*selected, *(rows[f"`{name}`"] for name in extra))
+    if extra:
+        log.warning("table %s: leaving out the undeclared columns %s", table, ", ".join(extra))
     return rows.select(selected)

@@ -1,9 +1,10 @@
 """The source tables of one folder, read under their declared schemas."""
 
-import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mostrador.operators.joins import require_unique
 from mostrador.operators.salting import HotKeys, hot_keys
@@ -12,29 +13,34 @@ from mostrador.sinks.published import PublishedTable
 from mostrador.sources.schemas import KEYS, SCHEMAS, SchemaError, conform
 from mostrador.storage import Storage
 
-# A table below this size is less than one task usually reads, so none of its keys can be too hot.
-SMALL_TABLE_BYTES = 8 * 2**20
-
 
 class SourceTables:
     """Looks up `tables[name]` in a source folder, checking its schema on first use.
 
     A table is either plain Parquet (a file or a folder) called `<name>.parquet`, or the table
-    `<name>` that the database extract landed there. Files are listed once, so all the plans made
-    from one instance read the same data.
+    `<name>` that the database extract landed there, unless it is among the `given` DataFrames.
+    Files are listed once, so all the plans made from one instance read the same data.
     """
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(
+        self, spark: SparkSession, source: str, given: Mapping[str, DataFrame] | None = None
+    ):
         self.spark = spark
         self.source = str(source).rstrip("/")
+        self.opened_at = datetime.now(UTC).isoformat(timespec="microseconds")
         self._storage = Storage(spark, self.source)
-        self._opened: dict[str, DataFrame] = {}
+        self._opened = dict(given or {})
+        self._conformed: dict[str, DataFrame] = {}
         self._hot_keys: dict[tuple[str, str], HotKeys] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = conform(self._stored(name), name)
-        return self._opened[name]
+        if name not in self._conformed:
+            self._conformed[name] = conform(self._stored(name), name)
+        return self._conformed[name]
+
+    def whole(self, name: str) -> DataFrame:
+        """A table with its declared columns, followed by any others that it has."""
+        return conform(self._stored(name), name, keep_extra=True)
 
     def check(self, names: Iterable[str] = SCHEMAS) -> None:
         """Open the named tables and raise one `SchemaError` with the problems of all of them."""
@@ -49,15 +55,18 @@ class SourceTables:
     def hot_keys(self, name: str, column: str) -> HotKeys:
         """The values that are worth salting when a table looks something up by `column`."""
         if (name, column) not in self._hot_keys:
-            is_small = sum(map(self._storage.size, self._locations(name))) < SMALL_TABLE_BYTES
-            self._hot_keys[name, column] = () if is_small else hot_keys(self[name], column)
+            has_rows = name in self._opened or not self._is_empty_folder(name)
+            self._hot_keys[name, column] = hot_keys(self[name], column) if has_rows else ()
         return self._hot_keys[name, column]
 
     def state(self, names: Iterable[str]) -> str:
-        """A digest that changes when one of the named tables gains, loses or replaces a file."""
+        """A digest of the path, length and time of every data file of the named tables."""
         paths = [path for name in names for path in self._locations(name)]
-        facts = [(path, self._storage.size(path), self._storage.modified(path)) for path in paths]
-        return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+        if not paths:
+            return "empty"
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.hex(digest)).first()[0] or "empty"
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a table as a stream: those present now and those that follow.
@@ -67,13 +76,11 @@ class SourceTables:
         path = self._path(name)
         if not self._storage.exists(path):
             raise SchemaError(f"table {name}: no files to stream at {path}")
-        is_file = self._storage.is_file(path)
-        has_files = is_file or self._storage.last_match(f"{path}/[^._]*")
-        schema = self.spark.read.parquet(path).schema if has_files else SCHEMAS[name]
+        schema = SCHEMAS[name] if self._is_empty_folder(name) else self._stored(name).schema
         reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if is_file:
+        if self._storage.is_file(path):
             # A file stream wants a folder or a pattern; this pattern matches just the one file.
             path = f"{self.source}/{{{name}.parquet}}"
         return conform(reader.parquet(path), name)
@@ -93,7 +100,17 @@ class SourceTables:
             return [self._path(name)]
         return PublishedTable(self.spark, self.source, name).paths()
 
+    def _is_empty_folder(self, name: str) -> bool:
+        path = self._path(name)
+        is_folder = self._storage.exists(path) and not self._storage.is_file(path)
+        return is_folder and not self._storage.last_match(f"{path}/[^._]*")
+
     def _stored(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened.setdefault(name, self._open(name))
+        return self._opened[name]
+
+    def _open(self, name: str) -> DataFrame:
         if self._storage.exists(self._path(name)):
             return self.spark.read.parquet(self._path(name))
         landed = PublishedTable(self.spark, self.source, name)

@@ -4,8 +4,11 @@ from datetime import date
 
 import pytest
 
+from mostrador.datasets.refresh import scheduled_refresh
 from mostrador.kpis.dashboard import dashboard_adhoc_query
+from mostrador.sinks.published import PublishedTable
 from tests.compare import STATEMENTS, run_sql, tuples
+from tests.made_up import deliver
 
 
 @pytest.fixture(scope="module")
@@ -70,8 +73,37 @@ def test_a_filter_that_matches_nothing_gives_no_rows(view):
         ({"measures": ["profit"]}, "one or more measures"),
         ({"levels": ["division"], "measures": ["sales"]}, "cannot be split"),
         ({"filters": {"fecha": {"until": date(2025, 1, 1)}}}, "a range has the keys"),
+        ({"filters": {"sale_year": 2024}}, "nothing is published for 2024-01-01"),
+        ({"filters": {"fecha": {"to": date(2027, 1, 1)}}}, "nothing is published for 2027-01-01"),
     ],
 )
 def test_a_view_that_has_no_answer_is_refused(view, choices, complaint):
     with pytest.raises(ValueError, match=complaint):
         view(**choices)
+
+
+def sale_of(key: int, day: str) -> dict[str, list[dict]]:
+    return {
+        "ventas": [{"id": key, "fecha_venta": day}],
+        "ventas_menudeo": [{"id": key, "idventa": key}],
+        "detalle_venta_menudeo_temp": [{"id": key, "idventa_menudeo": key, "importe": "10"}],
+    }
+
+
+def test_a_view_follows_every_refresh_and_its_periods(spark, tmp_path, target):
+    def totals(**filters) -> list[tuple]:
+        measures = ["amount", "orders", "units"]
+        rows = dashboard_adhoc_query(spark, tmp_path, target, [], measures, filters)
+        return tuples(rows.select("amount", "orders"))
+
+    datasets = ["retail_detail", "active_sales"]
+    scheduled_refresh(spark, deliver(tmp_path, **sale_of(1, "2025-05-05")), target, datasets)
+    assert totals() == [(10, 1)]
+
+    deliver(tmp_path, **sale_of(2, "2024-05-05"))
+    scheduled_refresh(spark, tmp_path, target, datasets, [2024, 2025], date(2024, 3, 31))
+    assert totals() == [(20, 2)]
+    assert totals(sale_year=2024) == [(10, 1)]
+    assert PublishedTable(spark, target, "sales_model").current().version == 2
+    with pytest.raises(ValueError, match="from 2024-04-01"):
+        totals(month_start=date(2024, 3, 1))

@@ -2,11 +2,20 @@
 
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
-
-from mostrador.sinks.published import publish
-from mostrador.sinks.warehouse import Warehouse, load_warehouse
+from pyspark.sql import DataFrameReader, DataFrameWriter
+
+from mostrador.datasets.refresh import warehouse_replace
+from mostrador.sinks.published import PublishedTable, publish
+from mostrador.sinks.warehouse import (
+    AUDIT_TABLE,
+    Warehouse,
+    WarehouseError,
+    load_warehouse,
+    rename_statements,
+    replace_tables,
+)
 from mostrador.sources.database import (
     Database,
     balanced_cuts,
@@ -17,7 +26,7 @@ from mostrador.sources.database import (
 from mostrador.sources.schemas import CALENDAR, CODE_LISTS, SALES
 from mostrador.sources.tables import SourceTables
 from tests.compare import tuples
-from tests.made_up import frame
+from tests.made_up import arrow_table, frame, write_source
 
 
 @pytest.fixture
@@ -95,3 +104,55 @@ def test_rows_that_reach_the_warehouse_twice_fail_the_load(spark, url, monkeypat
 def test_a_warehouse_is_never_a_folder():
     with pytest.raises(ValueError, match="connector"):
         Warehouse("parquet")
+
+
+@pytest.mark.parametrize("connector", ["jdbc", "catalog"])
+def test_a_failed_load_keeps_the_earlier_rows_and_is_audited(spark, url, target, connector):
+    def live() -> list[tuple]:
+        name = warehouse.table_of("numbers")
+        return tuples(spark.read.jdbc(url, name) if connector == "jdbc" else spark.table(name))
+
+    options = {"url": url} if connector == "jdbc" else {"path": f"{target}/warehouse"}
+    warehouse = Warehouse(connector, options=options, names={"numbers": f"t_{uuid.uuid4().hex}"})
+    failing = spark.range(8, numPartitions=4).selectExpr("if(id < 7, id, raise_error('lost')) id")
+    replace_tables(spark, target, warehouse, {"numbers": spark.range(1)})
+    with pytest.raises(WarehouseError, match="numbers"):
+        replace_tables(spark, target, warehouse, {"numbers": failing})
+    assert live() == [(0,)]
+    replace_tables(spark, target, warehouse, {"numbers": spark.range(5, 7)})
+    assert live() == [(5,), (6,)]
+    audit = PublishedTable(spark, target, AUDIT_TABLE).read().orderBy("finished_at").collect()
+    outcomes = [(load.outcome, load.rows_loaded) for load in audit]
+    assert outcomes == [("replaced", 1), ("failed", 0), ("replaced", 2)]
+
+
+def test_a_new_calendar_column_reaches_the_warehouse(spark, tmp_path, target):
+    source = write_source(tmp_path)
+    days = arrow_table(CALENDAR, [{"fecha": "2025-01-01"}]).append_column("Temporada", [["alta"]])
+    pq.write_table(days, tmp_path / f"{CALENDAR}.parquet")
+    warehouse = Warehouse("catalog", f"t_{uuid.uuid4().hex}_", {"path": f"{target}/warehouse"})
+    assert warehouse_replace(spark, source, warehouse, target).count() == 5
+    assert spark.table(warehouse.table_of("calendar")).first().Temporada == "alta"
+
+
+def test_bigquery_gets_its_options_and_the_side_table_first(spark, monkeypatch):
+    calls = []
+
+    def record(stream, **options):
+        calls.append((type(stream), options))
+        return stream
+
+    for kind in (DataFrameWriter, DataFrameReader):
+        monkeypatch.setattr(kind, "options", record)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: None)
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader: spark.range(3))
+    Warehouse("bigquery", "p.d.", {"writeMethod": "direct"}).replace(spark.range(3), "sales")
+    written = [options for kind, options in calls if kind is DataFrameWriter]
+    tables = ["p.d.sales_incoming", "p.d.sales"]
+    assert written == [{"writeMethod": "direct", "table": table} for table in tables]
+
+
+def test_mysql_renames_all_tables_in_one_statement():
+    renames = [("bi.a", "bi.b"), ("bi.c", "bi.a")]
+    assert rename_statements("jdbc:mysql:", renames) == ["RENAME TABLE bi.a TO bi.b, bi.c TO bi.a"]
+    assert rename_statements("jdbc:postgresql:", renames)[0] == "ALTER TABLE bi.a RENAME TO b"

@@ -8,10 +8,11 @@ from mostrador.datasets.active_sales import ACTIVE_SALES, active_sales
 from mostrador.datasets.refresh import DATASETS
 from mostrador.datasets.retail_detail import retail_detail
 from mostrador.jobs import JOBS
+from mostrador.operators.pruning import id_ranges, within
 from mostrador.plans.channels import with_channel
 from mostrador.plans.lines import staging_lines, with_product
 from mostrador.plans.sales import all_sales, first_purchases
-from mostrador.sources.schemas import SALES, STAGING_LINES
+from mostrador.sources.schemas import PAYMENTS, POSTED_LINES, SALES, STAGING_LINES
 from mostrador.sources.tables import SourceTables
 
 
@@ -20,6 +21,12 @@ def tables(spark, sample) -> SourceTables:
     return SourceTables(spark, sample)
 
 
+@pytest.fixture(params=["even", "hot"])
+def any_skew(request, monkeypatch) -> None:
+    if request.param == "hot":
+        monkeypatch.setattr(SourceTables, "hot_keys", lambda *_: [7])
+
+
 @pytest.fixture
 def explain(configure, capsys):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
@@ -35,7 +42,7 @@ def scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if f"/{table}.parquet" in line]
 
 
-def test_period_filters_reach_the_scan(tables, explain):
+def test_period_filters_reach_the_scan(tables, any_skew, explain):
     (active,) = scans(explain(active_sales(tables, [2025, 2026])), SALES)
     assert "GreaterThanOrEqual(fecha_venta,2025-01-01T00:00)" in active
     assert "LessThan(fecha_venta,2027-01-01T00:00)" in active
@@ -52,6 +59,45 @@ def test_the_lines_are_scanned_once_and_only_for_the_columns_needed(spark, sampl
     assert columns == ["idventa_menudeo", "idcatalogo", "cantidad", "importe"]
 
 
+def pushed_filters(plan: str, table: str) -> str:
+    (scan,) = scans(plan, table)
+    return scan.partition("PushedFilters: ")[2].partition("ReadSchema")[0]
+
+
+@pytest.mark.parametrize(
+    ("job", "wanted"),
+    [
+        ("growth_price_volume", "GreaterThan(cantidad,0)"),
+        ("product_price_history", "GreaterThan(precio_unitario,0.00)"),
+        ("kpi_returns", "LessThan(cantidad,0)"),
+        ("kpi_top_products", "IsNotNull(idcatalogo)"),
+    ],
+)
+def test_line_filters_reach_the_scan(spark, sample, any_skew, explain, job, wanted):
+    assert wanted in pushed_filters(explain(JOBS[job](spark, sample)), STAGING_LINES)
+
+
+@pytest.mark.parametrize(
+    ("dataset", "table", "key"),
+    [
+        ("retail_detail", STAGING_LINES, "idventa_menudeo"),
+        ("sales_model", STAGING_LINES, "idventa_menudeo"),
+        ("active_sales", POSTED_LINES, "idventa_menudeo"),
+        ("active_sales", PAYMENTS, "idventa"),
+    ],
+)
+def test_older_rows_are_cut_off_in_the_scan(tables, any_skew, explain, dataset, table, key):
+    plan = explain(DATASETS[dataset].plan(tables))
+    assert f"GreaterThanOrEqual({key}," in pushed_filters(plan, table)
+
+
+def test_the_few_ids_of_a_batch_are_pushed_into_the_scan_one_by_one(spark, tables, explain):
+    ranges = id_ranges(spark.range(5, 4000, 200), "id")
+    assert ranges == [(key, key) for key in range(5, 4000, 200)]
+    plan = explain(tables[SALES].where(within("id", ranges)))
+    assert "LessThanOrEqual(id,205)" in pushed_filters(plan, SALES)
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_datasets_need_no_broadcast_single_task_or_python(tables, as_if_large, explain, dataset):
     plan = explain(DATASETS[dataset].plan(tables))

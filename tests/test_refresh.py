@@ -6,16 +6,17 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
-from mostrador.datasets.custom import custom_dataset_refresh
+from mostrador.datasets.custom import custom_dataset_refresh, sql_dataset_refresh
 from mostrador.datasets.dataset import YEAR
 from mostrador.datasets.refresh import AUDIT_TABLE, SCHEDULED, scheduled_refresh
 from mostrador.datasets.retail_detail import retail_lines_newest_first
 from mostrador.operators.joins import RepeatedKeyError
 from mostrador.sinks.published import PublishedTable
-from mostrador.sources.schemas import MANAGERS, SchemaError
+from mostrador.sources.schemas import CALENDAR, MANAGERS, SchemaError
 from tests.compare import assert_matches_statement, run_sql, tuples
-from tests.made_up import write_source
+from tests.made_up import arrow_table, deliver, write_source
 
 
 def test_a_stopped_run_resumes_without_loading_anything_twice(spark, awkward, target, stop_load):
@@ -102,3 +103,23 @@ def test_a_dataset_can_be_stated_in_sql(spark, awkward, target):
     published = PublishedTable(spark, target, "paid").read()
     standard_sql = statement.replace(":owed", "0").replace('"', "'")
     assert tuples(published) == tuples(run_sql(awkward, standard_sql))
+
+
+@pytest.mark.parametrize("faulty", ["SELEC 1 FROM ventas", "SELECT colour FROM ventas"])
+def test_faulty_sql_keeps_the_earlier_table(spark, awkward, target, faulty):
+    earlier = tuples(sql_dataset_refresh(spark, awkward, target, "ids", "SELECT id FROM VENTAS;"))
+    with pytest.raises(AnalysisException):
+        sql_dataset_refresh(spark, awkward, target, "ids", faulty)
+    assert earlier and tuples(PublishedTable(spark, target, "ids").read()) == earlier
+
+
+def test_a_resumed_run_sees_a_file_that_was_rewritten_in_place(spark, tmp_path, target, stop_load):
+    source = deliver(tmp_path, calendario_comercial=[{"fecha": "2025-01-01"}])
+    with stop_load(AUDIT_TABLE):
+        scheduled_refresh(spark, source, target, ["calendar"])
+    (file,) = Path(source, f"{CALENDAR}.parquet").iterdir()
+    size = file.stat().st_size
+    pq.write_table(arrow_table(CALENDAR, [{"fecha": "2025-01-02"}]), file)
+    assert file.stat().st_size == size
+    scheduled_refresh(spark, source, target, ["calendar"])
+    assert PublishedTable(spark, target, "calendar").read().first().fecha == date(2025, 1, 2)

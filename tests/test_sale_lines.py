@@ -1,25 +1,41 @@
 """Reports give the same rows from the pre-joined lines, and never use a stale copy."""
 
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from mostrador.jobs import JOBS
-from mostrador.plans.sale_lines import PREJOINED, dated_lines, prejoin_sale_lines
+from mostrador.plans.sale_lines import PREJOINED, PREJOINED_TARGET, dated_lines, prejoin_sale_lines
+from mostrador.sources.schemas import STAGING_LINES
 from mostrador.sources.tables import SourceTables
 from tests.compare import assert_matches_statement, tuples
-from tests.made_up import awkward_rows, deliver, write_source
+from tests.made_up import arrow_table, awkward_rows, deliver, write_source
+
+
+@pytest.fixture(autouse=True)
+def forget_the_copy(spark) -> Iterator[None]:
+    yield
+    spark.conf.unset(PREJOINED_TARGET)
 
 
 @pytest.fixture(scope="module")
-def prejoined(spark, tmp_path_factory) -> str:
-    source = write_source(tmp_path_factory.mktemp("prejoined"), **awkward_rows(seed=3))
-    prejoin_sale_lines(spark, source)
-    return source
+def folders(tmp_path_factory) -> tuple[str, str]:
+    source = write_source(tmp_path_factory.mktemp("source"), **awkward_rows(seed=3))
+    return source, str(tmp_path_factory.mktemp("prejoined"))
 
 
-def test_the_stored_copy_replaces_the_join(spark, prejoined):
+@pytest.fixture
+def prejoined(spark, folders) -> str:
+    prejoin_sale_lines(spark, *folders)
+    return folders[0]
+
+
+def test_the_stored_copy_replaces_the_join(spark, prejoined, folders):
     files = dated_lines(SourceTables(spark, prejoined)).inputFiles()
-    assert files and all(f"/{PREJOINED}/" in file for file in files)
-    assert prejoin_sale_lines(spark, prejoined).count() == 1
+    assert files and all(f"{folders[1]}/{PREJOINED}/" in file for file in files)
+    assert prejoin_sale_lines(spark, *folders).count() == 1
 
 
 @pytest.mark.parametrize(
@@ -30,14 +46,30 @@ def test_reports_from_the_stored_copy(spark, prejoined, job):
     assert_matches_statement(JOBS[job](spark, prejoined), prejoined, job)
 
 
-def test_a_new_file_makes_the_copy_stale(spark, tmp_path):
+def test_a_new_file_makes_the_copy_stale(spark, tmp_path, target):
     source = deliver(
         tmp_path,
         ventas_menudeo=[{"id": 1, "idventa": 1}],
         detalle_venta_menudeo_temp=[{"id": 5, "idventa_menudeo": 1}],
     )
-    prejoin_sale_lines(spark, source)
+    prejoin_sale_lines(spark, source, target)
     deliver(tmp_path, ventas=[{"id": 1, "fecha_venta": "2025-01-01"}])
     assert tuples(dated_lines(SourceTables(spark, source)).select("line_id")) == [(5,)]
-    loads = prejoin_sale_lines(spark, source)
+    loads = prejoin_sale_lines(spark, source, target)
     assert tuples(loads.select("version", "rows_loaded")) == [(1, 0), (2, 1)]
+
+
+def test_a_file_rewritten_in_place_makes_the_copy_stale(spark, tmp_path, target):
+    line = {"id": 5, "idventa_menudeo": 1, "cantidad": 3}
+    source = deliver(
+        tmp_path,
+        ventas=[{"id": 1, "fecha_venta": "2025-01-01"}],
+        ventas_menudeo=[{"id": 1, "idventa": 1}],
+        detalle_venta_menudeo_temp=[line],
+    )
+    prejoin_sale_lines(spark, source, target)
+    (file,) = Path(source, f"{STAGING_LINES}.parquet").iterdir()
+    size = file.stat().st_size
+    pq.write_table(arrow_table(STAGING_LINES, [{**line, "cantidad": 7}]), file)
+    assert file.stat().st_size == size
+    assert tuples(JOBS["kpi_by_category"](spark, source).select("units")) == [(7,)]

@@ -26,11 +26,9 @@ def test_only_the_hot_keys_are_found(rows):
     assert not hot_keys(rows.limit(0), "key")
 
 
-def test_only_large_source_tables_are_sampled(spark, rows, target, monkeypatch):
+def test_a_source_table_is_sampled_however_small_its_files_are(spark, rows, target):
     nulls = ["bigint(NULL) id", "bigint(NULL) idcliente_full", "to_timestamp_ntz(NULL) fecha_venta"]
     publish(rows.selectExpr("key AS idventa", *nulls), target, SUB_SALES)
-    assert not tables.SourceTables(spark, target).hot_keys(SUB_SALES, "idventa")
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 100_000)
     assert set(tables.SourceTables(spark, target).hot_keys(SUB_SALES, "idventa")) == {7, None}
 
 
@@ -52,6 +50,10 @@ def test_salting_spreads_copies_and_changes_no_row(spark, configure, rows, how):
         "line_validation",
         "first_purchase_legacy_rule",
         "kpi_new_returning",
+        "kpi_online_top_products",
+        "promotion_performance",
+        "dashboard_coverage_audit",
+        "stream_channel_daily",
     ],
 )
 def test_jobs_give_the_same_rows_with_salted_keys(spark, awkward, monkeypatch, job):
