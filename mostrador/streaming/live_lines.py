@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from mostrador.functions.dates import after_day
 from mostrador.functions.measures import money_sum, whole_sum
 from mostrador.functions.nulls import known
-from mostrador.operators.joins import keep_matching, lookup, named_in
+from mostrador.operators.joins import lookup, named_in, skewed_lookup
+from mostrador.operators.pruning import id_ranges, within
 from mostrador.operators.salting import hot_keys
 from mostrador.operators.selection import top_rows
 from mostrador.plans.lines import LINE_KEYS, VERSION_ORDER, sub_sales, with_product
 from mostrador.plans.sales import dated_sales
 from mostrador.session import stage
 from mostrador.settings import DETAIL_AFTER
-from mostrador.sinks.merge import BUCKET, clustered, id_bucket, partitions_of
+from mostrador.sinks.merge import BUCKET, bucket_origin, clustered, id_bucket, rows_with_keys
 from mostrador.sinks.published import PublishedTable, resolve_target
 from mostrador.sources.schemas import STAGING_LINES
 from mostrador.sources.tables import SourceTables
@@ -60,8 +61,9 @@ def stream_retail_detail(
         )
         detail.append(enriched, run_id)
 
-    arriving = SourceTables(spark, source).stream(STAGING_LINES, pace.files_per_batch)
-    return run_stream(arriving.withColumnsRenamed(LINE_KEYS), "append", write_batch, detail, pace)
+    lines = SourceTables(spark, source).stream(STAGING_LINES, pace.files_per_batch)
+    arriving = lines.withColumnsRenamed(LINE_KEYS)
+    return run_stream(arriving, "append", write_batch, [detail, unmatched], pace)
 
 
 def stream_best_sellers(
@@ -80,39 +82,49 @@ def stream_best_sellers(
     """
     target = resolve_target(spark, target)
     history = PublishedTable(spark, target, "live_line_changes", BUCKET)
-    totals = PublishedTable(spark, target, "live_product_totals")
+    totals = PublishedTable(
+        spark, target, "live_product_totals", key=["idcatalogo"], newest_by=["changes"]
+    )
     best_sellers = PublishedTable(spark, target, "live_best_sellers")
 
-    def write_batch(versions: DataFrame, run_id: str) -> None:
-        is_first = history.current() is None
-        stored = versions.limit(0) if is_first else history.read(partitions_of(versions, BUCKET))
-        history.append(clustered(_newer_versions(versions, stored), BUCKET), run_id)
+    def write_batch(batch: DataFrame, run_id: str) -> None:
+        origin = bucket_origin(history, batch, "id")
+        versions = batch.select("*", id_bucket("id", **origin))
+        stored = rows_with_keys(history, versions, "id") if history.current() else versions.limit(0)
+        newer = _newer_versions(versions, stored).withColumn("batch", F.lit(run_id))
+        history.append(clustered(newer, BUCKET), run_id, origin)
+
         # A replayed batch finds nothing newer, so its changes are taken from the table.
-        effects = _effects(history.read_last_load())
-        counted = effects.unionByName(totals.read()) if totals.current() else effects
-        totals.replace(_product_totals(counted), run_id)
+        effects = _effects(history.read_last_load().where(F.col("batch") == run_id))
+        if totals.current():
+            effects = effects.unionByName(named_in(totals.read(), effects, "idcatalogo"))
+        totals.append(_product_totals(effects), run_id)
+        selling = totals.read().where("line_count > 0").drop("changes")
         most_units = [F.desc("units"), "idcatalogo"]
-        best_sellers.replace(top_rows(totals.read(), top, most_units, rank="product_rank"))
+        best_sellers.replace(top_rows(selling, top, most_units, rank="product_rank"))
 
     lines = SourceTables(spark, source).stream(STAGING_LINES, pace.files_per_batch)
-    arriving = lines.select("id", F.struct(*VERSION_ORDER).alias("version"), id_bucket("id"))
-    return run_stream(arriving, "append", write_batch, best_sellers, pace)
+    arriving = lines.select("id", F.struct(*VERSION_ORDER).alias("version"))
+    return run_stream(arriving, "append", write_batch, [best_sellers, totals, history], pace)
 
 
 def _dated_parents(lines: DataFrame, tables: SourceTables) -> DataFrame:
     """The sub-sales that `lines` name, with their dated sale.
 
-    Each step is staged so that Spark knows its size. A batch that is small enough to broadcast
-    thus only scans the sub-sales and sales and shuffles neither.
+    Only the id ranges that the batch names are read of either table. Each step is staged so that
+    Spark knows its size, and a batch that is small enough to broadcast shuffles neither.
     """
-    named = stage(named_in(sub_sales(tables).drop("fecha_pedido"), lines, "idventa_menudeo"))
-    sales = dated_sales(tables).select("idventa", "fecha_venta", "idsucursal")
-    return stage(lookup(named, sales, "idventa", how="inner"))
+    in_reach = within("idventa_menudeo", id_ranges(lines, "idventa_menudeo"))
+    candidates = sub_sales(tables).where(in_reach).drop("fecha_pedido")
+    named = stage(named_in(candidates, lines, "idventa_menudeo"))
+    sales = dated_sales(tables).where(within("idventa", id_ranges(named, "idventa")))
+    headers = sales.select("idventa", "fecha_venta", "idsucursal")
+    return stage(skewed_lookup(named, headers, "idventa", how="inner"))
 
 
 def _newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Per `id`, the newest arrived `version` if it beats the stored one, which it `replaced`."""
-    earlier = keep_matching(stored, arrived, "id").selectExpr("id", BUCKET, "version AS replaced")
+    earlier = stored.selectExpr("id", BUCKET, "version AS replaced")
     return (
         arrived.unionByName(earlier, allowMissingColumns=True)
         .groupBy("id", BUCKET)
@@ -126,6 +138,7 @@ def _effects(changes: DataFrame) -> DataFrame:
     signed = changes.selectExpr("stack(2, 1L, version, -1L, replaced) AS (sign, line)")
     return signed.selectExpr(
         "line.idcatalogo",
+        "1L AS changes",
         "sign AS line_count",
         "sign * line.cantidad AS units",
         "if(sign > 0, line.importe, -line.importe) AS amount",
@@ -137,9 +150,9 @@ def _product_totals(effects: DataFrame) -> DataFrame:
         effects.where(known("idcatalogo"))
         .groupBy("idcatalogo")
         .agg(
+            whole_sum("changes").alias("changes"),
             whole_sum("line_count").alias("line_count"),
             whole_sum("units").alias("units"),
             money_sum("amount").alias("amount"),
         )
-        .where(F.col("line_count") > 0)
     )

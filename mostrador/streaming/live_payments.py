@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.nulls import known
-from mostrador.operators.joins import lookup
-from mostrador.operators.salting import hot_keys
+from mostrador.operators.joins import skewed_lookup
 from mostrador.operators.selection import last_per_key
 from mostrador.plans.sales import authorised, payment_key
-from mostrador.sinks.merge import BUCKET, clustered, id_bucket, partitions_of, upsert
+from mostrador.session import stage
+from mostrador.sinks.merge import BUCKET, bucket_origin, clustered, id_bucket, rows_with_keys
 from mostrador.sinks.published import PublishedTable, resolve_target
 from mostrador.sources.schemas import PAYMENTS, SALES
 from mostrador.sources.tables import SourceTables
@@ -20,10 +20,10 @@ def stream_payment_dedup(
 ) -> DataFrame:
     """Turn the bank's repeated notices into a table with one current row per payment.
 
-    A payment shows its notice with the highest id. The table is stored by that id, so a payment
-    that is notified again moves to a recent partition.
+    A payment shows its notice with the highest id. A batch appends the payments that it changed.
+    Their `notices` only rises, so it tells the table which row of a payment is the current one.
     """
-    table = PublishedTable(spark, target, "live_payments", BUCKET)
+    table = PublishedTable(spark, target, "live_payments", key=["payment"], newest_by=["notices"])
     notices = SourceTables(spark, source).stream(PAYMENTS, pace.files_per_batch)
     payments = last_per_key(
         notices.withColumn("payment", F.struct(*payment_key())),
@@ -32,11 +32,8 @@ def stream_payment_dedup(
         F.count("*").alias("notices"),
         F.min("fecha_registro").alias("first_seen"),
     ).drop("fecha_registro")
-
-    def write_batch(changed: DataFrame, run_id: str) -> None:
-        upsert(table, changed.select("*", id_bucket("id")), "payment", run_id, rows_move=True)
-
-    return run_stream(payments, "update", write_batch, table, pace).drop("payment", BUCKET)
+    rows = run_stream(payments, "update", lambda changed, _: table.append(changed), [table], pace)
+    return rows.drop("payment")
 
 
 def stream_sale_payment_match(
@@ -50,12 +47,14 @@ def stream_sale_payment_match(
 
     Either side may come first and however late, and unpaid sales must show at once. An outer join
     of two streams allows neither. So both streams are logged in one table, stored by sale id, and
-    each batch matches again the buckets of that log which it touches.
+    each batch matches again, and appends, only the sales that it names.
     """
     tables = SourceTables(spark, source)
     target = resolve_target(spark, target)
     history = PublishedTable(spark, target, "live_sale_events", BUCKET)
-    matches = PublishedTable(spark, target, "live_sale_payments", BUCKET)
+    matches = PublishedTable(
+        spark, target, "live_sale_payments", key=["idventa"], newest_by=["matches"]
+    )
     sales = tables.stream(SALES, pace.files_per_batch).where(known("fecha_venta"))
     notices = authorised(tables.stream(PAYMENTS, pace.files_per_batch))
     events = sales.selectExpr("id AS idventa", "fecha_venta").unionByName(
@@ -63,24 +62,23 @@ def stream_sale_payment_match(
     )
 
     def write_batch(batch: DataFrame, run_id: str) -> None:
-        history.append(clustered(batch, BUCKET), run_id)
-        buckets = partitions_of(batch, BUCKET)
-        matched = _match_events(history.read(buckets), within_days)
-        matches.replace_partitions(clustered(matched, BUCKET), buckets, run_id)
+        origin = bucket_origin(history, batch, "idventa")
+        arrived = stage(batch.select("*", id_bucket("idventa", **origin)), spark)
+        history.append(clustered(arrived, BUCKET), run_id, origin)
+        named = stage(rows_with_keys(history, arrived, "idventa"))
+        matches.append(_match_events(named, within_days), run_id)
 
-    bucketed = events.select("*", id_bucket("idventa"))
-    return run_stream(bucketed, "append", write_batch, matches, pace).drop(BUCKET)
+    return run_stream(events, "append", write_batch, [matches, history], pace)
 
 
 def _match_events(events: DataFrame, within_days: int) -> DataFrame:
     """Every event looks up its sale, so a sale without notices is kept by its own event."""
     sales = events.where(known("fecha_venta")).select("idventa", "fecha_venta")
-    hot = hot_keys(events, "idventa")
     deadline = F.col("fecha_venta") + F.make_dt_interval(F.lit(within_days))
     in_time = F.col("fecha_autorizacion").between(F.col("fecha_venta"), deadline)
     return (
-        lookup(events.drop("fecha_venta"), sales, "idventa", how="inner", hot=hot)
-        .groupBy("idventa", "fecha_venta", BUCKET)
+        skewed_lookup(events.drop("fecha_venta"), sales, "idventa", how="inner")
+        .groupBy("idventa", "fecha_venta")
         .agg(
             F.count_if(in_time).alias("matches"),
             F.min(F.when(in_time, F.col("fecha_autorizacion"))).alias("paid_at"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from mostrador.operators.selection import first_per_key
 from mostrador.plans.sales import SALE_KEYS, avg_ticket, daily_channel_totals, paid_purchases
-from mostrador.sinks.merge import BUCKET, id_bucket, upsert
 from mostrador.sinks.published import PublishedTable
 from mostrador.sources.schemas import SALES
 from mostrador.sources.tables import SourceTables
@@ -25,14 +24,20 @@ def stream_channel_daily(
     sales = tables.stream(SALES, pace.files_per_batch).withColumnsRenamed(SALE_KEYS)
     totals = daily_channel_totals(sales, tables)
     daily = totals.select("fecha", "channel", "orders", "sales", avg_ticket())
-    return run_stream(daily, "complete", lambda batch, _: table.replace(batch), table, pace)
+    return run_stream(daily, "complete", lambda batch, _: table.replace(batch), [table], pace)
 
 
 def stream_first_purchase(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each customer's first paid purchase current, even if an earlier sale comes late."""
-    table = PublishedTable(spark, target, "live_first_purchase", BUCKET)
+    """Keep each customer's first paid purchase current, even if an earlier sale comes late.
+
+    A batch appends the customers that it changed. Their `paid_orders` only rises, so it tells the
+    table which row of a customer is the current one.
+    """
+    table = PublishedTable(
+        spark, target, "live_first_purchase", key=["idcliente"], newest_by=["paid_orders"]
+    )
     sales = SourceTables(spark, source).stream(SALES, pace.files_per_batch)
     order = ["fecha_venta", "idventa"]
     paid = paid_purchases(sales.withColumnsRenamed(SALE_KEYS))
@@ -47,10 +52,5 @@ def stream_first_purchase(
         F.to_date("fecha_venta").alias("primer_compra"),
         "idsucursal",
         "paid_orders",
-        id_bucket("idcliente"),
     )
-
-    def write_batch(changed: DataFrame, run_id: str) -> None:
-        upsert(table, changed, "idcliente", run_id)
-
-    return run_stream(firsts, "update", write_batch, table, pace).drop(BUCKET)
+    return run_stream(firsts, "update", lambda changed, _: table.append(changed), [table], pace)

@@ -1,10 +1,11 @@
 """Running a stream into published tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from mostrador.session import temporary_staging
 from mostrador.sinks.published import PublishedTable
 
 WriteBatch = Callable[[DataFrame, str], object]
@@ -16,27 +17,51 @@ class Pace:
 
     With `every`, such as "1 minute", it runs until it is stopped. Without, it takes in the files
     that are there and ends, and the next start continues from that point.
+
+    After every `compact_after` batches, their files are merged, and so in turn are every so many
+    merged ones. A table thus has few folders, and a row is rewritten only a few times in its life.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
+    compact_after: int = 16
+
+    def __post_init__(self) -> None:
+        if self.compact_after < 2:
+            raise ValueError("a compaction merges at least two batches")
+
+    def folders_to_merge(self, batches: int) -> int:
+        """How many of a table's newest folders become one once it has had so many batches."""
+        folders = 1
+        while batches % self.compact_after == 0:
+            batches, folders = batches // self.compact_after, folders + self.compact_after - 1
+        return folders
 
 
 CATCH_UP = Pace()
 
 
 def run_stream(
-    rows: DataFrame, output_mode: str, write_batch: WriteBatch, table: PublishedTable, pace: Pace
+    rows: DataFrame,
+    output_mode: str,
+    write_batch: WriteBatch,
+    tables: Sequence[PublishedTable],
+    pace: Pace,
 ) -> DataFrame:
-    """Hand each micro-batch to `write_batch(rows, run_id)` and return the rows of `table`.
+    """Hand each micro-batch to `write_batch(rows, run_id)` and return the first of its `tables`.
 
-    Progress and state are kept beside the table. After a stop, Spark replays the last batch under
+    Progress and state are kept beside that one. After a stop, Spark replays the last batch under
     the same `run_id`, and the tables that it had already reached skip the repeated write. If the
     stream has state, `write_batch` must read all rows even then, because that is what saves it.
     """
+    table = tables[0]
 
     def write(batch: DataFrame, number: int) -> None:
-        write_batch(batch, f"batch-{number}")
+        with temporary_staging():
+            write_batch(batch, f"batch-{number}")
+        if (folders := pace.folders_to_merge(number + 1)) > 1:
+            for written in tables:
+                written.compact(folders)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (

@@ -9,7 +9,8 @@ from pathlib import Path
 import pytest
 
 from mostrador.jobs import JOBS
-from mostrador.sinks.published import PublishedTable
+from mostrador.session import shared_folder
+from mostrador.sinks.published import PublishedTable, load_history
 from mostrador.sources.schemas import PAYMENTS, SALES, STAGING_LINES
 from mostrador.streaming.live_lines import stream_best_sellers, stream_retail_detail
 from mostrador.streaming.live_sales import stream_first_purchase
@@ -40,9 +41,9 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, target, stop_load, job, s
     source = deliver(tmp_path / "source", **tables, **first)
     deliver(tmp_path / "source", **second)
     with stop_load(stop_at, version=2, once_loaded=True):
-        JOBS[job](spark, source, target, pace=Pace(files_per_batch=1))
+        JOBS[job](spark, source, target, pace=Pace(files_per_batch=1, compact_after=2))
     deliver(tmp_path / "source", **third)
-    final = JOBS[job](spark, source, target, pace=Pace(files_per_batch=1))
+    final = JOBS[job](spark, source, target, pace=Pace(files_per_batch=1, compact_after=2))
 
     assert_matches_statement(final, source, job)
     assert tuples(JOBS[job](spark, source, target)) == tuples(final)
@@ -95,3 +96,48 @@ def test_a_running_stream_picks_up_its_first_file(spark, tmp_path, target):
             for query in spark.streams.active:
                 query.stop()
     assert tuples(running.result().select("idcliente", "idventa")) == [(1, 4)]
+
+
+def numbered_rows(keys: range) -> dict[str, list[dict]]:
+    """A sale with its own customer, sub-sale, product and payment for each key."""
+    day = "2026-01-01"
+    sale = {"fecha_venta": day, "adeudo": "0"}
+    return {
+        "ventas": [{"id": key, "idcliente_full": key, **sale} for key in keys],
+        "ventas_menudeo": [{"id": key, "idventa": key} for key in keys],
+        STAGING_LINES: [{"id": key, "idventa_menudeo": key, "idcatalogo": key} for key in keys],
+        PAYMENTS: [{"id": key, "idventa": key, "fecha_autorizacion": day} for key in keys],
+    }
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_first_purchase",
+        "stream_payment_dedup",
+        "stream_sale_payment_match",
+        "stream_retail_detail",
+        "stream_best_sellers",
+    ],
+)
+def test_a_small_batch_writes_little_and_leaves_nothing_staged(spark, tmp_path, target, job):
+    def rows_written() -> int:
+        return load_history(spark, target).groupBy().sum("rows_loaded").first()[0]
+
+    JOBS[job](spark, deliver(tmp_path, **numbered_rows(range(0, 6000, 2))), target)
+    written, staged = rows_written(), set(Path(shared_folder(spark)).glob("stage-*"))
+    final = JOBS[job](spark, deliver(tmp_path, **numbered_rows(range(1, 6000, 300))), target)
+    assert 20 <= rows_written() - written <= 60
+    assert set(Path(shared_folder(spark)).glob("stage-*")) == staged
+    assert_matches_statement(final, tmp_path, job)
+
+
+def test_merging_in_tiers_keeps_the_folders_of_a_long_stream_few():
+    pace, sizes, rewritten = Pace(compact_after=4), [], 0
+    for batches in range(1, 4**5 + 1):
+        sizes.append(1)
+        if (merged := pace.folders_to_merge(batches)) > 1:
+            sizes[-merged:] = [sum(sizes[-merged:])]
+            rewritten += sizes[-1]
+        assert len(sizes) <= 3 * 5
+    assert sizes == [4**5] and rewritten <= 5 * 4**5
