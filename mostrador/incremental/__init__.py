@@ -1,5 +1,6 @@
 """Keeping published tables current by rewriting only what late or corrected rows touch.
 
 Each job starts its table if that does not exist yet, and applies the changes. Every step is one
-atomic load, so a job that is stopped anywhere can simply be started again.
+atomic load, so a job that is stopped anywhere can simply be started again. How far a source has
+been read is stored with the same load, so no arrival falls between two runs.
 """

@@ -2,20 +2,24 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.dates import in_months, month_start, since
 from mostrador.functions.measures import money_sum
-from mostrador.plans.lines import lines_in, sub_sales_of
+from mostrador.incremental.arrivals import HighWaterMark
+from mostrador.operators.joins import named_in
+from mostrador.operators.pruning import id_ranges, within
+from mostrador.plans.lines import lines_in, reach_of, sub_sales, sub_sales_of
 from mostrador.plans.sales import sales_after
-from mostrador.session import stage
 from mostrador.settings import ARRIVAL_CUTOFF, DETAIL_AFTER
 from mostrador.sinks.merge import clustered, partitions_of
 from mostrador.sinks.published import PublishedTable
+from mostrador.sources.schemas import SALES, STAGING_LINES
 from mostrador.sources.tables import SourceTables
 
 MONTH = "month_start"
+SUB_SALE = "idventa_menudeo"
 
 
 def retail_detail_backfill(
@@ -25,29 +29,34 @@ def retail_detail_backfill(
     detail_after: date = DETAIL_AFTER,
     arrival_cutoff: datetime = ARRIVAL_CUTOFF,
 ) -> DataFrame:
-    """Rewrite the months of the published retail lines that got a line since a cut-off.
+    """Rewrite the months of the published retail lines that got a line since the last run.
 
-    Lines have no key to merge on, so a touched month is replaced whole; the files of the other
-    months stay as they are. Returns the totals of every month in the repaired table.
+    A table that does not exist, or holds another period, first gets the lines that arrived before
+    `arrival_cutoff`. Lines have no key to merge on, so a touched month is replaced whole; the files
+    of the other months stay as they are. A sale that arrives after its lines touches its month
+    too. Without any arrival nothing is written. Returns the totals of every month in the table.
     """
     tables = SourceTables(spark, source)
     table = PublishedTable(spark, target, "retail_lines_by_month", MONTH)
-    parents = stage(
-        sub_sales_of(sales_after(tables, detail_after), tables).select(
-            "idventa_menudeo", "idventa", "fecha_venta", "idsucursal", "id_salon"
-        )
-    )
+    sales = sales_after(tables, detail_after)
+    arriving = {STAGING_LINES: tables[STAGING_LINES], SALES: sales}
     is_late = since("line_registered", arrival_cutoff)
-    if table.current() is None:
-        table.replace(_by_month(lines_in(parents, tables, ~is_late)))
+    if table.marks().get("detail_after") != detail_after.isoformat():
+        marks = {
+            STAGING_LINES: HighWaterMark(arrival_cutoff.isoformat()),
+            SALES: HighWaterMark(datetime.min.isoformat()).advanced(sales),
+            "detail_after": detail_after.isoformat(),
+        }
+        table.replace(_by_month(sales, tables, ~is_late), marks=marks)
 
-    late_lines = lines_in(parents, tables, is_late).select(month_start("fecha_venta"))
-    if months := partitions_of(late_lines, MONTH):
-        touched = parents.where(in_months("fecha_venta", months))
-        # Sub-sale ids rise over time, so their range spares reading most of the older lines.
-        id_range = touched.agg(F.min("idventa_menudeo"), F.max("idventa_menudeo")).first()
-        repaired = lines_in(touched, tables, F.col("idventa_menudeo").between(*id_range))
-        table.replace_partitions(_by_month(repaired), months)
+    done = {name: HighWaterMark(*table.marks()[name]) for name in arriving}
+    latest = {name: done[name].advanced(rows) for name, rows in arriving.items()}
+    if latest != done:
+        new = {name: rows.where(done[name].unread(latest[name])) for name, rows in arriving.items()}
+        touched = _sales_of(new[STAGING_LINES], sales, tables).unionByName(new[SALES])
+        months = partitions_of(touched.select(month_start("fecha_venta")), MONTH)
+        repaired = _by_month(sales.where(in_months("fecha_venta", months)), tables, F.lit(True))
+        table.replace_partitions(repaired, months, marks=latest)
 
     return (
         table.read()
@@ -61,5 +70,15 @@ def retail_detail_backfill(
     )
 
 
-def _by_month(lines: DataFrame) -> DataFrame:
+def _sales_of(lines: DataFrame, sales: DataFrame, tables: SourceTables) -> DataFrame:
+    candidates = sub_sales(tables).where(within(SUB_SALE, id_ranges(lines, SUB_SALE)))
+    return named_in(sales, named_in(candidates, lines, SUB_SALE), "idventa")
+
+
+def _by_month(sales: DataFrame, tables: SourceTables, where: Column) -> DataFrame:
+    reach = reach_of(sales, tables)
+    parents = sub_sales_of(sales, tables, where=reach.of_sales).select(
+        SUB_SALE, "idventa", "fecha_venta", "idsucursal", "id_salon"
+    )
+    lines = lines_in(parents, tables, reach.of_sub_sales & where)
     return clustered(lines.select("*", month_start("fecha_venta")), MONTH)

@@ -6,13 +6,23 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.functions.dates import before, since
+from mostrador.functions.dates import before
+from mostrador.incremental.arrivals import HighWaterMark
+from mostrador.operators.pruning import id_ranges, within
 from mostrador.plans.lines import newest_versions
 from mostrador.plans.sales import first_payments, sales_in_years
+from mostrador.session import stage
 from mostrador.settings import ACTIVE_YEARS, ARRIVAL_CUTOFF
-from mostrador.sinks.merge import BUCKET, clustered, id_bucket, upsert
+from mostrador.sinks.merge import (
+    BUCKET,
+    bucket_origin,
+    clustered,
+    id_bucket,
+    rows_with_keys,
+    upsert,
+)
 from mostrador.sinks.published import PublishedTable
-from mostrador.sources.schemas import PAYMENTS, POSTED_LINES
+from mostrador.sources.schemas import PAYMENTS, POSTED_LINES, SALES, STAGING_LINES
 from mostrador.sources.tables import SourceTables
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -25,22 +35,33 @@ def active_sales_merge(
     active_years: Sequence[int] = ACTIVE_YEARS,
     arrival_cutoff: datetime = ARRIVAL_CUTOFF,
 ) -> DataFrame:
-    """Merge the sales and payments that arrived since a cut-off into the published active sales.
+    """Merge the sales and payments that arrived since the last run into the published active sales.
 
-    A new sale is matched against all payments, since its payment may have arrived first. A stored
-    sale changes only if a new payment was authorised earlier than any it had.
+    A table that does not exist, or holds other years, first gets what arrived before
+    `arrival_cutoff`. From then on the table itself says where to go on. A new sale is matched
+    against all of its payments, since one may have arrived first. A stored sale changes only if a
+    new payment was authorised earlier than any it had.
     """
     tables = SourceTables(spark, source)
     table = PublishedTable(spark, target, "active_sales_merged", BUCKET)
     sales, payments = sales_in_years(tables, active_years), tables[PAYMENTS]
-    is_old, is_new = (test("fecha_registro", arrival_cutoff) for test in (before, since))
-    if table.current() is None:
+    arriving = {SALES: sales, PAYMENTS: payments}
+    origin = bucket_origin(table, sales, "idventa")
+    bucket = id_bucket("idventa", **origin)
+    if table.marks().get("active_years") != sorted(active_years):
+        is_old = before("fecha_registro", arrival_cutoff)
         first_load = _with_payment(sales.where(is_old), payments.where(is_old))
-        table.replace(clustered(_marked(first_load, F.lit(UNCHANGED), "idventa"), BUCKET))
+        marks = dict.fromkeys(arriving, HighWaterMark(arrival_cutoff.isoformat()))
+        marks |= {"active_years": sorted(active_years), **origin}
+        table.replace(clustered(_marked(first_load, UNCHANGED, bucket), BUCKET), marks=marks)
+
+    merged = {name: HighWaterMark(*table.marks()[name]) for name in arriving}
+    latest = {name: merged[name].advanced(rows) for name, rows in arriving.items()}
+    new = {name: rows.where(merged[name].unread(latest[name])) for name, rows in arriving.items()}
+    new_payments = first_payments(new[PAYMENTS]).toDF("idventa", "newly_authorised")
+    touched = new[SALES].select("idventa").union(new_payments.select("idventa"))
+    stored = stage(rows_with_keys(table, stage(touched.select("idventa", bucket)), "idventa"))
 
-    stored = table.read()
-    new_sales = sales.where(is_new).join(stored, "idventa", "left_anti")
-    new_payments = first_payments(payments.where(is_new)).toDF("idventa", "newly_authorised")
     earliest = F.least("fecha_autorizacion", "newly_authorised")
     paid_earlier = (
         stored.join(new_payments, "idventa")
@@ -48,9 +69,10 @@ def active_sales_merge(
         .withColumn("fecha_autorizacion", earliest)
         .drop("newly_authorised", "merge_action", BUCKET)
     )
-    inserts = _marked(_with_payment(new_sales, payments), F.lit(INSERTED), "idventa")
-    updates = _marked(paid_earlier, F.lit(UPDATED), "idventa")
-    upsert(table, inserts.unionByName(updates), "idventa", counts=_action_counts())
+    their_payments = payments.where(within("idventa", id_ranges(new[SALES], "idventa")))
+    added = _with_payment(new[SALES].join(stored, "idventa", "left_anti"), their_payments)
+    changes = _marked(added, INSERTED, bucket).unionByName(_marked(paid_earlier, UPDATED, bucket))
+    upsert(table, changes, "idventa", _action_counts(), latest | origin)
     return table.read().drop(BUCKET)
 
 
@@ -62,7 +84,10 @@ def line_staging_merge(spark: SparkSession, source: str, target: str | None = No
     tables = SourceTables(spark, source)
     table = PublishedTable(spark, target, "posted_lines_merged", BUCKET)
     posted = tables[POSTED_LINES]
-    stored = table.read() if table.current() else _marked(posted, F.lit(UNCHANGED), "id")
+    line_ids = posted.select("id").union(tables[STAGING_LINES].select("id"))
+    origin = bucket_origin(table, line_ids, "id")
+    bucket = id_bucket("id", **origin)
+    stored = table.read() if table.current() else _marked(posted, UNCHANGED, bucket)
 
     content = F.struct(*(name for name in posted.columns if name != "id"))
     action = F.when(F.isnull("stored"), INSERTED).otherwise(UPDATED)
@@ -71,8 +96,8 @@ def line_staging_merge(spark: SparkSession, source: str, target: str | None = No
         .join(stored.select("id", content.alias("stored")), "id", "left")
         .where(~content.eqNullSafe(F.col("stored")))
     )
-    changes = _marked(differing, action, "id").select(stored.columns)
-    upsert(table, changes, "id", counts=_action_counts(), initial=stored)
+    changes = _marked(differing, action, bucket).select(stored.columns)
+    upsert(table, changes, "id", _action_counts(), origin, initial=stored)
     return table.read().drop(BUCKET)
 
 
@@ -81,8 +106,8 @@ def _with_payment(sales: DataFrame, payments: DataFrame) -> DataFrame:
     return headers.join(first_payments(payments), "idventa", "left")
 
 
-def _marked(rows: DataFrame, action: Column, key: str) -> DataFrame:
-    return rows.select("*", action.alias("merge_action"), id_bucket(key))
+def _marked(rows: DataFrame, action: Column | str, bucket: Column) -> DataFrame:
+    return rows.select("*", F.lit(action).alias("merge_action"), bucket)
 
 
 def _action_counts() -> dict[str, Column]:

@@ -1,6 +1,7 @@
 """Merges and backfills give the same table after a stop, and change nothing when repeated."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -88,8 +89,36 @@ def test_a_backfill_leaves_the_files_of_other_months_alone(spark, tmp_path, targ
     may, june = table.paths()
     assert table.read().count() == 2
 
+    loads = []
     for _ in range(2):
         months = tuples(retail_detail_backfill(spark, source, target).drop("month_start"))
         assert months == [(1, 10, 0, False), (3, 30, 2, True)]
         assert may in table.paths()
         assert june not in table.paths()
+        loads.append(table.current())
+    assert loads[0] == loads[1]
+
+
+def test_a_backfill_finds_lines_whose_sale_arrives_after_them(spark, tmp_path, target):
+    source = deliver(
+        tmp_path,
+        ventas_menudeo=[{"id": 1, "idventa": 1}],
+        detalle_venta_menudeo_temp=[{"id": 1, "idventa_menudeo": 1, "fecha_registro": LATE}],
+    )
+    assert retail_detail_backfill(spark, source, target).isEmpty()
+    deliver(tmp_path, ventas=[{"id": 1, "fecha_venta": "2026-05-31", "fecha_registro": LATE}])
+    assert tuples(retail_detail_backfill(spark, source, target).select("line_count")) == [(1,)]
+
+
+def test_a_merge_goes_on_from_where_the_last_one_ended(spark, tmp_path, target):
+    def merged_after(sales: dict[int, str], cutoff: datetime) -> list[tuple]:
+        rows = [{"id": key, "fecha_venta": LATE, "fecha_registro": at} for key, at in sales.items()]
+        merged = active_sales_merge(spark, deliver(tmp_path, ventas=rows), target, [2026], cutoff)
+        return tuples(merged.select("idventa"))
+
+    assert merged_after({1: EARLY, 2: LATE}, datetime(2026, 7, 1)) == [(1,), (2,)]
+    assert len(merged_after({3: LATE, 4: "2026-07-10"}, datetime(2026, 8, 1))) == 4
+    table = PublishedTable(spark, target, "active_sales_merged")
+    paths = table.paths()
+    assert len(merged_after({}, datetime(2026, 7, 1))) == 4
+    assert table.paths() == paths
