@@ -16,8 +16,12 @@ PERCENTILES = (50, 90, 99)
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
-# With this many counters, a product's count is off by less than 0.03% of all lines.
-TRACKED_PRODUCTS = 10_000
+# With n counters a count is off by less than 3 / n of all lines. So this many counters for each
+# product that could reach a share keep the error below a tenth of that share.
+COUNTERS_PER_PRODUCT = 50
+
+# The largest sketch that Spark builds.
+MAX_COUNTERS = 1_000_000
 
 # Sketches are merged in two levels, so that no task receives one from every input partition.
 MERGE_GROUPS = 512
@@ -44,11 +48,13 @@ def approx_ticket_quantiles(spark: SparkSession, source: str) -> DataFrame:
 def approx_best_sellers(spark: SparkSession, source: str, min_share: float = 0.005) -> DataFrame:
     """Find the products on at least 0.5% of all retail lines, with estimated line counts.
 
-    One pass fills frequent-items sketches whose size does not depend on the number of products.
-    The bar is set a tenth below `min_share`, so that the error of an estimate cannot hide one.
+    One pass fills frequent-items sketches, whose size follows from `min_share` alone. The bar is
+    set a tenth below that share, so that the error of an estimate cannot hide a product.
     """
+    if not COUNTERS_PER_PRODUCT / MAX_COUNTERS <= min_share <= 1:
+        raise ValueError(f"min_share must lie between {COUNTERS_PER_PRODUCT / MAX_COUNTERS} and 1")
     bar = 0.9 * min_share
-    tracked = F.lit(TRACKED_PRODUCTS)
+    tracked = F.lit(round(COUNTERS_PER_PRODUCT / min_share))
     filled = F.call_function("approx_top_k_accumulate", F.col("idcatalogo"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from mostrador.functions.dates import before
 from mostrador.functions.measures import ratio
 from mostrador.functions.nulls import known
-from mostrador.models.tastes import TASTES, buyer_tastes
-from mostrador.operators.joins import lookup
+from mostrador.models.tastes import MAX_PASSES, TASTES, buyer_tastes
+from mostrador.operators.joins import skewed_lookup
 from mostrador.operators.ordering import running_totals
 from mostrador.plans.lines import is_bought, lines_in, sub_sales
 from mostrador.session import stage
@@ -21,25 +21,31 @@ POPULARITY_WEIGHT = 0.02
 
 
 def product_recommendations(
-    spark: SparkSession, source: str, holdout_start: date = HOLDOUT_START, top: int = 5
+    spark: SparkSession,
+    source: str,
+    holdout_start: date = HOLDOUT_START,
+    top: int = 5,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Recommend to each retail buyer the best products of their taste that they have not bought.
 
     Only orders before `holdout_start` are used, so later ones can test the result. `score` is the
     product's share of the purchases of that taste. Every taste ranks all products, and the best
     `top` that a buyer of n products lacks are among its first n + `top`, so no others are tried.
+    The job fails if the tastes have not settled after `max_passes`.
     """
     tables = SourceTables(spark, source)
     orders = sub_sales(tables).where(before("fecha_pedido", holdout_start) & known("id_salon"))
     lines = lines_in(orders, tables, is_bought())
     purchases = stage(lines.selectExpr("id_salon AS idcliente", "idcatalogo").distinct())
-    buyers = stage(buyer_tastes(purchases))
-    rankings = stage(_rankings(lookup(purchases, buyers, "idcliente", how="inner")))
+    buyers = stage(buyer_tastes(purchases, max_passes))
+    rankings = stage(_rankings(skewed_lookup(purchases, buyers, "idcliente", how="inner")))
 
     place = F.explode(F.sequence(F.lit(1), F.col("purchases") + top)).alias("place")
+    places = buyers.select("idcliente", "taste", place)
     best_first = Window.partitionBy("idcliente").orderBy("place")
     return (
-        lookup(buyers.select("idcliente", "taste", place), rankings, "place", "taste", how="inner")
+        skewed_lookup(places, rankings, "place", "taste", how="inner")
         .join(purchases, ["idcliente", "idcatalogo"], "left_anti")
         .withColumn("rec_rank", F.row_number().over(best_first))
         .where(F.col("rec_rank") <= top)

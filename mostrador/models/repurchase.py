@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mostrador.plans.sales import customer_sales
@@ -12,22 +12,27 @@ from mostrador.session import stage_measured
 from mostrador.settings import HOLDOUT_START
 from mostrador.sources.tables import SourceTables
 
-TRAINING_PERIODS = 3
-
 # The gap between orders that is assumed of a customer with only one.
 TYPICAL_GAP_DAYS = 30
 
 
 def repurchase_model(
-    spark: SparkSession, source: str, holdout_start: date = HOLDOUT_START, horizon_days: int = 184
+    spark: SparkSession,
+    source: str,
+    holdout_start: date = HOLDOUT_START,
+    horizon_days: int = 184,
+    training_periods: int | None = None,
 ) -> DataFrame:
     """Estimate each customer's chance of buying again in the half year from `holdout_start`.
 
-    A logistic regression learns from the three periods of that length just before: what was known
-    of each customer at a period's start, and whether they bought in it. `repurchased` is what then
-    really happened; it is there to evaluate the model and has no part in it.
+    A logistic regression learns from earlier periods of that length: what was known of each
+    customer at a period's start, and whether they bought in it. By default that is every period
+    since the customer's first sale; `training_periods` limits it to so many of the latest.
+    `repurchased` is what then really happened; it is there to evaluate the model and has no part
+    in it.
     """
-    snapshots = _snapshots(customer_sales(SourceTables(spark, source)), holdout_start, horizon_days)
+    sales = customer_sales(SourceTables(spark, source))
+    snapshots = _snapshots(sales, holdout_start, horizon_days, training_periods)
     is_training = F.col("periods_back") > 0
     snapshots, counts = stage_measured(
         snapshots,
@@ -40,22 +45,35 @@ def repurchase_model(
     )
 
 
-def _snapshots(sales: DataFrame, start: date, horizon_days: int) -> DataFrame:
-    """Each customer as seen at `start` and at the start of each training period."""
-    age = F.datediff(F.lit(start), F.to_date("fecha_venta")) - horizon_days * F.col("periods_back")
-    past_age = F.when(age > 0, age)
-    return (
-        sales.withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS))))
-        .groupBy("idcliente", "periods_back")
-        .agg(
-            F.count(past_age).alias("orders"),
-            F.count_if(past_age <= horizon_days).alias("recent_orders"),
-            F.min(past_age).alias("recency_days"),
-            F.max(past_age).alias("tenure_days"),
-            F.bool_or(age.between(1 - horizon_days, 0)).alias("repurchased"),
-        )
-        .where("orders > 0")
+def _snapshots(sales: DataFrame, start: date, horizon_days: int, periods: int | None) -> DataFrame:
+    """Each customer as seen at `start`, period 0, and at the start of each training period."""
+    age = F.datediff(F.lit(start), F.to_date("fecha_venta"))
+    active = (
+        sales.groupBy("idcliente", F.ceil(age / horizon_days).cast("int").alias("period"))
+        .agg(F.count("*").alias("bought"), F.min(age).alias("newest"), F.max(age).alias("oldest"))
+        .where("period >= 0")
+    )
+    # A period with sales is the latest thing known in all that follow it, up to the next such one.
+    in_time = Window.partitionBy("idcliente").orderBy(F.desc("period"))
+    known = active.withColumns(
+        {
+            "orders": F.sum("bought").over(in_time),
+            "oldest": F.max("oldest").over(in_time),
+            "next": F.lead("period").over(in_time),
+        }
+    ).where("period > 0")
+    period, back = F.col("period"), F.col("periods_back")
+    following = F.explode(F.sequence(F.coalesce("next", F.lit(0)), period - 1))
+    snapshots = known.withColumn("periods_back", following).select(
+        "idcliente",
+        back,
+        "orders",
+        F.when(back == period - 1, F.col("bought")).otherwise(0).alias("recent_orders"),
+        (F.col("newest") - horizon_days * back).alias("recency_days"),
+        (F.col("oldest") - horizon_days * back).alias("tenure_days"),
+        back.eqNullSafe(F.col("next")).alias("repurchased"),
     )
+    return snapshots if periods is None else snapshots.where(back <= periods)
 
 
 def _features() -> list[Column]:

@@ -2,28 +2,23 @@
 
 A taste is a distribution over products, and the tastes are a mixture of multinomials fitted by
 tempered expectation maximisation. A pass costs time in proportion to the purchases: buyers are
-never compared with each other, nor products with products. Products are hashed into a fixed number
-of slots, which bounds both the model that is broadcast and the longest list of any buyer.
+never compared with each other, nor products with products. The model is a table with one row per
+product, which the purchases are joined to, so the catalogue may be of any size.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.tasks import map_batches
-from mostrador.session import checkpoint
+from mostrador.operators.joins import lookup
+from mostrador.operators.salting import HotKeys, hot_keys
+from mostrador.session import stage_measured
 
 TASTES = 16
-SLOTS = 1 << 16
 
 # The more buyers, the more alike the tastes start and the longer they take to part. So the fit ends
 # when a pass moves only this fraction of the purchases that the busiest pass moved.
 SETTLED = 0.2
-MAX_PASSES = 30
+MAX_PASSES = 200
 
 # Softens early, noisy evidence so that buyers do not settle on the first taste they get.
 TEMPERING = 0.45
@@ -31,77 +26,76 @@ TEMPERING = 0.45
 # Every taste starts from this many imaginary purchases, spread like all purchases.
 PRIOR_PURCHASES = 2000
 
-# Shares of a buyer are counted in whole parts of this size, so sums are exact in any order.
+# Shares and log-probabilities are counted in whole parts, so their sums are exact in any order.
 PARTS = 1024
+LOG_PARTS = 1 << 20
+
+
+class NotSettledError(RuntimeError):
+    """The tastes were still changing when the allowed passes were used up."""
+
+
+def buyer_tastes(purchases: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+    """For staged, distinct rows of `idcliente` and `idcatalogo`: each `taste` and its `purchases`.
+
+    Raises `NotSettledError` rather than return a fit that `max_passes` have not settled.
+    """
+    hot_buyers, hot_products = (hot_keys(purchases, key) for key in ("idcliente", "idcatalogo"))
+    first_guess = f"if(pmod(xxhash64(idcliente), {TASTES}) = #, {PARTS}, 0) AS share_#"
+    shares = purchases.selectExpr("idcatalogo", *_per_taste(first_guess))
+    counts, totals = _product_counts(shares)
+    most_moved = 0
+    for _ in range(max_passes):
+        buyers = _memberships(_fits(purchases, counts, totals, hot_products))
+        shares = lookup(purchases, buyers, "idcliente", how="inner", hot=hot_buyers)
+        counts, totals = _product_counts(shares, counts)
+        most_moved = max(most_moved, totals["moved"])
+        if totals["moved"] <= SETTLED * most_moved:
+            taste = f"int(array_position(array({', '.join(_per_taste('fit_#'))}), best) - 1)"
+            fits = _fits(purchases, counts, totals, hot_products)
+            return fits.selectExpr("idcliente", "purchases", f"{taste} AS taste")
+    raise NotSettledError(f"the tastes have not settled in {max_passes} passes")
+
+
+def _per_taste(expression: str) -> list[str]:
+    return [expression.replace("#", str(taste)) for taste in range(TASTES)]
+
+
+def _product_counts(shares: DataFrame, earlier: DataFrame | None = None) -> tuple[DataFrame, dict]:
+    """Each product's purchases by taste; each taste's total, and how much has `moved` in all."""
+    rows = shares.selectExpr("idcatalogo", *_per_taste("share_#"), *_per_taste("0L AS earlier_#"))
+    if earlier is not None:
+        no_shares = ["0L"] * TASTES
+        rows = rows.union(earlier.selectExpr("idcatalogo", *no_shares, *_per_taste("count_#")))
+    sums = _per_taste("sum(share_#) AS count_#")
+    moved = " + ".join(_per_taste("abs(sum(share_#) - sum(earlier_#))"))
+    counts = rows.groupBy("idcatalogo").agg(*map(F.expr, [*sums, f"{moved} AS moved"]))
+    totals = {name: F.expr(f"ifnull(sum({name}), 0)") for name in counts.columns[1:]}
+    return stage_measured(counts, **totals)
+
+
+def _fits(purchases: DataFrame, counts: DataFrame, totals: dict, hot: HotKeys) -> DataFrame:
+    """Per buyer, the log-probability of their purchases under each taste, and the `best` one."""
+    sizes = [totals[name] for name in _per_taste("count_#")]
+    prior = PRIOR_PURCHASES * PARTS
+    imagined = f"({' + '.join(_per_taste('count_#'))}) * {prior / max(sum(sizes), 1)}D AS imagined"
+    logs = [
+        f"bigint({LOG_PARTS} * ln((count_{taste} + imagined) / {size + prior})) AS log_{taste}"
+        for taste, size in enumerate(sizes)
+    ]
+    model = counts.selectExpr("*", imagined).selectExpr("idcatalogo", *logs)
+    return (
+        lookup(purchases, model, "idcatalogo", how="inner", hot=hot)
+        .groupBy("idcliente")
+        .agg(*map(F.expr, ["count(*) AS purchases", *_per_taste("sum(log_#) AS fit_#")]))
+        .selectExpr("*", f"greatest({', '.join(_per_taste('fit_#'))}) AS best")
+    )
 
 
-def buyer_tastes(purchases: DataFrame) -> DataFrame:
-    """For distinct rows of `idcliente` and `idcatalogo`: each buyer's `taste` and `purchases`."""
-    slot = F.pmod(F.xxhash64("idcatalogo"), SLOTS).cast("int")
-    buyers = checkpoint(
-        purchases.groupBy("idcliente").agg(
-            F.count("*").alias("purchases"),
-            F.sort_array(F.collect_set(slot)).alias("slots"),
-            F.pmod(F.xxhash64("idcliente"), TASTES).alias("first_guess"),
-        )
+def _memberships(fits: DataFrame) -> DataFrame:
+    weights = _per_taste(f"exp((fit_# - best) * {TEMPERING / LOG_PARTS}D) AS weight_#")
+    return (
+        fits.selectExpr("idcliente", *weights)
+        .selectExpr("*", f"{' + '.join(_per_taste('weight_#'))} AS total")
+        .selectExpr("idcliente", *_per_taste(f"bigint(rint({PARTS} * weight_# / total)) share_#"))
     )
-    model = _fit(buyers)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            taste = pa.array(_memberships(batch, model).argmax(axis=1), pa.int32())
-            yield batch.select(["idcliente", "purchases"]).append_column("taste", taste)
-
-    return map_batches(buyers, choose, "idcliente long, purchases long, taste int")
-
-
-def _fit(buyers: DataFrame) -> Broadcast:
-    """The log-probability of each slot in each taste: 4 MB, whatever the size of the data."""
-    context = buyers.sparkSession.sparkContext
-    counts, most_moved = _slot_counts(buyers, None), 0.0
-    for _ in range(MAX_PASSES):
-        model = context.broadcast(_log_probabilities(counts))
-        earlier, counts = counts, _slot_counts(buyers, model)
-        moved = np.abs(counts - earlier).sum()
-        most_moved = max(most_moved, moved)
-        if moved <= SETTLED * most_moved:
-            break
-    return context.broadcast(_log_probabilities(counts))
-
-
-def _slot_counts(buyers: DataFrame, model: Broadcast | None) -> np.ndarray:
-    """The purchases of each slot by each taste, every buyer counting by their shares."""
-    names = [f"taste_{taste}" for taste in range(TASTES)]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = np.zeros((TASTES, SLOTS))
-        for batch in batches:
-            slots = batch["slots"].flatten().to_numpy()
-            owners = batch["slots"].value_parent_indices().to_numpy()
-            for taste, shares in enumerate(np.rint(_memberships(batch, model).T * PARTS)):
-                parts[taste] += np.bincount(slots, shares[owners], SLOTS)
-        used = np.flatnonzero(parts.any(axis=0))
-        yield pa.record_batch([used, *parts[:, used].astype(np.int64)], ["slot", *names])
-
-    schema = ", ".join(f"{name} long" for name in ["slot", *names])
-    summed = map_batches(buyers, count, schema).groupBy("slot").sum(*names).toArrow()
-    counts = np.zeros((SLOTS, TASTES))
-    counts[summed["slot"].to_numpy()] = np.column_stack(summed.columns[1:]) / PARTS
-    return counts
-
-
-def _log_probabilities(counts: np.ndarray) -> np.ndarray:
-    overall = counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)
-    smoothed = (counts + PRIOR_PURCHASES * overall) / (counts.sum(axis=0) + PRIOR_PURCHASES)
-    return np.log(smoothed, where=smoothed > 0, out=np.zeros_like(smoothed)).astype(np.float32)
-
-
-def _memberships(buyers: pa.RecordBatch, model: Broadcast | None) -> np.ndarray:
-    """A row per buyer with their share in each taste; without a model, their first guess."""
-    if model is None:
-        return np.eye(TASTES)[buyers["first_guess"].to_numpy()]
-    sizes = buyers["slots"].value_lengths().to_numpy()
-    evidence = model.value[buyers["slots"].flatten().to_numpy()]
-    fit = TEMPERING * np.add.reduceat(evidence, np.cumsum(sizes) - sizes, dtype=np.float64)
-    weights = np.exp(fit - fit.max(axis=1, keepdims=True))
-    return weights / weights.sum(axis=1, keepdims=True)

@@ -14,11 +14,9 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -125,26 +123,40 @@ class Baskets:
                 return reduce(DataFrame.union, levels)
 
     def _blocks(self, large_members: DataFrame) -> DataFrame:
-        """The `rows` and `columns` of each block: a small basket, or two slices of a large one."""
+        """The `items` of each block: a small basket, or one or two slices of a large one.
+
+        In a block of two slices, the first `height` items are paired with the rest. Otherwise the
+        height is 0, and each item is paired with those after it. No pair is formed twice.
+        """
         slices = large_members.groupBy("basket", "slice").agg(F.collect_list("item").alias("rows"))
-        large = slices.join(slices.toDF("basket", "other_slice", "columns"), "basket")
-        spread = large.repartition("basket", "slice", "other_slice").select("rows", "columns")
-        return spread.union(self._small.select("items", "items"))
+        large = (
+            slices.join(slices.toDF("basket", "other_slice", "columns"), "basket")
+            .where("slice <= other_slice")
+            .repartition("basket", "slice", "other_slice")
+            .selectExpr(
+                "if(slice = other_slice, rows, concat(rows, columns)) AS items",
+                "if(slice = other_slice, 0, size(rows)) AS height",
+            )
+        )
+        return large.union(self._small.selectExpr("items", "0"))
 
 
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the cells above the diagonal over many blocks, a bounded number of cells at a time."""
     for blocks in chunks(batches, BLOCKS_PER_CHUNK):
-        heights, widths = (pc.list_value_length(side).to_numpy() for side in blocks.columns)
-        part = np.cumsum(heights * widths) // CELLS_PER_PRODUCT
-        for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]):
-            rows, columns = (side[start:end].combine_chunks() for side in blocks.columns)
-            partners = columns.take(rows.value_parent_indices())
-            cells = pa.table(
-                {"a": rows.flatten().take(partners.value_parent_indices()), "b": partners.flatten()}
-            )
-            upper = cells.filter(pc.less(cells["a"], cells["b"]))
-            sums = upper.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
+        lists = blocks["items"].combine_chunks()
+        items, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        ends = np.repeat(np.cumsum(sizes), sizes)
+        heights = np.repeat(blocks["height"].to_numpy(), sizes)
+        places, borders = np.arange(len(items)), ends - np.repeat(sizes, sizes) + heights
+        firsts = np.where(heights == 0, places + 1, np.where(places < borders, borders, ends))
+        part = np.cumsum(ends - firsts) // CELLS_PER_PRODUCT
+        for rows in np.split(places, np.flatnonzero(np.diff(part)) + 1):
+            widths = ends[rows] - firsts[rows]
+            partners = np.arange(widths.sum()) + np.repeat(ends[rows] - np.cumsum(widths), widths)
+            one, other = np.repeat(items[rows], widths), items[partners]
+            cells = pa.table({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+            sums = cells.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
             yield from sums.rename_columns({"count_all": "shared"}).to_batches()
 
 

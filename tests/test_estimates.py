@@ -99,3 +99,10 @@ def test_best_sellers_among_more_products_than_the_sketch_tracks(spark, tmp_path
     lines = [{"id": 1, "idcatalogo": product} for product in products]
     source = write_source(tmp_path, detalle_venta_menudeo_temp=lines)
     assert_best_sellers_within_bounds(spark, source)
+
+
+def test_the_sketch_grows_to_find_a_small_share(spark, tmp_path):
+    products = [-1] * 6 + list(range(49_990)) + [-2] * 4
+    lines = [{"id": 1, "idcatalogo": product} for product in products]
+    source = write_source(tmp_path, detalle_venta_menudeo_temp=lines)
+    assert tuples(approx_best_sellers(spark, source, min_share=0.0001)) == [(-1, 6, 50_000)]

@@ -16,6 +16,7 @@ from mostrador.models.clusters import BEHAVIOUR, customer_behaviour_clusters
 from mostrador.models.forecast import weekly_sales_forecast
 from mostrador.models.recommendations import product_recommendations
 from mostrador.models.repurchase import repurchase_model
+from mostrador.models.tastes import NotSettledError
 from mostrador.settings import FORECAST_START, HOLDOUT_START
 from mostrador.sources.schemas import SALES, SCHEMAS, SUB_SALES
 from tests.brute_force import grouped
@@ -165,3 +166,14 @@ def test_recommendations_beat_the_most_popular_products(spark, request, size):
     }
     offers = set(tuples(product_recommendations(spark, source).select("idcliente", "idcatalogo")))
     assert len(offers & bought_later) >= 1.1 * len(baseline & bought_later)
+
+
+def test_an_unsettled_fit_is_refused(spark, awkward):
+    with pytest.raises(NotSettledError):
+        product_recommendations(spark, awkward, max_passes=1)
+
+
+def test_fewer_training_periods_change_only_the_probabilities(spark, sample):
+    whole, recent = (repurchase_model(spark, sample, training_periods=n) for n in (None, 1))
+    assert tuples(whole.drop("probability")) == tuples(recent.drop("probability"))
+    assert tuples(whole) != tuples(recent)
