@@ -11,9 +11,11 @@ from mostrador.datasets import (
     custom,
     customer_view,
     first_purchase,
+    receivables_history,
     refresh,
     retail_detail,
     sales_model,
+    scorecard,
 )
 from mostrador.estimates import distinct, distribution
 from mostrador.incremental import backfill, merges
@@ -32,10 +34,12 @@ from mostrador.models import baskets, clusters, forecast, recommendations, repur
 from mostrador.plans import sale_lines
 from mostrador.quality import (
     anomalies,
+    coverage,
     fanout,
     reconciliation,
     sale_checks,
     source_checks,
+    stray_payments,
     validation,
 )
 from mostrador.sinks import published, warehouse
@@ -62,8 +66,13 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         sales_model.sales_model_refresh,
         calendars.calendar_dimension,
         retail_detail.retail_lines_newest_first,
+        scorecard.online_scorecard_refresh,
+        receivables_history.receivables_history,
+        custom.sql_dataset_refresh,
         custom.custom_dataset_refresh,
+        refresh.warehouse_replace,
         warehouse.load_warehouse,
+        published.compact_table,
         published.load_history,
     ),
     "Dashboard measures": (
@@ -125,6 +134,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         validation.line_validation,
         reconciliation.line_tables_reconciliation,
         reconciliation.payment_reconciliation,
+        stray_payments.stray_payment_matching,
+        coverage.dashboard_coverage_audit,
         anomalies.daily_sales_anomalies,
         sale_checks.sales_restatement,
         sale_checks.double_submitted_sales,

@@ -13,6 +13,11 @@ from mostrador.storage import Storage
 from tests.made_up import awkward_rows, write_source
 
 
+def pytest_configure() -> None:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(

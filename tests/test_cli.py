@@ -8,7 +8,7 @@ import pytest
 
 from mostrador import cli
 from mostrador.jobs import JOBS
-from mostrador.session import CHECKPOINT_DIR, shared_folder, stage
+from mostrador.session import CHECKPOINT_DIR, shared_folder, stage, stage_outcome
 from mostrador.settings import Settings
 from mostrador.sinks.published import PublishedTable
 from mostrador.streaming.runner import Pace
@@ -22,6 +22,7 @@ GIVEN_PER_CALL = {
     "import_table": {"export": "rules.csv", "table": "reglas_segmento"},
     "import_customer_terms": {"export": "terms.csv"},
     "custom_dataset_refresh": {"name": "one", "statement": "SELECT 1"},
+    "compact_table": {"name": "live_payments"},
     "buyers_between": {"first": date(2026, 1, 1), "last": date(2026, 1, 31)},
 }
 
@@ -86,6 +87,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_DIR) in file for file in files)
 
 
+def test_a_computation_of_many_steps_leaves_only_its_outcome(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("stage-*"))
+    outcome = stage_outcome(spark, lambda: stage(stage(spark.range(3)).where("id > 0")))
+    assert tuples(outcome) == [(1,), (2,)]
+    assert len(set(shared.glob("stage-*")) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

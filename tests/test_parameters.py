@@ -9,7 +9,7 @@ from mostrador.jobs import JOBS
 from mostrador.operators.joins import RepeatedKeyError
 from mostrador.quality.fanout import config_fanout_guard
 from tests.compare import STATEMENTS, assert_same_rows, run_sql, tuples
-from tests.made_up import write_source
+from tests.made_up import awkward_rows, write_source
 
 OTHER_YEARS = {"year_a": 2026, "year_b": 2024}, {"2025": "2026", "2026": "2024"}
 OTHER_DAY = {"as_of": date(2025, 3, 9)}, {"2026-12-31": "2025-03-09"}
@@ -22,6 +22,9 @@ VARIATIONS = {
     "buyer_channel_migration": OTHER_YEARS,
     "debt_aging": OTHER_DAY,
     "customer_rfm": OTHER_DAY,
+    "receivables_history": OTHER_DAY,
+    "online_scorecard_refresh": OTHER_CHANNEL,
+    "stray_payment_matching": ({"within_days": 7}, {"<= 60": "<= 7"}),
     "active_sales_merge": OTHER_CUTOFF,
     "retail_detail_backfill": OTHER_CUTOFF,
     "kpi_peak_periods": OTHER_CHANNEL,
@@ -39,6 +42,32 @@ def test_other_parameters(spark, awkward, job):
     assert_same_rows(JOBS[job](spark, awkward, **arguments), expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "kpi_growth",
+        "kpi_by_category",
+        "kpi_compare_years",
+        "kpi_ticket_variation",
+        "kpi_product_share",
+        "kpi_top_products",
+    ],
+)
+def test_a_channel_gives_the_figures_of_a_source_with_only_its_sales(spark, tmp_path, job):
+    rows = awkward_rows(seed=4)
+    rows["clientes_full"] = [{"id": 1, "codigo": 50}, {"id": 2, "codigo": 51}]
+    rule = {"prioridad": 1, "idsucursal": 1, "codigo": 50, "etiqueta": "ecommerce"}
+    rows["reglas_segmento"] = [rule]
+    for number, sale in enumerate(rows["ventas"]):
+        sale["idcliente_full"] = 1 + number % 2
+    online = [sale for sale in rows["ventas"] if sale["idcliente_full"] == sale["idsucursal"] == 1]
+    only_online = write_source(tmp_path / "online", **{**rows, "ventas": online})
+    figures = JOBS[job](spark, write_source(tmp_path / "all", **rows), channel="ecommerce")
+    expected = run_sql(only_online, STATEMENTS[job])
+    assert expected.num_rows
+    assert_same_rows(figures, expected)
+
+
 def test_the_guard_refuses_only_the_lookup_that_repeats(spark, tmp_path):
     terms = [{"id": branch, "idcliente": 1, "idsucursal": branch} for branch in (1, 2)]
     source = write_source(tmp_path, configuracion_clientes_full=terms)
