@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding on padded matrices.
 
 A text is split into pieces by `SPLIT_PATTERN`. The different pieces of a batch are bucketed by
-length, and each bucket becomes a padded matrix with one piece per row. In every round each row
+length, and each bucket becomes a padded matrix with one piece per row. In every pass each row
 merges its leftmost pair of the lowest rank and closes the gap; finished rows leave the matrix.
 
 Token ids are held as binary values of little-endian unsigned 32-bit integers, the layout that
@@ -161,9 +161,9 @@ def _merge_rows(tokens: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _merge_long_row(matrix: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Like `_merge_rows` for one very long row, taking the rounds of one rank in a single step.
+    """Like `_merge_rows` for one very long row, taking the passes of one rank in a single step.
 
-    Those rounds would merge the pairs of that rank from left to right, until a merge makes a pair
+    Those passes would merge the pairs of that rank from left to right, until a merge makes a pair
     of a lower rank. The step stops at the same place.
     """
     tokens, ranks_of = matrix[0].copy(), vocabulary.pairs.ranks

@@ -20,11 +20,12 @@ class QualityClassifier(NamedTuple):
     def score(self, text: Column | str) -> Column:
         """The probability that a text is good, from all of its words and from nothing else.
 
-        Null and empty texts get the one score of a text without words.
+        A null text, or one without words, scores 0.
         """
 
         def kernel(texts: pa.Array) -> pa.Array:
-            return pa.array(self.network.probabilities(self.vectors.pool(texts)))
+            features = self.vectors.pool(texts)
+            return pa.array(self.network.probabilities(features) * features.any(1))
 
         return map_texts(text, kernel, "double")
 
@@ -47,7 +48,7 @@ def train_classifier(
 
     `labels` marks documents by `doc_id` with a `quality` of 1 or 0. The model that is sent to the
     executors has `spelling_rows` times `dimensions` floats, 4 MB by default. If the labels do not
-    show both classes, all texts get the same score: the smoothed share of good ones.
+    show both classes, all texts with words get one score: the smoothed share of good ones.
     """
     vectors = learn_word_vectors(docs, spelling_rows, dimensions)
     pooled = vectors.pooled("text")

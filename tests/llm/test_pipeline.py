@@ -55,7 +55,7 @@ def test_every_stage_takes_effect(spark, corpus):
         assert docs.dtypes == first.dtypes
         rows = {row.doc_id: row for row in docs.collect()}
         assert all(rows[key].text == texts[key] for key in range(120)) and None in rows
-        left.append(rows.keys() - {*range(120), None, NULL_TEXT})
+        left.append(rows.keys() - {*range(120), None})
     assert left == [{COPY, NEAR_COPY, QUOTING}, {NEAR_COPY, QUOTING}, {QUOTING}, {QUOTING}]
     assert len(words(rows[QUOTING].text)) == 2 * 81
     assert rows[QUOTING].n_chars == len(rows[QUOTING].text)

@@ -48,7 +48,7 @@ def test_odd_rows_get_a_score_and_keep_their_columns(spark):
     classifier = train_classifier(docs, labels)
     scores = dict(tuples(docs.select("doc_id", classifier.score("text"))))
     assert all(0 <= score <= 1 for score in scores.values())
-    assert scores[100] == pytest.approx(scores[101]) == scores[102]
+    assert scores[100] == scores[101] == scores[102] == 0
     assert scores[0] < 0.3 and 0.7 < scores[1] == pytest.approx(scores[None])
     accepted = classifier.accepted(docs)
     assert accepted.columns == docs.columns
