@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.llm.kernels import Words, clean_text, owners_of, ranges, value_slices
+from mostrador.llm.kernels import Words, clean_text, owners_of, ranges, row_slices
 from mostrador.llm.spans import DOCUMENT
 from mostrador.operators.joins import join_back
 from mostrador.operators.tasks import map_batches
@@ -26,13 +26,10 @@ def possible_repeats(texts: DataFrame, window: int) -> DataFrame:
     """Spans of word positions that include the start of every window that occurs more than once."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            passed = 0
-            for some in value_slices(batch["text"].cast(pa.string())):
-                owners, *columns = _anchored_runs(Words.of(some), window)
-                documents = batch.select(DOCUMENT).take(passed + owners).columns
-                yield pa.record_batch([*documents, *columns], [*DOCUMENT, "start", "end", "anchor"])
-                passed += len(some)
+        for rows in row_slices(batches, "text"):
+            owners, *columns = _anchored_runs(Words.of(rows["text"].cast(pa.string())), window)
+            documents = rows.select(DOCUMENT).take(owners).columns
+            yield pa.record_batch([*documents, *columns], [*DOCUMENT, "start", "end", "anchor"])
 
     runs = stage(map_batches(texts.withColumn("text", clean_text("text")), kernel, ANCHORED))
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("n_rows")).where("n_rows > 1")

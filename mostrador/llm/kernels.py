@@ -1,7 +1,7 @@
 """What the NumPy kernels of this package share: bounded batches of texts, words and hashes."""
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -45,9 +45,19 @@ def clean_text(text: Column | str) -> Column:
 
 def value_slices(values: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole strings, each at most one string longer than `batch_bytes`."""
+    return (values[part] for part in _parts(values, batch_bytes))
+
+
+def row_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, cut like the `value_slices` of one of their columns."""
+    for batch in filter(len, batches):
+        yield from (batch[part] for part in _parts(batch[column], BATCH_BYTES))
+
+
+def _parts(values: pa.Array, batch_bytes: int) -> Iterator[slice]:
     batch = offsets_of(pc.binary_length(values).to_numpy())[:-1] // batch_bytes
     cuts = [0, *(np.flatnonzero(np.diff(batch)) + 1), len(values)]
-    return (values[start:end] for start, end in zip(cuts, cuts[1:]))
+    return map(slice, cuts, cuts[1:])
 
 
 class Words(NamedTuple):

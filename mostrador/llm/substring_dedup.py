@@ -63,9 +63,10 @@ def repeated_spans(
 
     def steps() -> DataFrame:
         passages = stage_outcome(spark, distinct_passages)
-        windows = later_windows(passages.where("earliest"), window, group_suffixes)
-        copies = passages.where("NOT earliest").select(*PLACE, "end")
-        return maximal_spans(copies.union(stage(windows).withColumn("end", F.col("start") + window)))
+        # No wave shuffles more than the corpus holds, however much of it repeats.
+        corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        windows = later_windows(passages.where("earliest"), window, group_suffixes, corpus_bytes)
+        return maximal_spans(windows.union(passages.where("NOT earliest").select(*PLACE, "end")))
 
     return stage_outcome(spark, steps)
 

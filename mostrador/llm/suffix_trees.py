@@ -6,24 +6,49 @@ prefixes form a group, whose subtree one task builds from the top down. The tree
 that a repeat must reach, so an internal node of that depth is a window that occurs more than once.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.llm.kernels import Words
+from mostrador.llm.kernels import (
+    Words,
+    list_array,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    row_slices,
+    string_hashes,
+)
 from mostrador.llm.spans import DOCUMENT, PLACE
 from mostrador.operators.joins import join_back
+from mostrador.operators.tasks import map_batches
 from mostrador.session import shuffle_partitions, stage, stage_measured
 
 GROUP_SUFFIXES = 100_000
+SMALLEST_GROUP = 2000
 
 # A prefix is overfull beyond this share of a group, which keeps groups even when they are hashed.
 PREFIX_SHARE = 0.25
-SMALLEST_GROUP = 10_000
+
+# Bounds the overfull prefixes of one length, whose hashes go to every task, to 8 MB. A corpus with
+# more than this many prefixes' worth of possibly repeated suffixes gets larger groups.
+MAX_OVERFULL = 1_000_000
+
+SUFFIXES_AT_ONCE = 20_000
+PLACED = "doc_id long, version int, start int"
+PASSAGES = f"{PLACED}, end int, words string"
+
+# The hashes of the overfull prefixes, by their number of words.
+Overfull = dict[int, np.ndarray]
 
 
 class Subtree(NamedTuple):
@@ -33,6 +58,13 @@ class Subtree(NamedTuple):
     depths: np.ndarray
     leaf_parents: np.ndarray
 
+    def later_leaves(self, depth: int) -> np.ndarray:
+        """Whether each leaf hangs on a node of that depth and is not the first one to do so."""
+        leaves = np.arange(len(self.leaf_parents))
+        firsts = np.full(len(self.depths), len(leaves))
+        np.minimum.at(firsts, self.leaf_parents, leaves)
+        return (self.depths[self.leaf_parents] >= depth) & (firsts[self.leaf_parents] < leaves)
+
 
 def build_subtree(suffixes: np.ndarray) -> Subtree:
     """The compacted tree of the rows of a matrix of word codes, built one level at a time.
@@ -58,35 +90,64 @@ def build_subtree(suffixes: np.ndarray) -> Subtree:
     return Subtree(parents[:nodes], depths[:nodes], leaf_parents)
 
 
-def later_windows(passages: DataFrame, window: int, group_suffixes: int) -> DataFrame:
-    """The place of each window of the `passages` whose words also start at an earlier place.
+def later_windows(
+    passages: DataFrame, window: int, group_suffixes: int, wave_bytes: int
+) -> DataFrame:
+    """Spans that cover just those windows of the `passages` whose words also start earlier.
 
-    A passage is a place and its `words`, at least `window` of them, joined by single spaces.
-    No window may lie in two passages. The passages are read several times and should be staged.
+    A passage is a span and its `words`, at least `window` of them, joined by single spaces. No
+    window may lie in two passages. Each task first builds a tree of its own passages, so what
+    repeats among them is never shuffled. The groups of the remaining suffixes are then built in
+    waves, each of which shuffles about `wave_bytes` of text.
     """
-    split = passages.withColumn("words", F.split("words", " "))
-    windows, skipped = F.size("words") - window + 1, F.col("skipped")
-    suffixes = split.withColumn("skipped", F.explode(F.sequence(F.lit(0), windows - 1))).select(
-        *DOCUMENT,
-        (F.col("start") + skipped).alias("start"),
-        F.concat_ws(" ", F.slice("words", skipped + 1, window)).alias("words"),
+    is_open, length = F.isnotnull("words"), F.col("end") - F.col("start")
+    reduced, measured = stage_measured(
+        _map_suffixes(passages, window, _without_local_repeats, PASSAGES),
+        suffixes=F.sum(F.when(is_open, length - window + 1)),
+        size=F.sum(F.octet_length("words") / length * window * (length - window + 1)),
     )
-    total = split.agg(F.sum(windows)).first()[0] or 1
-    spread_out = max(total // shuffle_partitions(passages.sparkSession), SMALLEST_GROUP)
-    group_size = min(group_suffixes, spread_out)
-    placed, any_overfull = with_prefixes(suffixes, window, ceil(group_size * PREFIX_SHARE))
-    group = F.pmod("prefix", F.lit(ceil(total / group_size))).alias("group")
-
-    def later_leaves(members: pa.Table) -> pa.Table:
-        return _later_leaves(members, window)
-
-    grouped = placed.where("NOT overfull").select(*PLACE, "words", group).groupBy("group")
-    later = grouped.applyInArrow(later_leaves, "doc_id long, version int, start int")
-    if not any_overfull:
-        return later
-    # A prefix that is overfull at full depth is itself a deep node, and has no subtree to build.
-    deep = with_earliest(stage(placed.where("overfull").select(*PLACE, "words")))
-    return later.union(deep.where("NOT earliest").select(*PLACE))
+    passages, total = reduced.where(is_open), measured["suffixes"] or 1
+    partitions = shuffle_partitions(passages.sparkSession)
+    group_size = min(group_suffixes, max(total // (4 * partitions), SMALLEST_GROUP))
+    limit = ceil(max(group_size * PREFIX_SHARE, total / MAX_OVERFULL))
+    overfull, groups = overfull_prefixes(passages, window, limit), ceil(total / group_size)
+    waves = min(ceil((measured["size"] or 1) / wave_bytes), ceil(groups / partitions))
+
+    def suffixes_of(wanted: range) -> DataFrame:
+        routed = partial(_routed, overfull=overfull, groups=groups, wanted=wanted)
+        return _map_suffixes(passages, window, routed, f"{PLACED}, words string, group long")
+
+    def later_leaves(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(name, "ascending") for name in PLACE])
+        codes = Words.of(group["words"].combine_chunks().cast(pa.string())).codes
+        is_later = build_subtree(codes.reshape(-1, window)).later_leaves(window)
+        return group.select(PLACE).filter(is_later)
+
+    grouped = (suffixes_of(range(wave, groups, waves)).groupBy("group") for wave in range(waves))
+    later = [stage(wave.applyInArrow(later_leaves, PLACED)) for wave in grouped]
+    if window in overfull:
+        # A prefix that is overfull at full depth is itself a deep node, with no subtree to build.
+        deep = with_earliest(stage(suffixes_of(range(groups, groups + 1))))
+        later.append(deep.where("NOT earliest").select(*PLACE))
+    windows = reduce(DataFrame.union, later).withColumn("end", F.col("start") + window)
+    return windows.union(reduced.where(~is_open).drop("words"))
+
+
+def overfull_prefixes(passages: DataFrame, window: int, limit: int) -> Overfull:
+    """The prefixes of 1, 2, 4, ... words that more than `limit` suffixes begin with.
+
+    Each length takes one pass, which counts only the suffixes whose shorter prefix was overfull.
+    """
+    overfull: Overfull = {}
+    while window not in overfull:
+        counted = partial(_prefix_counts, overfull=dict(overfull))
+        counts = _map_suffixes(passages, window, counted, "prefix long, suffixes long")
+        totals = counts.groupBy("prefix").agg(F.sum("suffixes").alias("suffixes"))
+        frequent = totals.where(F.col("suffixes") > limit).toArrow()["prefix"].to_numpy()
+        if not len(frequent):
+            break
+        overfull[_next_length(overfull, window)] = np.sort(frequent)
+    return overfull
 
 
 def with_earliest(rows: DataFrame) -> DataFrame:
@@ -99,31 +160,85 @@ def with_earliest(rows: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, (place == F.col("first")).alias("earliest"))
 
 
-def with_prefixes(suffixes: DataFrame, window: int, limit: int) -> tuple[DataFrame, bool]:
-    """Add the hash of each suffix's shortest `prefix` that at most `limit` suffixes begin with.
-
-    Prefixes of 1, 2, 4, ... words are counted exactly, and only the overfull ones grow. A suffix
-    whose whole window is too frequent is marked `overfull`; the flag tells if there are any.
-    """
-    suffixes = suffixes.withColumns({"prefix": F.lit(0), "overfull": F.lit(True)})
-    length, overfull_prefixes = 0, 1
-    while overfull_prefixes and length < window:
-        length = min(max(2 * length, 1), window)
-        longer = F.when(F.col("overfull"), F.xxhash64(F.substring_index("words", " ", length)))
-        suffixes = suffixes.withColumn("prefix", F.coalesce(longer, "prefix"))
-        counted = suffixes.where("overfull").groupBy("prefix").count()
-        frequent, measured = stage_measured(counted.where(F.col("count") > limit), n=F.count("*"))
-        joined = suffixes.join(frequent, "prefix", "left")
-        suffixes = joined.withColumn("overfull", F.isnotnull("count")).drop("count")
-        overfull_prefixes = measured["n"]
-    return suffixes, bool(overfull_prefixes)
-
-
-def _later_leaves(group: pa.Table, window: int) -> pa.Table:
-    """All leaves but the earliest of each deep node. The tree holds real words, so this is exact."""
-    codes = Words.of(group["words"].combine_chunks().cast(pa.string())).codes
-    tree = build_subtree(codes.reshape(-1, window))
-    leaves = group.select(PLACE).append_column("node", pa.array(tree.leaf_parents))
-    deep = leaves.filter(tree.depths[tree.leaf_parents] == window)
-    deep = deep.sort_by([(name, "ascending") for name in ["node", *PLACE]])
-    return deep.filter(np.diff(deep["node"].to_numpy(), prepend=-1) == 0).select(PLACE)
+class _Suffixes:
+    """Those suffixes of some passages that fill a window, in the order of their places."""
+
+    def __init__(self, passages: pa.RecordBatch, window: int):
+        self.passages = passages.sort_by([(name, "ascending") for name in PLACE])
+        self.window, self.words = window, Words.of(self.passages["words"].cast(pa.string()))
+        counts = self.words.counts() - window + 1
+        self.owners, self.skipped = owners_of(counts), ranges(0, counts)
+        self.starts = self.words.offsets[self.owners] + self.skipped
+
+    def prefixes(self, overfull: Overfull) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each one's prefix, and which ones are overfull at every length known."""
+        hashes = string_hashes(self.words.vocabulary)[self.words.codes]
+        prefixes, growing = np.zeros(len(self.starts), np.uint64), np.arange(len(self.starts))
+        for length in range(1, _next_length(overfull, self.window) + 1):
+            prefixes[growing] = mix(prefixes[growing] ^ hashes[self.starts[growing] + length - 1])
+            if length in overfull:
+                growing = growing[_among(prefixes[growing].view(np.int64), overfull[length])]
+        return prefixes.view(np.int64), growing
+
+    def cut(self, chosen: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+        """The chosen suffixes as passages of so many words."""
+        words = self.words.vocabulary.take(self.words.codes[ranges(self.starts[chosen], lengths)])
+        owners = self.passages.select(PLACE).take(self.owners[chosen])
+        start = (owners["start"].to_numpy() + self.skipped[chosen]).astype(np.int32)
+        text = pc.binary_join(list_array(words, offsets_of(lengths)), " ")
+        columns = [*owners.select(DOCUMENT).columns, start, start + lengths.astype(np.int32), text]
+        return pa.record_batch(columns, [*PLACE, "end", "words"])
+
+
+def _map_suffixes(
+    passages: DataFrame,
+    window: int,
+    work: Callable[[_Suffixes], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_slices(batches, "words"):
+            yield from work(_Suffixes(rows, window))
+
+    return map_batches(passages.select(*PLACE, "words"), kernel, schema)
+
+
+def _without_local_repeats(suffixes: _Suffixes) -> Iterator[pa.RecordBatch]:
+    """Cut passages into runs of windows; those that repeat one in the batch lose their words."""
+    window = suffixes.window
+    matrix = sliding_window_view(suffixes.words.codes, window)[suffixes.starts]
+    is_later = build_subtree(matrix).later_leaves(window)
+    firsts = np.flatnonzero(np.diff(2 * suffixes.owners + is_later, prepend=-1))
+    runs = suffixes.cut(firsts, np.diff(firsts, append=len(is_later)) + window - 1)
+    words = pc.if_else(is_later[firsts], None, runs["words"])
+    yield runs.drop_columns("words").append_column("words", words)
+
+
+def _prefix_counts(suffixes: _Suffixes, overfull: Overfull) -> Iterator[pa.RecordBatch]:
+    prefixes, growing = suffixes.prefixes(overfull)
+    counted = np.unique(prefixes[growing], return_counts=True)
+    yield pa.record_batch(list(counted), ["prefix", "suffixes"])
+
+
+def _routed(
+    suffixes: _Suffixes, overfull: Overfull, groups: int, wanted: range
+) -> Iterator[pa.RecordBatch]:
+    """The windows of the `wanted` groups. One more group holds the overfull windows."""
+    prefixes, growing = suffixes.prefixes(overfull)
+    group = prefixes % groups
+    if suffixes.window in overfull:
+        group[growing] = groups
+    in_range = (wanted.start <= group) & (group < wanted.stop)
+    members = np.flatnonzero(in_range & ((group - wanted.start) % wanted.step == 0))
+    for first in range(0, len(members), SUFFIXES_AT_ONCE):
+        chosen = members[first : first + SUFFIXES_AT_ONCE]
+        windows = suffixes.cut(chosen, np.full(len(chosen), suffixes.window))
+        yield windows.drop_columns("end").append_column("group", pa.array(group[chosen]))
+
+
+def _next_length(overfull: Overfull, window: int) -> int:
+    return min(2 ** len(overfull), window)
+
+
+def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
