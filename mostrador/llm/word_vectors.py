@@ -25,8 +25,8 @@ from mostrador.llm.kernels import (
     mix,
     offsets_of,
     raw_bytes,
+    row_slices,
     string_hashes,
-    value_slices,
 )
 from mostrador.operators.tasks import map_batches
 
@@ -95,14 +95,13 @@ def learn_word_vectors(
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((size, dimensions), np.int64)
-        for batch in batches:
-            for texts in value_slices(batch.column(0).cast(pa.string())):
-                _add_contexts(sums, Words.of(texts))
+        for rows in row_slices(batches, "text"):
+            _add_contexts(sums, Words.of(rows["text"].cast(pa.string())))
         seen = np.flatnonzero(sums.any(1))
         yield pa.record_batch([seen, *np.ascontiguousarray(sums[seen].T)], ["term", *names])
 
     schema = ", ".join(f"{name} long" for name in ["term", *names])
-    partial = map_batches(docs.select(clean_text("text")), task_sums, schema)
+    partial = map_batches(docs.select(clean_text("text").alias("text")), task_sums, schema)
     totals = partial.groupBy("term").agg(*(F.sum(name).cast("float") for name in names))
     terms, *columns = (column.to_numpy() for column in totals.toArrow().sort_by("term").columns)
 
