@@ -185,12 +185,12 @@ class PublishedTable:
         stored = self._storage.subfolders(f"{self.folder}/data")
         return [f"{self.folder}/data/{folder}" for folder in stored if folder not in used]
 
-    def remove_unused(self) -> None:
-        """Remove those `unused_paths` that this run wrote itself; those of other runs stay.
+    def remove_unused(self, among: Collection[str]) -> None:
+        """Remove those of some `unused_paths` that this run wrote itself; all others stay.
 
         A reader that still works on an earlier load will miss them.
         """
-        for path in self.unused_paths():
+        for path in set(self.unused_paths()).intersection(among):
             if folder := _made_in_this_run.pop(path, None):
                 folder.remove()
 
@@ -305,7 +305,7 @@ def compact_table(
     table = PublishedTable.as_published(spark, target, name)
     figures = table.compact().counts
     if remove_unused:
-        table.remove_unused()
+        table.remove_unused(table.unused_paths())
     figures = {**figures, "unused_folders": len(table.unused_paths())}
     columns = [F.lit(value).cast("bigint").alias(figure) for figure, value in figures.items()]
     return spark.range(1, numPartitions=1).select(F.lit(name).alias("table"), *columns)

@@ -5,6 +5,7 @@ single step. So readers never see an empty or half-written table, and a failure
 """
 
 import os
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -109,6 +110,13 @@ class _CatalogLoad:
         verb = "ALTER" if self.spark.catalog.tableExists(self.live) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.live} AS SELECT * FROM {self.side}")
 
+        # The earlier side tables are external, so dropping them leaves their files to any reader.
+        namespace, dot, name = self.live.rpartition(".")
+        for table in self.spark.catalog.listTables(namespace or None, f"{name}_*"):
+            is_side = re.fullmatch(f"{name}_[0-9a-f]{{32}}", table.name, re.IGNORECASE)
+            if is_side and not self.side.endswith(table.name[-32:]):
+                self.spark.sql(f"DROP TABLE {namespace}{dot}{table.name}")
+
 
 CONNECTORS = {"bigquery": _BigQueryLoad, "jdbc": _JdbcLoad, "catalog": _CatalogLoad}
 

@@ -20,6 +20,7 @@ class Pace:
 
     After every `compact_after` batches, their files are merged, and so in turn are every so many
     merged ones. A table thus has few folders, and a row is rewritten only a few times in its life.
+    Files that the stream has superseded stay for their readers until the following merge.
     """
 
     every: str | None = None
@@ -55,6 +56,7 @@ def run_stream(
     stream has state, `write_batch` must read all rows even then, because that is what saves it.
     """
     table = tables[0]
+    superseded: dict[PublishedTable, list[str]] = {}
 
     def write(batch: DataFrame, number: int) -> None:
         with temporary_staging():
@@ -62,6 +64,8 @@ def run_stream(
         if (folders := pace.folders_to_merge(number + 1)) > 1:
             for written in tables:
                 written.compact(folders)
+                written.remove_unused(superseded.get(written, []))
+                superseded[written] = written.unused_paths()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (

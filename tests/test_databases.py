@@ -121,6 +121,7 @@ def test_a_failed_load_keeps_the_earlier_rows_and_is_audited(spark, url, target,
     assert live() == [(0,)]
     replace_tables(spark, target, warehouse, {"numbers": spark.range(5, 7)})
     assert live() == [(5,), (6,)]
+    assert len(spark.catalog.listTables(pattern=f"{warehouse.table_of('numbers')}_*")) <= 1
     audit = PublishedTable(spark, target, AUDIT_TABLE).read().orderBy("finished_at").collect()
     outcomes = [(load.outcome, load.rows_loaded) for load in audit]
     assert outcomes == [("replaced", 1), ("failed", 0), ("replaced", 2)]

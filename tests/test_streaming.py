@@ -141,3 +141,11 @@ def test_merging_in_tiers_keeps_the_folders_of_a_long_stream_few():
             rewritten += sizes[-1]
         assert len(sizes) <= 3 * 5
     assert sizes == [4**5] and rewritten <= 5 * 4**5
+
+
+def test_a_stream_removes_what_it_superseded_one_merge_earlier(spark, tmp_path, target):
+    for key in range(4):
+        deliver(tmp_path, **numbered_rows(range(key, key + 1)))
+    stream_first_purchase(spark, tmp_path, target, Pace(files_per_batch=1, compact_after=2))
+    table = PublishedTable(spark, target, "live_first_purchase")
+    assert (table.read().count(), len(table.paths()), len(table.unused_paths())) == (4, 1, 3)
