@@ -1,13 +1,13 @@
-WITH periodic AS (
-    SELECT l.*, grain, CAST(date_trunc(grain, sale_day) AS DATE) AS period_start, step, one_year
-    FROM sale_lines l
-    JOIN (
-        VALUES
-            ('week', INTERVAL 7 DAY, INTERVAL 364 DAY),
-            ('month', INTERVAL 1 MONTH, INTERVAL 1 YEAR),
-            ('year', INTERVAL 1 YEAR, INTERVAL 1 YEAR)
-    ) grains(grain, step, one_year) ON true
-    WHERE channel = 'ecommerce'
+WITH online AS (
+    SELECT * FROM sale_lines WHERE channel = 'ecommerce'
+),
+periodic(grain, period_start, step, one_year) AS (
+    SELECT 'week', CAST(date_trunc('week', sale_day) AS DATE), INTERVAL 7 DAY, INTERVAL 364 DAY, *
+    FROM online
+    UNION ALL
+    SELECT 'month', month_start, INTERVAL 1 MONTH, INTERVAL 1 YEAR, * FROM online
+    UNION ALL
+    SELECT 'year', make_date(sale_year, 1, 1), INTERVAL 1 YEAR, INTERVAL 1 YEAR, * FROM online
 ),
 totals AS (
     SELECT
