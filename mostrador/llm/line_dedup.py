@@ -35,8 +35,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
 def repeated_line_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """The maximal spans of lines covered by runs that also start at an earlier place.
 
-    A run has at least `min_lines` lines that are not blank, compared exactly, and includes the
-    blank ones between them. Runs are judged on the input, so the first occurrence of a line stays.
+    A run has at least `min_lines` lines, blank ones aside; those go if they lie between two covered
+    lines. Case and white space count. Runs are judged on the input, so a line's first use stays.
     """
     if min_lines < 1:
         raise ValueError("a run has at least one line")
@@ -49,13 +49,14 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame
             F.count("*").alias("n_rows"), F.min(place).alias("first"), F.min("lcp").alias("length")
         )
         members = join_back(suffixes, runs, "interval", spread=["rank"])
-        copies, offset = members.where(place > F.col("first")), F.col("offset")
-        spans = copies.join(sequences, "sequence").select(
+        copies = members.where(place > F.col("first"))
+        spans = copies.selectExpr("sequence", "offset AS start", "offset + length AS end")
+        merged, numbers = maximal_spans(spans, ["sequence"]), F.col("numbers")
+        return merged.join(sequences, "sequence").select(
             *(F.col("sequence")[name].alias(name) for name in DOCUMENT),
-            F.col("numbers")[offset].alias("start"),
-            (F.col("numbers")[offset + F.col("length") - 1] + 1).alias("end"),
+            numbers[F.col("start")].alias("start"),
+            (numbers[F.col("end") - 1] + 1).alias("end"),
         )
-        return maximal_spans(spans)
 
     return stage_outcome(docs.sparkSession, steps)
 

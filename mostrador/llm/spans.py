@@ -5,6 +5,8 @@ A span runs from `start` up to but not including `end`, both counted from 0. It
 Of two places the earlier has the lower id, then the lower version, then the lower start.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,16 +22,16 @@ def versioned(docs: DataFrame) -> DataFrame:
     return known.select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text")
 
 
-def maximal_spans(spans: DataFrame) -> DataFrame:
-    """Merge the spans of a document that overlap or touch."""
-    in_order = Window.partitionBy(*DOCUMENT).orderBy("start", "end")
+def maximal_spans(spans: DataFrame, owner: Sequence[str] = DOCUMENT) -> DataFrame:
+    """Merge the spans of one `owner` that overlap or touch."""
+    in_order = Window.partitionBy(*owner).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
         spans.withColumn("opens", opens)
-        .select(*DOCUMENT, F.max("opens").over(so_far).alias("start"), "end")
-        .groupBy(*PLACE)
+        .select(*owner, F.max("opens").over(so_far).alias("start"), "end")
+        .groupBy(*owner, "start")
         .agg(F.max("end").alias("end"))
     )
 

@@ -23,8 +23,10 @@ def without_later_runs(texts: list[str | None], min_lines: int) -> list[tuple]:
         filled = [number for number, line in enumerate(lines) if words(line)]
         for run in zip(*(filled[shift:] for shift in range(min_lines))):
             content = tuple(lines[number] for number in run)
-            removed.update(range(run[0], run[-1] + 1) if content in seen else ())
+            removed.update(run if content in seen else ())
             seen.add(content)
+        for neighbours in filter(removed.issuperset, zip(filled, filled[1:])):
+            removed.update(range(*neighbours))
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         results.append((kept if removed else text, len(removed)))
     return results
