@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mostrador.llm.kernels import (
+    TRANSFER_BYTES,
     binary_array,
     list_array,
     map_texts,
@@ -38,7 +39,6 @@ ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 PAD = -1
 
-BATCH_BYTES = 6 << 20
 MATRIX_CELLS = 1 << 17
 LONG_PIECE = 1024
 
@@ -49,7 +49,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     The spelling of a special token is ordinary text. Only the text matters, so repeated rows get
     equal ids and other columns play no part.
     """
-    return map_texts(text, lambda texts: encode_texts(texts, vocabulary), "binary", BATCH_BYTES)
+    return map_texts(text, lambda texts: encode_texts(texts, vocabulary), "binary", TRANSFER_BYTES)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:

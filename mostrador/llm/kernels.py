@@ -9,11 +9,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 1 << 20
 
+# Spark would hand over 64 MB at a time, and both sides hold several copies of that off the heap.
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 6 << 20
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -29,6 +33,7 @@ def map_texts(
     batch_bytes: int = BATCH_BYTES,
 ) -> Column:
     """The value of type `returns` that `kernel` gives each `clean_text`, a slice at a time."""
+    limit_transfers(SparkSession.active())
 
     def in_slices(texts: pa.Array) -> pa.Array:
         slices = value_slices(texts.cast(pa.string()), batch_bytes)
@@ -38,6 +43,11 @@ def map_texts(
     return F.arrow_udf(in_slices, returns).asNondeterministic()(clean_text(text))
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Give a session that has no limit of its own on the size of Arrow batches a modest one."""
+    spark.conf.set(TRANSFER_SETTING, spark.conf.get(TRANSFER_SETTING, str(TRANSFER_BYTES)))
+
+
 def clean_text(text: Column | str) -> Column:
     """A null text as an empty one, and bytes that are not UTF-8 as the replacement character."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

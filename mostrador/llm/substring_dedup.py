@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.llm.anchors import possible_repeats
+from mostrador.llm.kernels import limit_transfers
 from mostrador.llm.rows import unwrapped
 from mostrador.llm.spans import (
     DOCUMENT,
@@ -55,6 +56,7 @@ def repeated_spans(
     if window < 1:
         raise ValueError("a window has at least one word")
     spark, texts = docs.sparkSession, versioned(docs)
+    limit_transfers(spark)
 
     def distinct_passages() -> DataFrame:
         starts = stage_outcome(spark, lambda: maximal_spans(possible_repeats(texts, window)))
