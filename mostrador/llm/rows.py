@@ -21,6 +21,15 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark a table of findings for its join with the texts: hashed by partition, never broadcast.
+
+    It grows with the corpus, and the planner's estimate of its size can be far too low. Hashing it
+    also spares sorting the texts.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def constant_array(values: Sequence, element: str) -> Column:
     """An array literal that is built in one call, however many values it has."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element}>")

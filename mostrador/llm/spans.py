@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.llm.rows import wrapped
+from mostrador.llm.rows import per_document, wrapped
 
 DOCUMENT = ["doc_id", "version"]
 PLACE = [*DOCUMENT, "start"]
@@ -39,7 +39,7 @@ def maximal_spans(spans: DataFrame, owner: Sequence[str] = DOCUMENT) -> DataFram
 def gathered(spans: DataFrame) -> DataFrame:
     """One row per document with its `spans` in order, which are never more than its items."""
     in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return spans.groupBy(*DOCUMENT).agg(in_order.alias("spans"))
+    return per_document(spans.groupBy(*DOCUMENT).agg(in_order.alias("spans")))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
