@@ -10,6 +10,7 @@ holds. This saves passes, above all the last ones, in which little is left to do
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,8 @@ def connected_components(links: DataFrame, links_per_batch: int = LINKS_PER_BATC
     moves: list[DataFrame] = []
     links, remaining = _simplified(links)
     while remaining or not moves:
-        moves.append(stage(_moves(links, len(moves), links_per_batch)))
+        full_batches = links.coalesce(ceil(max(remaining, 1) / links_per_batch))
+        moves.append(stage(_moves(full_batches, len(moves), links_per_batch)))
         links, remaining = _simplified(_relabelled(links, moves[-1]))
 
     labels = moves.pop().withColumnRenamed("leader", "component")
