@@ -7,7 +7,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -110,8 +109,17 @@ class Words(NamedTuple):
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
-    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+    """A 64-bit hash of each string: the sum of its scrambled blocks of eight bytes."""
+    data, offsets = raw_bytes(strings)
+    lengths = np.diff(offsets)
+    blocks = (lengths + 7) // 8
+    owners, skipped = owners_of(blocks), 8 * ranges(0, blocks)
+    from_any_byte = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    excess_bits = 8 * np.maximum(skipped + 8 - lengths[owners], 0)
+    values = from_any_byte[offsets[owners] + skipped] << excess_bits.astype(np.uint64)
+    places = mix((lengths[owners].astype(np.int64) << 32 | skipped).view(np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(mix(values ^ places)))
+    return np.diff(sums[offsets_of(blocks)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from mostrador.llm.packing import pack_documents
 from mostrador.llm.quality_classifier import MIN_SCORE, train_classifier
 from mostrador.llm.quality_rules import apply_rules, learn_rules
 from mostrador.llm.sharding import shard_records
-from mostrador.llm.substring_dedup import remove_repeated_passages, words_of
+from mostrador.llm.substring_dedup import remove_repeated_passages, single_spaced
 from mostrador.llm.vocabulary import Vocabulary, tokenizer_file
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -114,10 +114,9 @@ def document_classes(spark: SparkSession, source: str) -> DataFrame:
 def deduplicated_words(spark: SparkSession, source: str) -> DataFrame:
     """How many of each document's words repeat an earlier window, and a digest of the others."""
     docs = corpus_table(spark, source, "documents").select("doc_id", "text")
-    shortened = remove_repeated_passages(docs).withColumn("kept", words_of("text"))
-    return shortened.select(
-        "doc_id",
-        (F.size("kept") + F.col("n_removed")).alias("n_words"),
-        "n_removed",
-        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
-    )
+    shortened = remove_repeated_passages(docs).withColumn("kept", single_spaced("text"))
+    size = F.octet_length("kept")
+    spaces = size - F.octet_length(F.replace("kept", F.lit(" ")))
+    n_words = F.when(size > 0, spaces + 1).otherwise(0) + F.col("n_removed")
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return shortened.select("doc_id", n_words.alias("n_words"), "n_removed", digest)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.llm.anchors import possible_repeats
-from mostrador.llm.kernels import limit_transfers
+from mostrador.llm.kernels import clean_text, limit_transfers
 from mostrador.llm.rows import unwrapped
 from mostrador.llm.spans import (
     DOCUMENT,
@@ -73,8 +73,10 @@ def repeated_spans(
     return stage_outcome(spark, steps)
 
 
-def words_of(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+"), 0)
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text joined by one space; empty if it is null."""
+    any_gap_but_one_space = r"\s(?:\s+|(?<! ))"
+    return F.trim(F.regexp_replace(clean_text(text), any_gap_but_one_space, " "))
 
 
 def _passages(texts: DataFrame, starts: DataFrame, window: int) -> DataFrame:
@@ -83,8 +85,8 @@ def _passages(texts: DataFrame, starts: DataFrame, window: int) -> DataFrame:
     words = F.slice("words", F.col("start") + 1, end - F.col("start"))
     return (
         texts.join(gathered(starts), DOCUMENT)
-        .select(*DOCUMENT, "spans", words_of("text").alias("words"))
+        .select(*DOCUMENT, "spans", F.split(single_spaced("text"), " ").alias("words"))
         .select(*DOCUMENT, "words", F.inline("spans"))
-        .select(*PLACE, end.alias("end"), F.concat_ws(" ", words).alias("words"))
+        .select(*PLACE, end.alias("end"), F.concat_ws(" ", words, F.lit("")).alias("words"))
         .distinct()
     )

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.llm.kernels import (
-    Words,
-    list_array,
+    binary_array,
     mix,
     offsets_of,
     owners_of,
     ranges,
+    raw_bytes,
     row_slices,
     string_hashes,
 )
@@ -44,6 +44,7 @@ PREFIX_SHARE = 0.25
 MAX_OVERFULL = 1_000_000
 
 SUFFIXES_AT_ONCE = 20_000
+BY_PLACE = [(name, "ascending") for name in PLACE]
 PLACED = "doc_id long, version int, start int"
 PASSAGES = f"{PLACED}, end int, words string"
 
@@ -67,26 +68,27 @@ class Subtree(NamedTuple):
 
 
 def build_subtree(suffixes: np.ndarray) -> Subtree:
-    """The compacted tree of the rows of a matrix of word codes, built one level at a time.
+    """The compacted tree of the rows of a matrix of word codes, built one generation at a time.
 
-    The suffixes below a node are grouped by their next word. If they all agree, the node moves one
-    word deeper. Otherwise each group of several becomes a child, and a lone suffix a leaf.
+    The suffixes below a node are grouped by their next word. A lone one is a leaf, and a group of
+    several is a child, which lies as deep as all of them agree.
     """
-    count, words = len(suffixes), int(suffixes.max(initial=0)) + 1
-    parents, depths, sizes = (np.zeros(count + 1, np.int64) for _ in range(3))
-    leaf_parents, open_rows, nodes = np.zeros(count, np.int64), np.arange(count), 1
-    for depth in range(suffixes.shape[1]):
-        steps = leaf_parents[open_rows] * words + suffixes[open_rows, depth]
-        encoded = pa.array(steps).dictionary_encode()
-        edges, targets = encoded.indices.to_numpy(), encoded.dictionary.to_numpy() // words
-        followers = np.bincount(edges)
-        branches = np.flatnonzero((followers > 1) & (followers != sizes[targets]))
-        children = np.arange(nodes, nodes + len(branches))
-        parents[children], sizes[children] = targets[branches], followers[branches]
-        targets[branches], nodes = children, nodes + len(branches)
-        depths[targets[followers > 1]] = depth + 1
-        leaf_parents[open_rows] = targets[edges]
-        open_rows = open_rows[followers[edges] > 1]
+    (count, length), words = suffixes.shape, int(suffixes.max(initial=0)) + 1
+    parents, depths, samples = (np.zeros(count + 1, np.int64) for _ in range(3))
+    leaf_parents, rows, nodes = np.zeros(count, np.int64), np.arange(count), 1
+    while len(rows):
+        steps = leaf_parents[rows] * words + suffixes[rows, depths[leaf_parents[rows]]]
+        edges = pa.array(steps).dictionary_encode().indices.to_numpy()
+        branches = np.bincount(edges) > 1
+        rows, edges = rows[branches[edges]], edges[branches[edges]]
+        children = nodes + offsets_of(branches)[edges]
+        parents[children], depths[children], samples[children] = leaf_parents[rows], length, rows
+        leaf_parents[rows], nodes = children, nodes + branches.sum()
+
+        # All agree in their first word, so a first difference at 0 means that there is none.
+        differs_at = (suffixes.take(rows, 0) != suffixes.take(samples[children], 0)).argmax(1)
+        np.minimum.at(depths, children, np.where(differs_at, differs_at, length))
+        rows = rows[depths[children] < length]
     return Subtree(parents[:nodes], depths[:nodes], leaf_parents)
 
 
@@ -95,7 +97,7 @@ def later_windows(
 ) -> DataFrame:
     """Spans that cover just those windows of the `passages` whose words also start earlier.
 
-    A passage is a span and its `words`, at least `window` of them, joined by single spaces. No
+    A passage is a span and its `words`, at least `window` of them, each followed by one space. No
     window may lie in two passages. Each task first builds a tree of its own passages, so what
     repeats among them is never shuffled. The groups of the remaining suffixes are then built in
     waves, each of which shuffles about `wave_bytes` of text.
@@ -118,10 +120,11 @@ def later_windows(
         return _map_suffixes(passages, window, routed, f"{PLACED}, words string, group long")
 
     def later_leaves(group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in PLACE])
-        codes = Words.of(group["words"].combine_chunks().cast(pa.string())).codes
-        is_later = build_subtree(codes.reshape(-1, window)).later_leaves(window)
-        return group.select(PLACE).filter(is_later)
+        order = pc.sort_indices(group, BY_PLACE).to_numpy()
+        data, bounds, _ = _word_bounds(group["words"].combine_chunks())
+        codes = binary_array(data, bounds).dictionary_encode().indices.to_numpy()
+        is_later = build_subtree(codes.reshape(-1, window)[order]).later_leaves(window)
+        return group.select(PLACE).take(order[is_later])
 
     grouped = (suffixes_of(range(wave, groups, waves)).groupBy("group") for wave in range(waves))
     later = [stage(wave.applyInArrow(later_leaves, PLACED)) for wave in grouped]
@@ -164,15 +167,17 @@ class _Suffixes:
     """Those suffixes of some passages that fill a window, in the order of their places."""
 
     def __init__(self, passages: pa.RecordBatch, window: int):
-        self.passages = passages.sort_by([(name, "ascending") for name in PLACE])
-        self.window, self.words = window, Words.of(self.passages["words"].cast(pa.string()))
-        counts = self.words.counts() - window + 1
+        self.passages, self.window = passages.sort_by(BY_PLACE), window
+        self.data, self.bounds, firsts = _word_bounds(self.passages["words"])
+        counts = np.diff(firsts) - window + 1
         self.owners, self.skipped = owners_of(counts), ranges(0, counts)
-        self.starts = self.words.offsets[self.owners] + self.skipped
+        self.starts = firsts[self.owners] + self.skipped
+        words = binary_array(self.data, self.bounds).dictionary_encode()
+        self.vocabulary, self.codes = words.dictionary, words.indices.to_numpy()
 
     def prefixes(self, overfull: Overfull) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each one's prefix, and which ones are overfull at every length known."""
-        hashes = string_hashes(self.words.vocabulary)[self.words.codes]
+        hashes = string_hashes(self.vocabulary)[self.codes]
         prefixes, growing = np.zeros(len(self.starts), np.uint64), np.arange(len(self.starts))
         for length in range(1, _next_length(overfull, self.window) + 1):
             prefixes[growing] = mix(prefixes[growing] ^ hashes[self.starts[growing] + length - 1])
@@ -182,14 +187,22 @@ class _Suffixes:
 
     def cut(self, chosen: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
         """The chosen suffixes as passages of so many words."""
-        words = self.words.vocabulary.take(self.words.codes[ranges(self.starts[chosen], lengths)])
+        data, firsts = self.data.tobytes(), self.starts[chosen]
+        edges = zip(self.bounds[firsts].tolist(), self.bounds[firsts + lengths].tolist())
+        text = pa.array([data[begin:end] for begin, end in edges], pa.binary()).view(pa.string())
         owners = self.passages.select(PLACE).take(self.owners[chosen])
         start = (owners["start"].to_numpy() + self.skipped[chosen]).astype(np.int32)
-        text = pc.binary_join(list_array(words, offsets_of(lengths)), " ")
         columns = [*owners.select(DOCUMENT).columns, start, start + lengths.astype(np.int32), text]
         return pa.record_batch(columns, [*PLACE, "end", "words"])
 
 
+def _word_bounds(passages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of some passages, the offsets of their words, and each passage's first word."""
+    data, offsets = raw_bytes(passages.cast(pa.string()))
+    bounds = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
+    return data, bounds, np.searchsorted(bounds, offsets)
+
+
 def _map_suffixes(
     passages: DataFrame,
     window: int,
@@ -206,7 +219,7 @@ def _map_suffixes(
 def _without_local_repeats(suffixes: _Suffixes) -> Iterator[pa.RecordBatch]:
     """Cut passages into runs of windows; those that repeat one in the batch lose their words."""
     window = suffixes.window
-    matrix = sliding_window_view(suffixes.words.codes, window)[suffixes.starts]
+    matrix = sliding_window_view(suffixes.codes, window)[suffixes.starts]
     is_later = build_subtree(matrix).later_leaves(window)
     firsts = np.flatnonzero(np.diff(2 * suffixes.owners + is_later, prepend=-1))
     runs = suffixes.cut(firsts, np.diff(firsts, append=len(is_later)) + window - 1)

@@ -45,7 +45,7 @@ def test_internal_nodes_are_the_common_prefixes_of_neighbours(suffixes):
 
 def test_prefixes_grow_only_until_their_suffixes_fit(spark):
     texts = [*(f"the {n % 3} {n} x" for n in range(90)), "a b c d", "a c c d", *["h o t !"] * 11]
-    passages = frame(spark, PASSAGES, [(key, 0, 0, 4, text) for key, text in enumerate(texts)])
+    passages = frame(spark, PASSAGES, [(n, 0, 0, 4, f"{text} ") for n, text in enumerate(texts)])
     overfull = overfull_prefixes(passages, window=4, limit=10)
     assert {length: len(hashes) for length, hashes in overfull.items()} == {1: 2, 2: 4, 4: 1}
     assert list(overfull_prefixes(passages, window=4, limit=30)) == [1]
