@@ -8,6 +8,7 @@ consecutive ranges. The sample decides only where ranges end; every record is we
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -35,7 +36,7 @@ def shard_records(
     The size is the text's UTF-8 bytes, none if it is null, plus `RECORD_OVERHEAD`. A shard differs
     from the mean by at most one range: 2 / `ranges_per_shard` of the mean, or one record if that is
     larger. Equal texts take consecutive slots, and are parted only if they overfill a range.
-    Only the splitters and the weights of the ranges are collected, whatever the size of the input.
+    A few sampled keys and one weight per range are collected, whatever the size of the input.
 
     A null id sorts first. Rows that share id and text take consecutive slots of one shard. With
     fewer records than shards some stay empty. Input columns named like the added ones are replaced.
@@ -49,8 +50,9 @@ def shard_records(
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD
     records = wrapped(docs, key=key, size=size)
     wanted = max(shards * ranges_per_shard, 4 * shuffle_partitions(docs.sparkSession))
+    keys = records.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("records"))
     with temporary_staging():
-        splitters, ranges = _balanced_ranges(stage(records.drop("row")), wanted)
+        splitters, ranges = _balanced_ranges(stage(keys), wanted)
 
     places = _places(ranges, len(splitters) + 1, shards)
     place = constant_array(places, "struct<shard: int, first_slot: long>")[F.col("range")]
@@ -76,7 +78,7 @@ def _balanced_ranges(keys: DataFrame, wanted: int) -> tuple[list[Key], list[Row]
         ranged = keys.withColumn("range", _range_of(splitters))
         weights = ranged.groupBy("range").agg(
             F.sum("size").alias("bytes"),
-            F.count("*").alias("records"),
+            F.sum("records").alias("records"),
             F.min("key").alias("low"),
             F.max("key").alias("high"),
         )
@@ -99,25 +101,23 @@ def _balanced_ranges(keys: DataFrame, wanted: int) -> tuple[list[Key], list[Row]
         splitters = sorted(found)
 
 
-def _sampled_quantiles(ranged: DataFrame, chosen: list[int], target: float, seed: int) -> list[Row]:
+def _sampled_quantiles(
+    ranged: DataFrame, chosen: list[int], target: float, seed: int
+) -> Iterator[tuple[int, Key]]:
     """For the chosen ranges, the keys at which a size-weighted sample passes each `target` bytes.
 
-    A record is drawn with a chance in proportion to its size and stands for the bytes of those
-    that are not. The sample has about `SAMPLES_PER_RANGE` records for every range wanted.
+    A key is drawn with a chance in proportion to its size and stands for the bytes of those that
+    are not. The sample has at most about `SAMPLES_PER_RANGE` keys for every range wanted.
     """
     stride = target / SAMPLES_PER_RANGE
-    lot = F.pmod(F.xxhash64("key", F.lit(seed), F.monotonically_increasing_id()), 2**52) / 2**52
-    weight = F.greatest("size", F.lit(stride))
-    so_far = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
-    passed = F.sum(weight).over(so_far)
-    return (
-        ranged.where(lot * stride < F.col("size"))
-        .where(F.array_contains(constant_array(chosen, "int"), F.col("range")))
-        .withColumn("cuts", F.floor(passed / target) > F.floor((passed - weight) / target))
-        .where("cuts")
-        .select("range", "key")
-        .collect()
-    )
+    lot = F.pmod(F.xxhash64("key", F.lit(seed)), 2**52) / 2**52
+    drawn = ranged.where(lot * stride < F.col("size")).select("range", "key", "size")
+    sample = drawn.where(F.array_contains(constant_array(chosen, "int"), F.col("range"))).collect()
+    passed: Counter[int] = Counter()
+    for index, key, size in sorted(sample):
+        quantiles, passed[index] = divmod(passed[index] + max(size, stride), target)
+        if quantiles:
+            yield index, key
 
 
 def _range_of(splitters: list[Key]) -> Column:

@@ -10,6 +10,7 @@ import pytest
 
 from mostrador.llm.queries import shard_placements
 from mostrador.llm.sharding import RANGES_PER_SHARD, shard_records, write_shards
+from mostrador.session import stage
 from tests.compare import largest_task_share, tuples
 from tests.llm.made_up import ODD_TEXTS, documents, sample_column
 
@@ -38,7 +39,7 @@ def test_a_text_on_a_third_of_the_rows_is_subdivided(spark, as_if_large, tmp_pat
     chance = random.Random(0)
     texts = [f"{key // 2} " * (1 + key // 2 % 9) for key in range(6000)] + ["same" * 9] * 3000
     chance.shuffle(texts)
-    sharded = shard_records(documents(spark, enumerate(texts)), 7)
+    sharded = shard_records(stage(documents(spark, enumerate(texts))), 7)
     placed = sharded.toPandas()
     assert_balanced_and_gapless(placed, 7)
     assert largest_task_share(sharded) < 0.25
