@@ -22,7 +22,7 @@ from mostrador.llm.chosen_paths import descend, trees_needed
 from mostrador.llm.classes import merge_classes, smallest_reachable
 from mostrador.llm.kernels import clean_text, offsets_of, part_sums
 from mostrador.llm.minhash import may_reach, shingle_sets, signature
-from mostrador.llm.rows import unwrapped, wrapped
+from mostrador.llm.rows import per_document, unwrapped, wrapped
 from mostrador.operators.joins import join_back
 from mostrador.operators.tasks import map_batches
 from mostrador.session import stage, stage_measured, stage_outcome
@@ -32,13 +32,16 @@ MIN_SIMILARITY = 0.8
 RECALL = 0.999
 LEAF_SIZE = 64
 
-# Nodes are counted after every few levels. What is still large at the last depth is compared in
-# blocks, of at most `LEAF_SIZE` documents and `BLOCK_SHINGLES` shingles on average.
+# Nodes are counted after every few levels. What is still large at the last depth is a leaf too.
 LEVELS_PER_STEP = 4
 MAX_DEPTH = 12
+
+# Large leaves are compared in blocks that hold, on average, at most this much.
+BLOCK_LEAVES = 4
 BLOCK_SHINGLES = 250_000
 
-MEMBER = ["doc_id", "component", "n_shingles", "sketch"]
+# A document's `centrality` is the number of nodes that it shares with others after the first step.
+MEMBER = ["doc_id", "component", "n_shingles", "sketch", "centrality"]
 
 
 def near_duplicate_classes(
@@ -88,10 +91,11 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 
     Of several rows with that id one stays. Rows with a null id all stay.
     """
-    kept = near_duplicate_classes(docs, **settings).where("kept").select("doc_id", "kept")
+    kept = near_duplicate_classes(docs, **settings).where("kept")
     rows = wrapped(docs, doc_id=F.col("doc_id").cast("long"))
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    chosen = rows.join(kept, "doc_id", "left_semi").withColumn("copy", copy).where("copy = 1")
+    firsts = rows.join(per_document(kept), "doc_id", "left_semi")
+    chosen = firsts.withColumn("copy", copy).where("copy = 1")
     return unwrapped(chosen.select("row").union(rows.where("doc_id IS NULL").select("row")))
 
 
@@ -108,51 +112,56 @@ class _ChosenPathJoin:
     def __init__(
         self, sets: DataFrame, texts: DataFrame, width: int, similarity: float, leaf_size: int
     ):
-        self.sets = sets.withColumn("component", F.col("doc_id"))
-        self.texts, self.width = texts, width
+        self.sets, self.texts, self.width = sets, texts, width
         self.similarity, self.leaf_size = similarity, leaf_size
 
     def links(self, recall: float) -> DataFrame:
-        roots = F.sequence(F.lit(1), F.lit(trees_needed(self.similarity, MAX_DEPTH, recall)))
-        paths = self._descend(self.sets.withColumn("nodes", roots))
-        shared = paths.groupBy("node").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-        members = stage(join_back(paths, shared, "node", spread=["doc_id"]))
-        needed = self.texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        placed = stage(self._in_shared_nodes(trees_needed(self.similarity, MAX_DEPTH, recall)))
+        needed = self.texts.join(per_document(placed), "doc_id", "left_semi")
         texts = stage(needed.select("doc_id", clean_text("text").alias("text")).distinct())
 
-        crowded = members.where(F.col("n_rows") > self.leaf_size)
-        central_links = stage(self._confirmed(self._central_pairs(crowded), texts))
-        members = stage(_relabelled(members.drop("n_rows"), central_links))
-        tiles = self._tiles(self._leaves(members))
-        return central_links.union(self._confirmed(tiles, texts))
+        central_links = stage(self._confirmed(self._central_pairs(placed), texts))
+        leaves = self._leaves(stage(_relabelled(placed, central_links)))
+        return central_links.union(self._confirmed(self._tiles(_merged(leaves)), texts))
 
-    def _descend(self, rows: DataFrame) -> DataFrame:
-        return descend(rows.select(*MEMBER, "nodes", "tokens"), self.similarity, LEVELS_PER_STEP)
-
-    def _central_pairs(self, crowded: DataFrame) -> DataFrame:
-        """Each member of a large node with the one that lies in the most large nodes."""
-        centrality = F.count("*").over(Window.partitionBy("doc_id"))
-        centres = (
-            crowded.withColumn("order", F.struct(-centrality, "doc_id"))
-            .groupBy("node")
-            .agg(F.count("*").alias("n_rows"), F.min_by(F.struct(*MEMBER), "order").alias("centre"))
+    def _in_shared_nodes(self, trees: int) -> DataFrame:
+        """The sets that are not alone after the first step, with their nodes as `places`."""
+        roots = F.sequence(F.lit(1), F.lit(trees)).alias("nodes")
+        paths = self._descend(self.sets.select("doc_id", "tokens", roots))
+        shared = paths.groupBy("node").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+        return (
+            join_back(paths, shared, "node", spread=["doc_id"])
+            .groupBy("doc_id")
+            .agg(F.collect_set(F.struct("node", "n_rows")).alias("places"))
+            .join(self.sets, "doc_id")
+            .withColumns({"component": F.col("doc_id"), "centrality": F.size("places")})
+            .select(*MEMBER, "tokens", "places")
         )
-        paired = join_back(crowded.drop("n_rows"), centres, "node", spread=["doc_id"])
+
+    def _descend(self, rows: DataFrame) -> DataFrame:
+        return descend(rows, self.similarity, LEVELS_PER_STEP)
+
+    def _central_pairs(self, placed: DataFrame) -> DataFrame:
+        """Each member of a large node with the most central one."""
+        members = placed.select(*MEMBER, F.inline("places"))
+        crowded = members.where(F.col("n_rows") > self.leaf_size).drop("n_rows")
+        centre = F.max_by(F.struct(*MEMBER), F.struct("centrality", "doc_id")).alias("centre")
+        centres = crowded.groupBy("node").agg(F.count("*").alias("n_rows"), centre)
+        paired = join_back(crowded, centres, "node", spread=["doc_id"])
         return paired.select(F.array(F.struct(*MEMBER), "centre").alias("members"))
 
-    def _leaves(self, members: DataFrame) -> DataFrame:
+    def _leaves(self, placed: DataFrame) -> DataFrame:
         """Branch the nodes with many strays, and drop those with none, until all are leaves."""
-        leaves = []
+        members, leaves = placed.select(*MEMBER, F.explode("places.node").alias("node")), []
         for depth in range(LEVELS_PER_STEP, MAX_DEPTH + 1, LEVELS_PER_STEP):
             is_leaf = (F.col("strays") <= self.leaf_size) | F.lit(depth == MAX_DEPTH)
-            counted = join_back(members, _node_sizes(members), "node", spread=["doc_id"])
-            counted, measured = stage_measured(counted, branching=F.count_if(~is_leaf))
+            counted, measured = stage_measured(_unsettled(members), branching=F.count_if(~is_leaf))
             leaves.append(counted.where(is_leaf))
             if not measured["branching"]:
                 break
             parents = counted.where(~is_leaf).groupBy(*MEMBER)
             parents = parents.agg(F.collect_list("node").alias("nodes"))
-            tokens = self.sets.select("doc_id", "sketch", "tokens")
+            tokens = placed.select("doc_id", "sketch", "tokens")
             members = stage(self._descend(parents.join(tokens, ["doc_id", "sketch"])))
         return reduce(DataFrame.unionByName, leaves)
 
@@ -164,7 +173,7 @@ class _ChosenPathJoin:
 
         def blocks(documents: Column, shingles: str) -> Column:
             by_size = F.least(F.col(shingles) / BLOCK_SHINGLES, documents)
-            return F.ceil(F.greatest(documents / self.leaf_size, by_size))
+            return F.ceil(F.greatest(documents / (BLOCK_LEAVES * self.leaf_size), by_size))
 
         of_strays = blocks(F.col("strays"), "stray_shingles")
         of_others = blocks(F.col("n_rows") - F.col("strays"), "largest.shingles")
@@ -217,10 +226,12 @@ class _ChosenPathJoin:
         return map_batches(filled.select("members"), kernel, "a long, b long")
 
 
-def _node_sizes(members: DataFrame) -> DataFrame:
-    """The nodes that hold several classes, with the `largest` one and the size of the rest."""
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of nodes with several classes, with the `largest` and the size of the rest."""
     classes = members.groupBy("node", "component").agg(
-        F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles")
+        F.count("*").alias("documents"),
+        F.sum("n_shingles").alias("shingles"),
+        F.max(F.struct("centrality", "doc_id")).alias("centre"),
     )
     largest = F.max(F.struct("documents", "shingles", "component"))
     nodes = classes.groupBy("node").agg(
@@ -228,8 +239,14 @@ def _node_sizes(members: DataFrame) -> DataFrame:
         largest.alias("largest"),
         (F.sum("documents") - largest.documents).alias("strays"),
         (F.sum("shingles") - largest.shingles).alias("stray_shingles"),
+        F.max("centre").doc_id.alias("centre"),
     )
-    return nodes.where("strays > 0")
+    return join_back(members, nodes.where("strays > 0"), "node", spread=["doc_id"])
+
+
+def _merged(leaves: DataFrame) -> DataFrame:
+    """Leaves around the same central document mostly hold the same others, and become one."""
+    return _unsettled(stage(leaves.select(*MEMBER, F.col("centre").alias("node")).distinct()))
 
 
 def _tile_links(members: pa.StructArray, width: int, threshold: Fraction) -> np.ndarray:
