@@ -28,7 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents of which that leaves no word."""
+    """Delete later copies of lines, and the documents of which that leaves no word."""
     return _shortened(docs, remove_repeated_lines)
 
 

@@ -14,12 +14,13 @@ from mostrador.llm.suffix_array import lcp_intervals, suffix_array
 from mostrador.operators.joins import join_back
 from mostrador.session import stage, stage_outcome
 
-MIN_LINES = 2
+MIN_LINES = 1
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Every row with its `repeated_line_runs` deleted from `text`, and their `n_removed` lines.
 
+    By default a single line is a run, so every later copy of a line goes, however short or rare.
     A text of which nothing is left becomes empty. Null and empty texts, and rows with a null id,
     stay as they are. Rows that share id and text are one document and are all treated alike.
     Other columns are kept, but for one named `n_removed`.

@@ -69,7 +69,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's text without the later copies of runs of two or more lines."""
+    """Each document's text without the later copies of lines, alone or in runs."""
     docs = corpus_table(spark, source, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs)
 

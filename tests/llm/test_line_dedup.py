@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mostrador.llm.line_dedup import remove_repeated_lines
-from mostrador.llm.queries import deduplicated_lines
+from mostrador.llm.queries import corpus_table, deduplicated_lines
 from mostrador.llm.suffix_array import lcp_intervals, suffix_array
 from mostrador.session import stage
 from tests.compare import tuples
@@ -80,6 +80,20 @@ def test_no_rows_and_two_texts_under_one_id(spark, rows, removed):
     assert sorted(row.n_removed for row in result.collect()) == removed
 
 
+def test_a_single_repeated_line_goes_and_its_first_use_stays(spark):
+    # The notice is made up for the test.
+    notice = "All rights reserved."
+    texts = [f"a\n{notice}\nb", f"c\n{notice}\nd", notice, "e\nf\ne\ng"]
+    result = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert tuples(result) == [(0, texts[0], 0), (1, "c\nd", 1), (2, "", 1), (3, "e\nf\ng", 1)]
+
+
 def test_the_report_on_a_sample(spark, sample):
-    expected = without_later_runs(sample_column(sample, "documents", "text"), 2)
+    expected = without_later_runs(sample_column(sample, "documents", "text"), 1)
     assert [row[1:] for row in tuples(deduplicated_lines(spark, sample))] == expected
+
+
+def test_runs_of_two_lines_on_a_sample(spark, sample):
+    expected = without_later_runs(sample_column(sample, "documents", "text"), 2)
+    docs = corpus_table(spark, sample, "documents").select("doc_id", "text")
+    assert [row[1:] for row in tuples(remove_repeated_lines(docs, 2))] == expected

@@ -14,7 +14,8 @@ import corpus_pipeline
 from mostrador.llm.queries import TOKENIZER_FILE, corpus_table
 from mostrador.llm.vocabulary import tokenizer_file
 from mostrador.session import stage
-from tests.llm.made_up import CLASHING, words
+from tests.compare import tuples
+from tests.llm.made_up import CLASHING, documents, words
 
 JUNK, COPY, NEAR_COPY, QUOTING, NULL_TEXT = range(1000, 1005)
 SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sa"]
@@ -67,6 +68,15 @@ def test_every_stage_takes_effect(spark, corpus):
     assert decoded == {key: row.text or "" for key, row in rows.items()}
 
 
+def test_a_single_repeated_line_is_dropped(spark, tmp_path):
+    # The notice is made up for the test.
+    notice = "All rights reserved."
+    texts = [f"a\n{notice}\nb", f"c\n{notice}\nd", notice]
+    docs = documents(spark, enumerate(texts))
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert tuples(left) == [(0, texts[0]), (1, "c\nd")]
+
+
 def test_no_documents_give_no_sequences(spark, corpus, tmp_path):
     shutil.copyfile(f"{corpus[0]}/labels.parquet", tmp_path / "labels.parquet")
     none = pq.read_table(f"{corpus[0]}/documents.parquet")[:0]
