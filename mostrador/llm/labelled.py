@@ -17,6 +17,12 @@ def examples(
     numbers computed from `text`. The ids with the lowest hashes are taken, in the order of those
     hashes, so the sample is shuffled and does not depend on how the rows are stored.
     """
+    sample = labelled_sample(docs, labels, max_examples)
+    return feature_matrix(sample.select("doc_id", "quality", features.alias("features")), width)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """`doc_id`, `text` and `quality` of the documents that serve as `examples`."""
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = (
         labels.where(F.col("quality").isin(0, 1))
@@ -26,13 +32,15 @@ def examples(
         .orderBy(*order)
         .limit(max_examples)
     )
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def feature_matrix(sample: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `features` of a labelled sample, one row per id, and which of the rows are good."""
     table = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "quality", features.alias("features"))
-        .groupBy("doc_id", "quality")
+        sample.groupBy("doc_id", "quality")
         .agg(F.min("features").alias("features"))
-        .select(order[0].alias("lot"), "quality", "features")
+        .select(F.xxhash64("doc_id").alias("lot"), "quality", "features")
         .toArrow()
         .sort_by("lot")
     )

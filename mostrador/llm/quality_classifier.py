@@ -3,12 +3,14 @@
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mostrador.llm.kernels import map_texts
-from mostrador.llm.labelled import MAX_EXAMPLES, examples
+from mostrador.llm.labelled import MAX_EXAMPLES, feature_matrix, labelled_sample
 from mostrador.llm.network import Network, fit_network
-from mostrador.llm.word_vectors import DIMENSIONS, SPELLING_ROWS, WordVectors, learn_word_vectors
+from mostrador.llm.rows import per_document, unwrapped, wrapped
+from mostrador.llm.word_vectors import DIMENSIONS, WordVectors, learn_word_vectors
+from mostrador.session import stage, temporary_staging
 
 MIN_SCORE = 0.7
 
@@ -17,40 +19,47 @@ class QualityClassifier(NamedTuple):
     vectors: WordVectors
     network: Network
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that a text is good, from all of its words and from nothing else.
+    def scored(self, docs: DataFrame) -> DataFrame:
+        """Each row with a `score` in place of `text`: the probability that the text is good.
 
-        A null text, or one without words, scores 0.
+        It comes from all words of the text and from nothing else. A null text, or one without
+        words, scores 0. Other columns are treated as in `WordVectors.pooled`.
         """
+        network, width = self.network, self.vectors.pooled_width
 
-        def kernel(texts: pa.Array) -> pa.Array:
-            features = self.vectors.pool(texts)
-            return pa.array(self.network.probabilities(features) * features.any(1))
+        def kernel(pooled: pa.Array) -> pa.Array:
+            features = pooled.flatten().to_numpy().reshape(-1, width)
+            return pa.array(network.probabilities(features) * features.any(1))
 
-        return map_texts(text, kernel, "double")
+        # The flag keeps the planner from running the kernel once for every use of its value.
+        score = F.arrow_udf(kernel, "double").asNondeterministic()("features")
+        return self.vectors.pooled(docs).withColumn("score", score).drop("features")
 
     def accepted(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows, unchanged, whose text scores `min_score` or more. Nothing is shuffled.
+        """The rows, unchanged, whose text scores `min_score` or more.
 
         Each row is judged alone, so repeated rows, null ids and other columns make no difference.
         """
-        return docs.where(self.score("text") >= min_score)
+        key = F.xxhash64("doc_id", "text")
+        scores = self.scored(docs.select("doc_id", "text", key.alias("key")))
+        good = per_document(scores.where(F.col("score") >= min_score).select("key"))
+        return unwrapped(wrapped(docs, key=key).join(good, "key", "left_semi"))
 
 
 def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    spelling_rows: int = SPELLING_ROWS,
     dimensions: int = DIMENSIONS,
 ) -> QualityClassifier:
     """Learn word vectors from all `docs`, and the network from at most `max_examples` of them.
 
-    `labels` marks documents by `doc_id` with a `quality` of 1 or 0. The model that is sent to the
-    executors has `spelling_rows` times `dimensions` floats, 4 MB by default. If the labels do not
-    show both classes, all texts with words get one score: the smoothed share of good ones.
+    `labels` marks documents by `doc_id` with a `quality` of 1 or 0. The word vectors are a staged
+    table with `dimensions` numbers for every term of the corpus. If the labels do not show both
+    classes, all texts with words get one score: the smoothed share of good ones.
     """
-    vectors = learn_word_vectors(docs, spelling_rows, dimensions)
-    pooled = vectors.pooled("text")
-    features, good = examples(docs, labels, pooled, vectors.pooled_width, max_examples)
+    vectors = learn_word_vectors(docs, dimensions)
+    with temporary_staging():
+        pooled = vectors.pooled(stage(labelled_sample(docs, labels, max_examples)))
+        features, good = feature_matrix(pooled, vectors.pooled_width)
     return QualityClassifier(vectors, fit_network(features, good))

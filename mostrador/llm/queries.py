@@ -63,8 +63,9 @@ def shard_placements(spark: SparkSession, source: str, shards: int = 40) -> Data
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's probability of being good, learned without the held-out labels."""
     docs = corpus_table(spark, source, "documents")
-    score = train_classifier(docs, training_labels(spark, source)).score("text")
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    classifier = train_classifier(docs, training_labels(spark, source))
+    scores = classifier.scored(docs.select("doc_id", "text"))
+    scored = scores.select("doc_id", is_held_out().alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 

@@ -3,131 +3,230 @@
 Every term has a fixed, sparse index vector of a few random signs. A term's context vector is the
 sum of the index vectors of its neighbours, wherever it occurs in the corpus. A word counts as two
 terms: its spelling in lower case, and its shape, such as `Aa,` for "However,". The shape gives
-rare and unseen words a meaningful vector. Terms are hashed to the rows of a table of fixed size,
-so the model is as large for any corpus, and no word is left out.
+rare and unseen words a meaningful vector.
+
+Every term, known by 63 bits of its hash, has a vector of its own. The table grows with the
+vocabulary, so it stays in Spark, cut into buckets. A block of texts asks the buckets for the terms
+that it uses, once each, and no process holds the whole table.
 """
 
+import struct
 from collections.abc import Iterator
+from functools import partial, reduce
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.llm.kernels import (
     Words,
     binary_array,
     clean_text,
+    limit_transfers,
     list_array,
-    map_texts,
     mix,
     offsets_of,
     raw_bytes,
-    row_slices,
     string_hashes,
+    value_slices,
 )
 from mostrador.operators.tasks import map_batches
+from mostrador.session import shuffle_partitions, stage_outcome
 
-SPELLING_ROWS = 1 << 15
-SHAPE_ROWS = 1 << 11
 DIMENSIONS = 32
 SIGNS_PER_INDEX = 4
 
 # Words are pooled so many at a time, which bounds the memory that a very long text takes.
 POOLED_AT_ONCE = 1 << 14
 
+# A task holds the vectors for about so much text at a time.
+BLOCK_BYTES = 8 << 20
+
+# Blocks are pooled in up to so many waves, and only one wave's shuffle files are on disk.
+WAVES = 4
+
 
 class WordVectors(NamedTuple):
-    """Context vectors of length 1, or 0 if unseen: first the rows of shapes, then of spellings."""
+    """Per `bucket` the sorted `terms` and their context `sums`; and each kind's mean direction."""
 
-    table: np.ndarray
+    table: DataFrame
+    buckets: int
+    centres: np.ndarray
 
     @property
     def pooled_width(self) -> int:
-        return 2 * (self.table.shape[1] + 2) + 1
+        return 2 * (self.centres.shape[1] + 2) + 1
 
-    def pooled(self, text: Column | str) -> Column:
-        """An array of `pooled_width` floats from all words of a text; zeros if it has none.
+    def pooled(self, docs: DataFrame) -> DataFrame:
+        """Each row with `features` in place of `text`: `pooled_width` floats from all its words.
 
-        For spellings and for shapes it holds the mean vector, the length of that mean, and the
-        mean cosine of neighbouring words. Last comes the logarithm of the number of words.
+        For spellings and for shapes they hold the mean vector, the length of that mean, and the
+        mean cosine of neighbouring words. Last comes the logarithm of the number of words. An
+        unseen term counts as zeros, as does a text without words. No column may be named `block`.
         """
-
-        def kernel(texts: pa.Array) -> pa.Array:
-            offsets = np.arange(len(texts) + 1) * self.pooled_width
-            return list_array(self.pool(texts).ravel(), offsets)
-
-        return map_texts(text, kernel, "array<float>")
-
-    def pool(self, texts: pa.Array) -> np.ndarray:
-        words = Words.of(texts)
-        rows = _rows(_terms(words.vocabulary), len(self.table)).T[words.codes]
-        sums = np.zeros((len(texts), 2, self.table.shape[1]))
-        cosines = np.zeros((len(texts), 2))
-        for text, (start, end) in enumerate(zip(words.offsets, words.offsets[1:])):
-            for first in range(start, end, POOLED_AT_ONCE):
-                vectors = self.table.take(rows[first : min(first + POOLED_AT_ONCE + 1, end)], 0)
-                sums[text] += vectors[:POOLED_AT_ONCE].sum(0)
-                cosines[text] += np.einsum("wtd,wtd->t", vectors[1:], vectors[:-1])
-        counts = words.counts()[:, None]
-        means = sums / np.maximum(counts, 1)[:, None]
+        spark = docs.sparkSession
+        size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 4 * self.pooled_width))
+        blocks = ceil((size.first()[0] or 1) / BLOCK_BYTES)
+        waves = min(WAVES, ceil(blocks / spark.sparkContext.defaultParallelism))
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
+        rows = docs.withColumn("block", block).withColumn("text", clean_text("text"))
         parts = [
-            means.reshape(len(texts), 2 * self.table.shape[1]),
-            np.linalg.norm(means, axis=2),
-            cosines / np.maximum(counts - 1, 1),
-            np.log1p(counts),
+            stage_outcome(spark, partial(_pooled, self, rows.where(F.col("block") % waves == wave)))
+            for wave in range(waves)
         ]
-        return np.hstack(parts).astype(np.float32)
+        return reduce(DataFrame.unionByName, parts)
 
 
-def learn_word_vectors(
-    docs: DataFrame, spelling_rows: int = SPELLING_ROWS, dimensions: int = DIMENSIONS
-) -> WordVectors:
+def learn_word_vectors(docs: DataFrame, dimensions: int = DIMENSIONS) -> WordVectors:
     """Sum the contexts of all words of all documents; no labels are involved.
 
-    Each task adds up its own table of whole numbers and shuffles only that, so a frequent word
+    Each block of texts adds up its own whole numbers and shuffles only those, so a frequent word
     costs no more than a rare one, and the sums do not depend on how the rows are divided.
     """
-    size = SHAPE_ROWS + spelling_rows
-    names = [f"d{dimension}" for dimension in range(dimensions)]
-
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, dimensions), np.int64)
-        for rows in row_slices(batches, "text"):
-            _add_contexts(sums, Words.of(rows["text"].cast(pa.string())))
-        seen = np.flatnonzero(sums.any(1))
-        yield pa.record_batch([seen, *np.ascontiguousarray(sums[seen].T)], ["term", *names])
-
-    schema = ", ".join(f"{name} long" for name in ["term", *names])
-    partial = map_batches(docs.select(clean_text("text").alias("text")), task_sums, schema)
-    totals = partial.groupBy("term").agg(*(F.sum(name).cast("float") for name in names))
-    terms, *columns = (column.to_numpy() for column in totals.toArrow().sort_by("term").columns)
-
-    # All contexts lean towards the most frequent neighbours; what tells them apart is the rest.
-    table = np.zeros((size, dimensions), np.float32)
-    table[terms] = _unit(np.column_stack(columns))
-    for kind in (terms[terms < SHAPE_ROWS], terms[terms >= SHAPE_ROWS]):
-        if len(kind):
-            table[kind] = _unit(table[kind] - table[kind].mean(0))
-    return WordVectors(table)
-
-
-def _add_contexts(sums: np.ndarray, words: Words) -> None:
-    """Add to each term the index vectors of the terms before and after it, one set per side."""
-    size, dimensions = sums.shape
+    spark = docs.sparkSession
+    buckets = shuffle_partitions(spark)
+    limit_transfers(spark)
+
+    def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for texts in value_slices(batch["text"].cast(pa.string()), BLOCK_BYTES):
+                terms, sums = _contexts(Words.of(texts), dimensions)
+                rows = [
+                    {"bucket": bucket, "terms": terms[part].tobytes(), "sums": _packed(sums[part])}
+                    for bucket, part in _by_bucket(terms, buckets)
+                ]
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows)
+
+    def bucket_sums(parts: pa.Table) -> pa.Table:
+        terms, sums = _totals(parts, dimensions)
+        units, kinds = _unit(sums), terms & np.uint64(1)
+        return pa.table(
+            {
+                "bucket": parts["bucket"][:1],
+                "terms": [terms.tobytes()],
+                "sums": [_packed(sums)],
+                "directions": [[units[kinds == kind].sum(0).tolist() for kind in (0, 1)]],
+                "n_seen": [[int(sums[kinds == kind].any(1).sum()) for kind in (0, 1)]],
+            }
+        )
+
+    def steps() -> DataFrame:
+        schema = "bucket long, terms binary, sums binary"
+        parts = map_batches(docs.select(clean_text("text").alias("text")), block_sums, schema)
+        summed = f"{schema}, directions array<array<double>>, n_seen array<long>"
+        return parts.groupBy("bucket").applyInArrow(bucket_sums, summed)
+
+    table = stage_outcome(spark, steps)
+    directions, n_seen = np.zeros((2, dimensions)), np.zeros(2)
+    for row in sorted(table.select("bucket", "directions", "n_seen").collect()):
+        directions += row.directions
+        n_seen += row.n_seen
+    centres = (directions / np.maximum(n_seen, 1)[:, None]).astype(np.float32)
+    return WordVectors(table.select("bucket", "terms", "sums"), buckets, centres)
+
+
+def _pooled(vectors: WordVectors, rows: DataFrame) -> DataFrame:
+    """Send each block's terms to their buckets, and pool its texts with the sums that come back."""
+    table, buckets, centres = vectors
+    dimensions = centres.shape[1]
+
+    def words_of(block: pa.Table) -> Words:
+        return Words.of(block["text"].cast(pa.string()).combine_chunks())
+
+    def ask(block: pa.Table) -> pa.Table:
+        terms, _ = _rows(_terms(words_of(block).vocabulary))
+        parts = _by_bucket(terms, buckets)
+        return pa.table(
+            {
+                "block": pa.repeat(block["block"][0], len(parts)),
+                "bucket": pa.array([bucket for bucket, _ in parts], pa.int64()),
+                "terms": pa.array([terms[part].tobytes() for _, part in parts], pa.binary()),
+            }
+        )
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        terms, sums = _totals(known, dimensions)
+        found = []
+        for wanted in _term_arrays(asked):
+            places = np.searchsorted(terms, wanted)
+            is_known = np.searchsorted(terms, wanted, "right") > places
+            own = np.zeros((len(wanted), dimensions), np.int64)
+            own[is_known] = sums[places[is_known]]
+            found.append(_packed(own))
+        return asked.select(["block", "bucket"]).append_column("sums", pa.array(found, pa.binary()))
+
+    def pool(block: pa.Table, found: pa.Table) -> pa.Table:
+        words = words_of(block)
+        terms, places = _rows(_terms(words.vocabulary))
+        own = np.zeros((len(terms), dimensions), np.float32)
+        packed = dict(zip(found["bucket"].to_pylist(), found["sums"].to_pylist()))
+        for bucket, part in _by_bucket(terms, buckets):
+            sums = _unpacked(packed[bucket], dimensions).astype(np.float32)
+            # All contexts lean towards the most frequent neighbours; the rest tells them apart.
+            centred = _unit(sums) - centres[terms[part] & np.uint64(1)]
+            own[part] = _unit(centred) * sums.any(1, keepdims=True)
+        features = _pool(words, places.T[words.codes], own)
+        column = list_array(features.ravel(), np.arange(len(block) + 1) * features.shape[1])
+        return block.drop_columns(["block", "text"]).append_column("features", column)
+
+    blocks = rows.groupBy("block")
+    asked = blocks.applyInArrow(ask, "block long, bucket long, terms binary")
+    met = asked.groupBy("bucket").cogroup(table.groupBy("bucket"))
+    found = met.applyInArrow(answer, "block long, bucket long, sums binary")
+    result = rows.drop("block", "text").withColumn("features", F.lit(None).cast("array<float>"))
+    return blocks.cogroup(found.groupBy("block")).applyInArrow(pool, result.schema)
+
+
+def _pool(words: Words, rows: np.ndarray, table: np.ndarray) -> np.ndarray:
+    counts = words.counts()[:, None]
+    sums = np.zeros((len(counts), 2, table.shape[1]))
+    cosines = np.zeros((len(counts), 2))
+    for text, (start, end) in enumerate(zip(words.offsets, words.offsets[1:])):
+        for first in range(start, end, POOLED_AT_ONCE):
+            vectors = table.take(rows[first : min(first + POOLED_AT_ONCE + 1, end)], 0)
+            sums[text] += vectors[:POOLED_AT_ONCE].sum(0)
+            cosines[text] += np.einsum("wtd,wtd->t", vectors[1:], vectors[:-1])
+    means = sums / np.maximum(counts, 1)[:, None]
+    parts = [
+        means.reshape(len(counts), 2 * table.shape[1]),
+        np.linalg.norm(means, axis=2),
+        cosines / np.maximum(counts - 1, 1),
+        np.log1p(counts),
+    ]
+    return np.hstack(parts).astype(np.float32)
+
+
+def _contexts(words: Words, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted terms, each with the summed index vectors of its neighbours, one set per side."""
     owners = words.owners()
     pairs = np.flatnonzero(owners[1:] == owners[:-1])
     left, right = words.codes[pairs], words.codes[pairs + 1]
-    terms = _terms(words.vocabulary)
-    for lots, rows in zip(terms, _rows(terms, size)):
+    hashes = _terms(words.vocabulary)
+    terms, places_of_words = _rows(hashes)
+    sums = np.zeros((len(terms), dimensions), np.int64)
+    for lots, rows in zip(hashes, places_of_words):
         for word, neighbour in ((left, right), (right, left)):
             first_cell = (rows * dimensions)[word]
             for sign in (1, -1) * (SIGNS_PER_INDEX // 2):
                 lots = mix(lots)
                 places = (lots % np.uint64(dimensions)).astype(np.int16)
                 np.add.at(sums.reshape(-1), first_cell + places[neighbour], sign)
+    return terms, sums
+
+
+def _totals(parts: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted terms of some rows of `terms` and `sums`, and the total of each."""
+    listed = _term_arrays(parts)
+    terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *listed]))
+    sums = np.zeros((len(terms), dimensions), np.int64)
+    for own, packed in zip(listed, parts["sums"]):
+        sums[np.searchsorted(terms, own)] += _unpacked(packed.as_py(), dimensions)
+    return terms, sums
 
 
 def _terms(vocabulary: pa.Array) -> np.ndarray:
@@ -150,9 +249,37 @@ def _shapes(vocabulary: pa.Array) -> pa.Array:
     return binary_array(shapes[starts_run], offsets_of(starts_run)[offsets])
 
 
-def _rows(terms: np.ndarray, size: int) -> np.ndarray:
-    rows = terms % np.array([[SHAPE_ROWS], [size - SHAPE_ROWS]], np.uint64)
-    return rows.astype(np.int64) + [[0], [SHAPE_ROWS]]
+def _rows(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different terms in order, shapes even and spellings odd, and the row of each hash."""
+    marked = hashes & ~np.uint64(1) | np.array([[0], [1]], np.uint64)
+    terms, rows = np.unique(marked.ravel(), return_inverse=True)
+    return terms, rows.reshape(hashes.shape)
+
+
+def _by_bucket(terms: np.ndarray, buckets: int) -> list[tuple[int, slice]]:
+    """Cut sorted terms at the bounds of equally wide ranges of hashes, leaving out empty ones."""
+    half = np.uint64(32)
+    used, starts = np.unique((terms >> half) * np.uint64(buckets) >> half, return_index=True)
+    return list(zip(used.tolist(), map(slice, starts, [*starts[1:], len(terms)])))
+
+
+def _term_arrays(rows: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(terms, np.uint64) for terms in rows["terms"].to_pylist()]
+
+
+def _packed(sums: np.ndarray) -> bytes:
+    """Mostly small whole numbers, compressed without loss: sign last, and like bytes together."""
+    folded = ((sums << 1) ^ (sums >> 63)).ravel()
+    width = np.min_scalar_type(folded.max()).itemsize
+    planes = folded.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+    return struct.pack("<qq", len(planes), width) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, dimensions: int) -> np.ndarray:
+    size, width = struct.unpack_from("<qq", packed)
+    planes = np.frombuffer(pa.decompress(packed[16:], size, "zstd"), np.uint8).reshape(width, -1)
+    folded = np.stack(list(planes), axis=1).view(f"<u{width}").astype(np.int64)
+    return ((folded >> 1) ^ -(folded & 1)).reshape(-1, dimensions)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

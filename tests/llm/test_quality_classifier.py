@@ -13,12 +13,17 @@ from mostrador.llm.network import fit_network, fit_temperature
 from mostrador.llm.quality_classifier import train_classifier
 from mostrador.llm.queries import corpus_table, quality_scores
 from tests.compare import assert_same_rows, tuples
-from tests.llm.made_up import ODD_TEXTS, documents
+from tests.llm.made_up import ODD_TEXTS, documents, sample_column
 from tests.made_up import frame
 
 LABELS = "doc_id long, quality int"
 
 
+def pooled(spark, vectors: word_vectors.WordVectors, texts: list[str | None]) -> np.ndarray:
+    rows = vectors.pooled(documents(spark, enumerate(texts))).toArrow().sort_by("doc_id")
+    return np.stack(rows["features"].to_numpy())
+
+
 def test_held_out_accuracy_and_calibration(spark, large_sample):
     labels = corpus_table(spark, large_sample, "labels")
     scores = quality_scores(spark, large_sample).join(labels, "doc_id", "left").toPandas()
@@ -46,7 +51,7 @@ def test_odd_rows_get_a_score_and_keep_their_columns(spark):
     docs = documents(spark, [*labelled, *odd, (200, "A plain sentence. " * 100_000)], True)
     labels = frame(spark, LABELS, [*((key, key % 2) for key in range(60)), (None, 0), (100, None)])
     classifier = train_classifier(docs, labels)
-    scores = dict(tuples(docs.select("doc_id", classifier.score("text"))))
+    scores = dict(tuples(classifier.scored(docs.select("doc_id", "text"))))
     assert all(0 <= score <= 1 for score in scores.values())
     assert scores[100] == scores[101] == scores[102] == 0
     assert scores[0] < 0.3 and 0.7 < scores[1] == pytest.approx(scores[None])
@@ -58,7 +63,7 @@ def test_odd_rows_get_a_score_and_keep_their_columns(spark):
 @pytest.mark.parametrize(("rows", "expected"), [([], 0.5), ([(1, "a b"), (2, "c")], 0.75)])
 def test_without_both_classes_every_text_gets_the_prior(spark, rows, expected):
     classifier = train_classifier(documents(spark, rows), frame(spark, LABELS, [(1, 1), (2, 1)]))
-    (score,) = documents(spark, [(1, "anything")]).select(classifier.score("text")).first()
+    (score,) = classifier.scored(documents(spark, [(1, "anything")])).select("score").first()
     assert score == pytest.approx(expected)
 
 
@@ -66,12 +71,34 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark, monkeypatch):
     texts = ["the cat sleeps", "the dog sleeps", "one stone falls", "we see things"]
     vectors = word_vectors.learn_word_vectors(documents(spark, enumerate(texts)))
     spelling = slice(word_vectors.DIMENSIONS, 2 * word_vectors.DIMENSIONS)
-    cat, dog, stone = vectors.pool(pa.array(["Cat", "dog", "stone"]))[:, spelling]
+    cat, dog, stone = pooled(spark, vectors, ["Cat", "dog", "stone"])[:, spelling]
     assert cat @ dog == pytest.approx(1, abs=1e-5) and cat @ stone < 0.5
 
-    whole = vectors.pool(pa.array([" ".join(texts)]))
+    whole = pooled(spark, vectors, [" ".join(texts)])
     monkeypatch.setattr(word_vectors, "POOLED_AT_ONCE", 5)
-    assert vectors.pool(pa.array([" ".join(texts)])) == pytest.approx(whole, abs=1e-5)
+    assert pooled(spark, vectors, [" ".join(texts)]) == pytest.approx(whole, abs=1e-5)
+
+
+def test_rare_words_of_a_large_vocabulary_keep_their_own_contexts(spark):
+    texts = [f"{('the', 'one')[number % 2]} w{number}" for number in range(60_000)]
+    vectors = word_vectors.learn_word_vectors(documents(spark, enumerate(texts)))
+    spelling = slice(word_vectors.DIMENSIONS, 2 * word_vectors.DIMENSIONS)
+    found = pooled(spark, vectors, [f"w{number}" for number in range(60_100)])[:, spelling]
+    seen, unseen = found[:60_000], found[60_000:]
+    assert (seen[::2] == seen[0]).all() and (seen[1::2] == seen[1]).all()
+    assert seen[0] @ seen[0] == pytest.approx(1, abs=1e-5) and seen[0] @ seen[1] < 0.5
+    assert not unseen.any()
+
+
+def test_blocks_waves_and_buckets_do_not_change_the_features(spark, sample, monkeypatch):
+    texts = [*sample_column(sample, "documents", "text")[:200], *ODD_TEXTS]
+    docs = documents(spark, enumerate(texts))
+    whole = pooled(spark, word_vectors.learn_word_vectors(docs), texts)
+    monkeypatch.setattr(word_vectors, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(word_vectors, "shuffle_partitions", lambda _: 3)
+    vectors = word_vectors.learn_word_vectors(docs)
+    assert (pooled(spark, vectors, texts) == whole).all()
+    assert not pooled(spark, vectors, [None, " "]).any()
 
 
 def test_the_hidden_layer_learns_what_no_line_separates():
