@@ -38,7 +38,7 @@ def product_recommendations(
     orders = sub_sales(tables).where(before("fecha_pedido", holdout_start) & known("id_salon"))
     lines = lines_in(orders, tables, is_bought())
     purchases = stage(lines.selectExpr("id_salon AS idcliente", "idcatalogo").distinct())
-    buyers = stage(buyer_tastes(purchases, max_passes))
+    buyers = buyer_tastes(purchases, max_passes)
     rankings = stage(_rankings(skewed_lookup(purchases, buyers, "idcliente", how="inner")))
 
     place = F.explode(F.sequence(F.lit(1), F.col("purchases") + top)).alias("place")

@@ -4,14 +4,23 @@ A taste is a distribution over products, and the tastes are a mixture of multino
 tempered expectation maximisation. A pass costs time in proportion to the purchases: buyers are
 never compared with each other, nor products with products. The model is a table with one row per
 product, which the purchases are joined to, so the catalogue may be of any size.
+
+The purchases are shuffled once, into blocks of buyers, and stay there. A pass sends each block the
+model's rows for its own products, and gets one row of counts back for each of them.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from math import ceil
+from typing import NamedTuple
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.operators.joins import lookup
 from mostrador.operators.salting import HotKeys, hot_keys
-from mostrador.session import stage_measured
+from mostrador.session import stage, stage_measured
 
 TASTES = 16
 
@@ -30,33 +39,71 @@ PRIOR_PURCHASES = 2000
 PARTS = 1024
 LOG_PARTS = 1 << 20
 
+# Larger blocks need fewer copies of the model, but a task holds a row for each buyer of its block.
+BLOCK_PURCHASES = 500_000
+
 
 class NotSettledError(RuntimeError):
     """The tastes were still changing when the allowed passes were used up."""
 
 
+class _Blocks(NamedTuple):
+    """The purchases with one partition per `block`, and the distinct products of each block."""
+
+    purchases: DataFrame
+    products: DataFrame
+    partitions: int
+    hot_buyers: HotKeys
+
+
 def buyer_tastes(purchases: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """For staged, distinct rows of `idcliente` and `idcatalogo`: each `taste` and its `purchases`.
 
-    Raises `NotSettledError` rather than return a fit that `max_passes` have not settled.
+    The result is staged. Raises `NotSettledError` rather than return a fit that `max_passes` have
+    not settled.
     """
-    hot_buyers, hot_products = (hot_keys(purchases, key) for key in ("idcliente", "idcatalogo"))
-    first_guess = f"if(pmod(xxhash64(idcliente), {TASTES}) = #, {PARTS}, 0) AS share_#"
-    shares = purchases.selectExpr("idcatalogo", *_per_taste(first_guess))
-    counts, totals = _product_counts(shares)
-    most_moved = 0
-    for _ in range(max_passes):
-        buyers = _memberships(_fits(purchases, counts, totals, hot_products))
-        shares = lookup(purchases, buyers, "idcliente", how="inner", hot=hot_buyers)
-        counts, totals = _product_counts(shares, counts)
-        most_moved = max(most_moved, totals["moved"])
-        if totals["moved"] <= SETTLED * most_moved:
-            taste = f"int(array_position(array({', '.join(_per_taste('fit_#'))}), best) - 1)"
-            fits = _fits(purchases, counts, totals, hot_products)
-            return fits.selectExpr("idcliente", "purchases", f"{taste} AS taste")
+    with _in_blocks(purchases) as blocks:
+        first_guess = f"if(pmod(xxhash64(idcliente), {TASTES}) = #, {PARTS}, 0) AS share_#"
+        shares = blocks.purchases.selectExpr("idcatalogo", *_per_taste(first_guess))
+        counts, totals = _product_counts(shares)
+        most_moved = 0
+        for _ in range(max_passes):
+            buyers = _memberships(_fits(blocks, counts, totals))
+            shares = blocks.purchases.join(buyers.hint("shuffle_hash"), ["block", "idcliente"])
+            counts, totals = _product_counts(shares, counts)
+            most_moved = max(most_moved, totals["moved"])
+            if totals["moved"] <= SETTLED * most_moved:
+                taste = f"int(array_position(array({', '.join(_per_taste('fit_#'))}), best) - 1)"
+                fits = _fits(blocks, counts, totals)
+                tastes = fits.selectExpr("idcliente", "purchases", f"{taste} AS taste")
+                return stage(tastes.distinct())
     raise NotSettledError(f"the tastes have not settled in {max_passes} passes")
 
 
+@contextmanager
+def _in_blocks(purchases: DataFrame) -> Iterator[_Blocks]:
+    """Keep each buyer's purchases in one block, and spread those of a hot buyer over all blocks.
+
+    Joins and aggregates whose keys include `block` then leave the purchases where they are. They
+    are persisted, because the planner would not know the partitions and order of a staged table.
+    """
+    cores = purchases.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, ceil(purchases.count() / BLOCK_PURCHASES))
+    hot = hot_keys(purchases, "idcliente")
+    salt = F.when(F.col("idcliente").isin(*hot), F.col("idcatalogo"))
+    placed = (
+        purchases.withColumn("block", F.pmod(F.hash("idcliente", salt), F.lit(partitions)))
+        .repartitionById(partitions, "block")
+        .sortWithinPartitions("block", "idcatalogo")
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    try:
+        products = stage(placed.select("block", "idcatalogo").distinct())
+        yield _Blocks(placed, products, partitions, hot)
+    finally:
+        placed.unpersist()
+
+
 def _per_taste(expression: str) -> list[str]:
     return [expression.replace("#", str(taste)) for taste in range(TASTES)]
 
@@ -74,8 +121,8 @@ def _product_counts(shares: DataFrame, earlier: DataFrame | None = None) -> tupl
     return stage_measured(counts, **totals)
 
 
-def _fits(purchases: DataFrame, counts: DataFrame, totals: dict, hot: HotKeys) -> DataFrame:
-    """Per buyer, the log-probability of their purchases under each taste, and the `best` one."""
+def _fits(blocks: _Blocks, counts: DataFrame, totals: dict) -> DataFrame:
+    """Per block and buyer, the log-probability of all their purchases by taste, and the `best`."""
     sizes = [totals[name] for name in _per_taste("count_#")]
     prior = PRIOR_PURCHASES * PARTS
     imagined = f"({' + '.join(_per_taste('count_#'))}) * {prior / max(sum(sizes), 1)}D AS imagined"
@@ -84,18 +131,37 @@ def _fits(purchases: DataFrame, counts: DataFrame, totals: dict, hot: HotKeys) -
         for taste, size in enumerate(sizes)
     ]
     model = counts.selectExpr("*", imagined).selectExpr("idcatalogo", *logs)
-    return (
-        lookup(purchases, model, "idcatalogo", how="inner", hot=hot)
-        .groupBy("idcliente")
+    wanted = lookup(blocks.products, model, "idcatalogo", how="inner")
+    sent = wanted.repartitionById(blocks.partitions, "block")
+    fits = (
+        blocks.purchases.join(sent.hint("merge"), ["block", "idcatalogo"])
+        .groupBy("block", "idcliente")
         .agg(*map(F.expr, ["count(*) AS purchases", *_per_taste("sum(log_#) AS fit_#")]))
-        .selectExpr("*", f"greatest({', '.join(_per_taste('fit_#'))}) AS best")
+    )
+    if blocks.hot_buyers:
+        fits = _summed_over_blocks(fits, blocks.hot_buyers)
+    return fits.selectExpr("*", f"greatest({', '.join(_per_taste('fit_#'))}) AS best")
+
+
+def _summed_over_blocks(fits: DataFrame, hot: HotKeys) -> DataFrame:
+    """Replace the partial sums that each block has for a hot buyer by those of all blocks."""
+    sums = ["purchases", *_per_taste("fit_#")]
+    whole = (
+        fits.where(F.col("idcliente").isin(*hot))
+        .groupBy("idcliente")
+        .agg(*(F.sum(name).alias(f"whole_{name}") for name in sums))
+    )
+    # The broadcast holds one row per hot buyer.
+    return fits.join(F.broadcast(whole), "idcliente", "left").select(
+        "block", "idcliente", *(F.coalesce(f"whole_{name}", name).alias(name) for name in sums)
     )
 
 
 def _memberships(fits: DataFrame) -> DataFrame:
     weights = _per_taste(f"exp((fit_# - best) * {TEMPERING / LOG_PARTS}D) AS weight_#")
+    shares = _per_taste(f"bigint(rint({PARTS} * weight_# / total)) share_#")
     return (
-        fits.selectExpr("idcliente", *weights)
+        fits.selectExpr("block", "idcliente", *weights)
         .selectExpr("*", f"{' + '.join(_per_taste('weight_#'))} AS total")
-        .selectExpr("idcliente", *_per_taste(f"bigint(rint({PARTS} * weight_# / total)) share_#"))
+        .selectExpr("block", "idcliente", *shares)
     )
