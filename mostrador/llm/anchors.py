op10 substring dedup: shuffle far fewer suffixes

Symptom: Removing repeated passages shuffled 9.11 times its input, 4,638 MB written and read for 0.51 GB of documents.
Evidence: 2,244 MB were 20.8 million suffixes, each sent to its prefix group with 20 words; the per-batch trees that should thin them out got passages in hash order and rarely saw both copies.
Fix: Sort passages by their least anchor so that similar ones share a batch, and send on only the windows whose anchor also occurs in another batch; the prefix-cut suffix tree and the results are unchanged.
Effect: at 0.6 GB of input CPU 902 -> 650 s, shuffle 5.55 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 4.47 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 6042 -> 3731 s, shuffle 57.18 -> 36.03 GB, spill 0.00 -> 0.00 GB, read 53.10 -> 45.86 GB, longest task 19 -> 38 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 0.6 GB of input CPU 465 -> 434 s, shuffle 1.48 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 119 -> 119 MB.

@@ -5,35 +5,63 @@ anchors, so a window whose anchor is chosen at only one place in the corpus cann
 Neighbouring windows mostly share their anchor, which makes anchors much cheaper to count.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.llm.kernels import Words, clean_text, owners_of, ranges, row_slices
+from mostrador.llm.kernels import Words, clean_text, map_texts, owners_of, ranges, row_slices
 from mostrador.llm.spans import DOCUMENT
 from mostrador.operators.joins import join_back
 from mostrador.operators.tasks import map_batches
 from mostrador.session import stage
 
 ANCHOR_SHARE = 0.4
-ANCHORED = "doc_id long, version int, start int, end int, anchor long"
+ANCHORED = "start int, end int, anchor long"
 
 
 def possible_repeats(texts: DataFrame, window: int) -> DataFrame:
     """Spans of word positions that include the start of every window that occurs more than once."""
+    runs = _staged_runs(texts, window, DOCUMENT)
+    repeated = runs.groupBy("anchor").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    return join_back(runs, repeated, "anchor", spread=["doc_id", "start"]).drop("anchor", "n_rows")
+
+
+def possible_repeats_across_batches(texts: DataFrame, window: int) -> DataFrame:
+    """Spans of each `passage` that include the start of every window found in another `batch`."""
+    runs = _staged_runs(texts, window, ["passage", "batch"])
+    anchors = runs.groupBy("anchor").agg(
+        F.count("*").alias("n_rows"), (F.min("batch") < F.max("batch")).alias("is_shared")
+    )
+    shared = join_back(runs, anchors.where("is_shared"), "anchor", spread=["passage", "start"])
+    return shared.select("passage", "start", "end")
+
+
+def least_anchor(text: Column | str, window: int) -> Column:
+    """The lowest anchor of a text. The more windows two texts share, the likelier theirs agree."""
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        owners, _, _, anchors = _anchored_runs(Words.of(texts), window)
+        least = np.full(len(texts), np.iinfo(np.int64).max)
+        np.minimum.at(least, owners, anchors)
+        return pa.array(least)
+
+    return map_texts(text, kernel, "long")
+
+
+def _staged_runs(texts: DataFrame, window: int, keys: Sequence[str]) -> DataFrame:
+    """The runs of windows that share an anchor, each with the `keys` of its text."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "text"):
             owners, *columns = _anchored_runs(Words.of(rows["text"].cast(pa.string())), window)
-            documents = rows.select(DOCUMENT).take(owners).columns
-            yield pa.record_batch([*documents, *columns], [*DOCUMENT, "start", "end", "anchor"])
+            owned = rows.select(keys).take(owners).columns
+            yield pa.record_batch([*owned, *columns], [*keys, "start", "end", "anchor"])
 
-    runs = stage(map_batches(texts.withColumn("text", clean_text("text")), kernel, ANCHORED))
-    repeated = runs.groupBy("anchor").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-    return join_back(runs, repeated, "anchor", spread=["doc_id", "start"]).drop("anchor", "n_rows")
+    schema = f"{texts.select(*keys).schema.toDDL()}, {ANCHORED}"
+    return stage(map_batches(texts.select(*keys, clean_text("text").alias("text")), kernel, schema))
 
 
 def _anchored_runs(words: Words, window: int) -> list[np.ndarray]:

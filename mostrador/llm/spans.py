@@ -36,10 +36,10 @@ def maximal_spans(spans: DataFrame, owner: Sequence[str] = DOCUMENT) -> DataFram
     )
 
 
-def gathered(spans: DataFrame) -> DataFrame:
-    """One row per document with its `spans` in order, which are never more than its items."""
+def gathered(spans: DataFrame, owner: Sequence[str] = DOCUMENT) -> DataFrame:
+    """One row per `owner` with its `spans` in order, which are never more than its items."""
     in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return per_document(spans.groupBy(*DOCUMENT).agg(in_order.alias("spans")))
+    return per_document(spans.groupBy(*owner).agg(in_order.alias("spans")))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.llm.anchors import least_anchor, possible_repeats_across_batches
 from mostrador.llm.kernels import (
     binary_array,
     mix,
@@ -28,10 +29,10 @@ from mostrador.llm.kernels import (
     row_slices,
     string_hashes,
 )
-from mostrador.llm.spans import DOCUMENT, PLACE
+from mostrador.llm.spans import DOCUMENT, PLACE, gathered, maximal_spans
 from mostrador.operators.joins import join_back
 from mostrador.operators.tasks import map_batches
-from mostrador.session import shuffle_partitions, stage, stage_measured
+from mostrador.session import shuffle_partitions, stage, stage_measured, stage_outcome
 
 GROUP_SUFFIXES = 100_000
 SMALLEST_GROUP = 2000
@@ -98,18 +99,20 @@ def later_windows(
     """Spans that cover just those windows of the `passages` whose words also start earlier.
 
     A passage is a span and its `words`, at least `window` of them, each followed by one space. No
-    window may lie in two passages. Each task first builds a tree of its own passages, so what
-    repeats among them is never shuffled. The groups of the remaining suffixes are then built in
-    waves, each of which shuffles about `wave_bytes` of text.
+    window may lie in two passages. A suffix travels to its group with a whole window of words, so
+    each batch of similar passages first drops its own repeats, and of the rest only what another
+    batch may hold goes on. The groups of those suffixes are then built in waves, each of which
+    shuffles about `wave_bytes` of text.
     """
+    spark = passages.sparkSession
     is_open, length = F.isnotnull("words"), F.col("end") - F.col("start")
-    reduced, measured = stage_measured(
-        _map_suffixes(passages, window, _without_local_repeats, PASSAGES),
-        suffixes=F.sum(F.when(is_open, length - window + 1)),
+    reduced = stage_outcome(spark, partial(_reduced_in_batches, passages, window))
+    passages, measured = stage_measured(
+        _shared_parts(reduced.where(is_open), window),
+        suffixes=F.sum(length - window + 1),
         size=F.sum(F.octet_length("words") / length * window * (length - window + 1)),
     )
-    passages, total = reduced.where(is_open), measured["suffixes"] or 1
-    partitions = shuffle_partitions(passages.sparkSession)
+    total, partitions = measured["suffixes"] or 1, shuffle_partitions(spark)
     group_size = min(group_suffixes, max(total // (4 * partitions), SMALLEST_GROUP))
     limit = ceil(max(group_size * PREFIX_SHARE, total / MAX_OVERFULL))
     overfull, groups = overfull_prefixes(passages, window, limit), ceil(total / group_size)
@@ -133,7 +136,7 @@ def later_windows(
         deep = with_earliest(stage(suffixes_of(range(groups, groups + 1))))
         later.append(deep.where("NOT earliest").select(*PLACE))
     windows = reduce(DataFrame.union, later).withColumn("end", F.col("start") + window)
-    return windows.union(reduced.where(~is_open).drop("words"))
+    return windows.union(reduced.where(~is_open).select(*PLACE, "end"))
 
 
 def overfull_prefixes(passages: DataFrame, window: int, limit: int) -> Overfull:
@@ -163,6 +166,43 @@ def with_earliest(rows: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, (place == F.col("first")).alias("earliest"))
 
 
+def _reduced_in_batches(passages: DataFrame, window: int) -> DataFrame:
+    """The passages `_without_local_repeats`, each with a `passage` number and that of its `batch`.
+
+    Sorting by the least anchor lets similar passages meet in a batch, and sorting on by place
+    spreads those of a hot anchor over several tasks. No result depends on which of them meet.
+    """
+    anchored = passages.select(*PLACE, "words", least_anchor("words", window).alias("anchor"))
+    # A sort reads its rows twice, first to choose the ranges.
+    similar_together = stage(anchored).orderBy("anchor", *PLACE)
+    numbered = similar_together.withColumn("number", F.monotonically_increasing_id())
+    schema = f"{PASSAGES}, batch long"
+    reduced = _map_suffixes(numbered, window, _without_local_repeats, schema, "number")
+    return reduced.withColumn("passage", F.monotonically_increasing_id())
+
+
+def _shared_parts(passages: DataFrame, window: int) -> DataFrame:
+    """Cut reduced passages down to the windows that may also occur in another batch."""
+    texts, owner = passages.withColumnRenamed("words", "text"), ["passage"]
+    starts = stage_outcome(
+        passages.sparkSession,
+        lambda: maximal_spans(possible_repeats_across_batches(texts, window), owner),
+    )
+    skipped, end = F.col("span.start"), F.col("span.end") + window - 1
+    words = F.slice("words", skipped + 1, end - skipped)
+    return (
+        passages.join(gathered(starts, owner), owner)
+        .select(*PLACE, "spans", F.split("words", " ").alias("words"))
+        .select(*PLACE, "words", F.explode("spans").alias("span"))
+        .select(
+            *DOCUMENT,
+            (F.col("start") + skipped).alias("start"),
+            (F.col("start") + end).alias("end"),
+            F.concat_ws(" ", words, F.lit("")).alias("words"),
+        )
+    )
+
+
 class _Suffixes:
     """Those suffixes of some passages that fill a window, in the order of their places."""
 
@@ -208,23 +248,28 @@ def _map_suffixes(
     window: int,
     work: Callable[[_Suffixes], Iterable[pa.RecordBatch]],
     schema: str,
+    *columns: str,
 ) -> DataFrame:
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "words"):
             yield from work(_Suffixes(rows, window))
 
-    return map_batches(passages.select(*PLACE, "words"), kernel, schema)
+    return map_batches(passages.select(*PLACE, "words", *columns), kernel, schema)
 
 
 def _without_local_repeats(suffixes: _Suffixes) -> Iterator[pa.RecordBatch]:
-    """Cut passages into runs of windows; those that repeat one in the batch lose their words."""
+    """Cut passages into runs of windows; those that repeat one in the batch lose their words.
+
+    The `batch` is named after the `number` of its first passage.
+    """
     window = suffixes.window
     matrix = sliding_window_view(suffixes.codes, window)[suffixes.starts]
     is_later = build_subtree(matrix).later_leaves(window)
     firsts = np.flatnonzero(np.diff(2 * suffixes.owners + is_later, prepend=-1))
     runs = suffixes.cut(firsts, np.diff(firsts, append=len(is_later)) + window - 1)
     words = pc.if_else(is_later[firsts], None, runs["words"])
-    yield runs.drop_columns("words").append_column("words", words)
+    batch = pa.repeat(suffixes.passages["number"][0], len(runs))
+    yield runs.drop_columns("words").append_column("words", words).append_column("batch", batch)
 
 
 def _prefix_counts(suffixes: _Suffixes, overfull: Overfull) -> Iterator[pa.RecordBatch]:

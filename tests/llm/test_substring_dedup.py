@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mostrador.llm import suffix_trees
 from mostrador.llm.queries import deduplicated_words
 from mostrador.llm.statements import DEDUPLICATED_WORDS_SQL
 from mostrador.llm.substring_dedup import remove_repeated_passages, repeated_spans
@@ -69,6 +70,43 @@ def test_odd_long_and_hot_documents(spark, window, group_suffixes):
         assert removed or text == original
 
 
+@pytest.fixture
+def grouped_suffixes(monkeypatch) -> list[int]:
+    """For each run, how many suffixes are sent to the groups of their prefixes."""
+    counts = []
+
+    def counting(passages, window, limit):
+        spans = tuples(passages.select("start", "end"))
+        counts.append(sum(end - start - window + 1 for start, end in spans))
+        return overfull_prefixes(passages, window, limit)
+
+    monkeypatch.setattr(suffix_trees, "overfull_prefixes", counting)
+    return counts
+
+
+def test_near_copies_are_not_shuffled_suffix_by_suffix(spark, as_if_large, grouped_suffixes):
+    chance = random.Random(1)
+    originals = [random_words(chance, 400) for _ in range(40)]
+    split = [each[cut] for cut in (slice(None), slice(20, None), slice(-20)) for each in originals]
+    texts = list(map(" ".join, split))
+    result = tuples(remove_repeated_passages(documents(spark, enumerate(texts))))
+    assert [words(text) for _, text, _ in result] == kept_words(texts, 20)
+    assert grouped_suffixes[0] < sum(map(len, split)) / 5
+
+
+def test_repeats_between_batches_are_found_among_odd_rows(spark, as_if_large, grouped_suffixes):
+    chance = random.Random(2)
+    long = random_words(chance, 3000)
+    excerpts = [long[at : at + chance.randrange(15, 90)] for at in range(0, 3000, 25)]
+    texts = [*ODD_TEXTS, *map(" ".join, [long, *excerpts])]
+    chance.shuffle(texts)
+    rows = [*enumerate(texts), *enumerate(texts), (None, " ".join(long))]
+    result = tuples(remove_repeated_passages(documents(spark, rows)))
+    twice = [kept for kept in kept_words(texts, 20) for _ in range(2)]
+    assert [words(text) for _, text, _ in result] == [*twice, long]
+    assert grouped_suffixes[0] > len(long)
+
+
 def test_layout_other_columns_repeated_rows_and_null_ids(spark):
     rows = [*[(1, "a b c"), (2, " x\na b\tc  y\n\nz")] * 2, (3, " a b c\n"), (None, "a b c")]
     result = remove_repeated_passages(documents(spark, rows, clashing=True), window=3)
