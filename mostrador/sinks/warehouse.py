@@ -143,14 +143,17 @@ class Warehouse:
     def table_of(self, dataset: str) -> str:
         return self.prefix + self.names.get(dataset, dataset)
 
-    def replace(self, rows: DataFrame, dataset: str) -> int:
-        """Make `rows` the contents of a dataset's warehouse table and return their number."""
+    def replace(self, rows: DataFrame, dataset: str, row_count: int | None = None) -> int:
+        """Make `rows` the contents of a dataset's warehouse table and return their number.
+
+        What arrives is checked against `row_count`; without one, `rows` are read again to count.
+        """
         secrets = {option: os.environ[variable] for option, variable in self.secret_options.items()}
         options = {**self.options, **secrets}
         load = CONNECTORS[self.connector](rows.sparkSession, options, self.table_of(dataset))
         load.fill(rows)
         # Over JDBC each task commits on its own, so one that is lost just after that writes twice.
-        stored, expected = load.count(), rows.count()
+        stored, expected = load.count(), rows.count() if row_count is None else row_count
         if stored != expected:
             raise WarehouseError(f"{load.side} holds {stored} rows instead of {expected}")
         load.swap()
@@ -164,22 +167,30 @@ def load_warehouse(
 
     Nothing is written unless all of them are published.
     """
-    published = {name: PublishedTable(spark, target, name).read() for name in tables}
-    return replace_tables(spark, target, warehouse, published)
+    published, row_counts = {}, {}
+    for name in tables:
+        published[name], row_counts[name] = PublishedTable(spark, target, name).read_counted()
+    return replace_tables(spark, target, warehouse, published, row_counts)
 
 
 def replace_tables(
-    spark: SparkSession, target: str, warehouse: Warehouse, datasets: Mapping[str, DataFrame]
+    spark: SparkSession,
+    target: str,
+    warehouse: Warehouse,
+    datasets: Mapping[str, DataFrame],
+    row_counts: Mapping[str, int | None] | None = None,
 ) -> DataFrame:
     """Load the datasets side by side, and add every outcome to the table `warehouse_audit`.
 
-    If any load fails, `WarehouseError` is raised once all have ended and are recorded.
+    If any load fails, `WarehouseError` is raised once all have ended and are recorded. A dataset
+    whose number of rows is given in `row_counts` is read only once.
     """
     failures: dict[str, Exception] = {}
 
     def load(dataset: str) -> Column:
+        expected = (row_counts or {}).get(dataset)
         try:
-            outcome, row_count = REPLACED, warehouse.replace(datasets[dataset], dataset)
+            outcome, row_count = REPLACED, warehouse.replace(datasets[dataset], dataset, expected)
         except Exception as error:
             outcome, row_count, failures[dataset] = FAILED, 0, error
         return F.struct(

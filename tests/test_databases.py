@@ -101,6 +101,42 @@ def test_rows_that_reach_the_warehouse_twice_fail_the_load(spark, url, monkeypat
         Warehouse("jdbc", options={"url": url}).replace(spark.range(3), "numbers")
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "a"), (1, "a"), (None, None)]])
+def test_a_published_table_is_not_read_again_to_count_it(spark, target, monkeypatch, rows):
+    published = publish(frame(spark, "key int, value string", rows), target, "things")
+    warehouse = Warehouse("catalog", f"t_{uuid.uuid4().hex}_", {"path": f"{target}/warehouse"})
+    counted_files, count = [], type(published).count
+
+    def recording(counted) -> int:
+        counted_files.extend(counted.inputFiles())
+        return count(counted)
+
+    monkeypatch.setattr(type(published), "count", recording)
+    assert tuples(load_warehouse(spark, target, warehouse, ["things"])) == [("things", len(rows))]
+    live = spark.table(warehouse.table_of("things"))
+    assert tuples(live) == rows
+    assert sorted(counted_files) == sorted(live.inputFiles())
+
+
+@pytest.mark.parametrize(("key", "batches", "seen"), [([], 2, 6), (["key"], 1, 2), (["key"], 2, 2)])
+def test_appended_and_keyed_tables_arrive_as_readers_see_them(spark, target, key, batches, seen):
+    table = PublishedTable(spark, target, "things", key=key, newest_by=["value"])
+    for _ in range(batches):
+        table.append(frame(spark, "key int, value string", [(1, "a"), (1, "b"), (None, None)]))
+    warehouse = Warehouse("catalog", f"t_{uuid.uuid4().hex}_", {"path": f"{target}/warehouse"})
+    assert tuples(load_warehouse(spark, target, warehouse, ["things"])) == [("things", seen)]
+
+
+def test_a_load_that_departs_from_the_published_count_fails(spark, target):
+    publish(spark.range(3), target, "numbers")
+    (folder,) = PublishedTable(spark, target, "numbers").paths()
+    spark.range(3).write.parquet(folder, mode="append")
+    warehouse = Warehouse("catalog", f"t_{uuid.uuid4().hex}_", {"path": f"{target}/warehouse"})
+    with pytest.raises(WarehouseError) as failure:
+        load_warehouse(spark, target, warehouse, ["numbers"])
+    assert "6 rows instead of 3" in str(failure.value.__cause__)
+
+
 def test_a_warehouse_is_never_a_folder():
     with pytest.raises(ValueError, match="connector"):
         Warehouse("parquet")
