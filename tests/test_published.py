@@ -105,6 +105,35 @@ def test_compaction_stores_exactly_what_readers_saw(spark, versions, target, sto
     assert reader.current() == compacted
 
 
+@pytest.mark.parametrize("key", [[], ["key"]])
+def test_a_compaction_is_one_shuffle_and_one_write(spark, target, key):
+    table, context = PublishedTable(spark, target, "things", key=key), spark.sparkContext
+    for number in range(2):
+        table.append(frame(spark, KEYED, [(1, "a", number), (2, "b", number)]))
+    context.setLocalProperty("spark.jobGroup.id", target)
+    try:
+        table.compact()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(target)) == 2
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+@pytest.mark.parametrize("key", [[], ["key"]])
+@pytest.mark.parametrize("rows", [[], [(1, "a", 1), (1, "a", 1), (None, "b", 1), (None, None, 2)]])
+def test_compaction_counts_null_keys_repeats_and_no_rows(spark, target, partition_by, key, rows):
+    table = PublishedTable(spark, target, "things", partition_by, key, newest_by=["part"])
+    for _ in range(2):
+        table.append(frame(spark, KEYED, rows))
+    seen = tuples(table.read())
+    counts = table.compact().counts
+    assert (counts["rows_before"], counts["rows_after"]) == (2 * len(rows), len(seen))
+    assert counts["files_after"] <= (2 if partition_by else 1)
+    assert tuples(table.read_stored()) == seen
+    assert table.read_stored().columns == ["key", "value", "part"]
+
+
 def test_batches_go_on_after_a_compaction_of_the_newest_ones(spark, versions):
     first, *_ = versions.paths()
     versions.compact(newest_batches=2)
